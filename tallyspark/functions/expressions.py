@@ -37,7 +37,7 @@ def coerce_number(c: Column | str) -> Column:
 
 def coerce_date(c: Column | str, fmt: str = "yyyy-MM-dd") -> Column:
     """Date text to DATE; impossible dates such as '2013-13-45' become NULL."""
-    return F.try_to_date(_col(c), F.lit(fmt))
+    return F.try_to_date(_col(c), fmt)
 
 
 def round_half_up(c: Column | str, digits: int) -> Column:

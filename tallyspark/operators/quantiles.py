@@ -21,22 +21,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyspark.operators.joins import join_null_safe
 from tallyspark.operators.ranking import global_row_number
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    if not keys:
-        return left.join(right, how=how) if how != "inner" else left.join(right)
-    renamed = right
-    for k in keys:
-        renamed = renamed.withColumnRenamed(k, f"_r_{k}")
-    cond = None
-    for k in keys:
-        part = left[k].eqNullSafe(renamed[f"_r_{k}"])
-        cond = part if cond is None else cond & part
-    return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
-
-
 def exact_quantiles(
     df: DataFrame,
     value: str,
@@ -72,7 +60,7 @@ def exact_quantiles(
         targets.append(F.struct(F.lit(i).alias("i"), pl.alias("p"), lo.alias("lo"), hi.alias("hi"), frac.alias("frac")))
     groups = groups.withColumn("_targets", F.array(*targets))
 
-    joined = _null_safe_join(ranked, groups, by)
+    joined = join_null_safe(ranked, groups, by)
     rk = F.col("_r") - F.col("_first") + F.lit(1)
     hits = (
         joined.withColumn("_rk", rk)
