@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 
@@ -30,5 +32,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if not value:
         value = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not value:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for job state")
+        master = spark.sparkContext.master
+        if not master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for job state")
+        # a single-machine session: its own fresh folder is shared by all its tasks
+        value = tempfile.mkdtemp(prefix="tallyspark-state-")
+        spark.conf.set("spark.checkpoint.dir", value)
     return value.rstrip("/")
