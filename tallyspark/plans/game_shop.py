@@ -275,6 +275,90 @@ def purchase_preview(purchases: DataFrame, n: int = 10) -> DataFrame:
     return purchases.orderBy("transaction_id").limit(n).withColumn("total_rows", total)
 
 
+# ---------------------------------------------------------------- ingest
+
+PURCHASE_TABLE_COLUMNS = (
+    "transaction_id", "player_id", "purchase_ts", "purchase_date", "item_code", "amount", "seller_id", "known_player",
+)
+
+
+def clean_purchase_columns(purchases: DataFrame) -> DataFrame:
+    """Raw purchase rows in the clean layout: one real timestamp, the player id unchanged.
+
+    A date or time that does not parse leaves ``purchase_ts`` (and the date)
+    NULL; ``purchase_month`` is kept for partitioning.
+    """
+    ts = F.try_to_timestamp(F.concat_ws(" ", "date", "time"), F.lit("yyyy-MM-dd HH:mm:ss")).cast("timestamp_ntz")
+    return purchases.select(
+        "transaction_id",
+        F.col("id").alias("player_id"),
+        ts.alias("purchase_ts"),
+        F.to_date(ts).alias("purchase_date"),
+        "item_code",
+        "amount",
+        "seller_id",
+        F.trunc(F.to_date(ts), "month").alias("purchase_month"),
+    )
+
+
+def flag_known_players(rows: DataFrame, players: DataFrame) -> DataFrame:
+    """Add ``known_player``: whether the purchase's player is in ``players``.
+
+    A left join on the player id; the hot player's rows are one skewed key,
+    which adaptive execution splits across tasks.
+    """
+    ids = players.select(F.col("id").alias("player_id")).dropDuplicates().withColumn("_known", F.lit(True))
+    return rows.join(ids, "player_id", "left").select(
+        *[c for c in PURCHASE_TABLE_COLUMNS if c != "known_player"],
+        F.coalesce(F.col("_known"), F.lit(False)).alias("known_player"),
+    )
+
+
+def purchases_ingest(purchases: DataFrame, players: DataFrame) -> DataFrame:
+    """The clean purchase table: one row per transaction, late, zero and huge rows kept."""
+    return flag_known_players(clean_purchase_columns(transactions(purchases)), players)
+
+
+def ingest_report(purchases: DataFrame, players: DataFrame) -> DataFrame:
+    """Rows read, repeated rows dropped and rows of unknown players."""
+    clean = purchases_ingest(purchases, players)
+    read = purchases.select(F.count(F.lit(1))).scalar()
+    return clean.agg(
+        F.count(F.lit(1)).alias("rows_written"), F.count_if(~F.col("known_player")).alias("unknown_player_rows")
+    ).select(read.alias("rows_read"), (read - F.col("rows_written")).alias("repeats_dropped"), "rows_written", "unknown_player_rows")
+
+
+def publish_purchases(purchases: DataFrame, players: DataFrame, target: str) -> str:
+    """Write a new version of the purchase table, partitioned by month; return its folder.
+
+    Each run writes a fresh ``version=<time>-<id>`` folder and readers take the
+    newest complete one (``read_published``), so a rerun replaces the table
+    atomically and a failed run is never visible.
+    """
+    import time
+    import uuid
+
+    version = f"{target.rstrip('/')}/version={int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+    table = purchases_ingest(purchases, players).withColumn("purchase_month", F.trunc("purchase_date", "month"))
+    table.write.mode("errorifexists").partitionBy("purchase_month").parquet(version)
+    return version
+
+
+def read_published(spark: SparkSession, target: str) -> DataFrame:
+    """The newest complete version written by ``publish_purchases``."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(target)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    versions = sorted(
+        st.getPath().getName() for st in fs.listStatus(root)
+        if st.isDirectory() and st.getPath().getName().startswith("version=")
+        and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))
+    )
+    if not versions:
+        raise FileNotFoundError(f"no complete version under {target}")
+    return spark.read.parquet(f"{target.rstrip('/')}/{versions[-1]}").select(*PURCHASE_TABLE_COLUMNS)
+
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -346,6 +430,10 @@ def purchase_preview_job(spark: SparkSession, base: str) -> DataFrame:
     return purchase_preview(*_read(spark, base, "purchases"))
 
 
+def purchases_ingest_job(spark: SparkSession, base: str) -> DataFrame:
+    return purchases_ingest(*_read(spark, base, "purchases", "players"))
+
+
 # ---------------------------------------------------------------- reference SQL
 
 PAYER_SHARE_SQL = f"""
@@ -461,6 +549,14 @@ INCOMPLETE_PURCHASE_ROWS_SQL = (
     + " OR ".join(f"{c} IS NULL" for c in _PURCHASE_COLUMNS)
 )
 
+PURCHASES_INGEST_SQL = f"""
+WITH {TRANSACTIONS_CTE}
+SELECT transaction_id, id AS player_id, try_strptime(date || ' ' || time, '%Y-%m-%d %H:%M:%S') AS purchase_ts,
+       CAST(try_strptime(date || ' ' || time, '%Y-%m-%d %H:%M:%S') AS DATE) AS purchase_date,
+       item_code, amount, seller_id, id IN (SELECT id FROM players) AS known_player
+FROM tx
+"""
+
 PURCHASE_PREVIEW_SQL = """
 SELECT *, (SELECT count(*) FROM purchases) AS total_rows FROM purchases ORDER BY transaction_id LIMIT 10
 """
