@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.functions.expressions import contains_all, price_midpoint, ratio
+from tallyspark.operators.association import phik_matrix, rank_associations
 from tallyspark.operators.cleaning import dedupe_keep_first, narrow_numeric
 from tallyspark.operators.quantiles import quantile_columns
 from tallyspark.operators.ranking import top_k
@@ -341,3 +342,26 @@ SELECT district, price, count(*) AS venues,
        count(*) / sum(count(*)) OVER (PARTITION BY district) AS share
 FROM v GROUP BY district, price
 """
+
+
+# ---------------------------------------------------------------- association
+
+# Venue attributes compared by phi-K: categorical ones and numeric ones (binned).
+PHIK_CATEGORICAL = ("category", "district", "chain", "price", "is_24_7")
+PHIK_INTERVAL = ("seats", "rating")
+
+
+def venue_phik_matrix(prepared: DataFrame) -> DataFrame:
+    return phik_matrix(prepared, PHIK_CATEGORICAL, PHIK_INTERVAL)
+
+
+def rating_association_rank(prepared: DataFrame) -> DataFrame:
+    return rank_associations(prepared, "rating", PHIK_CATEGORICAL, PHIK_INTERVAL)
+
+
+def venue_phik_matrix_job(spark: SparkSession, base: str) -> DataFrame:
+    return venue_phik_matrix(_prepared(spark, base))
+
+
+def rating_association_rank_job(spark: SparkSession, base: str) -> DataFrame:
+    return rating_association_rank(_prepared(spark, base))
