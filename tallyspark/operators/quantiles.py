@@ -6,6 +6,12 @@ one large group becomes one huge task. Here values are globally sorted by
 even a single hot value, numbered with ``global_row_number``, and the rows at
 the wanted ranks are picked out with per-group counts.
 
+Groups are first sized. Groups of at most ``max_group_rows`` values use
+Spark's exact ``percentile`` / ``percentile_disc`` aggregates, whose buffer is
+then bounded; larger groups (at most ``MAX_LARGE_GROUPS`` of them, named in a
+broadcast list) take the distributed sort. With more large groups than that,
+every group takes the sort.
+
 Two definitions are offered:
 
 * ``linear``   - interpolation between the values at ranks floor(h) and ceil(h),
@@ -25,12 +31,19 @@ from tallyspark.operators.joins import join_null_safe
 from tallyspark.operators.ranking import global_row_number
 
 
+# Largest group whose values one aggregate buffer may hold.
+MAX_GROUP_ROWS = 1_000_000
+# Most large groups whose keys are broadcast to route them to the sort.
+MAX_LARGE_GROUPS = 10_000
+
+
 def exact_quantiles(
     df: DataFrame,
     value: str,
     probs: Sequence[float],
     by: Sequence[str] = (),
     method: str = "linear",
+    max_group_rows: int = MAX_GROUP_ROWS,
 ) -> DataFrame:
     """Long form ``(by..., q_index, p, value)``; NULL and NaN values are ignored.
 
@@ -40,6 +53,35 @@ def exact_quantiles(
         raise ValueError("method is 'linear' or 'discrete'")
     by = list(by)
     vals = df.select(*by, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull() & ~F.isnan("_v"))
+    sizes = vals.groupBy(*by).agg(F.count(F.lit(1)).alias("_n")) if by else vals.agg(F.count(F.lit(1)).alias("_n"))
+    large = sizes.where(F.col("_n") > max_group_rows).select(*by)
+    n_large = large.count()
+    if n_large == 0:
+        return _aggregate_quantiles(vals, probs, by, method)
+    if not by or n_large > MAX_LARGE_GROUPS:
+        return _sorted_quantiles(vals, probs, by, method)
+    # at most MAX_LARGE_GROUPS keys: a bounded broadcast
+    keys = F.broadcast(large)
+    small = join_null_safe(vals, keys, by, "left_anti")
+    big = join_null_safe(vals, keys, by, "left_semi")
+    return _aggregate_quantiles(small, probs, by, method).unionByName(_sorted_quantiles(big, probs, by, method))
+
+
+def _aggregate_quantiles(vals: DataFrame, probs: Sequence[float], by: list[str], method: str) -> DataFrame:
+    """Exact quantiles with Spark's aggregates, for groups of bounded size."""
+    if method == "linear":
+        agg = F.percentile(F.col("_v"), F.array(*[F.lit(float(p)) for p in probs])).alias("_qs")
+    else:
+        agg = F.array(*[F.expr(f"percentile_disc({float(p)!r}) WITHIN GROUP (ORDER BY _v)") for p in probs]).alias("_qs")
+    grouped = vals.groupBy(*by).agg(agg) if by else vals.agg(agg).where(F.col("_qs").isNotNull())
+    plist = F.array(*[F.lit(float(p)) for p in probs])
+    return grouped.select(*by, F.posexplode("_qs").alias("q_index", "value")).select(
+        *by, F.col("q_index").cast("int").alias("q_index"), F.element_at(plist, F.col("q_index") + 1).alias("p"), "value"
+    )
+
+
+def _sorted_quantiles(vals: DataFrame, probs: Sequence[float], by: list[str], method: str) -> DataFrame:
+    """Exact quantiles by a global distributed sort, for groups of any size."""
     order = [F.col(b).asc_nulls_first() for b in by] + [F.col("_v").asc(), F.rand(11)]
     ranked = global_row_number(vals, order, name="_r")
     groups = ranked.groupBy(*by).agg(F.min("_r").alias("_first"), F.count(F.lit(1)).alias("_n"))
@@ -76,7 +118,7 @@ def exact_quantiles(
     out = F.when(F.col("_frac") == 0, F.col("_vlo")).otherwise(
         F.col("_vlo") + F.col("_frac") * (F.col("_vhi") - F.col("_vlo"))
     )
-    return picked.select(*by, "q_index", "p", out.alias("value"))
+    return picked.select(*by, F.col("q_index").cast("int").alias("q_index"), "p", out.alias("value"))
 
 
 def quantile_columns(
@@ -85,10 +127,11 @@ def quantile_columns(
     named_probs: Mapping[str, float],
     by: Sequence[str] = (),
     method: str = "linear",
+    max_group_rows: int = MAX_GROUP_ROWS,
 ) -> DataFrame:
     """Wide form: one row per group with one column per named quantile."""
     names = list(named_probs)
-    long = exact_quantiles(df, value, [named_probs[k] for k in names], by, method)
+    long = exact_quantiles(df, value, [named_probs[k] for k in names], by, method, max_group_rows)
     aggs = [F.max(F.when(F.col("q_index") == i, F.col("value"))).alias(name) for i, name in enumerate(names)]
     if by:
         return long.groupBy(*by).agg(*aggs)

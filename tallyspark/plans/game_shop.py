@@ -234,7 +234,7 @@ def spend_tiers(purchases: DataFrame, n: int = 10) -> DataFrame:
     return per_tier.withColumn("revenue_share", F.col("total_spend") / F.sum("total_spend").over(Window.partitionBy()))
 
 
-def daily_buyers_approx(purchases: DataFrame, rsd: float = 0.005) -> DataFrame:
+def daily_buyers_approx(purchases: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct paying buyers per day (HyperLogLog++ sketches).
 
     Sketches merge map-side, so the cost per day is fixed however many rows or

@@ -29,11 +29,14 @@ def test_global_row_number_is_a_permutation(spark):
 
 def test_tiers_follow_ntile(spark):
     df = spark.createDataFrame([(i, float(i % 17)) for i in range(103)], "id long, x double")
-    out = equal_count_tiers(df, [F.col("x").desc(), F.col("id")], 10, "tier").toPandas()
-    sizes = out.groupby("tier").size().sort_index().tolist()
-    assert sizes == [11, 11, 11] + [10] * 7
-    ordered = out.sort_values(["x", "id"], ascending=[False, True])
-    assert ordered.tier.is_monotonic_increasing
+    window = equal_count_tiers(df, [F.col("x").desc(), F.col("id")], 10, "tier").toPandas()
+    spread = equal_count_tiers(df.repartition(5), [F.col("x").desc(), F.col("id")], 10, "tier", max_window_rows=0).toPandas()
+    for out in (window, spread):
+        sizes = out.groupby("tier").size().sort_index().tolist()
+        assert sizes == [11, 11, 11] + [10] * 7
+        ordered = out.sort_values(["x", "id"], ascending=[False, True])
+        assert ordered.tier.is_monotonic_increasing
+    assert dict(zip(window.id, window.tier)) == dict(zip(spread.id, spread.tier))
 
 
 def test_quantiles_match_numpy_with_hot_group(spark):
@@ -43,8 +46,15 @@ def test_quantiles_match_numpy_with_hot_group(spark):
     rows += [("one", 5.0), (None, 1.0), (None, 4.0), ("nulls", None), ("nan", float("nan")), ("nan", 2.0)]
     df = spark.createDataFrame(rows, "g string, v double")
     probs = [0.01, 0.25, 0.5, 0.75, 0.9, 0.99]
-    lin = exact_quantiles(df, "v", probs, ["g"], "linear").toPandas()
-    disc = exact_quantiles(df, "v", probs, ["g"], "discrete").toPandas()
+    _check_groups(rows, exact_quantiles(df, "v", probs, ["g"], "linear").toPandas(),
+                  exact_quantiles(df, "v", probs, ["g"], "discrete").toPandas(), probs)
+    # the sorted path for every group, and for the hot group only
+    for cap in (0, 100):
+        _check_groups(rows, exact_quantiles(df, "v", probs, ["g"], "linear", cap).toPandas(),
+                      exact_quantiles(df, "v", probs, ["g"], "discrete", cap).toPandas(), probs)
+
+
+def _check_groups(rows, lin, disc, probs):
     groups = {}
     for g, v in rows:
         if v is not None and not math.isnan(v):
@@ -66,6 +76,10 @@ def test_quantile_columns_whole_table(spark):
     assert row.med == 2.5
     row = quantile_columns(df, "v", {"med": 0.5}, method="discrete").first()
     assert row.med == 2.0
+    row = quantile_columns(df, "v", {"med": 0.5}, max_group_rows=0).first()
+    assert row.med == 2.5
+    empty = df.where("v > 10")
+    assert quantile_columns(empty, "v", {"med": 0.5}).first().med is None
 
 
 def test_top_k_ranks(spark):
