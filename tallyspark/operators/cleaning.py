@@ -120,3 +120,21 @@ def split_entity(df: DataFrame, cols: Sequence[str], renames: Mapping[str, str]
     renames = dict(renames or {})
     part = df.select(*[F.col(_q(c)).alias(renames.get(c, c)) for c in cols])
     return part.dropna(how="all").dropDuplicates()
+
+
+def cleaning_audit(before: DataFrame, after: DataFrame) -> DataFrame:
+    """One row: rows before and after a cleaning step, removed, and share removed."""
+    n_before = before.select(F.count(F.lit(1))).scalar()
+    n_after = after.select(F.count(F.lit(1))).scalar()
+    return before.sparkSession.range(1).select(
+        n_before.alias("rows_before"),
+        n_after.alias("rows_after"),
+        (n_before - n_after).alias("removed"),
+        F.try_divide((n_before - n_after).cast("double"), n_before).alias("removed_share"),
+    )
+
+
+def apply_narrowing(df: DataFrame, report: DataFrame) -> DataFrame:
+    """Cast columns to the types chosen by ``narrow_numeric`` (a tiny report, collected)."""
+    types = {r["column_name"]: r["narrow_type"] for r in report.collect()}
+    return df.select(*[F.col(_q(c)).cast(types[c]).alias(c) if c in types else F.col(_q(c)) for c in df.columns])

@@ -31,8 +31,12 @@ def transactions(purchases: DataFrame) -> DataFrame:
 
 
 def positive_purchases(purchases: DataFrame) -> DataFrame:
-    """Transactions with amount > 0, with the purchase date parsed."""
-    return transactions(purchases).where(F.col("amount") > 0).withColumn("purchase_date", coerce_date("date"))
+    """Transactions with amount > 0, with the purchase date parsed.
+
+    Repeated rows of a transaction are identical copies, so the amount filter
+    can run before de-duplication and reach the Parquet scan.
+    """
+    return transactions(purchases.where(F.col("amount") > 0)).withColumn("purchase_date", coerce_date("date"))
 
 
 def per_player(purchases: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyspark.operators import profiling
 from tallyspark.sources.tables import SOURCE_TABLES, read_tables
@@ -18,8 +19,10 @@ def table_inventory_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def null_profile_job(spark: SparkSession, base: str) -> DataFrame:
-    """Missing values per column of every source table."""
-    return profiling.null_profile(_tables(spark, base))
+    """Missing values per column of every source table, largest share first."""
+    return profiling.null_profile(_tables(spark, base)).orderBy(
+        F.desc("null_share"), "table_name", "column_name"
+    )
 
 
 def key_check_job(spark: SparkSession, base: str) -> DataFrame:
