@@ -57,28 +57,33 @@ def intersect_keys(a: DataFrame, a_key: str, b: DataFrame, b_key: str, name: str
     return left.intersect(right)
 
 
-def previous_value(df: DataFrame, entity: str, order: str, value: str, name: str = "previous") -> DataFrame:
+def previous_value(
+    df: DataFrame, entity: str, order: str | Sequence[str], value: str, name: str = "previous"
+) -> DataFrame:
     """Each row with ``value`` of the entity's previous row in ``order`` (NULL for the first).
 
     When every entity has at most ``MAX_WINDOW_ROWS`` rows a ``lag`` window is
     used. Otherwise rows are numbered in one distributed sort by
     (entity, order) and each row is joined to row number - 1: the join key is
-    unique, so a hot entity is spread over all tasks.
+    unique, so a hot entity is spread over all tasks. Give a unique last
+    order column when ties must resolve the same way every run.
     """
+    order_cols = [order] if isinstance(order, str) else list(order)
+    sort = [F.col(c).asc_nulls_first() for c in order_cols]
     biggest = df.groupBy(entity).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0] or 0
     if biggest <= MAX_WINDOW_ROWS:
-        w = Window.partitionBy(entity).orderBy(F.col(order).asc_nulls_first())
+        w = Window.partitionBy(entity).orderBy(*sort)
         return df.withColumn(name, F.lag(value).over(w))
-    ranked = global_row_number(df, [F.col(entity).asc_nulls_first(), F.col(order).asc_nulls_first(), F.rand(5)], "_rn")
+    ranked = global_row_number(df, [F.col(entity).asc_nulls_first(), *sort, F.rand(5)], "_rn")
     prev = ranked.select((F.col("_rn") + F.lit(1)).alias("_rn"), F.col(entity).alias("_pe"), F.col(value).alias("_pv"))
     joined = ranked.join(prev, "_rn", "left")
     same = F.col("_pe").eqNullSafe(F.col(entity))
     return joined.withColumn(name, F.when(same, F.col("_pv"))).drop("_rn", "_pe", "_pv")
 
 
-def gap_days(df: DataFrame, entity: str, date: str, name: str = "gap_days") -> DataFrame:
+def gap_days(df: DataFrame, entity: str, date: str, name: str = "gap_days", tiebreak: Sequence[str] = ()) -> DataFrame:
     """Days since the entity's previous event: NULL for the first, 0 on the same day."""
-    with_prev = previous_value(df, entity, date, date, "_prev_date")
+    with_prev = previous_value(df, entity, [date, *tiebreak], date, "_prev_date")
     return with_prev.withColumn(name, F.datediff(F.col(date), F.col("_prev_date"))).drop("_prev_date")
 
 

@@ -16,6 +16,7 @@ from tallyspark.functions.expressions import coerce_date, ratio, round_half_up
 from tallyspark.operators.profiling import column_profile, incomplete_rows, key_check, value_frequencies
 from tallyspark.operators.quantiles import quantile_columns
 from tallyspark.operators.ranking import equal_count_tiers
+from tallyspark.operators.relational import gap_days
 from tallyspark.plans.sqlcheck import TRANSACTIONS_CTE, half_up
 from tallyspark.sources.tables import read_table
 
@@ -59,6 +60,19 @@ def per_player(purchases: DataFrame) -> DataFrame:
     return agg.withColumn("mean_gap_days", gap)
 
 
+def purchase_gap_days(purchases: DataFrame) -> DataFrame:
+    """Every positive purchase with the days since the same player's previous one.
+
+    Purchases are ordered by date, time and transaction id; the first purchase
+    of a player has a NULL gap, a second purchase on the same day a gap of 0.
+    The hot player's history is split across tasks by the distributed lag.
+    """
+    rows = positive_purchases(purchases).select(
+        "transaction_id", F.col("id").alias("player_id"), "purchase_date", "time", "amount"
+    )
+    return gap_days(rows, "player_id", "purchase_date", tiebreak=["time", "transaction_id"]).drop("time")
+
+
 # ---------------------------------------------------------------- payers
 
 
@@ -434,6 +448,10 @@ def purchase_preview_job(spark: SparkSession, base: str) -> DataFrame:
     return purchase_preview(*_read(spark, base, "purchases"))
 
 
+def purchase_gap_days_job(spark: SparkSession, base: str) -> DataFrame:
+    return purchase_gap_days(*_read(spark, base, "purchases"))
+
+
 def purchases_ingest_job(spark: SparkSession, base: str) -> DataFrame:
     return purchases_ingest(*_read(spark, base, "purchases", "players"))
 
@@ -561,6 +579,16 @@ SELECT transaction_id, id AS player_id, try_strptime(date || ' ' || time, '%Y-%m
 FROM tx
 """
 
+PURCHASE_GAP_DAYS_SQL = f"""
+WITH {TRANSACTIONS_CTE},
+pos AS (SELECT transaction_id, id AS player_id, CAST(date AS DATE) AS purchase_date, time, amount
+        FROM tx WHERE amount > 0)
+SELECT transaction_id, player_id, purchase_date, amount,
+       datediff('day', lag(purchase_date) OVER (PARTITION BY player_id ORDER BY purchase_date, time, transaction_id),
+                purchase_date) AS gap_days
+FROM pos
+"""
+
 PURCHASE_PREVIEW_SQL = """
 SELECT *, (SELECT count(*) FROM purchases) AS total_rows FROM purchases ORDER BY transaction_id LIMIT 10
 """

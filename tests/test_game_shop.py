@@ -19,6 +19,7 @@ CASES = [
     (g.player_code_values_job, g.PLAYER_CODE_VALUES_SQL),
     (g.incomplete_purchase_rows_job, g.INCOMPLETE_PURCHASE_ROWS_SQL),
     (g.purchase_preview_job, g.PURCHASE_PREVIEW_SQL),
+    (g.purchase_gap_days_job, g.PURCHASE_GAP_DAYS_SQL),
 ]
 
 
@@ -51,3 +52,11 @@ def test_profile_and_key(spark, data_root):
     assert row.data_type == "string"
     key = g.player_key_report(spark.read.parquet(f"{base}/players.parquet")).first()
     assert key.is_key == (players.id.is_unique and players.id.notna().all())
+
+
+def test_gap_days_hot_player_split(spark, data_root, monkeypatch):
+    from tallyspark.operators import relational
+
+    base = f"{data_root}/odd"
+    monkeypatch.setattr(relational, "MAX_WINDOW_ROWS", 100)
+    assert_same(g.purchase_gap_days_job(spark, base), duck(base), g.PURCHASE_GAP_DAYS_SQL)
