@@ -584,8 +584,8 @@ WITH {TRANSACTIONS_CTE},
 pos AS (SELECT transaction_id, id AS player_id, CAST(date AS DATE) AS purchase_date, time, amount
         FROM tx WHERE amount > 0)
 SELECT transaction_id, player_id, purchase_date, amount,
-       datediff('day', lag(purchase_date) OVER (PARTITION BY player_id ORDER BY purchase_date, time, transaction_id),
-                purchase_date) AS gap_days
+       CAST(datediff('day', lag(purchase_date) OVER (PARTITION BY player_id ORDER BY purchase_date, time, transaction_id),
+                purchase_date) AS INTEGER) AS gap_days
 FROM pos
 """
 

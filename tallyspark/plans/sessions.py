@@ -387,7 +387,7 @@ SELECT dimension, value, users_a, users_b, users_a / ta AS share_a, users_b / tb
 
 EXPERIMENT_PLAN_SQL = f"""
 WITH d AS (SELECT session_date, count(DISTINCT user_id) AS u FROM app_sessions WHERE test_group IS NULL GROUP BY 1),
-m AS (SELECT avg(u) AS mean_daily_users, {sample_size_per_arm(0.03)!r} AS n FROM d)
+m AS (SELECT avg(u) AS mean_daily_users, CAST({sample_size_per_arm(0.03)!r} AS DOUBLE) AS n FROM d)
 SELECT mean_daily_users, n AS n_per_arm, CAST(ceil(n) AS BIGINT) AS n_per_arm_ceil,
        CAST(ceil(2 * n / mean_daily_users) AS BIGINT) AS duration_days FROM m
 """

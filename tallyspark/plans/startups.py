@@ -339,7 +339,7 @@ d AS (SELECT f.funding_total FROM f JOIN acquisitions a ON a.acquired_company_id
 q AS (SELECT count(*) AS deals, quantile_cont(funding_total, 0.25) AS q1, quantile_cont(funding_total, 0.5) AS median,
              quantile_cont(funding_total, 0.75) AS q3, quantile_cont(funding_total, 0.99) AS p99 FROM d)
 SELECT deals, q1, median, q3, q1 - 1.5 * (q3 - q1) AS iqr_lower, q3 + 1.5 * (q3 - q1) AS iqr_upper,
-       0.0 AS tail_lower, p99 + 1.5 * (p99 - q1) AS tail_upper
+       CAST(0 AS DOUBLE) AS tail_lower, p99 + 1.5 * (p99 - q1) AS tail_upper
 FROM q
 """
 
