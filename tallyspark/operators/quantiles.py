@@ -1,10 +1,10 @@
 """Exact quantiles, per group, without holding a group in one task.
 
 Spark's ``percentile`` keeps every distinct value of a group in one buffer, so
-one large group becomes one huge task. Here values are globally sorted by
-(group, value) with a random tie-break that lets the range partitioner split
-even a single hot value, numbered with ``global_row_number``, and the rows at
-the wanted ranks are picked out with per-group counts.
+one large group becomes one huge task. Here values are counted per (group,
+value) - a hot value collapses to one weighted row - then globally sorted by
+(group, value), given running totals with ``global_cumulative_sum``, and the
+rows at the wanted ranks are picked out with per-group counts.
 
 Groups are first sized. Groups of at most ``max_group_rows`` values use
 Spark's exact ``percentile`` / ``percentile_disc`` aggregates, whose buffer is
@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.operators.joins import join_null_safe
-from tallyspark.operators.ranking import global_row_number
+from tallyspark.operators.ranking import global_cumulative_sum
 
 
 # Largest group whose values one aggregate buffer may hold.
@@ -43,7 +43,7 @@ def exact_quantiles(
     probs: Sequence[float],
     by: Sequence[str] = (),
     method: str = "linear",
-    max_group_rows: int = MAX_GROUP_ROWS,
+    max_group_rows: int | None = None,
 ) -> DataFrame:
     """Long form ``(by..., q_index, p, value)``; NULL and NaN values are ignored.
 
@@ -51,6 +51,7 @@ def exact_quantiles(
     """
     if method not in ("linear", "discrete"):
         raise ValueError("method is 'linear' or 'discrete'")
+    max_group_rows = MAX_GROUP_ROWS if max_group_rows is None else max_group_rows
     by = list(by)
     vals = df.select(*by, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull() & ~F.isnan("_v"))
     sizes = vals.groupBy(*by).agg(F.count(F.lit(1)).alias("_n")) if by else vals.agg(F.count(F.lit(1)).alias("_n"))
@@ -81,10 +82,17 @@ def _aggregate_quantiles(vals: DataFrame, probs: Sequence[float], by: list[str],
 
 
 def _sorted_quantiles(vals: DataFrame, probs: Sequence[float], by: list[str], method: str) -> DataFrame:
-    """Exact quantiles by a global distributed sort, for groups of any size."""
-    order = [F.col(b).asc_nulls_first() for b in by] + [F.col("_v").asc(), F.rand(11)]
-    ranked = global_row_number(vals, order, name="_r")
-    groups = ranked.groupBy(*by).agg(F.min("_r").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    """Exact quantiles by a global distributed sort, for groups of any size.
+
+    Values are first counted per (group, value), so repeated values (even a
+    single hot one) become one weighted row; the distinct pairs are sorted
+    and given running totals of their counts, and each wanted rank is found
+    as the row whose count range covers it.
+    """
+    weighted = vals.groupBy(*by, "_v").agg(F.count(F.lit(1)).alias("_w"))
+    order = [F.col(b).asc_nulls_first() for b in by] + [F.col("_v").asc()]
+    cum = global_cumulative_sum(weighted, order, "_w", "_cum")
+    groups = cum.groupBy(*by).agg(F.min(F.col("_cum") - F.col("_w")).alias("_before"), F.sum("_w").alias("_n"))
 
     n = F.col("_n")
     targets = []
@@ -102,17 +110,23 @@ def _sorted_quantiles(vals: DataFrame, probs: Sequence[float], by: list[str], me
         targets.append(F.struct(F.lit(i).alias("i"), pl.alias("p"), lo.alias("lo"), hi.alias("hi"), frac.alias("frac")))
     groups = groups.withColumn("_targets", F.array(*targets))
 
-    joined = join_null_safe(ranked, groups, by)
-    rk = F.col("_r") - F.col("_first") + F.lit(1)
+    joined = join_null_safe(cum, groups, by)
+    top = F.col("_cum") - F.col("_before")
+    bottom = top - F.col("_w")
+
+    def covers(rank):
+        return (rank > F.col("_bottom")) & (rank <= F.col("_top"))
+
     hits = (
-        joined.withColumn("_rk", rk)
-        .where(F.exists("_targets", lambda t: (t["lo"] == F.col("_rk")) | (t["hi"] == F.col("_rk"))))
+        joined.withColumn("_top", top)
+        .withColumn("_bottom", bottom)
+        .where(F.exists("_targets", lambda t: covers(t["lo"]) | covers(t["hi"])))
         .withColumn("_t", F.explode("_targets"))
-        .where((F.col("_t.lo") == F.col("_rk")) | (F.col("_t.hi") == F.col("_rk")))
+        .where(covers(F.col("_t.lo")) | covers(F.col("_t.hi")))
     )
     picked = hits.groupBy(*by, F.col("_t.i").alias("q_index"), F.col("_t.p").alias("p")).agg(
-        F.max(F.when(F.col("_t.lo") == F.col("_rk"), F.col("_v"))).alias("_vlo"),
-        F.max(F.when(F.col("_t.hi") == F.col("_rk"), F.col("_v"))).alias("_vhi"),
+        F.max(F.when(covers(F.col("_t.lo")), F.col("_v"))).alias("_vlo"),
+        F.max(F.when(covers(F.col("_t.hi")), F.col("_v"))).alias("_vhi"),
         F.max("_t.frac").alias("_frac"),
     )
     out = F.when(F.col("_frac") == 0, F.col("_vlo")).otherwise(
@@ -127,7 +141,7 @@ def quantile_columns(
     named_probs: Mapping[str, float],
     by: Sequence[str] = (),
     method: str = "linear",
-    max_group_rows: int = MAX_GROUP_ROWS,
+    max_group_rows: int | None = None,
 ) -> DataFrame:
     """Wide form: one row per group with one column per named quantile."""
     names = list(named_probs)

@@ -66,6 +66,42 @@ def global_row_number(df: DataFrame, order_by: Sequence[Column], name: str = "ro
 MAX_WINDOW_ROWS = 1_000_000
 
 
+def global_cumulative_sum(df: DataFrame, order_by: Sequence[Column], weight: str, name: str = "cumulative") -> DataFrame:
+    """Running total of ``weight`` over all rows in the given order, spread over all tasks.
+
+    Like ``global_row_number``, but each row counts ``weight`` times. The
+    running total inside each sorted partition is a window over that
+    partition's rows only (partitions are balanced by the range sort).
+    """
+    ensure_checkpoint_dir(df)
+    tagged = (
+        df.orderBy(*order_by)
+        .withColumn(_PID, F.spark_partition_id())
+        .withColumn(_LOCAL, F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33))
+        .checkpoint(eager=True)
+    )
+    inside = Window.partitionBy(_PID).orderBy(_LOCAL).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = tagged.withColumn("_part_cum", F.sum(weight).over(inside))
+    offsets = (
+        tagged.groupBy(_PID)
+        .agg(F.sum(weight).alias("_part_total"))
+        .withColumn(
+            "_part_offset",
+            F.coalesce(
+                F.sum("_part_total").over(Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)),
+                F.lit(0),
+            ),
+        )
+        .select(_PID, "_part_offset")
+    )
+    # one row per partition of the sort: bounded by the shuffle partition count
+    return (
+        local.join(F.broadcast(offsets), _PID)
+        .withColumn(name, F.col("_part_offset") + F.col("_part_cum"))
+        .drop(_PID, _LOCAL, "_part_offset", "_part_cum")
+    )
+
+
 def equal_count_tiers(
     df: DataFrame, order_by: Sequence[Column], n: int, name: str = "tier", max_window_rows: int = MAX_WINDOW_ROWS
 ) -> DataFrame:

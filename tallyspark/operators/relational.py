@@ -74,7 +74,7 @@ def previous_value(
     if biggest <= MAX_WINDOW_ROWS:
         w = Window.partitionBy(entity).orderBy(*sort)
         return df.withColumn(name, F.lag(value).over(w))
-    ranked = global_row_number(df, [F.col(entity).asc_nulls_first(), *sort, F.rand(5)], "_rn")
+    ranked = global_row_number(df, [F.col(entity).asc_nulls_first(), *sort], "_rn")
     prev = ranked.select((F.col("_rn") + F.lit(1)).alias("_rn"), F.col(entity).alias("_pe"), F.col(value).alias("_pv"))
     joined = ranked.join(prev, "_rn", "left")
     same = F.col("_pe").eqNullSafe(F.col(entity))

@@ -221,6 +221,21 @@ def retention_by_day(
     return per_day.withColumn("retention_rate", round_half_up(F.col("retained_users") / running, 2))
 
 
+def retention_by_city(log: DataFrame, cohorts=RETENTION_COHORTS, activity=RETENTION_ACTIVITY) -> DataFrame:
+    """Day 0..7 retention of new users for every city in one pass, grouped by city."""
+    day = F.datediff("log_date", "first_date").cast("int")
+    rows = (
+        log.where(_in_range("first_date", cohorts) & _in_range("log_date", activity))
+        .withColumn("day_since_install", day)
+        .where(F.col("day_since_install").between(0, HORIZON_DAYS - 1))
+    )
+    per_day = rows.groupBy("city_id", "day_since_install").agg(F.count_distinct("user_id").alias("retained_users"))
+    running = F.max("retained_users").over(
+        Window.partitionBy("city_id").orderBy("day_since_install").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    return per_day.withColumn("retention_rate", round_half_up(F.col("retained_users") / running, 2))
+
+
 def monthly_cohort_retention(
     log: DataFrame, city_id: int = DEFAULT_CITY, cohorts=COHORT_MONTH_COHORTS, activity=COHORT_MONTH_ACTIVITY
 ) -> DataFrame:
@@ -285,6 +300,10 @@ def retention_by_day_job(spark: SparkSession, base: str) -> DataFrame:
     return retention_by_day(_log(spark, base))
 
 
+def retention_by_city_job(spark: SparkSession, base: str) -> DataFrame:
+    return retention_by_city(_log(spark, base))
+
+
 def monthly_cohort_retention_job(spark: SparkSession, base: str) -> DataFrame:
     return monthly_cohort_retention(_log(spark, base))
 
@@ -378,6 +397,18 @@ SELECT day_since_install, retained_users,
 FROM c
 """
 
+RETENTION_BY_CITY_SQL = f"""
+WITH d AS (SELECT city_id, user_id, datediff('day', first_date, log_date) AS day_since_install FROM delivery_log
+           WHERE first_date BETWEEN DATE '2025-06-01' AND DATE '2025-06-24'
+             AND log_date BETWEEN DATE '2025-06-01' AND DATE '2025-06-30'),
+c AS (SELECT city_id, CAST(day_since_install AS INTEGER) AS day_since_install, count(DISTINCT user_id) AS retained_users
+      FROM d WHERE day_since_install BETWEEN 0 AND 7 GROUP BY 1, 2)
+SELECT city_id, day_since_install, retained_users,
+       {half_up("retained_users / max(retained_users) OVER (PARTITION BY city_id ORDER BY day_since_install)", 2)}
+         AS retention_rate
+FROM c
+"""
+
 MONTHLY_COHORT_RETENTION_SQL = f"""
 WITH d AS (SELECT user_id, CAST(date_trunc('month', first_date) AS DATE) AS cohort_month,
                   datediff('day', first_date, log_date) AS day_since_install FROM delivery_log

@@ -15,6 +15,7 @@ CASES = [
     (d.chain_city_ltv_job, d.CHAIN_CITY_LTV_SQL),
     (d.retention_by_day_job, d.RETENTION_BY_DAY_SQL),
     (d.monthly_cohort_retention_job, d.MONTHLY_COHORT_RETENTION_SQL),
+    (d.retention_by_city_job, d.RETENTION_BY_CITY_SQL),
 ]
 
 

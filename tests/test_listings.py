@@ -42,3 +42,13 @@ def test_price_deciles_are_observed_values_near_exact_rank(spark, data_root):
             exact = math.ceil(r.p * n)
             ranks = [i + 1 for i, v in enumerate(vals) if v == r.value]
             assert ranks and min(abs(x - exact) for x in ranks) <= tol
+
+
+@pytest.mark.parametrize("job,sql", CASES[:2] + CASES[5:6], ids=["bounds", "trim", "segments"])
+def test_large_group_path_matches(spark, data_root, monkeypatch, job, sql):
+    from tallyspark.operators import quantiles
+
+    # every group counts as large, so the distributed sort computes all quantiles
+    monkeypatch.setattr(quantiles, "MAX_GROUP_ROWS", 0)
+    base = f"{data_root}/odd"
+    assert_same(job(spark, base), duck(base), sql)

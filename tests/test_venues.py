@@ -50,3 +50,12 @@ def test_narrowing_types(spark):
     assert got == {"a": "tinyint", "b": "smallint", "c": "float", "d": "int"}
     empty = spark.createDataFrame([(None,)], "x double")
     assert narrow_numeric(empty, ["x"]).first().narrow_type == "tinyint"
+
+
+def test_box_stats_large_group_path(spark, data_root, monkeypatch):
+    from tallyspark.operators import quantiles
+
+    monkeypatch.setattr(quantiles, "MAX_GROUP_ROWS", 3)
+    base = f"{data_root}/odd"
+    assert_same(v.seats_box_stats_job(spark, base), duck(base), v.SEATS_BOX_STATS_SQL)
+    assert_same(v.category_profile_job(spark, base), duck(base), v.CATEGORY_PROFILE_SQL)
