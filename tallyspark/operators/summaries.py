@@ -76,9 +76,8 @@ def share_within(df: DataFrame, count_col: str, within: Sequence[str], name: str
     is summed in parallel.
     """
     within = list(within)
-    totals = (df.groupBy(*within) if within else df).agg(F.sum(count_col).alias("_total"))
-    if not within:
-        totals = df.agg(F.sum(count_col).alias("_total"))
+    total = F.sum(count_col).alias("_total")
+    totals = df.groupBy(*within).agg(total) if within else df.agg(total)
     out = join_null_safe(df, totals, within)
     return out.withColumn(name, F.col(count_col) / F.col("_total")).drop("_total")
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -50,11 +51,17 @@ def read_tables(spark: SparkSession, base_dir: str, names: Iterable[str] = SOURC
 def with_stored_order(scan: DataFrame, name: str = STORED_ORDER) -> DataFrame:
     """Add a column that sorts rows in the order they are stored.
 
-    Uses the file path and the row index inside the file, so "keep the first
-    row" logic does not depend on how Spark splits or schedules the scan.
-    Apply it directly to a file scan.
+    On a file scan it uses the file path and the row index inside the file,
+    so "keep the first row" logic does not depend on how Spark splits or
+    schedules the scan. Other frames (built in memory) fall back to their
+    partition order.
     """
-    return scan.withColumn(name, F.struct(F.col("_metadata.file_path"), F.col("_metadata.row_index")))
+    try:
+        return scan.withColumn(name, F.struct(F.col("_metadata.file_path"), F.col("_metadata.row_index")))
+    except AnalysisException:
+        return scan.withColumn(
+            name, F.struct(F.lit("").alias("file_path"), F.monotonically_increasing_id().alias("row_index"))
+        )
 
 
 def read_csv(

@@ -59,3 +59,21 @@ def test_box_stats_large_group_path(spark, data_root, monkeypatch):
     base = f"{data_root}/odd"
     assert_same(v.seats_box_stats_job(spark, base), duck(base), v.SEATS_BOX_STATS_SQL)
     assert_same(v.category_profile_job(spark, base), duck(base), v.CATEGORY_PROFILE_SQL)
+
+
+def test_prepare_keeps_first_stored_row(spark):
+    # made-up venues: the second row repeats the first under another id and case
+    rows = [
+        ("1", "Кафе Уют", "Улица 1", "d1", "кафе", "ежедневно, круглосуточно", 4.0, 0, None),
+        ("2", "КАФЕ УЮТ", "улица 1", "d1", "бар", None, 3.0, 1, 10.0),
+        ("3", "Бар", "Улица 2", "d2", "бар", "пн-пт", 4.5, 1, 20.0),
+    ]
+    schema = ("id string, name string, address string, district string, category string, hours string, "
+              "rating double, chain int, seats double")
+    venues = spark.createDataFrame(rows, schema).coalesce(1)
+    prices = spark.createDataFrame([("3", "средние", None, 500.0, None)],
+                                   "id string, price string, avg_bill string, middle_avg_bill double, middle_coffee_cup double")
+    out = {r.id: r for r in v.prepare_venues(venues, prices).collect()}
+    assert set(out) == {"1", "3"}
+    assert out["1"].name == "кафе уют" and out["1"].is_24_7 and not out["3"].is_24_7
+    assert out["3"].middle_avg_bill == 500.0 and out["1"].price is None
