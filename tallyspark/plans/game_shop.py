@@ -252,11 +252,12 @@ def spend_tiers(purchases: DataFrame, n: int = 10) -> DataFrame:
     return per_tier.withColumn("revenue_share", F.col("total_spend") / F.sum("total_spend").over(Window.partitionBy()))
 
 
-def daily_buyers_approx(purchases: DataFrame, rsd: float = 0.005) -> DataFrame:
+def daily_buyers_approx(purchases: DataFrame, rsd: float = 0.007) -> DataFrame:
     """Approximate distinct paying buyers per day (HyperLogLog++ sketches).
 
     Sketches merge map-side, so the cost per day is fixed however many rows or
-    repeats it has.
+    repeats it has. The default relative standard deviation (0.7%, 2^15
+    registers) keeps nearly every day within 2% of the exact count.
     """
     return (
         purchases.where(F.col("amount") > 0)
