@@ -1,8 +1,8 @@
 """Incremental jobs over Structured Streaming.
 
 Sources are append-only Parquet folders read with ``readStream``. Sinks use
-``foreachBatch`` and write each micro-batch into its own ``batch=<id>`` folder
-with overwrite, so a batch replayed after a restart replaces its own output
-instead of adding to it; together with the streaming checkpoint this gives
-exactly-once results.
+``foreachBatch`` and write each micro-batch into its own ``batch=<id>``
+partitions with dynamic overwrite, so a batch replayed after a restart
+replaces its own output instead of adding to it; together with the streaming
+checkpoint this gives exactly-once results.
 """

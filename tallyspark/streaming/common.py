@@ -57,18 +57,26 @@ def with_batch_schema(schema: StructType) -> StructType:
 
 
 def read_batches(spark: SparkSession, target: str, schema: StructType) -> DataFrame | None:
-    """All batch folders of a target (``None`` when nothing was written yet)."""
+    """All rows of a target with their batch id (``None`` when nothing was written yet)."""
     if not path_exists(spark, target):
         return None
-    return spark.read.schema(with_batch_schema(schema)).option("basePath", target).parquet(target)
+    return spark.read.schema(with_batch_schema(schema)).parquet(target)
 
 
 def write_batch(df: DataFrame, target: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
-    """Write one micro-batch's rows into ``target/batch=<id>``, replacing a replay."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(f"{target}/{BATCH}={batch_id}")
+    """Append one micro-batch's rows to ``target`` under ``.../batch=<id>`` partitions.
+
+    Dynamic partition overwrite replaces exactly the partitions this batch
+    writes, so a batch replayed after a restart replaces its own rows instead
+    of adding them again, and readers can still prune by ``partition_by``.
+    """
+    (
+        df.withColumn(BATCH, F.lit(batch_id).cast("long"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*partition_by, BATCH)
+        .parquet(target)
+    )
 
 
 def merge_new_rows(

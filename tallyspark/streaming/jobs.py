@@ -12,7 +12,15 @@ from pyspark.sql import functions as F
 
 from tallyspark.plans.game_shop import clean_purchase_columns, flag_known_players
 from tallyspark.sources.tables import read_table, table_path
-from tallyspark.streaming.common import BATCH, merge_new_rows, read_batches, run_to_end, state_folder, stream_source
+from tallyspark.streaming.common import (
+    BATCH,
+    merge_new_rows,
+    read_batches,
+    run_to_end,
+    state_folder,
+    stream_source,
+    write_batch,
+)
 
 SESSION_COLUMNS = (
     "user_id", "session_id", "session_date", "session_start_ts", "install_date", "session_number",
@@ -69,7 +77,7 @@ def run_sessions_ingest(spark: SparkSession, source: str, state: str, max_files_
     bad = F.col("session_id").isNull() | F.col("session_date").isNull()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.where(bad).write.mode("overwrite").parquet(f"{quarantine}/{BATCH}={batch_id}")
+        write_batch(batch.where(bad), quarantine, batch_id)
         merge_new_rows(batch.where(~bad), batch_id, target, ["session_id"], "session_date")
 
     run_to_end(stream, handle, f"{state}/checkpoint")

@@ -93,3 +93,21 @@ def test_publish_is_versioned(spark, data_root, scratch):
     assert current.count() == p.select("transaction_id").distinct().count()
     rep = game_shop.ingest_report(p, pl).first()
     assert rep.rows_read == p.count() and rep.rows_written + rep.repeats_dropped == rep.rows_read
+
+
+def test_replayed_batch_does_not_double(spark, data_root, scratch):
+    base = f"{data_root}/odd"
+    src = f"{scratch}/sessions"
+    chunks = _split_into_files(f"{base}/app_sessions.parquet", src, 2)
+    for path, chunk in chunks:
+        pq.write_table(chunk, path)
+    state = f"{scratch}/ingest"
+    first = jobs.run_sessions_ingest(spark, src, state, max_files_per_trigger=1).count()
+    # forget that the last batch was committed, as after a crash between the write and the commit
+    os.remove(f"{state}/checkpoint/commits/1")
+    if os.path.exists(f"{state}/checkpoint/commits/.1.crc"):
+        os.remove(f"{state}/checkpoint/commits/.1.crc")
+    again = jobs.run_sessions_ingest(spark, src, state, max_files_per_trigger=1)
+    assert again.count() == first
+    assert again.select("session_id").distinct().count() == first
+    assert "session_date=" in " ".join(os.listdir(f"{state}/target"))
