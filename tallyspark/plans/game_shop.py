@@ -593,3 +593,20 @@ FROM pos
 PURCHASE_PREVIEW_SQL = """
 SELECT *, (SELECT count(*) FROM purchases) AS total_rows FROM purchases ORDER BY transaction_id LIMIT 10
 """
+
+_SPARK_TYPE = (
+    "CASE data_type WHEN 'VARCHAR' THEN 'string' WHEN 'INTEGER' THEN 'int' WHEN 'BIGINT' THEN 'bigint' "
+    "WHEN 'DOUBLE' THEN 'double' WHEN 'DATE' THEN 'date' ELSE lower(data_type) END"
+)
+
+PLAYER_DATA_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"""SELECT * FROM (
+  WITH ty AS (SELECT column_name, data_type FROM information_schema.columns WHERE table_name = '{t}'),
+  nn AS (UNPIVOT (SELECT count(COLUMNS(*)) FROM {t}) ON COLUMNS(*) INTO NAME column_name VALUE non_null),
+  d AS (UNPIVOT (SELECT count(DISTINCT COLUMNS(*)) FROM {t}) ON COLUMNS(*) INTO NAME column_name VALUE distinct_values),
+  r AS (SELECT count(*) AS rows FROM {t})
+  SELECT '{t}' AS table_name, ty.column_name, {_SPARK_TYPE} AS data_type, r.rows, nn.non_null,
+         r.rows - nn.non_null AS nulls, (r.rows - nn.non_null) / r.rows AS null_share, d.distinct_values
+  FROM ty JOIN nn ON nn.column_name = ty.column_name JOIN d ON d.column_name = ty.column_name, r)"""
+    for t in ("players", "purchases")
+)

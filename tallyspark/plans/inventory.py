@@ -42,3 +42,33 @@ TABLE_INVENTORY_SQL = _tables_sql(
     "SELECT '{t}' AS table_name, (SELECT count(*) FROM {t}) AS row_count, "
     "CAST((SELECT count(*) FROM (DESCRIBE {t})) AS INTEGER) AS column_count"
 )
+
+
+NULL_PROFILE_SQL = _tables_sql(
+    "SELECT '{t}' AS table_name, column_name, nulls, nulls / (SELECT count(*) FROM {t}) AS null_share "
+    "FROM (UNPIVOT (SELECT count(*) - count(COLUMNS(*)) FROM {t}) ON COLUMNS(*) INTO NAME column_name VALUE nulls)"
+)
+
+# The first column of each source table, the one checked as a key.
+FIRST_COLUMNS = {
+    "players": "id",
+    "purchases": "transaction_id",
+    "partners": "rest_id",
+    "delivery_log": "user_id",
+    "flats": "id",
+    "adverts": "id",
+    "app_sessions": "user_id",
+    "game_catalog": "name",
+    "venues": "id",
+    "venue_prices": "id",
+    "company_rounds": "company_id",
+    "acquisitions": "id",
+}
+
+KEY_CHECK_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS table_name, '{k}' AS key_column, count(*) AS rows, count(*) - count({k}) AS nulls,
+       count(DISTINCT {k}) AS distinct, count({k}) - count(DISTINCT {k}) AS repeated,
+       count(*) = count({k}) AND count({k}) = count(DISTINCT {k}) AS is_key
+FROM {t}"""
+    for t, k in FIRST_COLUMNS.items()
+)

@@ -365,3 +365,28 @@ def venue_phik_matrix_job(spark: SparkSession, base: str) -> DataFrame:
 
 def rating_association_rank_job(spark: SparkSession, base: str) -> DataFrame:
     return rating_association_rank(_prepared(spark, base))
+
+
+def _narrow_sql(table: str, col: str) -> str:
+    x = f"CAST({col} AS DOUBLE)"
+    return f"""SELECT '{col}' AS column_name, min({x}) AS min, max({x}) AS max,
+       coalesce(bool_and({x} = floor({x})), true) AS integral,
+       CASE WHEN coalesce(bool_and({x} = floor({x})), true) THEN
+              CASE WHEN min({x}) IS NULL OR (min({x}) >= -128 AND max({x}) <= 127) THEN 'tinyint'
+                   WHEN min({x}) >= -32768 AND max({x}) <= 32767 THEN 'smallint'
+                   WHEN min({x}) >= -2147483648 AND max({x}) <= 2147483647 THEN 'int' ELSE 'bigint' END
+            WHEN coalesce(bool_and(CAST(CAST({x} AS FLOAT) AS DOUBLE) = {x}), true) THEN 'float'
+            ELSE 'double' END AS narrow_type
+FROM {table}"""
+
+
+VENUE_NUMERIC_NARROWING_SQL = "\nUNION ALL\n".join(
+    _narrow_sql(t, c)
+    for t, c in (
+        ("venues", "rating"),
+        ("venues", "chain"),
+        ("venues", "seats"),
+        ("venue_prices", "middle_avg_bill"),
+        ("venue_prices", "middle_coffee_cup"),
+    )
+)

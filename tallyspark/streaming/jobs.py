@@ -156,3 +156,26 @@ def run_arm_monitor(
 def live_arm_monitor_stream_job(spark: SparkSession, base: str) -> DataFrame:
     source = table_path(base, "app_sessions")
     return run_arm_monitor(spark, source, state_folder(spark, "arm_monitor", source))
+
+
+# ---------------------------------------------------------------- reference SQL
+# What each incremental job must hold once the whole source has been read.
+
+SESSIONS_STREAM_INGEST_SQL = """
+SELECT * FROM app_sessions WHERE session_id IS NOT NULL AND session_date IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY session_id) = 1
+"""
+
+DELIVERY_DAU_STREAM_SQL = """
+SELECT city_id, log_date, count(DISTINCT user_id) AS dau FROM delivery_log
+WHERE event = 'order' AND log_date IS NOT NULL GROUP BY city_id, log_date
+"""
+
+LIVE_ARM_MONITOR_STREAM_SQL = """
+WITH s AS (SELECT * FROM app_sessions
+           WHERE test_group IS NOT NULL AND session_id IS NOT NULL AND session_date IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY session_id) = 1)
+SELECT session_date, test_group, count(DISTINCT user_id) AS users, count(*) AS sessions,
+       count(*) FILTER (WHERE page_counter >= 4) AS good_sessions
+FROM s GROUP BY session_date, test_group
+"""

@@ -60,3 +60,9 @@ def test_gap_days_hot_player_split(spark, data_root, monkeypatch):
     base = f"{data_root}/odd"
     monkeypatch.setattr(relational, "MAX_WINDOW_ROWS", 100)
     assert_same(g.purchase_gap_days_job(spark, base), duck(base), g.PURCHASE_GAP_DAYS_SQL)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_profile_matches_sql(spark, data_root, folder):
+    base = f"{data_root}/{folder}"
+    assert_same(g.player_data_profile_job(spark, base), duck(base), g.PLAYER_DATA_PROFILE_SQL)

@@ -31,3 +31,10 @@ def test_null_profile_and_keys_match_pandas(spark, data_root, folder):
         assert k.nulls == pdf[first].isna().sum()
         assert k.distinct == pdf[first].nunique()
         assert k.repeated == k.rows - k.nulls - k.distinct
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_null_profile_and_keys_match_sql(spark, data_root, folder):
+    base = f"{data_root}/{folder}"
+    assert_same(inv.null_profile_job(spark, base), duck(base), inv.NULL_PROFILE_SQL)
+    assert_same(inv.key_check_job(spark, base), duck(base), inv.KEY_CHECK_SQL)

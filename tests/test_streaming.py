@@ -111,3 +111,15 @@ def test_replayed_batch_does_not_double(spark, data_root, scratch):
     assert again.count() == first
     assert again.select("session_id").distinct().count() == first
     assert "session_date=" in " ".join(os.listdir(f"{state}/target"))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_stream_jobs_match_sql_on_whole_tables(spark, data_root, folder, scratch):
+    base = f"{data_root}/{folder}"
+    con = duck(base)
+    assert_same(jobs.run_sessions_ingest(spark, f"{base}/app_sessions.parquet", f"{scratch}/s"), con,
+                jobs.SESSIONS_STREAM_INGEST_SQL)
+    assert_same(jobs.run_delivery_dau(spark, f"{base}/delivery_log.parquet", f"{scratch}/d"), con,
+                jobs.DELIVERY_DAU_STREAM_SQL)
+    assert_same(jobs.run_arm_monitor(spark, f"{base}/app_sessions.parquet", f"{scratch}/m"), con,
+                jobs.LIVE_ARM_MONITOR_STREAM_SQL)

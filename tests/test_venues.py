@@ -77,3 +77,9 @@ def test_prepare_keeps_first_stored_row(spark):
     assert set(out) == {"1", "3"}
     assert out["1"].name == "кафе уют" and out["1"].is_24_7 and not out["3"].is_24_7
     assert out["3"].middle_avg_bill == 500.0 and out["1"].price is None
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_narrowing_matches_sql(spark, data_root, folder):
+    base = f"{data_root}/{folder}"
+    assert_same(v.venue_numeric_narrowing_job(spark, base), duck(base), v.VENUE_NUMERIC_NARROWING_SQL)
