@@ -84,7 +84,7 @@ def cleaning_audit(raw: DataFrame) -> DataFrame:
 
 def write_clean_catalog(raw: DataFrame, target: str) -> DataFrame:
     """Write the cleaned catalogue and return the cleaning audit."""
-    clean_catalog(raw).write.mode("overwrite").parquet(target)
+    clean_catalog(raw).write.mode("errorifexists").parquet(target)
     return cleaning_audit(raw)
 
 

@@ -69,8 +69,8 @@ def order_quarantine(log: DataFrame) -> DataFrame:
 
 def write_delivery_orders(log: DataFrame, target: str, quarantine: str) -> dict[str, int]:
     """Write the order table partitioned by log_date and the rejected lines beside it."""
-    delivery_orders(log).write.mode("overwrite").partitionBy("log_date").parquet(target)
-    order_quarantine(log).write.mode("overwrite").parquet(quarantine)
+    delivery_orders(log).write.mode("errorifexists").partitionBy("log_date").parquet(target)
+    order_quarantine(log).write.mode("errorifexists").parquet(quarantine)
     spark = log.sparkSession
     return {
         "orders": spark.read.parquet(target).count(),

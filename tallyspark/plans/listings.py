@@ -95,7 +95,7 @@ def trim_audit(flats: DataFrame) -> DataFrame:
 def write_trimmed_flats(flats: DataFrame, target: str) -> DataFrame:
     """Write the trimmed flats and return the bounds used, for the audit trail."""
     bounds = trim_bounds(flats)
-    trim_flats(flats, bounds).write.mode("overwrite").parquet(target)
+    trim_flats(flats, bounds).write.mode("errorifexists").parquet(target)
     return bounds
 
 
@@ -125,9 +125,9 @@ def orphan_adverts(flats: DataFrame, adverts: DataFrame) -> DataFrame:
 
 def write_enriched_listings(flats: DataFrame, adverts: DataFrame, target: str, quarantine: str) -> None:
     enriched_listings(flats, adverts).withColumn("publication_year", F.year("first_day_exposition")).write.mode(
-        "overwrite"
+        "errorifexists"
     ).partitionBy("publication_year").parquet(target)
-    orphan_adverts(flats, adverts).write.mode("overwrite").parquet(quarantine)
+    orphan_adverts(flats, adverts).write.mode("errorifexists").parquet(quarantine)
 
 
 def _closed_town_ads(flats: DataFrame, adverts: DataFrame, town_type: str) -> DataFrame:

@@ -70,9 +70,9 @@ def entity_key_report(export: DataFrame) -> DataFrame:
 
 def write_entity_split(export: DataFrame, companies: str, rounds: str, quarantine: str) -> DataFrame:
     """Write both entity tables and the quarantined rows; return the key report."""
-    split_companies(export).write.mode("overwrite").parquet(companies)
-    split_rounds(export).write.mode("overwrite").parquet(rounds)
-    round_date_quarantine(export).write.mode("overwrite").parquet(quarantine)
+    split_companies(export).write.mode("errorifexists").parquet(companies)
+    split_rounds(export).write.mode("errorifexists").parquet(rounds)
+    round_date_quarantine(export).write.mode("errorifexists").parquet(quarantine)
     spark = export.sparkSession
     return key_check(spark.read.parquet(companies), "company_id", "companies").unionByName(
         key_check(spark.read.parquet(rounds), "funding_round_id", "funding_rounds")

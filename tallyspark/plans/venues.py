@@ -51,7 +51,7 @@ def prepare_venues(venues: DataFrame, prices: DataFrame) -> DataFrame:
 def write_prepared_venues(venues: DataFrame, prices: DataFrame, target: str) -> DataFrame:
     """Write the prepared table; return how many repeated venues were removed."""
     prepared = prepare_venues(venues, prices)
-    prepared.write.mode("overwrite").parquet(target)
+    prepared.write.mode("errorifexists").parquet(target)
     kept = venues.sparkSession.read.parquet(target).select(F.count(F.lit(1))).scalar()
     return venues.agg(F.count(F.lit(1)).alias("venues")).select("venues", (F.col("venues") - kept).alias("repeats_removed"))
 

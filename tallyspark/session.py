@@ -7,12 +7,23 @@ import tempfile
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "tallyspark") -> SparkSession:
-    """A session tuned for analytics jobs: AQE on, UTC clock, no web UI."""
+def build_session(
+    master: str = "local[*]",
+    shuffle_partitions: int = 8,
+    app_name: str = "tallyspark",
+    advisory_partition_size: str = "128m",
+) -> SparkSession:
+    """A session tuned for analytics jobs: AQE on, UTC clock, no web UI.
+
+    On a cluster pass ``shuffle_partitions`` near total input size / 128 MB;
+    adaptive execution then coalesces small partitions and splits skewed join
+    partitions around ``advisory_partition_size``.
+    """
     return (
         SparkSession.builder.master(master)
         .appName(app_name)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", advisory_partition_size)
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")

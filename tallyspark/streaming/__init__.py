@@ -1,8 +1,9 @@
 """Incremental jobs over Structured Streaming.
 
 Sources are append-only Parquet folders read with ``readStream``. Sinks use
-``foreachBatch`` and write each micro-batch into its own ``batch=<id>``
-partitions with dynamic overwrite, so a batch replayed after a restart
-replaces its own output instead of adding to it; together with the streaming
-checkpoint this gives exactly-once results.
+``foreachBatch`` and append each micro-batch as a new attempt under
+``batch=<id>/attempt=<id>`` partitions, then mark the attempt finished.
+Readers take one finished attempt per batch, so a batch replayed after a
+restart is never counted twice and nothing is overwritten; together with the
+streaming checkpoint this gives exactly-once results.
 """

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import hashlib
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tallyspark.session import checkpoint_dir
 
@@ -56,27 +57,60 @@ def with_batch_schema(schema: StructType) -> StructType:
     return StructType([*schema.fields, StructField(BATCH, LongType(), True)])
 
 
+ATTEMPT = "attempt"
+COMMITTED = "_committed"
+
+
+def committed_attempts(spark: SparkSession, target: str) -> dict[int, str]:
+    """Batch id -> the attempt folder to read, from the markers of finished attempts.
+
+    Every attempt of one batch holds the same rows (it reads the same source
+    offsets and only earlier batches), so any finished attempt will do; the
+    smallest name is taken. Markers live in a hidden folder, one per attempt.
+    """
+    root = f"{target}/{COMMITTED}"
+    if not path_exists(spark, root):
+        return {}
+    p, fs = _fs_path(spark, root)
+    chosen: dict[int, str] = {}
+    for batch_dir in fs.listStatus(p):
+        batch = int(batch_dir.getPath().getName().split("=", 1)[1])
+        names = sorted(a.getPath().getName().split("=", 1)[1] for a in fs.listStatus(batch_dir.getPath()))
+        if names:
+            chosen[batch] = names[0]
+    return chosen
+
+
 def read_batches(spark: SparkSession, target: str, schema: StructType) -> DataFrame | None:
-    """All rows of a target with their batch id (``None`` when nothing was written yet)."""
-    if not path_exists(spark, target):
+    """All rows of a target's finished batches, with their batch id (``None`` before the first)."""
+    chosen = committed_attempts(spark, target)
+    if not chosen:
         return None
-    return spark.read.schema(with_batch_schema(schema)).parquet(target)
+    full = StructType([*with_batch_schema(schema).fields, StructField(ATTEMPT, StringType(), True)])
+    keys = [f"{b}/{a}" for b, a in chosen.items()]
+    rows = spark.read.schema(full).parquet(target)
+    # one entry per batch: the list grows with the number of batches, not rows
+    return rows.where(F.concat_ws("/", F.col(BATCH).cast("string"), F.col(ATTEMPT)).isin(keys)).drop(ATTEMPT)
 
 
 def write_batch(df: DataFrame, target: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
-    """Append one micro-batch's rows to ``target`` under ``.../batch=<id>`` partitions.
+    """Append one micro-batch's rows to ``target`` as a new attempt of that batch.
 
-    Dynamic partition overwrite replaces exactly the partitions this batch
-    writes, so a batch replayed after a restart replaces its own rows instead
-    of adding them again, and readers can still prune by ``partition_by``.
+    Nothing is overwritten or deleted: a batch replayed after a crash writes a
+    second attempt, and readers take one finished attempt per batch (an
+    attempt counts as finished once its marker exists).
     """
+    spark = df.sparkSession
+    attempt = uuid.uuid4().hex
     (
         df.withColumn(BATCH, F.lit(batch_id).cast("long"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by, BATCH)
+        .withColumn(ATTEMPT, F.lit(attempt))
+        .write.mode("append")
+        .partitionBy(*partition_by, BATCH, ATTEMPT)
         .parquet(target)
     )
+    p, fs = _fs_path(spark, f"{target}/{COMMITTED}/{BATCH}={batch_id}/{ATTEMPT}={attempt}")
+    fs.create(p, False).close()
 
 
 def merge_new_rows(
