@@ -23,7 +23,6 @@ from tallyspark.operators.experiments import (
 )
 from tallyspark.operators.joins import join_null_safe
 from tallyspark.operators.ranking import top_k
-from tallyspark.plans.sqlcheck import half_up
 from tallyspark.sources.tables import read_table
 
 ARMS = ("A", "B")
