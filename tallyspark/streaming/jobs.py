@@ -94,7 +94,30 @@ def sessions_stream_ingest_job(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------- monitors
 
 
-def run_delivery_dau(spark: SparkSession, source: str, state: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def _bound_lateness(stream: DataFrame, keys: list[str], date_col: str, max_lateness: str | None) -> DataFrame:
+    """Optionally drop in-stream repeats with a watermark on the event day.
+
+    With ``max_lateness`` (for example ``"10 days"``) repeats are removed
+    inside the stream with bounded state and rows later than the bound are
+    dropped; without it every row reaches the keyed merge, however late.
+    """
+    if max_lateness is None:
+        return stream
+    return (
+        stream.withColumn("_event_ts", F.col(date_col).cast("timestamp"))
+        .withWatermark("_event_ts", max_lateness)
+        .dropDuplicatesWithinWatermark(keys)
+        .drop("_event_ts")
+    )
+
+
+def run_delivery_dau(
+    spark: SparkSession,
+    source: str,
+    state: str,
+    max_files_per_trigger: int | None = None,
+    max_lateness: str | None = None,
+) -> DataFrame:
     """Daily ordering users per city, kept current as events stream in.
 
     The stream keeps one row per (city, day, user) that ordered. A late event
@@ -107,7 +130,7 @@ def run_delivery_dau(spark: SparkSession, source: str, state: str, max_files_per
     orders = stream_source(spark, source, max_files_per_trigger).where(
         (F.col("event") == "order") & F.col("log_date").isNotNull()
     ).select(*keys)
-    stream = orders
+    stream = _bound_lateness(orders, keys, "log_date", max_lateness)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         merge_new_rows(batch, batch_id, target, keys, "log_date")
@@ -125,7 +148,12 @@ def delivery_dau_stream_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_arm_monitor(
-    spark: SparkSession, source: str, state: str, min_pages: int = 4, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    source: str,
+    state: str,
+    min_pages: int = 4,
+    max_files_per_trigger: int | None = None,
+    max_lateness: str | None = None,
 ) -> DataFrame:
     """Per (day, arm): users, sessions and good sessions while the test streams in.
 
@@ -137,7 +165,7 @@ def run_arm_monitor(
     test = stream_source(spark, source, max_files_per_trigger).where(
         F.col("test_group").isNotNull() & F.col("session_id").isNotNull() & F.col("session_date").isNotNull()
     ).select(*cols)
-    stream = test
+    stream = _bound_lateness(test, ["session_id"], "session_date", max_lateness)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         merge_new_rows(batch, batch_id, target, ["session_id"], "session_date")

@@ -123,3 +123,19 @@ def test_stream_jobs_match_sql_on_whole_tables(spark, data_root, folder, scratch
                 jobs.DELIVERY_DAU_STREAM_SQL)
     assert_same(jobs.run_arm_monitor(spark, f"{base}/app_sessions.parquet", f"{scratch}/m"), con,
                 jobs.LIVE_ARM_MONITOR_STREAM_SQL)
+
+
+def test_watermarked_monitors_match_when_bound_is_wide(spark, data_root, scratch):
+    base = f"{data_root}/sf0.01"
+    src = f"{scratch}/log"
+    for path, chunk in _split_into_files(f"{base}/delivery_log.parquet", src, 3):
+        pq.write_table(chunk, path)
+    exact = jobs.run_delivery_dau(spark, src, f"{scratch}/dau", max_files_per_trigger=1)
+    bounded = jobs.run_delivery_dau(spark, src, f"{scratch}/dau_wm", max_files_per_trigger=1, max_lateness="400 days")
+    assert _rows(bounded, ["city_id", "log_date"]) == _rows(exact, ["city_id", "log_date"])
+    sess = f"{scratch}/sessions"
+    for path, chunk in _split_into_files(f"{base}/app_sessions.parquet", sess, 2):
+        pq.write_table(chunk, path)
+    a = jobs.run_arm_monitor(spark, sess, f"{scratch}/m1", max_files_per_trigger=1)
+    b = jobs.run_arm_monitor(spark, sess, f"{scratch}/m2", max_files_per_trigger=1, max_lateness="400 days")
+    assert _rows(a, ["session_date", "test_group"]) == _rows(b, ["session_date", "test_group"])
