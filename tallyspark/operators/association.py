@@ -5,10 +5,13 @@ are cut into equal-width bins, every pair of columns becomes a contingency
 table, and the table's Pearson chi-square is mapped to the correlation of a
 bivariate normal that would produce the same (rescaled) chi-square.
 
-Spark does the heavy part: one pass explodes each row into its column pairs
-and a single aggregation counts the cells of all tables. Only the cell counts
-of one pair (at most levels_a x levels_b rows) reach the pandas function that
-inverts the chi-square, so the Python step does not grow with the data.
+Spark does all the counting: one pass explodes each row into its column
+pairs, one aggregation counts the cells of all tables, and the chi-square of
+each table comes from its non-empty cells and margins alone,
+chi2 = n * (sum of O^2 / (row total * column total) - 1), so no table is
+ever gathered in one place, whatever the number of levels. Python sees one
+row per column pair - (chi2, n, levels_a, levels_b) - in an Arrow-batched
+pandas UDF that inverts the chi-square.
 """
 
 from __future__ import annotations
@@ -21,6 +24,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 _ERF = np.frompyfunc(math.erf, 1, 1)
 _NODES, _WEIGHTS = np.polynomial.legendre.leggauss(48)
@@ -87,37 +91,55 @@ def phik_from_chi2(chi2: float, n: float, r: int, k: int, iterations: int = 60)
     return 0.5 * (lo + hi)
 
 
-def _pair_phik(cells: pd.DataFrame) -> pd.DataFrame:
-    a_levels = sorted(cells["a"].unique())
-    b_levels = sorted(cells["b"].unique())
-    ai = {v: i for i, v in enumerate(a_levels)}
-    bi = {v: i for i, v in enumerate(b_levels)}
-    table = np.zeros((len(a_levels), len(b_levels)))
-    for a, b, c in zip(cells["a"], cells["b"], cells["cnt"]):
-        table[ai[a], bi[b]] += c
-    n = float(table.sum())
-    chi2 = _chi2(table)
-    value = phik_from_chi2(chi2, n, len(a_levels), len(b_levels))
-    return pd.DataFrame(
-        {
-            "var_x": [cells["var_x"].iloc[0]],
-            "var_y": [cells["var_y"].iloc[0]],
-            "phik": [value],
-            "chi2": [chi2],
-            "n": [int(n)],
-        }
+@F.pandas_udf(DoubleType())
+def _phik_udf(chi2: pd.Series, n: pd.Series, r: pd.Series, k: pd.Series) -> pd.Series:
+    """phi-K of each pair from its chi-square, count and level counts (NULL when undefined)."""
+    out = [phik_from_chi2(float(c), float(m), int(a), int(b)) for c, m, a, b in zip(chi2, n, r, k)]
+    return pd.Series([np.nan if v is None else v for v in out], dtype="float64")
+
+
+def pair_chi2(cells: DataFrame) -> DataFrame:
+    """Per pair ``(var_x, var_y, chi2, n, levels_a, levels_b)`` from cell counts ``(var_x, var_y, a, b, cnt)``.
+
+    Only non-empty cells exist, and every level present has a positive margin,
+    so chi2 = n * (sum(O^2 / (R * C)) - 1) needs no expected counts of empty cells.
+    """
+    pair = ["var_x", "var_y"]
+    row_totals = cells.groupBy(*pair, "a").agg(F.sum("cnt").alias("_ra"))
+    col_totals = cells.groupBy(*pair, "b").agg(F.sum("cnt").alias("_cb"))
+    per_pair = (
+        cells.join(row_totals, [*pair, "a"])
+        .join(col_totals, [*pair, "b"])
+        .groupBy(*pair)
+        .agg(
+            F.sum(F.col("cnt").cast("double") * F.col("cnt") / (F.col("_ra").cast("double") * F.col("_cb"))).alias("_s"),
+            F.sum("cnt").alias("n"),
+        )
+    )
+    levels_a = row_totals.groupBy(*pair).agg(F.count(F.lit(1)).alias("levels_a"))
+    levels_b = col_totals.groupBy(*pair).agg(F.count(F.lit(1)).alias("levels_b"))
+    chi2 = F.greatest(F.col("n") * (F.col("_s") - F.lit(1.0)), F.lit(0.0))
+    return (
+        per_pair.join(levels_a, pair)
+        .join(levels_b, pair)
+        .select(*pair, chi2.alias("chi2"), F.col("n").cast("long").alias("n"), "levels_a", "levels_b")
     )
 
 
 def binned_levels(df: DataFrame, categorical: Sequence[str], interval: Sequence[str], bins: int = 10) -> DataFrame:
     """Every column as a text level: numeric columns cut into equal-width bins."""
-    bounds = df.agg(*[F.min(c).alias(f"_lo_{c}") for c in interval], *[F.max(c).alias(f"_hi_{c}") for c in interval])
+    # one job, one row: the range of every numeric column
+    bounds = (
+        df.agg(*[F.min(c).alias(f"_lo_{c}") for c in interval], *[F.max(c).alias(f"_hi_{c}") for c in interval]).first()
+        if interval
+        else None
+    )
     cols = []
     for c in categorical:
         cols.append(F.col(c).cast("string").alias(c))
     for c in interval:
-        lo = bounds.select(f"_lo_{c}").scalar()
-        hi = bounds.select(f"_hi_{c}").scalar()
+        lo = bounds[f"_lo_{c}"]
+        hi = bounds[f"_hi_{c}"]
         width = (hi - lo) / F.lit(float(bins))
         idx = F.when(width > 0, F.least(F.floor((F.col(c) - lo) / width), F.lit(bins - 1))).otherwise(F.lit(0))
         cols.append(F.when(F.col(c).isNotNull() & ~F.isnan(F.col(c).cast("double")), idx.cast("int").cast("string")).alias(c))
@@ -153,8 +175,9 @@ def phik_matrix(
         .groupBy("var_x", "var_y", "a", "b")
         .agg(F.count(F.lit(1)).alias("cnt"))
     )
-    per_pair = cells.groupBy("var_x", "var_y").applyInPandas(
-        _pair_phik, "var_x string, var_y string, phik double, chi2 double, n long"
+    # one row per column pair: the only rows that reach Python
+    per_pair = pair_chi2(cells).select(
+        "var_x", "var_y", _phik_udf("chi2", "n", "levels_a", "levels_b").alias("phik"), "chi2", "n"
     )
     mirrored = per_pair.select(
         F.col("var_y").alias("var_x"), F.col("var_x").alias("var_y"), "phik", "chi2", "n"

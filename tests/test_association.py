@@ -3,7 +3,13 @@ import random
 
 import numpy as np
 
-from tallyspark.operators.association import bivariate_normal_table, phik_from_chi2, phik_matrix, rank_associations
+from tallyspark.operators.association import (
+    bivariate_normal_table,
+    pair_chi2,
+    phik_from_chi2,
+    phik_matrix,
+    rank_associations,
+)
 from tallyspark.plans import venues
 
 
@@ -49,3 +55,45 @@ def test_venue_association_runs(spark, data_root):
     assert {r.attribute for r in out} == set(venues.PHIK_CATEGORICAL) | {"seats"}
     assert all(r.phik is None or 0 <= r.phik <= 1 for r in out)
     assert not any(math.isnan(r.phik) for r in out if r.phik is not None)
+
+
+def _brute_chi2(pairs):
+    a_levels = sorted({a for a, _ in pairs})
+    b_levels = sorted({b for _, b in pairs})
+    table = np.zeros((len(a_levels), len(b_levels)))
+    for a, b in pairs:
+        table[a_levels.index(a), b_levels.index(b)] += 1
+    n = table.sum()
+    expected = np.outer(table.sum(1), table.sum(0)) / n
+    return float(((table - expected) ** 2 / expected).sum()), int(n), len(a_levels), len(b_levels)
+
+
+def test_pair_chi2_matches_full_table(spark):
+    rng = random.Random(11)
+    # many levels on one side, a skewed hot level, a constant column and NULLs
+    rows = []
+    for i in range(3000):
+        wide = f"w{rng.randrange(400)}" if rng.random() > 0.3 else "hot"
+        small = rng.choice(["x", "y", "z"]) if wide != "hot" else rng.choice(["x", "x", "y"])
+        rows.append((wide if i % 97 else None, small, "same"))
+    df = spark.createDataFrame(rows, "wide string, small string, const string")
+    got = {
+        (r.var_x, r.var_y): r
+        for r in phik_matrix(df, ["wide", "small", "const"], []).where("chi2 IS NOT NULL").collect()
+    }
+    for x, y in [("wide", "small"), ("wide", "const"), ("small", "const")]:
+        pairs = [(r[["wide", "small", "const"].index(x)], r[["wide", "small", "const"].index(y)]) for r in rows]
+        pairs = [p for p in pairs if p[0] is not None and p[1] is not None]
+        chi2, n, r_levels, k_levels = _brute_chi2(pairs)
+        row = got[(x, y)]
+        assert row.n == n
+        assert math.isclose(row.chi2, chi2, rel_tol=1e-9, abs_tol=1e-6)
+        assert row.phik == phik_from_chi2(row.chi2, n, r_levels, k_levels)
+    assert got[("wide", "const")].phik is None
+    cells = spark.createDataFrame(
+        [("p", "q", "a", "b", 5), ("p", "q", "a", "c", 1), ("p", "q", "d", "b", 2)],
+        "var_x string, var_y string, a string, b string, cnt long",
+    )
+    (one,) = pair_chi2(cells).collect()
+    assert (one.n, one.levels_a, one.levels_b) == (8, 2, 2)
+    assert math.isclose(one.chi2, _brute_chi2([("a", "b")] * 5 + [("a", "c")] + [("d", "b")] * 2)[0], rel_tol=1e-12)

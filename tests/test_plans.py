@@ -25,7 +25,10 @@ def _plan(df):
 def test_no_python_outside_association(spark, sf001, name, job):
     plan = _plan(job(spark, sf001))
     if "phik" in name or "association" in name:
-        assert "FlatMapGroupsInPandas" in plan
+        # only the per-pair inversion runs in Python, as a scalar Arrow UDF;
+        # no contingency table is grouped into one pandas call
+        assert "ArrowEvalPython" in plan
+        assert "FlatMapGroupsInPandas" not in plan
     else:
         assert not any(node in plan for node in PYTHON_NODES), name
 
