@@ -140,17 +140,24 @@ def city_event_mix(log: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- LTV
 
 
-def _partner_lines(log: DataFrame, partners: DataFrame, city_id: int, date_range) -> DataFrame:
+def _partner_sums(log: DataFrame, partners: DataFrame, city_id: int, date_range, *keys: str) -> DataFrame:
+    """Commission per (restaurant, city, keys...) of one city, joined to its partner row.
+
+    Lines are summed per restaurant before the join, so a restaurant with a
+    large share of all lines reaches the join as one row (its lines were
+    combined map-side), and the join moves aggregates instead of raw lines.
+    """
     lines = order_lines(log.where((F.col("city_id") == city_id) & _in_range("log_date", date_range)))
-    return lines.join(partners, ["rest_id", "city_id"])
+    sums = lines.groupBy("rest_id", "city_id", *keys).agg(F.sum(line_commission()).alias("_commission"))
+    return sums.join(partners, ["rest_id", "city_id"])
 
 
 def top_partner_ltv(
     log: DataFrame, partners: DataFrame, city_id: int = DEFAULT_CITY, date_range=DEFAULT_RANGE, k: int = 3
 ) -> DataFrame:
     """The k restaurants with most commission, with chain and cuisine."""
-    per_rest = _partner_lines(log, partners, city_id, date_range).groupBy("rest_id", "chain", "type").agg(
-        F.sum(line_commission()).alias("_ltv")
+    per_rest = _partner_sums(log, partners, city_id, date_range).groupBy("rest_id", "chain", "type").agg(
+        F.sum("_commission").alias("_ltv")
     )
     best = top_k(per_rest, [F.col("_ltv").desc_nulls_last(), F.col("rest_id").asc()], k)
     return best.select("rank", "rest_id", "chain", "type", round_half_up("_ltv", 2).alias("ltv"))
@@ -165,29 +172,37 @@ def top_dish_ltv(
     k: int = 5,
 ) -> DataFrame:
     """Within the top-earning restaurants, the k dishes with most commission."""
-    lines = _partner_lines(log, partners, city_id, date_range)
-    per_rest = lines.groupBy("rest_id").agg(F.sum(line_commission()).alias("_ltv"))
+    per_dish = _partner_sums(log, partners, city_id, date_range, "object_id")
+    per_rest = per_dish.groupBy("rest_id").agg(F.sum("_commission").alias("_ltv"))
     leaders = top_k(per_rest, [F.col("_ltv").desc_nulls_last(), F.col("rest_id").asc()], n_partners).select("rest_id")
     # n_partners rows: a broadcast semi-join
     dishes = (
-        lines.join(F.broadcast(leaders), "rest_id", "left_semi")
+        per_dish.join(F.broadcast(leaders), "rest_id", "left_semi")
         .groupBy("chain", "object_id")
-        .agg(F.sum(line_commission()).alias("_ltv"))
+        .agg(F.sum("_commission").alias("_ltv"))
     )
     best = top_k(dishes, [F.col("_ltv").desc_nulls_last(), F.col("object_id").asc()], k)
     return best.select("rank", "chain", "object_id", round_half_up("_ltv", 2).alias("ltv"))
 
 
 def chain_city_ltv(log: DataFrame, partners: DataFrame) -> DataFrame:
-    """Commission per (chain, city) over the whole log."""
-    return (
+    """Commission per (chain, city) over the whole log.
+
+    Lines are first summed per (restaurant, city, order), so the partner join
+    sees one row per order instead of one per dish line.
+    """
+    per_order = (
         order_lines(log)
-        .join(partners, ["rest_id", "city_id"])
+        .groupBy("rest_id", "city_id", "order_id")
+        .agg(F.sum(line_commission()).alias("_commission"))
+    )
+    return (
+        per_order.join(partners, ["rest_id", "city_id"])
         .groupBy("chain", "city_id")
         .agg(
             F.count_distinct("rest_id").alias("restaurants"),
             F.count_distinct("order_id").alias("orders"),
-            F.sum(line_commission()).alias("ltv"),
+            F.sum("_commission").alias("ltv"),
         )
     )
 

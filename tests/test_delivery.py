@@ -32,3 +32,50 @@ def test_orders_written_with_quarantine(spark, data_root, scratch):
     assert report["orders"] == d.delivery_orders(log).count()
     assert report["quarantined"] == d.order_quarantine(log).count()
     assert "log_date" in spark.read.parquet(f"{scratch}/orders").columns
+
+
+def test_partner_sums_equal_line_level_join(spark):
+    import datetime as dt
+
+    day = dt.date(2025, 5, 10)
+    cols = "user_id long, log_date date, first_date date, city_id long, event string, order_id long, rest_id string, object_id long, revenue double, commission double"
+    lines = []
+    # one hot restaurant with most lines, NULL revenue on one line, an order spanning two restaurants
+    for i in range(200):
+        lines.append((i % 7, day, day, 1, "order", i // 3, "hot", i % 5, float(i % 11), 0.1))
+    lines += [
+        (1, day, day, 1, "order", 900, "cold", 1, None, 0.2),
+        (1, day, day, 1, "order", 900, "cold", 2, 40.0, 0.2),
+        (2, day, day, 1, "order", 901, "cold", 2, 10.0, 0.2),
+        (2, day, day, 1, "order", 901, "hot", 3, 5.0, 0.1),
+        (3, day, day, 1, "login", None, None, None, None, None),
+    ]
+    log = spark.createDataFrame(lines, cols)
+    # the partner row of "cold" appears twice, as repeated keys can
+    partners = spark.createDataFrame(
+        [("hot", 1, "Chain A", "pizza"), ("cold", 1, "Chain B", "sushi"), ("cold", 1, "Chain B", "sushi")],
+        "rest_id string, city_id long, chain string, type string",
+    )
+    log.createOrReplaceTempView("t_log")
+    partners.createOrReplaceTempView("t_partners")
+    joined = """
+        (SELECT DISTINCT * FROM t_log WHERE event = 'order' AND order_id IS NOT NULL) l
+        JOIN t_partners p ON p.rest_id = l.rest_id AND p.city_id = l.city_id"""
+    expected = spark.sql(
+        f"""SELECT p.chain, l.city_id, count(DISTINCT l.rest_id) AS restaurants,
+                   count(DISTINCT l.order_id) AS orders, sum(l.revenue * l.commission) AS ltv
+            FROM {joined} GROUP BY p.chain, l.city_id"""
+    )
+    got = d.chain_city_ltv(log, partners)
+    key = lambda r: r.chain
+    for e, g in zip(sorted(expected.collect(), key=key), sorted(got.collect(), key=key)):
+        assert (e.chain, e.city_id, e.restaurants, e.orders) == (g.chain, g.city_id, g.restaurants, g.orders)
+        assert abs(e.ltv - g.ltv) < 1e-9
+    assert expected.count() == got.count() == 2
+
+    top = {r.rest_id: r.ltv for r in d.top_partner_ltv(log, partners, 1, ("2025-05-01", "2025-05-31")).collect()}
+    direct = {
+        r.rest_id: round(r.s + 1e-12, 2)
+        for r in spark.sql(f"SELECT l.rest_id, sum(l.revenue * l.commission) AS s FROM {joined} GROUP BY l.rest_id").collect()
+    }
+    assert top == direct
