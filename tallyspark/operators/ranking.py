@@ -62,7 +62,7 @@ def global_row_number(df: DataFrame, order_by: Sequence[Column], name: str = "ro
     )
 
 
-# Most rows a single-task window may order.
+# Most rows of one entity that a per-entity window may order in one task.
 MAX_WINDOW_ROWS = 1_000_000
 
 
@@ -102,20 +102,17 @@ def global_cumulative_sum(df: DataFrame, order_by: Sequence[Column], weight: str
     )
 
 
-def equal_count_tiers(
-    df: DataFrame, order_by: Sequence[Column], n: int, name: str = "tier", max_window_rows: int = MAX_WINDOW_ROWS
-) -> DataFrame:
+def equal_count_tiers(df: DataFrame, order_by: Sequence[Column], n: int, name: str = "tier") -> DataFrame:
     """Split rows into ``n`` tiers of equal size in the given order (SQL NTILE).
 
     With N rows the first ``N mod n`` tiers hold one row more than the others.
-    Up to ``max_window_rows`` rows (checked by a count) a single ``ntile``
-    window does it; beyond that the distributed numbering is used.
+    Rows are numbered by the distributed sort, which evaluates the input once
+    and checkpoints it; the row total is then counted from the checkpointed
+    rows, so neither a size check nor the tiering reads the input again, and
+    no single task ever orders all rows.
     """
     if n < 1:
         raise ValueError("n must be positive")
-    if df.count() <= max_window_rows:
-        # the count above bounds what this one-partition window holds
-        return df.withColumn(name, F.ntile(n).over(Window.orderBy(*order_by)).cast("int"))
     ranked = global_row_number(df, order_by, name="_tier_pos")
     total = ranked.select(F.count(F.lit(1))).scalar()
     q = F.floor(total / F.lit(n)).cast("long")

@@ -46,10 +46,7 @@ def test_filters_reach_the_scan(spark, sf001, job, pushed):
     assert pushed in _plan(job(spark, sf001))
 
 
-def test_spend_tiers_distributed_path(spark, data_root, monkeypatch):
-    from tallyspark.operators import ranking
-
+def test_tiers_on_odd_tables(spark, data_root):
     base = f"{data_root}/odd"
-    monkeypatch.setattr(ranking, "MAX_WINDOW_ROWS", 0)
     assert_same(game_shop.spend_tiers_job(spark, base), duck(base), game_shop.SPEND_TIERS_SQL)
     assert_same(game_shop.purchase_frequency_tiers_job(spark, base), duck(base), game_shop.PURCHASE_FREQUENCY_TIERS_SQL)

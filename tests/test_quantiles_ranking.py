@@ -2,6 +2,7 @@ import math
 import random
 
 import numpy as np
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tallyspark.operators.quantiles import exact_quantiles, quantile_columns
@@ -29,14 +30,24 @@ def test_global_row_number_is_a_permutation(spark):
 
 def test_tiers_follow_ntile(spark):
     df = spark.createDataFrame([(i, float(i % 17)) for i in range(103)], "id long, x double")
-    window = equal_count_tiers(df, [F.col("x").desc(), F.col("id")], 10, "tier").toPandas()
-    spread = equal_count_tiers(df.repartition(5), [F.col("x").desc(), F.col("id")], 10, "tier", max_window_rows=0).toPandas()
-    for out in (window, spread):
+    order = [F.col("x").desc(), F.col("id")]
+    # Spark's own single-task ntile window is the brute-force reference
+    expected = df.withColumn("tier", F.ntile(10).over(Window.orderBy(*order))).toPandas()
+    for source in (df, df.repartition(5), df.repartition(40)):
+        out = equal_count_tiers(source, order, 10, "tier").toPandas()
         sizes = out.groupby("tier").size().sort_index().tolist()
         assert sizes == [11, 11, 11] + [10] * 7
         ordered = out.sort_values(["x", "id"], ascending=[False, True])
         assert ordered.tier.is_monotonic_increasing
-    assert dict(zip(window.id, window.tier)) == dict(zip(spread.id, spread.tier))
+        assert dict(zip(out.id, out.tier)) == dict(zip(expected.id, expected.tier))
+
+
+def test_tiers_with_fewer_rows_than_tiers_and_empty_input(spark):
+    few = spark.createDataFrame([(1, 5.0), (2, 7.0), (3, None)], "id long, x double")
+    out = {r.id: r.tier for r in equal_count_tiers(few, [F.col("x").asc_nulls_last(), F.col("id")], 10).collect()}
+    assert out == {1: 1, 2: 2, 3: 3}
+    empty = few.where(F.lit(False))
+    assert equal_count_tiers(empty, [F.col("id")], 4).count() == 0
 
 
 def test_quantiles_match_numpy_with_hot_group(spark):
