@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -63,15 +64,17 @@ def impute_group_mean(df: DataFrame, cols: Sequence[str], by: Sequence[str]) ->
 
     A group with no value stays NULL; a NULL key is a group of its own. Means
     are aggregated (map-side combined) and joined back rather than computed
-    with a window, so a large group never sits in one task.
+    with a window, so a large group never sits in one task. Only rows with a
+    missing value take part in the join; complete rows pass through without
+    a shuffle.
     """
     by = list(by)
     means = df.groupBy(*by).agg(*[F.avg(c).alias(f"_mean_{c}") for c in cols])
-    joined = join_null_safe(df, means, by, "left")
-    out = joined
+    missing = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in cols])
+    filled = join_null_safe(df.where(missing), means, by, "left")
     for c in cols:
-        out = out.withColumn(c, F.coalesce(F.col(c), F.col(f"_mean_{c}")))
-    return out.select(*df.columns)
+        filled = filled.withColumn(c, F.coalesce(F.col(c), F.col(f"_mean_{c}")))
+    return df.where(~missing).unionByName(filled.select(*df.columns))
 
 
 _INT_TYPES = (("tinyint", -(2**7), 2**7 - 1), ("smallint", -(2**15), 2**15 - 1), ("int", -(2**31), 2**31 - 1))

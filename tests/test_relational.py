@@ -99,3 +99,31 @@ def test_audit_and_narrowing(spark):
     assert (audit.rows_before, audit.rows_after, audit.removed) == (4, 3, 1)
     narrowed = apply_narrowing(before, narrow_numeric(before, ["v"]))
     assert dict(narrowed.dtypes)["v"] == "smallint"
+
+
+def test_impute_group_mean_matches_python(spark):
+    from tallyspark.operators.cleaning import impute_group_mean
+
+    rng = random.Random(21)
+    rows = []
+    for i in range(400):
+        # a hot group, a NULL-key group and a group whose values are all missing
+        key = "hot" if i < 250 else (None if i < 300 else ("empty" if i < 310 else f"k{i % 9}"))
+        a = None if key == "empty" or rng.random() < 0.2 else float(rng.randint(0, 50))
+        b = None if key == "empty" or rng.random() < 0.3 else float(rng.randint(0, 9))
+        rows.append((i, key, a, b))
+    df = spark.createDataFrame(rows, "id long, g string, a double, b double")
+    got = {r.id: (r.g, r.a, r.b) for r in impute_group_mean(df, ["a", "b"], ["g"]).collect()}
+    assert len(got) == len(rows)
+
+    def mean(key, pos):
+        vals = [r[pos] for r in rows if r[1] == key and r[pos] is not None]
+        return sum(vals) / len(vals) if vals else None
+
+    for i, key, a, b in rows:
+        want_a = a if a is not None else mean(key, 2)
+        want_b = b if b is not None else mean(key, 3)
+        g, got_a, got_b = got[i]
+        assert g == key
+        for want, have in ((want_a, got_a), (want_b, got_b)):
+            assert (want is None and have is None) or abs(want - have) < 1e-9
