@@ -180,6 +180,36 @@ def race_activity(purchases: DataFrame, players: DataFrame) -> DataFrame:
     )
 
 
+def payer_conversion_by_class(purchases: DataFrame, players: DataFrame) -> DataFrame:
+    """Per (class, legendary skill): players, payers, buyers and the conversion shares.
+
+    A buyer made at least one purchase with amount > 0. Purchases are reduced
+    to distinct buying players (combined map-side, so a player with a large
+    share of all purchases reaches the join as one row) before they meet the
+    player table.
+    """
+    buyers = purchases.where(F.col("amount") > 0).select(F.col("id").alias("_buyer")).distinct()
+    joined = players.select("id", "class_id", "ch_id", "payer").join(buyers, F.col("id") == F.col("_buyer"), "left")
+    is_buyer = F.col("_buyer").isNotNull()
+    agg = joined.groupBy("class_id", "ch_id").agg(
+        F.count(F.lit(1)).alias("players"),
+        F.count_if(F.col("payer") == 1).alias("paying_players"),
+        F.count_if(is_buyer).alias("buyers"),
+        F.count_if(is_buyer & (F.col("payer") == 1)).alias("paying_buyers"),
+    )
+    return agg.select(
+        "class_id",
+        "ch_id",
+        "players",
+        "paying_players",
+        round_half_up(ratio("paying_players", "players"), 4).alias("payer_share"),
+        "buyers",
+        round_half_up(ratio("buyers", "players"), 4).alias("buyer_share"),
+        "paying_buyers",
+        round_half_up(ratio("paying_buyers", "buyers"), 4).alias("payer_share_of_buyers"),
+    )
+
+
 def purchase_frequency_tiers(purchases: DataFrame, players: DataFrame, min_purchases: int = 25) -> DataFrame:
     """Frequent buyers in three equal tiers by mean days between purchases.
 
@@ -413,6 +443,10 @@ def race_activity_job(spark: SparkSession, base: str) -> DataFrame:
     return race_activity(*_read(spark, base, "purchases", "players"))
 
 
+def payer_conversion_by_class_job(spark: SparkSession, base: str) -> DataFrame:
+    return payer_conversion_by_class(*_read(spark, base, "purchases", "players"))
+
+
 def purchase_frequency_tiers_job(spark: SparkSession, base: str) -> DataFrame:
     return purchase_frequency_tiers(*_read(spark, base, "purchases", "players"))
 
@@ -516,6 +550,20 @@ SELECT race_id, count(*) AS players, count(n) AS buyers,
 FROM j GROUP BY race_id HAVING count(n) > 0
 """
 
+PAYER_CONVERSION_BY_CLASS_SQL = f"""
+WITH b AS (SELECT DISTINCT id FROM purchases WHERE amount > 0),
+j AS (SELECT p.class_id, p.ch_id, p.payer, b.id AS buyer FROM players p LEFT JOIN b ON b.id = p.id)
+SELECT class_id, ch_id, count(*) AS players,
+       count(*) FILTER (WHERE payer = 1) AS paying_players,
+       {half_up("count(*) FILTER (WHERE payer = 1) / count(*)", 4)} AS payer_share,
+       count(buyer) AS buyers,
+       {half_up("count(buyer) / count(*)", 4)} AS buyer_share,
+       count(*) FILTER (WHERE buyer IS NOT NULL AND payer = 1) AS paying_buyers,
+       {half_up("(count(*) FILTER (WHERE buyer IS NOT NULL AND payer = 1)) / nullif(count(buyer), 0)", 4)}
+         AS payer_share_of_buyers
+FROM j GROUP BY class_id, ch_id
+"""
+
 _GAPS_CTE = f"""{TRANSACTIONS_CTE},
 pos AS (SELECT id, amount, CAST(date AS DATE) AS d FROM tx WHERE amount > 0),
 g AS (SELECT id, amount, d, datediff('day', lag(d) OVER (PARTITION BY id ORDER BY d), d) AS gap FROM pos),

@@ -20,6 +20,7 @@ CASES = [
     (g.incomplete_purchase_rows_job, g.INCOMPLETE_PURCHASE_ROWS_SQL),
     (g.purchase_preview_job, g.PURCHASE_PREVIEW_SQL),
     (g.purchase_gap_days_job, g.PURCHASE_GAP_DAYS_SQL),
+    (g.payer_conversion_by_class_job, g.PAYER_CONVERSION_BY_CLASS_SQL),
 ]
 
 
