@@ -120,6 +120,35 @@ def monthly_average_check(log: DataFrame, city_id: int = DEFAULT_CITY, date_rang
     )
 
 
+def monthly_stickiness(log: DataFrame) -> DataFrame:
+    """Per (city, month) over the whole log: mean daily ordering users over monthly ones.
+
+    Ordering users are counted as in the DAU report (distinct users with an
+    'order' event). The sum of a month's daily counts is the number of distinct
+    (day, user) pairs, so one distinct pass and one aggregation give the mean
+    DAU (over days with orders), the MAU and their ratio - no per-day join.
+    """
+    active = (
+        log.where((F.col("event") == "order") & F.col("user_id").isNotNull())
+        .select("city_id", "log_date", "user_id")
+        .distinct()
+    )
+    per_month = active.groupBy("city_id", F.trunc("log_date", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("_user_days"),
+        F.count_distinct("log_date").alias("order_days"),
+        F.count_distinct("user_id").alias("mau"),
+    )
+    mean_dau = F.col("_user_days") / F.col("order_days")
+    return per_month.select(
+        "city_id",
+        "month",
+        "order_days",
+        round_half_up(mean_dau, 2).alias("mean_dau"),
+        "mau",
+        round_half_up(mean_dau / F.col("mau"), 4).alias("stickiness"),
+    )
+
+
 def daily_city_revenue(log: DataFrame) -> DataFrame:
     """Per (city, day): orders, buyers, revenue and commission over the whole log."""
     return order_lines(log).groupBy("city_id", "log_date").agg(
@@ -291,6 +320,10 @@ def monthly_average_check_job(spark: SparkSession, base: str) -> DataFrame:
     return monthly_average_check(_log(spark, base))
 
 
+def monthly_stickiness_job(spark: SparkSession, base: str) -> DataFrame:
+    return monthly_stickiness(_log(spark, base))
+
+
 def daily_city_revenue_job(spark: SparkSession, base: str) -> DataFrame:
     return daily_city_revenue(_log(spark, base))
 
@@ -365,6 +398,17 @@ SELECT city_id, log_date, count(DISTINCT order_id) AS orders, count(DISTINCT use
 FROM lines GROUP BY city_id, log_date
 """
 
+MONTHLY_STICKINESS_SQL = f"""
+WITH a AS (SELECT DISTINCT city_id, log_date, user_id FROM delivery_log
+           WHERE event = 'order' AND user_id IS NOT NULL)
+SELECT city_id, CAST(date_trunc('month', log_date) AS DATE) AS month,
+       count(DISTINCT log_date) AS order_days,
+       {half_up("count(*) / count(DISTINCT log_date)", 2)} AS mean_dau,
+       count(DISTINCT user_id) AS mau,
+       {half_up("count(*) / count(DISTINCT log_date) / count(DISTINCT user_id)", 4)} AS stickiness
+FROM a GROUP BY 1, 2
+"""
+
 CITY_EVENT_MIX_SQL = """
 SELECT event, city_id, count(*) AS rows, count(DISTINCT user_id) AS users
 FROM delivery_log GROUP BY event, city_id

@@ -9,6 +9,7 @@ CASES = [
     (d.daily_conversion_rate_job, d.DAILY_CONVERSION_RATE_SQL),
     (d.monthly_average_check_job, d.MONTHLY_AVERAGE_CHECK_SQL),
     (d.daily_city_revenue_job, d.DAILY_CITY_REVENUE_SQL),
+    (d.monthly_stickiness_job, d.MONTHLY_STICKINESS_SQL),
     (d.city_event_mix_job, d.CITY_EVENT_MIX_SQL),
     (d.top_partner_ltv_job, d.TOP_PARTNER_LTV_SQL),
     (d.top_dish_ltv_job, d.TOP_DISH_LTV_SQL),
@@ -79,3 +80,24 @@ def test_partner_sums_equal_line_level_join(spark):
         for r in spark.sql(f"SELECT l.rest_id, sum(l.revenue * l.commission) AS s FROM {joined} GROUP BY l.rest_id").collect()
     }
     assert top == direct
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_stickiness_equals_mean_of_daily_counts(spark, data_root, folder):
+    from pyspark.sql import functions as F
+
+    log = spark.read.parquet(f"{data_root}/{folder}/delivery_log.parquet")
+    daily = (
+        log.where(F.col("event") == "order")
+        .groupBy("city_id", "log_date")
+        .agg(F.count_distinct("user_id").alias("dau"))
+        .where(F.col("dau") > 0)
+        .groupBy("city_id", F.trunc("log_date", "month").alias("month"))
+        .agg(F.avg("dau").alias("direct_mean_dau"))
+    )
+    got = d.monthly_stickiness(log).join(daily, ["city_id", "month"], "full").collect()
+    assert got
+    for r in got:
+        assert r.mean_dau is not None and r.direct_mean_dau is not None
+        assert abs(r.mean_dau - r.direct_mean_dau) <= 0.005 + 1e-9
+        assert 0 < r.stickiness <= 1
