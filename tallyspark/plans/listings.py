@@ -259,6 +259,35 @@ def price_per_m2_deciles_approx(flats: DataFrame, adverts: DataFrame, accuracy:
     ).select("city_id", F.element_at(F.array(*[F.lit(p) for p in PRICE_DECILES]), F.col("_i") + 1).alias("p"), "value")
 
 
+def monthly_price_per_m2(flats: DataFrame, adverts: DataFrame) -> DataFrame:
+    """Per (locality, month of publication): priced adverts, exact median and mean price per m2.
+
+    Flats are trimmed as for the other listing reports. The median is the
+    interpolated one (SQL percentile_cont); groups are sized first, and a
+    locality-month with more than a million adverts is cut by the distributed
+    sort instead of one aggregate buffer.
+    """
+    priced = (
+        trim_flats(flats)
+        .where(F.col("total_area") > 0)
+        .select("id", "city_id", "total_area")
+        .join(adverts.select("id", "first_day_exposition", "last_price"), "id")
+        .select(
+            "city_id",
+            F.trunc("first_day_exposition", "month").alias("month"),
+            (F.col("last_price") / F.col("total_area")).alias("price_per_m2"),
+        )
+    )
+    keys = ["city_id", "month"]
+    stats = priced.groupBy(*keys).agg(
+        F.count("price_per_m2").alias("adverts"), F.avg("price_per_m2").alias("mean_price_per_m2")
+    )
+    medians = quantile_columns(priced, "price_per_m2", {"median_price_per_m2": 0.5}, keys)
+    return join_null_safe(stats, medians, keys, "left").select(
+        *keys, "adverts", "median_price_per_m2", "mean_price_per_m2"
+    )
+
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -302,6 +331,10 @@ def price_per_m2_quantiles_approx_job(spark: SparkSession, base: str) -> DataFra
     return price_per_m2_deciles_approx(*_tables(spark, base))
 
 
+def monthly_price_per_m2_job(spark: SparkSession, base: str) -> DataFrame:
+    return monthly_price_per_m2(*_tables(spark, base))
+
+
 def flat_quantiles(flats: DataFrame, column: str, probs: dict[str, float]) -> DataFrame:
     """Interpolated quantiles of one flat measure (for ad-hoc audits)."""
     return quantile_columns(flats, column, probs)
@@ -320,6 +353,16 @@ _KEEP = """coalesce(total_area < area_p99 AND (rooms IS NULL OR rooms < rooms_p9
 _TRIMMED_CTE = f"""{_BOUNDS_CTE},
 t AS (SELECT f.* FROM flats f, b WHERE {_KEEP})"""
 
+MONTHLY_PRICE_PER_M2_SQL = f"""
+WITH {_TRIMMED_CTE},
+x AS (SELECT t.city_id, CAST(date_trunc('month', a.first_day_exposition) AS DATE) AS month,
+             a.last_price / t.total_area AS ppm
+      FROM t JOIN adverts a ON a.id = t.id WHERE t.total_area > 0)
+SELECT city_id, month, count(ppm) AS adverts, quantile_cont(ppm, 0.5) AS median_price_per_m2,
+       avg(ppm) AS mean_price_per_m2
+FROM x GROUP BY city_id, month
+"""
+
 LISTING_TRIM_BOUNDS_SQL = f"""
 WITH {_BOUNDS_CTE}
 SELECT CAST(area_p99 AS DOUBLE) AS area_p99, CAST(rooms_p99 AS INTEGER) AS rooms_p99,

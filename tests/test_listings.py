@@ -14,6 +14,7 @@ CASES = [
     (l.listing_duration_segments_job, l.LISTING_DURATION_SEGMENTS_SQL),
     (l.listing_seasonality_job, l.LISTING_SEASONALITY_SQL),
     (l.locality_ranking_job, l.LOCALITY_RANKING_SQL),
+    (l.monthly_price_per_m2_job, l.MONTHLY_PRICE_PER_M2_SQL),
 ]
 
 
@@ -52,3 +53,13 @@ def test_large_group_path_matches(spark, data_root, monkeypatch, job, sql):
     monkeypatch.setattr(quantiles, "MAX_GROUP_ROWS", 0)
     base = f"{data_root}/odd"
     assert_same(job(spark, base), duck(base), sql)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_monthly_price_per_m2_distributed_medians(spark, data_root, monkeypatch, folder):
+    from tallyspark.operators import quantiles
+
+    base = f"{data_root}/{folder}"
+    # groups above five adverts take the distributed sort, the rest Spark's aggregate
+    monkeypatch.setattr(quantiles, "MAX_GROUP_ROWS", 5)
+    assert_same(l.monthly_price_per_m2_job(spark, base), duck(base), l.MONTHLY_PRICE_PER_M2_SQL)
