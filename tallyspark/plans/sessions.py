@@ -317,6 +317,11 @@ def segment_ztest_by_device_job(spark: SparkSession, base: str) -> DataFrame:
     return segment_ztest(_s(spark, base), "device")
 
 
+def segment_ztest_by_region_job(spark: SparkSession, base: str) -> DataFrame:
+    """The good-session z-test per user region, to see in which regions arm B helps."""
+    return segment_ztest(_s(spark, base), "region")
+
+
 # ---------------------------------------------------------------- reference SQL
 
 _HIST = "h AS (SELECT * FROM app_sessions WHERE test_group IS NULL QUALIFY row_number() OVER (PARTITION BY session_id) = 1)"

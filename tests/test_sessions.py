@@ -85,3 +85,27 @@ def test_ttest_against_numeric_integral(spark, data_root):
     assert math.isclose(r.t_stat, tstat, rel_tol=1e-9)
     assert math.isclose(r.p_value, _t_two_sided(tstat, na + nb - 2), rel_tol=1e-5)
     assert r.mean_a == round(a.mean() + 1e-12, 2) or abs(r.mean_a - a.mean()) < 0.006
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_region_ztest_matches_pandas(spark, data_root, folder):
+    base = f"{data_root}/{folder}"
+    got = {r.region: r for r in s.segment_ztest_by_region_job(spark, base).collect()}
+    df = spark.read.parquet(f"{base}/app_sessions.parquet").toPandas()
+    t = df[df.test_group.isin(["A", "B"])].drop_duplicates("session_id")
+    t = t.assign(good=t.page_counter >= 4, region=t.region.where(t.region.notna(), None))
+    assert len(got) == t.region.nunique(dropna=False)
+    for region, g in t.groupby("region", dropna=False):
+        key = None if not isinstance(region, str) else region
+        r = got[key]
+        a, b = g[g.test_group == "A"], g[g.test_group == "B"]
+        assert (r.n_a, r.n_b) == (len(a), len(b))
+        if len(a) and len(b):
+            pa, pb = a.good.mean(), b.good.mean()
+            pooled = (a.good.sum() + b.good.sum()) / (len(a) + len(b))
+            se = math.sqrt(pooled * (1 - pooled) * (1 / len(a) + 1 / len(b)))
+            if se > 0:
+                z = (pa - pb) / se
+                assert math.isclose(r.z_stat, z, rel_tol=1e-9, abs_tol=1e-12)
+                p = 0.5 * (1 + math.erf(z / math.sqrt(2)))
+                assert math.isclose(r.p_value, p, rel_tol=1e-6, abs_tol=1e-9)
