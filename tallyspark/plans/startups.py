@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.functions.expressions import coerce_date
+from tallyspark.operators.joins import join_null_safe
 from tallyspark.operators.profiling import key_check
 from tallyspark.operators.quantiles import quantile_columns
 from tallyspark.operators.ranking import top_k
@@ -56,6 +57,11 @@ def split_rounds(export: DataFrame) -> DataFrame:
     return part.dropDuplicates().withColumnRenamed("funded_company_id", "round_company_id")
 
 
+def _unique_rounds(export: DataFrame) -> DataFrame:
+    """Each funding round once (copies of a round in the wide export collapse)."""
+    return split_rounds(export).where(F.col("funding_round_id").isNotNull()).dropDuplicates(["funding_round_id"])
+
+
 def round_date_quarantine(export: DataFrame) -> DataFrame:
     """Export rows whose funding date text is present but not a valid date."""
     return export.where(F.col("funded_at").isNotNull() & coerce_date("funded_at").isNull())
@@ -98,13 +104,7 @@ def funded_company_profile(export: DataFrame) -> DataFrame:
 
 def funding_by_year(export: DataFrame, more_than: int = MIN_ROUNDS_PER_YEAR) -> DataFrame:
     """Median raised amount and round count per year, for years with enough rounds."""
-    rounds = (
-        split_rounds(export)
-        .where(F.col("funding_round_id").isNotNull())
-        .dropDuplicates(["funding_round_id"])
-        .withColumn("year", F.year("funded_at"))
-        .where(F.col("year").isNotNull())
-    )
+    rounds = _unique_rounds(export).withColumn("year", F.year("funded_at")).where(F.col("year").isNotNull())
     counts = rounds.groupBy("year").agg(F.count("raised_amount").alias("rounds"))
     med = quantile_columns(rounds, "raised_amount", {"median_raised": 0.5}, ["year"])
     return counts.where(F.col("rounds") > more_than).join(med, "year", "left").select(
@@ -184,6 +184,44 @@ def top_categories_by_spread(export: DataFrame, acquisitions: DataFrame, k: int
     return best.select("rank", "category_code", "median_price", "std_price", "deals")
 
 
+def funding_by_round_type(export: DataFrame) -> DataFrame:
+    """Per round type: rounds, rounds with a known amount, total and median raised, first rounds.
+
+    The median is exact (interpolated); a round type with more than a million
+    amounts is cut by the distributed sort rather than one aggregate buffer.
+    """
+    rounds = _unique_rounds(export)
+    keys = ["funding_round_type"]
+    stats = rounds.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("rounds"),
+        F.count("raised_amount").alias("priced_rounds"),
+        F.sum("raised_amount").alias("total_raised"),
+        F.count_if(F.col("is_first_round") == 1).alias("first_rounds"),
+    )
+    med = quantile_columns(rounds, "raised_amount", {"median_raised": 0.5}, keys)
+    return join_null_safe(stats, med, keys, "left").select(
+        *keys, "rounds", "priced_rounds", "total_raised", "median_raised", "first_rounds"
+    )
+
+
+def acquisitions_by_year(acquisitions: DataFrame) -> DataFrame:
+    """Per year of the deal: deals, deals with a price above zero, their total and exact median price.
+
+    Deals without a date form their own (NULL) year.
+    """
+    deals = acquisitions.select(F.year("acquired_at").alias("year"), "price_amount")
+    priced = F.col("price_amount") > 0
+    stats = deals.groupBy("year").agg(
+        F.count(F.lit(1)).alias("deals"),
+        F.count_if(priced).alias("priced_deals"),
+        F.sum(F.when(priced, F.col("price_amount"))).alias("total_price"),
+    )
+    med = quantile_columns(deals.where(priced), "price_amount", {"median_price": 0.5}, ["year"])
+    return join_null_safe(stats, med, ["year"], "left").select(
+        F.col("year").cast("int").alias("year"), "deals", "priced_deals", "total_price", "median_price"
+    )
+
+
 def rounds_by_status(export: DataFrame) -> DataFrame:
     """Funded companies and their mean number of funding rounds per status."""
     return (
@@ -264,6 +302,14 @@ def top_categories_by_spread_job(spark: SparkSession, base: str) -> DataFrame:
     return top_categories_by_spread(_x(spark, base), _a(spark, base))
 
 
+def funding_by_round_type_job(spark: SparkSession, base: str) -> DataFrame:
+    return funding_by_round_type(_x(spark, base))
+
+
+def acquisitions_by_year_job(spark: SparkSession, base: str) -> DataFrame:
+    return acquisitions_by_year(_a(spark, base))
+
+
 def rounds_by_status_job(spark: SparkSession, base: str) -> DataFrame:
     return rounds_by_status(_x(spark, base))
 
@@ -362,6 +408,25 @@ SELECT CAST(row_number() OVER (ORDER BY std_price DESC, category_code) AS INTEGE
 FROM k ORDER BY std_price DESC, category_code LIMIT 5
 """
 
+FUNDING_BY_ROUND_TYPE_SQL = """
+WITH r AS (SELECT DISTINCT funding_round_id, funded_company_id, try_strptime(funded_at, '%Y-%m-%d')::DATE AS funded_at,
+                  funding_round_type, raised_amount, pre_money_valuation, participants, is_first_round, is_last_round
+           FROM company_rounds WHERE funding_round_id IS NOT NULL),
+u AS (SELECT * FROM r QUALIFY row_number() OVER (PARTITION BY funding_round_id) = 1)
+SELECT funding_round_type, count(*) AS rounds, count(raised_amount) AS priced_rounds,
+       sum(raised_amount) AS total_raised, quantile_cont(raised_amount, 0.5) AS median_raised,
+       count(*) FILTER (WHERE is_first_round = 1) AS first_rounds
+FROM u GROUP BY funding_round_type
+"""
+
+ACQUISITIONS_BY_YEAR_SQL = """
+SELECT CAST(year(acquired_at) AS INTEGER) AS year, count(*) AS deals,
+       count(*) FILTER (WHERE price_amount > 0) AS priced_deals,
+       sum(price_amount) FILTER (WHERE price_amount > 0) AS total_price,
+       quantile_cont(price_amount, 0.5) FILTER (WHERE price_amount > 0) AS median_price
+FROM acquisitions GROUP BY 1
+"""
+
 ROUNDS_BY_STATUS_SQL = f"""
 WITH {_COMPANY_CTE}
 SELECT status, count(*) AS companies, avg(funding_rounds) AS mean_rounds FROM f WHERE status IS NOT NULL GROUP BY status

@@ -16,6 +16,8 @@ CASES = [
     (st.acquisition_key_fitness_job, st.ACQUISITION_KEY_FITNESS_SQL),
     (st.rounds_per_company_distribution_job, st.ROUNDS_PER_COMPANY_DISTRIBUTION_SQL),
     (st.acquirer_activity_job, st.ACQUIRER_ACTIVITY_SQL),
+    (st.funding_by_round_type_job, st.FUNDING_BY_ROUND_TYPE_SQL),
+    (st.acquisitions_by_year_job, st.ACQUISITIONS_BY_YEAR_SQL),
 ]
 
 
@@ -34,3 +36,14 @@ def test_entity_split_writes_and_checks_keys(spark, data_root, scratch):
     assert "round_company_id" in rounds.columns and dict(rounds.dtypes)["funded_at"] == "date"
     bad = spark.read.parquet(f"{scratch}/q").collect()
     assert all(r.funded_at is not None for r in bad)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_round_type_and_deal_year_medians_on_the_distributed_path(spark, data_root, monkeypatch, folder):
+    from tallyspark.operators import quantiles
+
+    base = f"{data_root}/{folder}"
+    # groups above three values take the distributed sort
+    monkeypatch.setattr(quantiles, "MAX_GROUP_ROWS", 3)
+    assert_same(st.funding_by_round_type_job(spark, base), duck(base), st.FUNDING_BY_ROUND_TYPE_SQL)
+    assert_same(st.acquisitions_by_year_job(spark, base), duck(base), st.ACQUISITIONS_BY_YEAR_SQL)
