@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tallyspark.functions.expressions import contains_all, price_midpoint, ratio
 from tallyspark.operators.association import phik_matrix, rank_associations
 from tallyspark.operators.cleaning import dedupe_keep_first, narrow_numeric
+from tallyspark.operators.joins import join_null_safe
 from tallyspark.operators.quantiles import quantile_columns
 from tallyspark.operators.ranking import top_k
 from tallyspark.operators.summaries import box_stats, describe, share_within
@@ -120,6 +121,21 @@ def district_prices(prepared: DataFrame) -> DataFrame:
     return stats.join(med, "district", "left").select("district", "priced", "median_bill", "mean_coffee")
 
 
+def district_rating_profile(prepared: DataFrame) -> DataFrame:
+    """Per district: venues, chain share, mean and exact median rating, share open around the clock."""
+    n = F.count(F.lit(1))
+    stats = prepared.groupBy("district").agg(
+        n.alias("venues"),
+        (F.count_if(F.col("chain") == 1) / n).alias("chain_share"),
+        F.avg("rating").alias("mean_rating"),
+        (F.count_if("is_24_7") / n).alias("share_24_7"),
+    )
+    med = quantile_columns(prepared, "rating", {"median_rating": 0.5}, ["district"])
+    return join_null_safe(stats, med, ["district"], "left").select(
+        "district", "venues", "chain_share", "mean_rating", "median_rating", "share_24_7"
+    )
+
+
 def focus_vs_rest_bill(prepared: DataFrame, focus: str = FOCUS_DISTRICT) -> DataFrame:
     """Median bill in the focus district against all other districts together."""
     flagged = prepared.withColumn("in_focus", F.coalesce(F.col("district") == focus, F.lit(False)))
@@ -202,6 +218,10 @@ def district_prices_job(spark: SparkSession, base: str) -> DataFrame:
     return district_prices(_prepared(spark, base))
 
 
+def district_rating_profile_job(spark: SparkSession, base: str) -> DataFrame:
+    return district_rating_profile(_prepared(spark, base))
+
+
 def focus_vs_rest_bill_job(spark: SparkSession, base: str) -> DataFrame:
     return focus_vs_rest_bill(_prepared(spark, base))
 
@@ -292,6 +312,14 @@ SELECT district, count(middle_avg_bill) AS priced, quantile_cont(middle_avg_bill
 FROM v GROUP BY district
 """
 
+DISTRICT_RATING_PROFILE_SQL = f"""
+WITH {_PREPARED_CTE}
+SELECT district, count(*) AS venues, count(*) FILTER (WHERE chain = 1) / count(*) AS chain_share,
+       avg(rating) AS mean_rating, quantile_cont(rating, 0.5) AS median_rating,
+       count(*) FILTER (WHERE is_24_7) / count(*) AS share_24_7
+FROM v GROUP BY district
+"""
+
 FOCUS_VS_REST_BILL_SQL = f"""
 WITH {_PREPARED_CTE}
 SELECT coalesce(district = 'Соборный округ', false) AS in_focus, count(middle_avg_bill) AS priced,

@@ -11,6 +11,7 @@ CASES = [
     (v.top_chains_job, v.TOP_CHAINS_SQL),
     (v.top_chain_categories_job, v.TOP_CHAIN_CATEGORIES_SQL),
     (v.district_prices_job, v.DISTRICT_PRICES_SQL),
+    (v.district_rating_profile_job, v.DISTRICT_RATING_PROFILE_SQL),
     (v.focus_vs_rest_bill_job, v.FOCUS_VS_REST_BILL_SQL),
     (v.top_schedules_job, v.TOP_SCHEDULES_SQL),
     (v.bill_midpoint_parse_job, v.BILL_MIDPOINT_PARSE_SQL),
