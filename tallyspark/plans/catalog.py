@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tallyspark.functions.expressions import coerce_number, is_decimal_text, label_ranges, ratio
 from tallyspark.operators.cleaning import impute_group_mean, normalize_columns, repeat_count
 from tallyspark.operators.ranking import top_k
+from tallyspark.operators.summaries import share_within
 from tallyspark.sources.tables import read_table
 
 CLEAN_COLUMNS = (
@@ -139,6 +140,21 @@ def regional_sales_by_genre(clean: DataFrame, years=SALES_YEARS) -> DataFrame:
     return sums.withColumn("total_sales", total)
 
 
+def platform_sales_by_year(clean: DataFrame) -> DataFrame:
+    """Per (platform, release year): titles, total sales and the year's share of the platform's sales.
+
+    Titles with an unknown year (stored as 0 after cleaning) are left out; a
+    title's sales are the sum of its regions, a missing region counting 0.
+    """
+    title_sales = sum((F.coalesce(F.col(c), F.lit(0.0)) for c in REGIONS[1:]), F.coalesce(F.col(REGIONS[0]), F.lit(0.0)))
+    per_year = (
+        clean.where(F.col("year_of_release") > 0)
+        .groupBy("platform", "year_of_release")
+        .agg(F.count(F.lit(1)).alias("titles"), F.sum(title_sales).alias("total_sales"))
+    )
+    return share_within(per_year, "total_sales", ["platform"], "platform_share")
+
+
 def score_category_counts(clean: DataFrame, years=None) -> DataFrame:
     """Titles per critic-score band and per user-score band."""
     rows = clean if years is None else clean.where(F.col("year_of_release").between(years[0], years[1]))
@@ -188,6 +204,10 @@ def regional_sales_by_genre_job(spark: SparkSession, base: str) -> DataFrame:
     return regional_sales_by_genre(clean_catalog(_raw(spark, base)))
 
 
+def platform_sales_by_year_job(spark: SparkSession, base: str) -> DataFrame:
+    return platform_sales_by_year(clean_catalog(_raw(spark, base)))
+
+
 def score_category_counts_job(spark: SparkSession, base: str) -> DataFrame:
     return score_category_counts(clean_catalog(_raw(spark, base)))
 
@@ -258,6 +278,17 @@ SELECT platform, year_of_release, count(*) FILTER (WHERE eu_sales IS NULL) AS mi
 FROM t GROUP BY platform, year_of_release HAVING count(*) FILTER (WHERE eu_sales IS NULL) > 0
 """
 
+PLATFORM_SALES_BY_YEAR_SQL = f"""
+WITH {_CLEAN_CTES},
+y AS (SELECT platform, year_of_release, count(*) AS titles,
+             sum(coalesce(na_sales, 0) + coalesce(eu_sales, 0) + coalesce(jp_sales, 0) + coalesce(other_sales, 0))
+               AS total_sales
+      FROM c WHERE year_of_release > 0 GROUP BY platform, year_of_release)
+SELECT platform, year_of_release, titles, total_sales,
+       total_sales / sum(total_sales) OVER (PARTITION BY platform) AS platform_share
+FROM y
+"""
+
 REGIONAL_SALES_BY_GENRE_SQL = f"""
 WITH {_CLEAN_CTES}
 SELECT genre, count(*) AS titles, sum(na_sales) AS na_sales, sum(eu_sales) AS eu_sales, sum(jp_sales) AS jp_sales,

@@ -10,6 +10,7 @@ CASES = [
     (c.catalog_numeric_coercion_job, c.CATALOG_NUMERIC_COERCION_SQL),
     (c.sales_group_mean_impute_job, c.SALES_GROUP_MEAN_IMPUTE_SQL),
     (c.regional_sales_by_genre_job, c.REGIONAL_SALES_BY_GENRE_SQL),
+    (c.platform_sales_by_year_job, c.PLATFORM_SALES_BY_YEAR_SQL),
     (c.score_category_counts_job, c.SCORE_CATEGORY_COUNTS_SQL),
     (c.top_platforms_job, c.TOP_PLATFORMS_SQL),
 ]
