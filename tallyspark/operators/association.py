@@ -26,6 +26,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
+from tallyspark.operators.joins import join_null_safe
+
 _ERF = np.frompyfunc(math.erf, 1, 1)
 _NODES, _WEIGHTS = np.polynomial.legendre.leggauss(48)
 GRID_LIMIT = 5.0
@@ -127,23 +129,24 @@ def pair_chi2(cells: DataFrame) -> DataFrame:
 
 
 def binned_levels(df: DataFrame, categorical: Sequence[str], interval: Sequence[str], bins: int = 10) -> DataFrame:
-    """Every column as a text level: numeric columns cut into equal-width bins."""
-    # one job, one row: the range of every numeric column
-    bounds = (
-        df.agg(*[F.min(c).alias(f"_lo_{c}") for c in interval], *[F.max(c).alias(f"_hi_{c}") for c in interval]).first()
-        if interval
-        else None
-    )
-    cols = []
-    for c in categorical:
-        cols.append(F.col(c).cast("string").alias(c))
+    """Every column as a text level: numeric columns cut into equal-width bins.
+
+    The range of every numeric column comes from one aggregate, attached to
+    the rows as a one-row broadcast, so the bounds never pass through the
+    driver. A column with no values gives NULL levels.
+    """
+    cols = [F.col(c).cast("string").alias(c) for c in categorical]
+    if not interval:
+        return df.select(*cols)
+    bounds = df.agg(*[F.min(c).alias(f"_lo_{c}") for c in interval], *[F.max(c).alias(f"_hi_{c}") for c in interval])
+    # one row: a bounded broadcast
+    rows = join_null_safe(df, F.broadcast(bounds), [])
     for c in interval:
-        lo = bounds[f"_lo_{c}"]
-        hi = bounds[f"_hi_{c}"]
+        lo, hi = F.col(f"_lo_{c}"), F.col(f"_hi_{c}")
         width = (hi - lo) / F.lit(float(bins))
         idx = F.when(width > 0, F.least(F.floor((F.col(c) - lo) / width), F.lit(bins - 1))).otherwise(F.lit(0))
         cols.append(F.when(F.col(c).isNotNull() & ~F.isnan(F.col(c).cast("double")), idx.cast("int").cast("string")).alias(c))
-    return df.select(*cols)
+    return rows.select(*cols)
 
 
 def phik_matrix(

@@ -97,3 +97,15 @@ def test_pair_chi2_matches_full_table(spark):
     (one,) = pair_chi2(cells).collect()
     assert (one.n, one.levels_a, one.levels_b) == (8, 2, 2)
     assert math.isclose(one.chi2, _brute_chi2([("a", "b")] * 5 + [("a", "c")] + [("d", "b")] * 2)[0], rel_tol=1e-12)
+
+
+def test_matrix_with_an_empty_numeric_column_and_no_numeric_columns(spark):
+    rows = [("a", "p", None), ("b", "q", None), ("a", "q", None), ("b", "p", None), (None, "p", None)]
+    df = spark.createDataFrame(rows, "g string, h string, x double")
+    m = {(r.var_x, r.var_y): r for r in phik_matrix(df, ["g", "h"], ["x"]).collect()}
+    # a column without values pairs with nothing; only its diagonal remains
+    assert ("g", "x") not in m and ("x", "g") not in m
+    assert m[("x", "x")].phik == 1.0
+    assert m[("g", "h")].n == 4
+    only_categorical = {(r.var_x, r.var_y): r.phik for r in phik_matrix(df, ["g", "h"], []).collect()}
+    assert only_categorical[("g", "h")] == m[("g", "h")].phik
