@@ -23,6 +23,7 @@ from tallyspark.operators.experiments import (
 )
 from tallyspark.operators.joins import join_null_safe
 from tallyspark.operators.ranking import top_k
+from tallyspark.plans.sqlcheck import half_up
 from tallyspark.sources.tables import read_table
 
 ARMS = ("A", "B")
@@ -99,6 +100,36 @@ def user_engagement_summary(sessions: DataFrame, min_pages: int = GOOD_SESSION_P
     )
 
 
+RETENTION_DAYS = 8
+
+
+def install_retention(sessions: DataFrame, horizon: int = RETENTION_DAYS) -> DataFrame:
+    """Per install date: cohort users and the share with a session exactly 0..horizon-1 days later.
+
+    Every session counts once, test sessions included. The offset is taken per
+    row (session date minus that row's install date). Cohort sizes and the
+    retained users per offset are both distinct counts, which Spark shuffles on
+    (key, user) first, so one large cohort or one very active user does not
+    land in a single task. Offsets without any returning user have no row.
+    """
+    rows = sessions_once(sessions).select(
+        "user_id", "install_date", F.datediff("session_date", "install_date").cast("int").alias("day_since_install")
+    )
+    cohorts = rows.groupBy("install_date").agg(F.count_distinct("user_id").alias("cohort_users"))
+    retained = (
+        rows.where(F.col("day_since_install").between(0, horizon - 1))
+        .groupBy("install_date", "day_since_install")
+        .agg(F.count_distinct("user_id").alias("retained_users"))
+    )
+    return join_null_safe(retained, cohorts, ["install_date"]).select(
+        "install_date",
+        "day_since_install",
+        "cohort_users",
+        "retained_users",
+        round_half_up(ratio("retained_users", "cohort_users"), 4).alias("retention_rate"),
+    )
+
+
 def most_active_user_sessions(sessions: DataFrame) -> DataFrame:
     """All sessions of the user with most distinct sessions (ties by user id)."""
     once = sessions_once(sessions)
@@ -285,6 +316,10 @@ def user_engagement_summary_job(spark: SparkSession, base: str) -> DataFrame:
     return user_engagement_summary(_s(spark, base))
 
 
+def install_retention_job(spark: SparkSession, base: str) -> DataFrame:
+    return install_retention(_s(spark, base))
+
+
 def most_active_user_sessions_job(spark: SparkSession, base: str) -> DataFrame:
     return most_active_user_sessions(_s(spark, base))
 
@@ -355,6 +390,17 @@ SELECT user_id, count(*) AS sessions, count(DISTINCT session_date) AS active_day
 FROM s GROUP BY user_id
 """
 
+INSTALL_RETENTION_SQL = f"""
+WITH s AS (SELECT * FROM app_sessions QUALIFY row_number() OVER (PARTITION BY session_id) = 1),
+r AS (SELECT user_id, install_date, CAST(datediff('day', install_date, session_date) AS INTEGER) AS d FROM s),
+c AS (SELECT install_date, count(DISTINCT user_id) AS cohort_users FROM r GROUP BY install_date),
+a AS (SELECT install_date, d, count(DISTINCT user_id) AS retained_users FROM r WHERE d BETWEEN 0 AND 7
+      GROUP BY install_date, d)
+SELECT a.install_date, a.d AS day_since_install, c.cohort_users, a.retained_users,
+       {half_up("a.retained_users / c.cohort_users", 4)} AS retention_rate
+FROM a JOIN c ON c.install_date IS NOT DISTINCT FROM a.install_date
+"""
+
 MOST_ACTIVE_USER_SESSIONS_SQL = """
 WITH s AS (SELECT * FROM app_sessions QUALIFY row_number() OVER (PARTITION BY session_id) = 1),
 u AS (SELECT user_id FROM s GROUP BY user_id ORDER BY count(*) DESC, user_id LIMIT 1)

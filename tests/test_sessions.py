@@ -11,6 +11,7 @@ CASES = [
     (s.daily_good_session_rate_job, s.DAILY_GOOD_SESSION_RATE_SQL),
     (s.user_engagement_summary_job, s.USER_ENGAGEMENT_SUMMARY_SQL),
     (s.most_active_user_sessions_job, s.MOST_ACTIVE_USER_SESSIONS_SQL),
+    (s.install_retention_job, s.INSTALL_RETENTION_SQL),
     (s.arm_balance_job, s.ARM_BALANCE_SQL),
     (s.arm_contamination_job, s.ARM_CONTAMINATION_SQL),
     (s.covariate_balance_job, s.COVARIATE_BALANCE_SQL),
@@ -109,3 +110,18 @@ def test_region_ztest_matches_pandas(spark, data_root, folder):
                 assert math.isclose(r.z_stat, z, rel_tol=1e-9, abs_tol=1e-12)
                 p = 0.5 * (1 + math.erf(z / math.sqrt(2)))
                 assert math.isclose(r.p_value, p, rel_tol=1e-6, abs_tol=1e-9)
+
+
+def test_install_retention_matches_pandas(spark, data_root):
+    base = f"{data_root}/odd"
+    got = {(r.install_date, r.day_since_install): r for r in s.install_retention_job(spark, base).collect()}
+    df = spark.read.parquet(f"{base}/app_sessions.parquet").toPandas().drop_duplicates("session_id")
+    df["d"] = (df.session_date - df.install_date).map(lambda x: x.days)
+    cohort = df.groupby("install_date").user_id.nunique()
+    kept = df[(df.d >= 0) & (df.d <= 7)]
+    retained = kept.groupby(["install_date", "d"]).user_id.nunique()
+    assert len(got) == len(retained)
+    for (day, offset), users in retained.items():
+        r = got[(day, offset)]
+        assert (r.cohort_users, r.retained_users) == (cohort[day], users)
+        assert abs(r.retention_rate - users / cohort[day]) <= 0.00005 + 1e-12
