@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from tallyspark.session import checkpoint_dir
 
-_PID = "_part_id"
-_LOCAL = "_part_row"
+PART_ID = "_part_id"
+PART_ROW = "_part_row"
 
 
 def ensure_checkpoint_dir(df: DataFrame) -> None:
@@ -29,36 +29,47 @@ def ensure_checkpoint_dir(df: DataFrame) -> None:
         sc.setCheckpointDir(checkpoint_dir(spark))
 
 
-def global_row_number(df: DataFrame, order_by: Sequence[Column], name: str = "row_number") -> DataFrame:
-    """Number rows 1..N in the given order, with the work spread over all tasks.
+def sorted_partitions(df: DataFrame, order_by: Sequence[Column]) -> DataFrame:
+    """Rows in a distributed range sort, tagged with their partition and position in it.
 
-    Rows that tie on ``order_by`` get distinct numbers in an arbitrary order;
-    pass a unique tie-break column when the numbering must be reproducible.
+    ``_part_id`` numbers the sorted partitions in order and ``_part_row``
+    increases along each partition. The tagged rows are checkpointed to the
+    shared folder, so every later read sees the same partitions and positions,
+    even after a lost executor.
     """
     ensure_checkpoint_dir(df)
-    tagged = (
+    return (
         df.orderBy(*order_by)
-        .withColumn(_PID, F.spark_partition_id())
-        .withColumn(_LOCAL, F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33))
+        .withColumn(PART_ID, F.spark_partition_id())
+        .withColumn(PART_ROW, F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33))
         .checkpoint(eager=True)
     )
+
+
+def global_row_number(df: DataFrame, order_by: Sequence[Column], name: str = "row_number") -> DataFrame:
+    """Number rows 1..N in the given order, with the work spread over all tasks.
+
+    Rows that tie on ``order_by`` get distinct numbers in an arbitrary order;
+    pass a unique tie-break column when the numbering must be reproducible.
+    """
+    tagged = sorted_partitions(df, order_by)
     offsets = (
-        tagged.groupBy(_PID)
+        tagged.groupBy(PART_ID)
         .agg(F.count(F.lit(1)).alias("_part_rows"))
         .withColumn(
             "_part_offset",
             F.coalesce(
-                F.sum("_part_rows").over(Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)),
+                F.sum("_part_rows").over(Window.orderBy(PART_ID).rowsBetween(Window.unboundedPreceding, -1)),
                 F.lit(0),
             ),
         )
-        .select(_PID, "_part_offset")
+        .select(PART_ID, "_part_offset")
     )
     # one row per partition of the sort: bounded by the shuffle partition count
     return (
-        tagged.join(F.broadcast(offsets), _PID)
-        .withColumn(name, F.col("_part_offset") + F.col(_LOCAL) + F.lit(1))
-        .drop(_PID, _LOCAL, "_part_offset")
+        tagged.join(F.broadcast(offsets), PART_ID)
+        .withColumn(name, F.col("_part_offset") + F.col(PART_ROW) + F.lit(1))
+        .drop(PART_ID, PART_ROW, "_part_offset")
     )
 
 
@@ -73,32 +84,26 @@ def global_cumulative_sum(df: DataFrame, order_by: Sequence[Column], weight: str
     running total inside each sorted partition is a window over that
     partition's rows only (partitions are balanced by the range sort).
     """
-    ensure_checkpoint_dir(df)
-    tagged = (
-        df.orderBy(*order_by)
-        .withColumn(_PID, F.spark_partition_id())
-        .withColumn(_LOCAL, F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33))
-        .checkpoint(eager=True)
-    )
-    inside = Window.partitionBy(_PID).orderBy(_LOCAL).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    tagged = sorted_partitions(df, order_by)
+    inside = Window.partitionBy(PART_ID).orderBy(PART_ROW).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = tagged.withColumn("_part_cum", F.sum(weight).over(inside))
     offsets = (
-        tagged.groupBy(_PID)
+        tagged.groupBy(PART_ID)
         .agg(F.sum(weight).alias("_part_total"))
         .withColumn(
             "_part_offset",
             F.coalesce(
-                F.sum("_part_total").over(Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)),
+                F.sum("_part_total").over(Window.orderBy(PART_ID).rowsBetween(Window.unboundedPreceding, -1)),
                 F.lit(0),
             ),
         )
-        .select(_PID, "_part_offset")
+        .select(PART_ID, "_part_offset")
     )
     # one row per partition of the sort: bounded by the shuffle partition count
     return (
-        local.join(F.broadcast(offsets), _PID)
+        local.join(F.broadcast(offsets), PART_ID)
         .withColumn(name, F.col("_part_offset") + F.col("_part_cum"))
-        .drop(_PID, _LOCAL, "_part_offset", "_part_cum")
+        .drop(PART_ID, PART_ROW, "_part_offset", "_part_cum")
     )
 
 

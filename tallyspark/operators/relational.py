@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyspark.operators.joins import join_null_safe
-from tallyspark.operators.ranking import MAX_WINDOW_ROWS, global_row_number, top_k
+from tallyspark.operators.ranking import MAX_WINDOW_ROWS, PART_ID, PART_ROW, sorted_partitions, top_k
 
 
 def attach_group_size(df: DataFrame, key: str, name: str = "group_size") -> DataFrame:
@@ -63,10 +63,11 @@ def previous_value(
     """Each row with ``value`` of the entity's previous row in ``order`` (NULL for the first).
 
     When every entity has at most ``MAX_WINDOW_ROWS`` rows a ``lag`` window is
-    used. Otherwise rows are numbered in one distributed sort by
-    (entity, order) and each row is joined to row number - 1: the join key is
-    unique, so a hot entity is spread over all tasks. Give a unique last
-    order column when ties must resolve the same way every run.
+    used. Otherwise all rows go through one distributed range sort by
+    (entity, order), which splits a hot entity over many partitions; the lag is
+    taken inside each sorted partition, and each partition's first row takes
+    the last row of the partition before it (one row per partition, broadcast).
+    Give a unique last order column when ties must resolve the same way every run.
     """
     order_cols = [order] if isinstance(order, str) else list(order)
     sort = [F.col(c).asc_nulls_first() for c in order_cols]
@@ -74,11 +75,26 @@ def previous_value(
     if biggest <= MAX_WINDOW_ROWS:
         w = Window.partitionBy(entity).orderBy(*sort)
         return df.withColumn(name, F.lag(value).over(w))
-    ranked = global_row_number(df, [F.col(entity).asc_nulls_first(), *sort], "_rn")
-    prev = ranked.select((F.col("_rn") + F.lit(1)).alias("_rn"), F.col(entity).alias("_pe"), F.col(value).alias("_pv"))
-    joined = ranked.join(prev, "_rn", "left")
-    same = F.col("_pe").eqNullSafe(F.col(entity))
-    return joined.withColumn(name, F.when(same, F.col("_pv"))).drop("_rn", "_pe", "_pv")
+    tagged = sorted_partitions(df, [F.col(entity).asc_nulls_first(), *sort])
+    inside = Window.partitionBy(PART_ID).orderBy(PART_ROW)
+    local = (
+        tagged.withColumn("_pe", F.lag(entity).over(inside))
+        .withColumn("_pv", F.lag(value).over(inside))
+        .withColumn("_first", F.row_number().over(inside) == 1)
+    )
+    last_row = F.struct(F.col(entity).alias("e"), F.col(value).alias("v"))
+    # one row per non-empty sorted partition: bounded by the partition count
+    boundaries = (
+        tagged.groupBy(PART_ID)
+        .agg(F.max_by(last_row, F.col(PART_ROW)).alias("_last"))
+        .select(PART_ID, F.lag("_last").over(Window.orderBy(PART_ID)).alias("_before"))
+    )
+    joined = local.join(F.broadcast(boundaries), PART_ID, "left")
+    has_prev = F.when(F.col("_first"), F.col("_before").isNotNull()).otherwise(F.lit(True))
+    prev_entity = F.when(F.col("_first"), F.col("_before.e")).otherwise(F.col("_pe"))
+    prev_value = F.when(F.col("_first"), F.col("_before.v")).otherwise(F.col("_pv"))
+    same = has_prev & prev_entity.eqNullSafe(F.col(entity))
+    return joined.withColumn(name, F.when(same, prev_value)).drop(PART_ID, PART_ROW, "_pe", "_pv", "_first", "_before")
 
 
 def gap_days(df: DataFrame, entity: str, date: str, name: str = "gap_days", tiebreak: Sequence[str] = ()) -> DataFrame:

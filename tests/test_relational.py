@@ -127,3 +127,31 @@ def test_impute_group_mean_matches_python(spark):
         assert g == key
         for want, have in ((want_a, got_a), (want_b, got_b)):
             assert (want is None and have is None) or abs(want - have) < 1e-9
+
+
+def test_previous_value_stitches_many_sorted_partitions(spark, monkeypatch):
+    rng = random.Random(8)
+    rows = []
+    # a hot entity spread over many partitions, small ones, a NULL entity and NULL values
+    for i in range(1500):
+        ent = "hot" if i < 900 else (None if i < 960 else f"e{rng.randrange(40)}")
+        val = None if rng.random() < 0.1 else rng.randint(0, 10_000)
+        rows.append((ent, i, val))
+    df = spark.createDataFrame(rows, "ent string, seq long, val long").repartition(13)
+    expected = {}
+    by_entity = {}
+    for ent, seq, val in sorted(rows, key=lambda r: (r[0] is not None, r[0] or "", r[1])):
+        expected[seq] = by_entity.get(ent, (False, None))[1] if ent in by_entity else None
+        by_entity[ent] = (True, val)
+    monkeypatch.setattr(r, "MAX_WINDOW_ROWS", 5)
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    coalesce = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    # many small sorted partitions, some possibly empty
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = {x.seq: x.prev for x in r.previous_value(df, "ent", "seq", "val", "prev").collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", coalesce)
+    assert got == expected
