@@ -59,13 +59,17 @@ def exact_quantiles(
     n_large = large.count()
     if n_large == 0:
         return _aggregate_quantiles(vals, probs, by, method)
-    if not by or n_large > MAX_LARGE_GROUPS:
-        return _sorted_quantiles(vals, probs, by, method)
+    if not by:
+        return _sorted_quantiles(vals, probs, by, method, bounded_groups=True)
+    if n_large > MAX_LARGE_GROUPS:
+        return _sorted_quantiles(vals, probs, by, method, bounded_groups=False)
     # at most MAX_LARGE_GROUPS keys: a bounded broadcast
     keys = F.broadcast(large)
     small = join_null_safe(vals, keys, by, "left_anti")
     big = join_null_safe(vals, keys, by, "left_semi")
-    return _aggregate_quantiles(small, probs, by, method).unionByName(_sorted_quantiles(big, probs, by, method))
+    return _aggregate_quantiles(small, probs, by, method).unionByName(
+        _sorted_quantiles(big, probs, by, method, bounded_groups=True)
+    )
 
 
 def _aggregate_quantiles(vals: DataFrame, probs: Sequence[float], by: list[str], method: str) -> DataFrame:
@@ -81,13 +85,17 @@ def _aggregate_quantiles(vals: DataFrame, probs: Sequence[float], by: list[str],
     )
 
 
-def _sorted_quantiles(vals: DataFrame, probs: Sequence[float], by: list[str], method: str) -> DataFrame:
+def _sorted_quantiles(
+    vals: DataFrame, probs: Sequence[float], by: list[str], method: str, bounded_groups: bool
+) -> DataFrame:
     """Exact quantiles by a global distributed sort, for groups of any size.
 
     Values are first counted per (group, value), so repeated values (even a
     single hot one) become one weighted row; the distinct pairs are sorted
     and given running totals of their counts, and each wanted rank is found
-    as the row whose count range covers it.
+    as the row whose count range covers it. With ``bounded_groups`` (at most
+    ``MAX_LARGE_GROUPS`` groups) the per-group summary is broadcast, so a hot
+    group's rows are never gathered by a join on the group key.
     """
     weighted = vals.groupBy(*by, "_v").agg(F.count(F.lit(1)).alias("_w"))
     order = [F.col(b).asc_nulls_first() for b in by] + [F.col("_v").asc()]
@@ -110,7 +118,7 @@ def _sorted_quantiles(vals: DataFrame, probs: Sequence[float], by: list[str], me
         targets.append(F.struct(F.lit(i).alias("i"), pl.alias("p"), lo.alias("lo"), hi.alias("hi"), frac.alias("frac")))
     groups = groups.withColumn("_targets", F.array(*targets))
 
-    joined = join_null_safe(cum, groups, by)
+    joined = join_null_safe(cum, F.broadcast(groups) if bounded_groups else groups, by)
     top = F.col("_cum") - F.col("_before")
     bottom = top - F.col("_w")
 

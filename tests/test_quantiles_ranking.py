@@ -65,6 +65,20 @@ def test_quantiles_match_numpy_with_hot_group(spark):
                       exact_quantiles(df, "v", probs, ["g"], "discrete", cap).toPandas(), probs)
 
 
+def test_quantiles_with_more_large_groups_than_the_broadcast_limit(spark, monkeypatch):
+    from tallyspark.operators import quantiles
+
+    rng = random.Random(4)
+    rows = [("hot", float(rng.choice([1, 2, 2, 3, 100]))) for _ in range(300)]
+    rows += [(f"g{i % 7}", float(rng.randint(0, 50))) for i in range(140)] + [(None, 3.0), (None, 8.0)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    probs = [0.1, 0.5, 0.9]
+    # every group is large and there are more of them than may be broadcast
+    monkeypatch.setattr(quantiles, "MAX_LARGE_GROUPS", 2)
+    _check_groups(rows, exact_quantiles(df, "v", probs, ["g"], "linear", 0).toPandas(),
+                  exact_quantiles(df, "v", probs, ["g"], "discrete", 0).toPandas(), probs)
+
+
 def _check_groups(rows, lin, disc, probs):
     groups = {}
     for g, v in rows:
