@@ -38,7 +38,10 @@ def join_on_or_after(left: DataFrame, right: DataFrame, key: str, start: str, ts
     """Equi-join on ``key`` keeping right rows at or after the left row's ``start``.
 
     The key equality keeps it a hash or sort-merge join; the inequality is a
-    residual filter.
+    residual filter. It is meant for a left side with one row per key (a
+    cohort table: each user's first day), so the output is at most the size
+    of the right side; reduce a left side with repeated keys to one row per
+    key first, or every pair of rows sharing a key is formed.
     """
     return left.join(right, (left[key] == right[key]) & (right[ts] >= left[start])).drop(right[key])
 
