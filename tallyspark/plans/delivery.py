@@ -120,6 +120,34 @@ def monthly_average_check(log: DataFrame, city_id: int = DEFAULT_CITY, date_rang
     )
 
 
+def monthly_arppu(log: DataFrame) -> DataFrame:
+    """Per (city, month) over the whole log: revenue per paying user.
+
+    Priced dish lines (identical rows once) give the month's paying users and
+    orders; commission revenue over paying users is the ARPPU, orders over
+    paying users the order frequency. The distinct counts are planned as one
+    expanded aggregation keyed by (city, month, user or order), so a city
+    holding most of the rows is still spread over many tasks.
+    """
+    lines = order_lines(log.where(F.col("revenue").isNotNull()))
+    per_month = lines.groupBy("city_id", F.trunc("log_date", "month").alias("month")).agg(
+        F.count_distinct("user_id").alias("paying_users"),
+        F.count_distinct("order_id").alias("orders"),
+        F.sum("revenue").alias("revenue"),
+        F.sum(line_commission()).alias("commission_revenue"),
+    )
+    return per_month.select(
+        "city_id",
+        "month",
+        "paying_users",
+        "orders",
+        "revenue",
+        "commission_revenue",
+        round_half_up(ratio("commission_revenue", "paying_users"), 2).alias("arppu"),
+        round_half_up(ratio("orders", "paying_users"), 2).alias("orders_per_user"),
+    )
+
+
 def monthly_stickiness(log: DataFrame) -> DataFrame:
     """Per (city, month) over the whole log: mean daily ordering users over monthly ones.
 
@@ -324,6 +352,10 @@ def monthly_stickiness_job(spark: SparkSession, base: str) -> DataFrame:
     return monthly_stickiness(_log(spark, base))
 
 
+def monthly_arppu_job(spark: SparkSession, base: str) -> DataFrame:
+    return monthly_arppu(_log(spark, base))
+
+
 def daily_city_revenue_job(spark: SparkSession, base: str) -> DataFrame:
     return daily_city_revenue(_log(spark, base))
 
@@ -409,6 +441,17 @@ SELECT city_id, CAST(date_trunc('month', log_date) AS DATE) AS month,
 FROM a GROUP BY 1, 2
 """
 
+MONTHLY_ARPPU_SQL = f"""
+WITH l AS (SELECT DISTINCT * FROM delivery_log
+           WHERE event = 'order' AND order_id IS NOT NULL AND revenue IS NOT NULL)
+SELECT city_id, CAST(date_trunc('month', log_date) AS DATE) AS month,
+       count(DISTINCT user_id) AS paying_users, count(DISTINCT order_id) AS orders,
+       sum(revenue) AS revenue, sum(revenue * commission) AS commission_revenue,
+       {half_up("sum(revenue * commission) / nullif(count(DISTINCT user_id), 0)", 2)} AS arppu,
+       {half_up("count(DISTINCT order_id) / nullif(count(DISTINCT user_id), 0)", 2)} AS orders_per_user
+FROM l GROUP BY 1, 2
+"""
+
 CITY_EVENT_MIX_SQL = """
 SELECT event, city_id, count(*) AS rows, count(DISTINCT user_id) AS users
 FROM delivery_log GROUP BY event, city_id

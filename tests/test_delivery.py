@@ -10,6 +10,7 @@ CASES = [
     (d.monthly_average_check_job, d.MONTHLY_AVERAGE_CHECK_SQL),
     (d.daily_city_revenue_job, d.DAILY_CITY_REVENUE_SQL),
     (d.monthly_stickiness_job, d.MONTHLY_STICKINESS_SQL),
+    (d.monthly_arppu_job, d.MONTHLY_ARPPU_SQL),
     (d.city_event_mix_job, d.CITY_EVENT_MIX_SQL),
     (d.top_partner_ltv_job, d.TOP_PARTNER_LTV_SQL),
     (d.top_dish_ltv_job, d.TOP_DISH_LTV_SQL),
@@ -101,3 +102,29 @@ def test_stickiness_equals_mean_of_daily_counts(spark, data_root, folder):
         assert r.mean_dau is not None and r.direct_mean_dau is not None
         assert abs(r.mean_dau - r.direct_mean_dau) <= 0.005 + 1e-9
         assert 0 < r.stickiness <= 1
+
+
+def test_monthly_arppu_on_built_rows(spark):
+    import datetime as dt
+
+    day = dt.date
+    cols = "user_id string, log_date date, first_date date, event string, city_id int, order_id string, rest_id string, object_id string, revenue double, commission double"
+    rows = [
+        ("u1", day(2025, 5, 2), day(2025, 5, 1), "order", 1, "o1", "r1", "d1", 100.0, 0.2),
+        ("u1", day(2025, 5, 2), day(2025, 5, 1), "order", 1, "o1", "r1", "d1", 100.0, 0.2),  # repeated row
+        ("u1", day(2025, 5, 2), day(2025, 5, 1), "order", 1, "o1", "r1", "d2", 50.0, 0.2),
+        ("u2", day(2025, 5, 9), day(2025, 5, 9), "order", 1, "o2", "r2", "d3", 30.0, 0.1),
+        ("u2", day(2025, 5, 9), day(2025, 5, 9), "order", 1, "o3", "r2", "d3", None, 0.1),  # unpriced
+        (None, day(2025, 5, 9), day(2025, 5, 9), "order", 1, "o4", "r2", "d3", 10.0, 0.5),
+        ("u3", day(2025, 6, 1), day(2025, 6, 1), "order", 2, "o5", "r3", "d4", 40.0, 0.25),
+        ("u3", day(2025, 6, 1), day(2025, 6, 1), "login", 2, None, None, None, None, None),
+    ]
+    got = {(r.city_id, r.month): r for r in d.monthly_arppu(spark.createDataFrame(rows, cols)).collect()}
+    may = got[(1, day(2025, 5, 1))]
+    assert (may.paying_users, may.orders) == (2, 3)
+    assert may.revenue == 190.0
+    assert abs(may.commission_revenue - 38.0) < 1e-9
+    assert may.arppu == 19.0 and may.orders_per_user == 1.5
+    june = got[(2, day(2025, 6, 1))]
+    assert (june.paying_users, june.orders, june.arppu) == (1, 1, 10.0)
+    assert len(got) == 2
