@@ -288,6 +288,42 @@ def monthly_price_per_m2(flats: DataFrame, adverts: DataFrame) -> DataFrame:
     )
 
 
+def rooms_price_profile(flats: DataFrame, adverts: DataFrame) -> DataFrame:
+    """Per (settlement type, number of rooms): how price and selling differ by flat size.
+
+    Trimmed flats with an advert give the adverts, the share already sold
+    (a known exposition length), the exact median and the mean price per m2,
+    the mean area and the mean days on the market. A missing room count is
+    its own group. Medians are sized per group first, so a very large group
+    (the main city's one-room flats, say) is cut by the distributed sort.
+    """
+    ads = (
+        trim_flats(flats)
+        .where(F.col("total_area") > 0)
+        .select("id", "type_id", "rooms", "total_area")
+        .join(adverts.select("id", "days_exposition", "last_price"), "id")
+        .withColumn("price_per_m2", F.col("last_price") / F.col("total_area"))
+    )
+    keys = ["type_id", "rooms"]
+    stats = ads.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("adverts"),
+        F.count("days_exposition").alias("_closed"),
+        F.avg("price_per_m2").alias("mean_price_per_m2"),
+        F.avg("total_area").alias("mean_area"),
+        F.avg("days_exposition").alias("mean_days_exposition"),
+    )
+    medians = quantile_columns(ads, "price_per_m2", {"median_price_per_m2": 0.5}, keys)
+    return join_null_safe(stats, medians, keys, "left").select(
+        *keys,
+        "adverts",
+        round_half_up(ratio("_closed", "adverts"), 4).alias("closed_share"),
+        "median_price_per_m2",
+        "mean_price_per_m2",
+        "mean_area",
+        "mean_days_exposition",
+    )
+
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -331,6 +367,10 @@ def price_per_m2_quantiles_approx_job(spark: SparkSession, base: str) -> DataFra
     return price_per_m2_deciles_approx(*_tables(spark, base))
 
 
+def rooms_price_profile_job(spark: SparkSession, base: str) -> DataFrame:
+    return rooms_price_profile(*_tables(spark, base))
+
+
 def monthly_price_per_m2_job(spark: SparkSession, base: str) -> DataFrame:
     return monthly_price_per_m2(*_tables(spark, base))
 
@@ -363,6 +403,17 @@ SELECT city_id, month, count(ppm) AS adverts, quantile_cont(ppm, 0.5) AS median_
 FROM x GROUP BY city_id, month
 """
 
+ROOMS_PRICE_PROFILE_SQL = f"""
+WITH {_TRIMMED_CTE},
+x AS (SELECT t.type_id, t.rooms, t.total_area, a.days_exposition, a.last_price / t.total_area AS ppm
+      FROM t JOIN adverts a ON a.id = t.id WHERE t.total_area > 0)
+SELECT type_id, rooms, count(*) AS adverts,
+       {half_up("count(days_exposition) / count(*)", 4)} AS closed_share,
+       quantile_cont(ppm, 0.5) AS median_price_per_m2, avg(ppm) AS mean_price_per_m2,
+       avg(total_area) AS mean_area, avg(days_exposition) AS mean_days_exposition
+FROM x GROUP BY type_id, rooms
+"""
+
 LISTING_TRIM_BOUNDS_SQL = f"""
 WITH {_BOUNDS_CTE}
 SELECT CAST(area_p99 AS DOUBLE) AS area_p99, CAST(rooms_p99 AS INTEGER) AS rooms_p99,

@@ -15,6 +15,7 @@ CASES = [
     (l.listing_seasonality_job, l.LISTING_SEASONALITY_SQL),
     (l.locality_ranking_job, l.LOCALITY_RANKING_SQL),
     (l.monthly_price_per_m2_job, l.MONTHLY_PRICE_PER_M2_SQL),
+    (l.rooms_price_profile_job, l.ROOMS_PRICE_PROFILE_SQL),
 ]
 
 
@@ -63,3 +64,13 @@ def test_monthly_price_per_m2_distributed_medians(spark, data_root, monkeypatch,
     # groups above five adverts take the distributed sort, the rest Spark's aggregate
     monkeypatch.setattr(quantiles, "MAX_GROUP_ROWS", 5)
     assert_same(l.monthly_price_per_m2_job(spark, base), duck(base), l.MONTHLY_PRICE_PER_M2_SQL)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_rooms_price_profile_distributed_medians(spark, data_root, monkeypatch, folder):
+    from tallyspark.operators import quantiles
+
+    base = f"{data_root}/{folder}"
+    # groups above five adverts take the distributed sort, the rest Spark's aggregate
+    monkeypatch.setattr(quantiles, "MAX_GROUP_ROWS", 5)
+    assert_same(l.rooms_price_profile_job(spark, base), duck(base), l.ROOMS_PRICE_PROFILE_SQL)
