@@ -268,6 +268,37 @@ def monthly_revenue_by_race(purchases: DataFrame, players: DataFrame) -> DataFra
     )
 
 
+# a well-formed 24-hour clock time, HH:MM:SS
+CLOCK_TIME = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
+
+
+def hourly_purchase_profile(purchases: DataFrame) -> DataFrame:
+    """Per hour of the day: positive purchases, buyers, revenue, mean amount and share of purchases.
+
+    The hour comes from the text time; a missing or malformed time forms a
+    group with a NULL hour, so no purchase is lost. Purchases are counted per
+    (hour, player) map-side before the distinct buyers are counted, so the
+    hot players add one row per task and hour to the shuffle.
+    """
+    tx = positive_purchases(purchases)
+    hour = F.when(F.col("time").rlike(CLOCK_TIME), F.substring("time", 1, 2).cast("int"))
+    per_hour = tx.groupBy(hour.alias("hour")).agg(
+        F.count(F.lit(1)).alias("purchases"),
+        F.count_distinct("id").alias("buyers"),
+        F.sum("amount").alias("revenue"),
+    )
+    # at most 25 rows (24 hours and the unknown one)
+    everything = Window.partitionBy()
+    return per_hour.select(
+        "hour",
+        "purchases",
+        "buyers",
+        "revenue",
+        round_half_up(ratio("revenue", "purchases"), 2).alias("mean_amount"),
+        round_half_up(F.col("purchases") / F.sum("purchases").over(everything), 4).alias("purchase_share"),
+    )
+
+
 def spend_tiers(purchases: DataFrame, n: int = 10) -> DataFrame:
     """Buying players in ``n`` equal tiers by total spend (tier 1 spends most)."""
     spend = per_player(purchases).select("player_id", "spend")
@@ -459,6 +490,10 @@ def monthly_revenue_by_race_job(spark: SparkSession, base: str) -> DataFrame:
     return monthly_revenue_by_race(*_read(spark, base, "purchases", "players"))
 
 
+def hourly_purchase_profile_job(spark: SparkSession, base: str) -> DataFrame:
+    return hourly_purchase_profile(*_read(spark, base, "purchases"))
+
+
 def spend_tiers_job(spark: SparkSession, base: str) -> DataFrame:
     return spend_tiers(*_read(spark, base, "purchases"))
 
@@ -598,6 +633,17 @@ FROM tx JOIN players p ON p.id = tx.id
 WHERE amount > 0 GROUP BY 1, 2
 """
 
+HOURLY_PURCHASE_PROFILE_SQL = f"""
+WITH {TRANSACTIONS_CTE},
+h AS (SELECT CASE WHEN regexp_matches(time, '^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$')
+                  THEN CAST(substr(time, 1, 2) AS INTEGER) END AS hour, id, amount
+      FROM tx WHERE amount > 0)
+SELECT hour, count(*) AS purchases, count(DISTINCT id) AS buyers, sum(amount) AS revenue,
+       {half_up("sum(amount) / count(*)", 2)} AS mean_amount,
+       {half_up("count(*) / sum(count(*)) OVER ()", 4)} AS purchase_share
+FROM h GROUP BY hour
+"""
+
 SPEND_TIERS_SQL = f"""
 WITH {TRANSACTIONS_CTE},
 b AS (SELECT id, sum(amount) AS spend FROM tx WHERE amount > 0 GROUP BY id),

@@ -16,6 +16,7 @@ CASES = [
     (g.player_lifetime_summary_job, g.PLAYER_LIFETIME_SUMMARY_SQL),
     (g.monthly_revenue_by_race_job, g.MONTHLY_REVENUE_BY_RACE_SQL),
     (g.spend_tiers_job, g.SPEND_TIERS_SQL),
+    (g.hourly_purchase_profile_job, g.HOURLY_PURCHASE_PROFILE_SQL),
     (g.player_code_values_job, g.PLAYER_CODE_VALUES_SQL),
     (g.incomplete_purchase_rows_job, g.INCOMPLETE_PURCHASE_ROWS_SQL),
     (g.purchase_preview_job, g.PURCHASE_PREVIEW_SQL),
@@ -67,3 +68,21 @@ def test_gap_days_hot_player_split(spark, data_root, monkeypatch):
 def test_profile_matches_sql(spark, data_root, folder):
     base = f"{data_root}/{folder}"
     assert_same(g.player_data_profile_job(spark, base), duck(base), g.PLAYER_DATA_PROFILE_SQL)
+
+
+def test_hourly_purchase_profile_on_built_rows(spark):
+    cols = "transaction_id string, id string, date string, time string, item_code int, amount double, seller_id string"
+    rows = [
+        ("t1", "p1", "2024-01-02", "09:15:00", 1, 10.0, None),
+        ("t1", "p1", "2024-01-02", "09:15:00", 1, 10.0, None),  # repeated row
+        ("t2", "p2", "2024-01-03", "09:59:59", 2, 30.0, "s1"),
+        ("t3", "p1", "2024-01-03", "23:00:01", 2, 5.0, None),
+        ("t4", "p3", "2024-01-04", "24:10:00", 3, 1.0, None),  # impossible hour
+        ("t5", "p3", "2024-01-04", None, 3, 4.0, None),
+        ("t6", "p2", "2024-01-05", "10:00:00", 3, 0.0, None),  # zero amount, left out
+    ]
+    got = {r.hour: r for r in g.hourly_purchase_profile(spark.createDataFrame(rows, cols)).collect()}
+    assert set(got) == {9, 23, None}
+    assert (got[9].purchases, got[9].buyers, got[9].revenue, got[9].mean_amount) == (2, 2, 40.0, 20.0)
+    assert (got[None].purchases, got[None].buyers, got[None].revenue) == (2, 1, 5.0)
+    assert got[9].purchase_share == 0.4 and got[23].purchase_share == 0.2
