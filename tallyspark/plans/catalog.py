@@ -155,6 +155,27 @@ def platform_sales_by_year(clean: DataFrame) -> DataFrame:
     return share_within(per_year, "total_sales", ["platform"], "platform_share")
 
 
+def genre_score_summary(clean: DataFrame) -> DataFrame:
+    """Per genre of the cleaned catalogue: how well titles score and sell.
+
+    Titles, titles with a critic score and with a user score, each score's
+    mean over the titles that have it (the cleaned -1 marks a missing score
+    and is left out), and the mean sales of a title over all regions, a
+    missing region counting 0.
+    """
+    title_sales = sum((F.coalesce(F.col(c), F.lit(0.0)) for c in REGIONS[1:]), F.coalesce(F.col(REGIONS[0]), F.lit(0.0)))
+    critic = F.when(F.col("critic_score") >= 0, F.col("critic_score"))
+    user = F.when(F.col("user_score") >= 0, F.col("user_score"))
+    return clean.groupBy("genre").agg(
+        F.count(F.lit(1)).alias("titles"),
+        F.count(critic).alias("critic_scored"),
+        F.avg(critic).alias("mean_critic_score"),
+        F.count(user).alias("user_scored"),
+        F.avg(user).alias("mean_user_score"),
+        F.avg(title_sales).alias("mean_sales"),
+    )
+
+
 def score_category_counts(clean: DataFrame, years=None) -> DataFrame:
     """Titles per critic-score band and per user-score band."""
     rows = clean if years is None else clean.where(F.col("year_of_release").between(years[0], years[1]))
@@ -208,6 +229,10 @@ def platform_sales_by_year_job(spark: SparkSession, base: str) -> DataFrame:
     return platform_sales_by_year(clean_catalog(_raw(spark, base)))
 
 
+def genre_score_summary_job(spark: SparkSession, base: str) -> DataFrame:
+    return genre_score_summary(clean_catalog(_raw(spark, base)))
+
+
 def score_category_counts_job(spark: SparkSession, base: str) -> DataFrame:
     return score_category_counts(clean_catalog(_raw(spark, base)))
 
@@ -318,3 +343,15 @@ WITH {_CLEAN_CTES}
 SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, platform) AS INTEGER) AS rank, platform, count(*) AS titles
 FROM c GROUP BY platform ORDER BY count(*) DESC, platform LIMIT 7
 """
+
+GENRE_SCORE_SUMMARY_SQL = f"""
+WITH {_CLEAN_CTES}
+SELECT genre, count(*) AS titles,
+       count(*) FILTER (WHERE critic_score >= 0) AS critic_scored,
+       avg(critic_score) FILTER (WHERE critic_score >= 0) AS mean_critic_score,
+       count(*) FILTER (WHERE user_score >= 0) AS user_scored,
+       avg(user_score) FILTER (WHERE user_score >= 0) AS mean_user_score,
+       avg(coalesce(na_sales, 0) + coalesce(eu_sales, 0) + coalesce(jp_sales, 0) + coalesce(other_sales, 0))
+         AS mean_sales
+FROM c GROUP BY genre
+"""

@@ -12,6 +12,7 @@ CASES = [
     (c.regional_sales_by_genre_job, c.REGIONAL_SALES_BY_GENRE_SQL),
     (c.platform_sales_by_year_job, c.PLATFORM_SALES_BY_YEAR_SQL),
     (c.score_category_counts_job, c.SCORE_CATEGORY_COUNTS_SQL),
+    (c.genre_score_summary_job, c.GENRE_SCORE_SUMMARY_SQL),
     (c.top_platforms_job, c.TOP_PLATFORMS_SQL),
 ]
 
@@ -41,3 +42,23 @@ def test_coercion_and_imputation_on_built_rows(spark):
     assert out["C"].user_score == -1.0 and out["A"].critic_score == -1.0 and out["A"].rating == "unknown"
     bands = {(r.score, r.band): r.titles for r in c.score_category_counts(c.clean_catalog(spark.createDataFrame(rows, schema))).collect()}
     assert bands[("user", "high")] == 1 and bands[("critic", "high")] == 1 and bands[("critic", "low")] == 1
+
+
+def test_genre_score_summary_leaves_missing_scores_out(spark):
+    schema = ("name string, platform string, year_of_release double, genre string, na_sales double, eu_sales string, "
+              "jp_sales string, other_sales double, critic_score double, user_score string, rating string")
+    rows = [
+        ("A", "P1", 2001.0, "Action", 1.0, "0.5", "tbd", 0.5, None, "tbd", None),
+        ("B", "P1", 2001.0, "ACTION", 2.0, "1.0", "1.0", None, 80.0, "6", "E"),
+        ("B", "P1", 2001.0, "ACTION", 2.0, "1.0", "1.0", None, 80.0, "6", "E"),  # repeated row
+        ("C", "P2", None, "Puzzle", 0.0, "unknown", "0", 0.0, 40.0, "8.5", "T"),
+    ]
+    got = {r.genre: r for r in c.genre_score_summary(c.clean_catalog(spark.createDataFrame(rows, schema))).collect()}
+    assert set(got) == {"action", "puzzle"}
+    action = got["action"]
+    assert (action.titles, action.critic_scored, action.user_scored) == (2, 1, 1)
+    assert action.mean_critic_score == 80.0 and action.mean_user_score == 6.0
+    # A: 1.0 + 0.5 + jp imputed 1.0 + 0.5; B: 2.0 + 1.0 + 1.0 + 0
+    assert abs(action.mean_sales - 3.5) < 1e-9
+    puzzle = got["puzzle"]
+    assert (puzzle.titles, puzzle.mean_critic_score, puzzle.mean_user_score, puzzle.mean_sales) == (1, 40.0, 8.5, 0.0)
