@@ -204,6 +204,27 @@ def funding_by_round_type(export: DataFrame) -> DataFrame:
     )
 
 
+def country_funding(export: DataFrame) -> DataFrame:
+    """Per country of the funded companies: how much they raised and how they ended.
+
+    Companies, total funding, the exact (interpolated) median funding and the
+    shares acquired, closed and listed (ipo). Companies without a country
+    form their own (NULL) group.
+    """
+    funded = funded_companies(split_companies(export))
+    keys = ["country_code"]
+    n = F.count(F.lit(1))
+    stats = funded.groupBy(*keys).agg(
+        n.alias("companies"),
+        F.sum("funding_total").alias("total_funding"),
+        *[(F.count_if(F.col("status") == s) / n).alias(f"{s}_share") for s in ("acquired", "closed", "ipo")],
+    )
+    med = quantile_columns(funded, "funding_total", {"median_funding": 0.5}, keys)
+    return join_null_safe(stats, med, keys, "left").select(
+        *keys, "companies", "total_funding", "median_funding", "acquired_share", "closed_share", "ipo_share"
+    )
+
+
 def acquisitions_by_year(acquisitions: DataFrame) -> DataFrame:
     """Per year of the deal: deals, deals with a price above zero, their total and exact median price.
 
@@ -306,6 +327,10 @@ def funding_by_round_type_job(spark: SparkSession, base: str) -> DataFrame:
     return funding_by_round_type(_x(spark, base))
 
 
+def country_funding_job(spark: SparkSession, base: str) -> DataFrame:
+    return country_funding(_x(spark, base))
+
+
 def acquisitions_by_year_job(spark: SparkSession, base: str) -> DataFrame:
     return acquisitions_by_year(_a(spark, base))
 
@@ -427,6 +452,16 @@ SELECT CAST(year(acquired_at) AS INTEGER) AS year, count(*) AS deals,
 FROM acquisitions GROUP BY 1
 """
 
+COUNTRY_FUNDING_SQL = f"""
+WITH {_COMPANY_CTE}
+SELECT country_code, count(*) AS companies, sum(funding_total) AS total_funding,
+       quantile_cont(funding_total, 0.5) AS median_funding,
+       count(*) FILTER (WHERE status = 'acquired') / count(*) AS acquired_share,
+       count(*) FILTER (WHERE status = 'closed') / count(*) AS closed_share,
+       count(*) FILTER (WHERE status = 'ipo') / count(*) AS ipo_share
+FROM f GROUP BY country_code
+"""
+
 ROUNDS_BY_STATUS_SQL = f"""
 WITH {_COMPANY_CTE}
 SELECT status, count(*) AS companies, avg(funding_rounds) AS mean_rounds FROM f WHERE status IS NOT NULL GROUP BY status

@@ -18,6 +18,7 @@ CASES = [
     (st.acquirer_activity_job, st.ACQUIRER_ACTIVITY_SQL),
     (st.funding_by_round_type_job, st.FUNDING_BY_ROUND_TYPE_SQL),
     (st.acquisitions_by_year_job, st.ACQUISITIONS_BY_YEAR_SQL),
+    (st.country_funding_job, st.COUNTRY_FUNDING_SQL),
 ]
 
 
@@ -47,3 +48,13 @@ def test_round_type_and_deal_year_medians_on_the_distributed_path(spark, data_ro
     monkeypatch.setattr(quantiles, "MAX_GROUP_ROWS", 3)
     assert_same(st.funding_by_round_type_job(spark, base), duck(base), st.FUNDING_BY_ROUND_TYPE_SQL)
     assert_same(st.acquisitions_by_year_job(spark, base), duck(base), st.ACQUISITIONS_BY_YEAR_SQL)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_country_funding_distributed_medians(spark, data_root, monkeypatch, folder):
+    from tallyspark.operators import quantiles
+
+    base = f"{data_root}/{folder}"
+    # countries above five companies take the distributed sort, the rest Spark's aggregate
+    monkeypatch.setattr(quantiles, "MAX_GROUP_ROWS", 5)
+    assert_same(st.country_funding_job(spark, base), duck(base), st.COUNTRY_FUNDING_SQL)
