@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyspark.functions.expressions import ratio, round_half_up
+from tallyspark.operators.joins import join_null_safe
+from tallyspark.operators.quantiles import quantile_columns
 from tallyspark.operators.ranking import top_k
 from tallyspark.plans.sqlcheck import half_up
 from tallyspark.sources.tables import read_table
@@ -62,6 +64,33 @@ def delivery_orders(log: DataFrame) -> DataFrame:
     )
 
 
+def order_size_profile(log: DataFrame) -> DataFrame:
+    """Per city over the whole log: how big an order is.
+
+    Orders (one row per order, its city the smallest on its lines), the mean
+    dish lines per order, the share of orders with more than one line, and the
+    mean and exact (interpolated) median order value; an order with no priced
+    line has no value. The median is sized per city first, so the main city's
+    orders are cut by the distributed sort once they pass the aggregate bound.
+    """
+    orders = delivery_orders(log).select("city_id", "lines", "revenue")
+    stats = orders.groupBy("city_id").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.avg("lines").alias("mean_lines"),
+        F.count_if(F.col("lines") > 1).alias("_multi"),
+        F.avg("revenue").alias("mean_order_value"),
+    )
+    med = quantile_columns(orders, "revenue", {"median_order_value": 0.5}, ["city_id"])
+    return join_null_safe(stats, med, ["city_id"], "left").select(
+        "city_id",
+        "orders",
+        "mean_lines",
+        round_half_up(ratio("_multi", "orders"), 4).alias("multi_line_share"),
+        "mean_order_value",
+        "median_order_value",
+    )
+
+
 def order_quarantine(log: DataFrame) -> DataFrame:
     """Order-event rows that cannot form an order: no order id or no restaurant."""
     return log.where((F.col("event") == "order") & (F.col("order_id").isNull() | F.col("rest_id").isNull()))
@@ -356,6 +385,10 @@ def monthly_arppu_job(spark: SparkSession, base: str) -> DataFrame:
     return monthly_arppu(_log(spark, base))
 
 
+def order_size_profile_job(spark: SparkSession, base: str) -> DataFrame:
+    return order_size_profile(_log(spark, base))
+
+
 def daily_city_revenue_job(spark: SparkSession, base: str) -> DataFrame:
     return daily_city_revenue(_log(spark, base))
 
@@ -452,6 +485,15 @@ SELECT city_id, CAST(date_trunc('month', log_date) AS DATE) AS month,
 FROM l GROUP BY 1, 2
 """
 
+ORDER_SIZE_PROFILE_SQL = f"""
+WITH {_LINES},
+o AS (SELECT order_id, min(city_id) AS city_id, count(*) AS lines, sum(revenue) AS revenue FROM lines GROUP BY order_id)
+SELECT city_id, count(*) AS orders, avg(lines) AS mean_lines,
+       {half_up("count(*) FILTER (WHERE lines > 1) / count(*)", 4)} AS multi_line_share,
+       avg(revenue) AS mean_order_value, quantile_cont(revenue, 0.5) AS median_order_value
+FROM o GROUP BY city_id
+"""
+
 CITY_EVENT_MIX_SQL = """
 SELECT event, city_id, count(*) AS rows, count(DISTINCT user_id) AS users
 FROM delivery_log GROUP BY event, city_id

@@ -11,6 +11,7 @@ CASES = [
     (d.daily_city_revenue_job, d.DAILY_CITY_REVENUE_SQL),
     (d.monthly_stickiness_job, d.MONTHLY_STICKINESS_SQL),
     (d.monthly_arppu_job, d.MONTHLY_ARPPU_SQL),
+    (d.order_size_profile_job, d.ORDER_SIZE_PROFILE_SQL),
     (d.city_event_mix_job, d.CITY_EVENT_MIX_SQL),
     (d.top_partner_ltv_job, d.TOP_PARTNER_LTV_SQL),
     (d.top_dish_ltv_job, d.TOP_DISH_LTV_SQL),
@@ -128,3 +129,13 @@ def test_monthly_arppu_on_built_rows(spark):
     june = got[(2, day(2025, 6, 1))]
     assert (june.paying_users, june.orders, june.arppu) == (1, 1, 10.0)
     assert len(got) == 2
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_order_size_profile_distributed_medians(spark, data_root, monkeypatch, folder):
+    from tallyspark.operators import quantiles
+
+    base = f"{data_root}/{folder}"
+    # cities above five orders take the distributed sort, the rest Spark's aggregate
+    monkeypatch.setattr(quantiles, "MAX_GROUP_ROWS", 5)
+    assert_same(d.order_size_profile_job(spark, base), duck(base), d.ORDER_SIZE_PROFILE_SQL)
