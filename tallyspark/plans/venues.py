@@ -136,6 +136,27 @@ def district_rating_profile(prepared: DataFrame) -> DataFrame:
     )
 
 
+def chain_rating_by_category(prepared: DataFrame) -> DataFrame:
+    """Per category: chain and independent venues side by side.
+
+    Venues, chain venues, independent venues, the mean rating and mean seats
+    of each kind, and the rating gap (chain minus independent). A venue with
+    an unknown chain flag counts only in the total. One aggregation with
+    conditional means, combined map-side.
+    """
+    is_chain, is_independent = F.col("chain") == 1, F.col("chain") == 0
+    stats = prepared.groupBy("category").agg(
+        F.count(F.lit(1)).alias("venues"),
+        F.count_if(is_chain).alias("chain_venues"),
+        F.count_if(is_independent).alias("independent_venues"),
+        F.avg(F.when(is_chain, F.col("rating"))).alias("chain_mean_rating"),
+        F.avg(F.when(is_independent, F.col("rating"))).alias("independent_mean_rating"),
+        F.avg(F.when(is_chain, F.col("seats"))).alias("chain_mean_seats"),
+        F.avg(F.when(is_independent, F.col("seats"))).alias("independent_mean_seats"),
+    )
+    return stats.withColumn("rating_gap", F.col("chain_mean_rating") - F.col("independent_mean_rating"))
+
+
 def focus_vs_rest_bill(prepared: DataFrame, focus: str = FOCUS_DISTRICT) -> DataFrame:
     """Median bill in the focus district against all other districts together."""
     flagged = prepared.withColumn("in_focus", F.coalesce(F.col("district") == focus, F.lit(False)))
@@ -222,6 +243,10 @@ def district_rating_profile_job(spark: SparkSession, base: str) -> DataFrame:
     return district_rating_profile(_prepared(spark, base))
 
 
+def chain_rating_by_category_job(spark: SparkSession, base: str) -> DataFrame:
+    return chain_rating_by_category(_prepared(spark, base))
+
+
 def focus_vs_rest_bill_job(spark: SparkSession, base: str) -> DataFrame:
     return focus_vs_rest_bill(_prepared(spark, base))
 
@@ -320,6 +345,18 @@ SELECT district, count(*) AS venues, count(*) FILTER (WHERE chain = 1) / count(*
 FROM v GROUP BY district
 """
 
+CHAIN_RATING_BY_CATEGORY_SQL = f"""
+WITH {_PREPARED_CTE}
+SELECT category, count(*) AS venues, count(*) FILTER (WHERE chain = 1) AS chain_venues,
+       count(*) FILTER (WHERE chain = 0) AS independent_venues,
+       avg(rating) FILTER (WHERE chain = 1) AS chain_mean_rating,
+       avg(rating) FILTER (WHERE chain = 0) AS independent_mean_rating,
+       avg(seats) FILTER (WHERE chain = 1) AS chain_mean_seats,
+       avg(seats) FILTER (WHERE chain = 0) AS independent_mean_seats,
+       avg(rating) FILTER (WHERE chain = 1) - avg(rating) FILTER (WHERE chain = 0) AS rating_gap
+FROM v GROUP BY category
+"""
+
 FOCUS_VS_REST_BILL_SQL = f"""
 WITH {_PREPARED_CTE}
 SELECT coalesce(district = 'Соборный округ', false) AS in_focus, count(middle_avg_bill) AS priced,

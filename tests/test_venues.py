@@ -12,6 +12,7 @@ CASES = [
     (v.top_chain_categories_job, v.TOP_CHAIN_CATEGORIES_SQL),
     (v.district_prices_job, v.DISTRICT_PRICES_SQL),
     (v.district_rating_profile_job, v.DISTRICT_RATING_PROFILE_SQL),
+    (v.chain_rating_by_category_job, v.CHAIN_RATING_BY_CATEGORY_SQL),
     (v.focus_vs_rest_bill_job, v.FOCUS_VS_REST_BILL_SQL),
     (v.top_schedules_job, v.TOP_SCHEDULES_SQL),
     (v.bill_midpoint_parse_job, v.BILL_MIDPOINT_PARSE_SQL),
@@ -84,3 +85,21 @@ def test_prepare_keeps_first_stored_row(spark):
 def test_narrowing_matches_sql(spark, data_root, folder):
     base = f"{data_root}/{folder}"
     assert_same(v.venue_numeric_narrowing_job(spark, base), duck(base), v.VENUE_NUMERIC_NARROWING_SQL)
+
+
+def test_chain_rating_by_category_on_built_rows(spark):
+    rows = [
+        ("cafe", 1, 4.0, 10.0),
+        ("cafe", 1, 5.0, None),
+        ("cafe", 0, 3.0, 30.0),
+        ("cafe", None, 1.0, 5.0),  # unknown chain flag: counted in the total only
+        ("bar", 0, 4.5, 20.0),
+    ]
+    prepared = spark.createDataFrame(rows, "category string, chain int, rating double, seats double")
+    got = {r.category: r for r in v.chain_rating_by_category(prepared).collect()}
+    cafe = got["cafe"]
+    assert (cafe.venues, cafe.chain_venues, cafe.independent_venues) == (4, 2, 1)
+    assert (cafe.chain_mean_rating, cafe.independent_mean_rating, cafe.rating_gap) == (4.5, 3.0, 1.5)
+    assert (cafe.chain_mean_seats, cafe.independent_mean_seats) == (10.0, 30.0)
+    bar = got["bar"]
+    assert bar.chain_venues == 0 and bar.chain_mean_rating is None and bar.rating_gap is None
