@@ -253,6 +253,24 @@ def daily_sessions_ttest(sessions: DataFrame, alpha: float = 0.05) -> DataFrame:
     )
 
 
+def daily_arm_good_rate(sessions: DataFrame, min_pages: int = GOOD_SESSION_PAGES) -> DataFrame:
+    """Per test day and arm: sessions, users, good sessions and the good-session rate.
+
+    The day-by-day view behind the overall z-test: whether arm B's lift holds
+    on every day or comes from a few. Sessions are counted once each.
+    """
+    return (
+        test_sessions(sessions)
+        .groupBy("session_date", "test_group")
+        .agg(
+            F.count(F.lit(1)).alias("sessions"),
+            F.count_distinct("user_id").alias("users"),
+            F.count_if(F.col("page_counter") >= min_pages).alias("good_sessions"),
+        )
+        .withColumn("good_rate", ratio("good_sessions", "sessions"))
+    )
+
+
 def _arm_counts(test: DataFrame, by: list[str], min_pages: int) -> DataFrame:
     good = F.col("page_counter") >= min_pages
     aggs = [
@@ -344,6 +362,10 @@ def daily_sessions_ttest_job(spark: SparkSession, base: str) -> DataFrame:
     return daily_sessions_ttest(_s(spark, base))
 
 
+def daily_arm_good_rate_job(spark: SparkSession, base: str) -> DataFrame:
+    return daily_arm_good_rate(_s(spark, base))
+
+
 def good_session_ztest_job(spark: SparkSession, base: str) -> DataFrame:
     return good_session_ztest(_s(spark, base))
 
@@ -380,6 +402,15 @@ SELECT session_date, count(*) AS sessions, count(*) FILTER (WHERE page_counter >
 FROM h GROUP BY session_date
 """
 
+DAILY_ARM_GOOD_RATE_SQL = """
+WITH t AS (SELECT * FROM app_sessions WHERE test_group IN ('A', 'B')
+           QUALIFY row_number() OVER (PARTITION BY session_id) = 1)
+SELECT session_date, test_group, count(*) AS sessions, count(DISTINCT user_id) AS users,
+       count(*) FILTER (WHERE page_counter >= 4) AS good_sessions,
+       count(*) FILTER (WHERE page_counter >= 4) / count(*) AS good_rate
+FROM t GROUP BY session_date, test_group
+"""
+
 USER_ENGAGEMENT_SUMMARY_SQL = """
 WITH s AS (SELECT * FROM app_sessions QUALIFY row_number() OVER (PARTITION BY session_id) = 1)
 SELECT user_id, count(*) AS sessions, count(DISTINCT session_date) AS active_days,

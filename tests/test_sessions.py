@@ -9,6 +9,7 @@ CASES = [
     (s.daily_registration_job, s.DAILY_REGISTRATION_SQL),
     (s.session_depth_job, s.SESSION_DEPTH_SQL),
     (s.daily_good_session_rate_job, s.DAILY_GOOD_SESSION_RATE_SQL),
+    (s.daily_arm_good_rate_job, s.DAILY_ARM_GOOD_RATE_SQL),
     (s.user_engagement_summary_job, s.USER_ENGAGEMENT_SUMMARY_SQL),
     (s.most_active_user_sessions_job, s.MOST_ACTIVE_USER_SESSIONS_SQL),
     (s.install_retention_job, s.INSTALL_RETENTION_SQL),
@@ -125,3 +126,13 @@ def test_install_retention_matches_pandas(spark, data_root):
         r = got[(day, offset)]
         assert (r.cohort_users, r.retained_users) == (cohort[day], users)
         assert abs(r.retention_rate - users / cohort[day]) <= 0.00005 + 1e-12
+
+
+def test_daily_arm_good_rate_sums_to_the_ztest_counts(spark, data_root):
+    from pyspark.sql import functions as F
+
+    raw = spark.read.parquet(f"{data_root}/odd/app_sessions.parquet")
+    daily = s.daily_arm_good_rate(raw).groupBy("test_group").agg(F.sum("sessions").alias("n"), F.sum("good_sessions").alias("m"))
+    per_arm = {r.test_group: (r.n, r.m) for r in daily.collect()}
+    z = s.good_session_ztest(raw).collect()[0].asDict()
+    assert per_arm["A"] == (z["n_a"], z["m_a"]) and per_arm["B"] == (z["n_b"], z["m_b"])
