@@ -268,6 +268,34 @@ def monthly_revenue_by_race(purchases: DataFrame, players: DataFrame) -> DataFra
     )
 
 
+def location_monetisation(purchases: DataFrame, players: DataFrame) -> DataFrame:
+    """Per player location: players, payers, buyers, revenue and revenue per player and per buyer.
+
+    Every registered player counts; purchases are reduced to one row per
+    buying player before the join, so the hot players' rows never meet the
+    player table. Purchases of players absent from the player table are left
+    out, as there is no location to put them in.
+    """
+    buyers = per_player(purchases).select("player_id", "spend")
+    joined = players.select(F.col("id").alias("player_id"), "loc_id", "payer").join(buyers, "player_id", "left")
+    agg = joined.groupBy("loc_id").agg(
+        F.count(F.lit(1)).alias("players"),
+        F.count_if(F.col("payer") == 1).alias("payers"),
+        F.count("spend").alias("buyers"),
+        F.coalesce(F.sum("spend"), F.lit(0.0)).alias("revenue"),
+    )
+    return agg.select(
+        "loc_id",
+        "players",
+        "payers",
+        round_half_up(ratio("payers", "players"), 4).alias("payer_share"),
+        "buyers",
+        "revenue",
+        round_half_up(ratio("revenue", "players"), 2).alias("revenue_per_player"),
+        round_half_up(ratio("revenue", "buyers"), 2).alias("revenue_per_buyer"),
+    )
+
+
 # a well-formed 24-hour clock time, HH:MM:SS
 CLOCK_TIME = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
 
@@ -490,6 +518,10 @@ def monthly_revenue_by_race_job(spark: SparkSession, base: str) -> DataFrame:
     return monthly_revenue_by_race(*_read(spark, base, "purchases", "players"))
 
 
+def location_monetisation_job(spark: SparkSession, base: str) -> DataFrame:
+    return location_monetisation(*_read(spark, base, "purchases", "players"))
+
+
 def hourly_purchase_profile_job(spark: SparkSession, base: str) -> DataFrame:
     return hourly_purchase_profile(*_read(spark, base, "purchases"))
 
@@ -633,6 +665,18 @@ FROM tx JOIN players p ON p.id = tx.id
 WHERE amount > 0 GROUP BY 1, 2
 """
 
+LOCATION_MONETISATION_SQL = f"""
+WITH {TRANSACTIONS_CTE},
+b AS (SELECT id, sum(amount) AS s FROM tx WHERE amount > 0 GROUP BY id),
+j AS (SELECT p.loc_id, p.payer, b.s FROM players p LEFT JOIN b ON b.id = p.id)
+SELECT loc_id, count(*) AS players, count(*) FILTER (WHERE payer = 1) AS payers,
+       {half_up("count(*) FILTER (WHERE payer = 1) / count(*)", 4)} AS payer_share,
+       count(s) AS buyers, coalesce(sum(s), 0) AS revenue,
+       {half_up("coalesce(sum(s), 0) / count(*)", 2)} AS revenue_per_player,
+       {half_up("coalesce(sum(s), 0) / nullif(count(s), 0)", 2)} AS revenue_per_buyer
+FROM j GROUP BY loc_id
+"""
+
 HOURLY_PURCHASE_PROFILE_SQL = f"""
 WITH {TRANSACTIONS_CTE},
 h AS (SELECT CASE WHEN regexp_matches(time, '^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$')

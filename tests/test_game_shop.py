@@ -17,6 +17,7 @@ CASES = [
     (g.monthly_revenue_by_race_job, g.MONTHLY_REVENUE_BY_RACE_SQL),
     (g.spend_tiers_job, g.SPEND_TIERS_SQL),
     (g.hourly_purchase_profile_job, g.HOURLY_PURCHASE_PROFILE_SQL),
+    (g.location_monetisation_job, g.LOCATION_MONETISATION_SQL),
     (g.player_code_values_job, g.PLAYER_CODE_VALUES_SQL),
     (g.incomplete_purchase_rows_job, g.INCOMPLETE_PURCHASE_ROWS_SQL),
     (g.purchase_preview_job, g.PURCHASE_PREVIEW_SQL),
