@@ -91,6 +91,37 @@ def order_size_profile(log: DataFrame) -> DataFrame:
     )
 
 
+def repeat_order_rate(log: DataFrame) -> DataFrame:
+    """Per city over the whole log: how many ordering users come back.
+
+    Ordering users (a known user with an order line), users with two or more
+    distinct orders, their share, and the mean orders per user. Lines are
+    reduced to distinct (city, user, order) first and then counted per
+    (city, user), so the final per-city step sees one row per user, combined
+    map-side.
+    """
+    per_user = (
+        order_lines(log)
+        .where(F.col("user_id").isNotNull())
+        .select("city_id", "user_id", "order_id")
+        .distinct()
+        .groupBy("city_id", "user_id")
+        .agg(F.count(F.lit(1)).alias("_orders"))
+    )
+    stats = per_user.groupBy("city_id").agg(
+        F.count(F.lit(1)).alias("ordering_users"),
+        F.count_if(F.col("_orders") >= 2).alias("repeat_users"),
+        F.avg("_orders").alias("_mean_orders"),
+    )
+    return stats.select(
+        "city_id",
+        "ordering_users",
+        "repeat_users",
+        round_half_up(ratio("repeat_users", "ordering_users"), 4).alias("repeat_share"),
+        round_half_up("_mean_orders", 2).alias("orders_per_user"),
+    )
+
+
 def order_quarantine(log: DataFrame) -> DataFrame:
     """Order-event rows that cannot form an order: no order id or no restaurant."""
     return log.where((F.col("event") == "order") & (F.col("order_id").isNull() | F.col("rest_id").isNull()))
@@ -389,6 +420,10 @@ def order_size_profile_job(spark: SparkSession, base: str) -> DataFrame:
     return order_size_profile(_log(spark, base))
 
 
+def repeat_order_rate_job(spark: SparkSession, base: str) -> DataFrame:
+    return repeat_order_rate(_log(spark, base))
+
+
 def daily_city_revenue_job(spark: SparkSession, base: str) -> DataFrame:
     return daily_city_revenue(_log(spark, base))
 
@@ -494,6 +529,15 @@ SELECT city_id, count(*) AS orders, avg(lines) AS mean_lines,
 FROM o GROUP BY city_id
 """
 
+REPEAT_ORDER_RATE_SQL = f"""
+WITH {_LINES},
+u AS (SELECT city_id, user_id, count(DISTINCT order_id) AS n FROM lines WHERE user_id IS NOT NULL GROUP BY city_id, user_id)
+SELECT city_id, count(*) AS ordering_users, count(*) FILTER (WHERE n >= 2) AS repeat_users,
+       {half_up("count(*) FILTER (WHERE n >= 2) / count(*)", 4)} AS repeat_share,
+       {half_up("avg(n)", 2)} AS orders_per_user
+FROM u GROUP BY city_id
+"""
+
 CITY_EVENT_MIX_SQL = """
 SELECT event, city_id, count(*) AS rows, count(DISTINCT user_id) AS users
 FROM delivery_log GROUP BY event, city_id

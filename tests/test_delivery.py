@@ -12,6 +12,7 @@ CASES = [
     (d.monthly_stickiness_job, d.MONTHLY_STICKINESS_SQL),
     (d.monthly_arppu_job, d.MONTHLY_ARPPU_SQL),
     (d.order_size_profile_job, d.ORDER_SIZE_PROFILE_SQL),
+    (d.repeat_order_rate_job, d.REPEAT_ORDER_RATE_SQL),
     (d.city_event_mix_job, d.CITY_EVENT_MIX_SQL),
     (d.top_partner_ltv_job, d.TOP_PARTNER_LTV_SQL),
     (d.top_dish_ltv_job, d.TOP_DISH_LTV_SQL),
@@ -139,3 +140,23 @@ def test_order_size_profile_distributed_medians(spark, data_root, monkeypatch, f
     # cities above five orders take the distributed sort, the rest Spark's aggregate
     monkeypatch.setattr(quantiles, "MAX_GROUP_ROWS", 5)
     assert_same(d.order_size_profile_job(spark, base), duck(base), d.ORDER_SIZE_PROFILE_SQL)
+
+
+def test_repeat_order_rate_on_built_rows(spark):
+    import datetime as dt
+
+    day = dt.date(2025, 5, 2)
+    cols = "user_id string, log_date date, first_date date, event string, city_id int, order_id string, rest_id string, object_id string, revenue double, commission double"
+    rows = [
+        ("u1", day, day, "order", 1, "o1", "r1", "d1", 10.0, 0.2),
+        ("u1", day, day, "order", 1, "o1", "r1", "d2", 10.0, 0.2),  # second line of the same order
+        ("u1", day, day, "order", 1, "o2", "r1", "d1", 10.0, 0.2),
+        ("u2", day, day, "order", 1, "o3", "r1", "d1", None, 0.2),  # unpriced line still makes an order
+        ("u2", day, day, "order", 1, "o3", "r1", "d1", None, 0.2),  # repeated row
+        (None, day, day, "order", 1, "o4", "r1", "d1", 10.0, 0.2),  # no user: left out
+        ("u3", day, day, "login", 1, None, None, None, None, None),
+    ]
+    got = {r.city_id: r for r in d.repeat_order_rate(spark.createDataFrame(rows, cols)).collect()}
+    assert set(got) == {1}
+    r = got[1]
+    assert (r.ordering_users, r.repeat_users, r.repeat_share, r.orders_per_user) == (2, 1, 0.5, 1.5)
