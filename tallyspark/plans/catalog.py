@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.functions.expressions import coerce_number, is_decimal_text, label_ranges, ratio
 from tallyspark.operators.cleaning import impute_group_mean, normalize_columns, repeat_count
+from tallyspark.operators.joins import join_null_safe
 from tallyspark.operators.ranking import top_k
 from tallyspark.operators.summaries import share_within
 from tallyspark.sources.tables import read_table
@@ -176,6 +177,20 @@ def genre_score_summary(clean: DataFrame) -> DataFrame:
     )
 
 
+def rating_sales_by_region(clean: DataFrame) -> DataFrame:
+    """Per age rating of the cleaned catalogue: titles, sales per region and the rating's share of each region.
+
+    Shows which ratings sell where (a missing rating is 'unknown' after
+    cleaning). Each region's share divides the rating's sales by the region's
+    total over all ratings; the totals are one row, attached by a broadcast.
+    """
+    per_rating = clean.groupBy("rating").agg(F.count(F.lit(1)).alias("titles"), *[F.sum(c).alias(c) for c in REGIONS])
+    totals = clean.agg(*[F.sum(c).alias(f"_all_{c}") for c in REGIONS])
+    joined = join_null_safe(per_rating, F.broadcast(totals), [])
+    shares = [ratio(c, f"_all_{c}").alias(c.replace("_sales", "_share")) for c in REGIONS]
+    return joined.select("rating", "titles", *REGIONS, *shares)
+
+
 def score_category_counts(clean: DataFrame, years=None) -> DataFrame:
     """Titles per critic-score band and per user-score band."""
     rows = clean if years is None else clean.where(F.col("year_of_release").between(years[0], years[1]))
@@ -233,6 +248,10 @@ def genre_score_summary_job(spark: SparkSession, base: str) -> DataFrame:
     return genre_score_summary(clean_catalog(_raw(spark, base)))
 
 
+def rating_sales_by_region_job(spark: SparkSession, base: str) -> DataFrame:
+    return rating_sales_by_region(clean_catalog(_raw(spark, base)))
+
+
 def score_category_counts_job(spark: SparkSession, base: str) -> DataFrame:
     return score_category_counts(clean_catalog(_raw(spark, base)))
 
@@ -355,3 +374,15 @@ SELECT genre, count(*) AS titles,
          AS mean_sales
 FROM c GROUP BY genre
 """
+
+RATING_SALES_BY_REGION_SQL = f"""
+WITH {_CLEAN_CTES},
+r AS (SELECT rating, count(*) AS titles, sum(na_sales) AS na_sales, sum(eu_sales) AS eu_sales,
+             sum(jp_sales) AS jp_sales, sum(other_sales) AS other_sales FROM c GROUP BY rating),
+totals AS (SELECT sum(na_sales) AS na, sum(eu_sales) AS eu, sum(jp_sales) AS jp, sum(other_sales) AS ot FROM c)
+SELECT rating, titles, na_sales, eu_sales, jp_sales, other_sales,
+       na_sales / nullif(totals.na, 0) AS na_share, eu_sales / nullif(totals.eu, 0) AS eu_share,
+       jp_sales / nullif(totals.jp, 0) AS jp_share, other_sales / nullif(totals.ot, 0) AS other_share
+FROM r, totals
+"""
+

@@ -13,6 +13,7 @@ CASES = [
     (c.platform_sales_by_year_job, c.PLATFORM_SALES_BY_YEAR_SQL),
     (c.score_category_counts_job, c.SCORE_CATEGORY_COUNTS_SQL),
     (c.genre_score_summary_job, c.GENRE_SCORE_SUMMARY_SQL),
+    (c.rating_sales_by_region_job, c.RATING_SALES_BY_REGION_SQL),
     (c.top_platforms_job, c.TOP_PLATFORMS_SQL),
 ]
 
@@ -62,3 +63,12 @@ def test_genre_score_summary_leaves_missing_scores_out(spark):
     assert abs(action.mean_sales - 3.5) < 1e-9
     puzzle = got["puzzle"]
     assert (puzzle.titles, puzzle.mean_critic_score, puzzle.mean_user_score, puzzle.mean_sales) == (1, 40.0, 8.5, 0.0)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_rating_shares_of_each_region_sum_to_one(spark, data_root, folder):
+    raw = spark.read.parquet(f"{data_root}/{folder}/game_catalog.parquet")
+    rows = c.rating_sales_by_region(c.clean_catalog(raw)).collect()
+    assert rows
+    for share in ("na_share", "eu_share", "jp_share", "other_share"):
+        assert abs(sum(r[share] or 0.0 for r in rows) - 1.0) < 1e-9
