@@ -284,6 +284,35 @@ def acquirer_activity(acquisitions: DataFrame) -> DataFrame:
     )
 
 
+def time_to_acquisition(export: DataFrame, acquisitions: DataFrame) -> DataFrame:
+    """Per category of the acquired company: years from founding to the deal.
+
+    Deals whose target has a known founding date and whose own date is known
+    are matched to the company table. Deals dated on or after founding give
+    the count, the exact (interpolated) median and the mean years; deals dated
+    before founding are impossible and only counted. The company table is
+    one row per company, so the join is a plain equi-join on the target id and
+    a busy acquirer does not concentrate work on one key.
+    """
+    companies = split_companies(export).where(F.col("founded_at").isNotNull())
+    dated = acquisitions.where(F.col("acquired_at").isNotNull()).select(
+        F.col("acquired_company_id").alias("company_id"), "acquired_at"
+    )
+    deals = dated.join(companies.select("company_id", "category_code", "founded_at"), "company_id").select(
+        "category_code", (F.datediff("acquired_at", "founded_at") / F.lit(365.25)).alias("years")
+    )
+    valid = F.col("years") >= 0
+    stats = deals.groupBy("category_code").agg(
+        F.count_if(valid).alias("deals"),
+        F.avg(F.when(valid, F.col("years"))).alias("mean_years"),
+        F.count_if(~valid).alias("dated_before_founding"),
+    )
+    med = quantile_columns(deals.where(valid), "years", {"median_years": 0.5}, ["category_code"])
+    return join_null_safe(stats, med, ["category_code"], "left").select(
+        "category_code", "deals", "median_years", "mean_years", "dated_before_founding"
+    )
+
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -351,6 +380,10 @@ def rounds_per_company_distribution_job(spark: SparkSession, base: str) -> DataF
     return rounds_per_company_distribution(_x(spark, base))
 
 
+def time_to_acquisition_job(spark: SparkSession, base: str) -> DataFrame:
+    return time_to_acquisition(_x(spark, base), _a(spark, base))
+
+
 def acquirer_activity_job(spark: SparkSession, base: str) -> DataFrame:
     return acquirer_activity(_a(spark, base))
 
@@ -452,6 +485,18 @@ SELECT CAST(year(acquired_at) AS INTEGER) AS year, count(*) AS deals,
 FROM acquisitions GROUP BY 1
 """
 
+TIME_TO_ACQUISITION_SQL = f"""
+WITH {_COMPANY_CTE},
+d AS (SELECT c.category_code, date_diff('day', c.founded_at, a.acquired_at) / 365.25 AS years
+      FROM acquisitions a JOIN c ON c.company_id = a.acquired_company_id
+      WHERE c.founded_at IS NOT NULL AND a.acquired_at IS NOT NULL)
+SELECT category_code, count(*) FILTER (WHERE years >= 0) AS deals,
+       quantile_cont(years, 0.5) FILTER (WHERE years >= 0) AS median_years,
+       avg(years) FILTER (WHERE years >= 0) AS mean_years,
+       count(*) FILTER (WHERE years < 0) AS dated_before_founding
+FROM d GROUP BY category_code
+"""
+
 COUNTRY_FUNDING_SQL = f"""
 WITH {_COMPANY_CTE}
 SELECT country_code, count(*) AS companies, sum(funding_total) AS total_funding,

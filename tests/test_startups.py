@@ -19,6 +19,7 @@ CASES = [
     (st.funding_by_round_type_job, st.FUNDING_BY_ROUND_TYPE_SQL),
     (st.acquisitions_by_year_job, st.ACQUISITIONS_BY_YEAR_SQL),
     (st.country_funding_job, st.COUNTRY_FUNDING_SQL),
+    (st.time_to_acquisition_job, st.TIME_TO_ACQUISITION_SQL),
 ]
 
 
@@ -58,3 +59,13 @@ def test_country_funding_distributed_medians(spark, data_root, monkeypatch, fold
     # countries above five companies take the distributed sort, the rest Spark's aggregate
     monkeypatch.setattr(quantiles, "MAX_GROUP_ROWS", 5)
     assert_same(st.country_funding_job(spark, base), duck(base), st.COUNTRY_FUNDING_SQL)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_time_to_acquisition_distributed_medians(spark, data_root, monkeypatch, folder):
+    from tallyspark.operators import quantiles
+
+    base = f"{data_root}/{folder}"
+    # categories above five deals take the distributed sort, the rest Spark's aggregate
+    monkeypatch.setattr(quantiles, "MAX_GROUP_ROWS", 5)
+    assert_same(st.time_to_acquisition_job(spark, base), duck(base), st.TIME_TO_ACQUISITION_SQL)
