@@ -41,8 +41,16 @@ def coerce_date(c: Column | str, fmt: str = "yyyy-MM-dd") -> Column:
 
 
 def round_half_up(c: Column | str, digits: int) -> Column:
-    """Round half away from zero, as SQL NUMERIC rounding does."""
-    return F.round(_col(c), digits)
+    """Round half away from zero, as SQL NUMERIC rounding does.
+
+    The value is first taken to 12 decimal places, so a ratio such as
+    6651.299999999999 / 20 (binary noise of 332.565) rounds to 332.57 as the
+    decimal figure would. Values too large for that decimal, and NaN or
+    infinities, round as plain doubles.
+    """
+    x = _col(c)
+    exact = F.round(x.try_cast("decimal(38,12)"), digits).cast("double")
+    return F.coalesce(exact, F.round(x, digits))
 
 
 def ratio(num: Column | str, den: Column | str) -> Column:

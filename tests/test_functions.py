@@ -82,3 +82,12 @@ def test_headers_and_csv(spark, scratch):
     got = read_csv(spark, path).collect()
     assert got[0]["Name"] == "Orbit, the game" and got[0]["User Score"] == "tbd"
     assert got[1]["User Score"] is None and got[1]["Genre"] is None
+
+
+def test_round_half_up_treats_binary_noise_as_the_decimal_half(spark):
+    from pyspark.sql import functions as F
+
+    df = spark.createDataFrame([(6651.299999999999, 20.0), (-0.145, 1.0), (1e30, 1.0), (float("nan"), 1.0), (None, 1.0)], "x double, d double")
+    got = [r.r for r in df.select(round_half_up(F.col("x") / F.col("d"), 2).alias("r")).collect()]
+    assert got[0] == 332.57 and got[1] == -0.15 and got[2] == 1e30
+    assert got[3] != got[3] and got[4] is None
