@@ -324,6 +324,31 @@ def chain_city_ltv(log: DataFrame, partners: DataFrame) -> DataFrame:
     )
 
 
+def cuisine_revenue(log: DataFrame, partners: DataFrame) -> DataFrame:
+    """Per (cuisine type, city) over the whole log: restaurants with orders, orders, revenue and commission.
+
+    Lines are summed per (restaurant, city, order) before the partner join, so
+    the join sees one row per order; the partner table is left to the
+    planner, which broadcasts it only while it is small.
+    """
+    per_order = (
+        order_lines(log)
+        .groupBy("rest_id", "city_id", "order_id")
+        .agg(F.sum("revenue").alias("_revenue"), F.sum(line_commission()).alias("_commission"))
+    )
+    stats = (
+        per_order.join(partners.select("rest_id", "city_id", "type"), ["rest_id", "city_id"])
+        .groupBy("type", "city_id")
+        .agg(
+            F.count_distinct("rest_id").alias("restaurants"),
+            F.count_distinct("order_id").alias("orders"),
+            F.sum("_revenue").alias("revenue"),
+            F.sum("_commission").alias("commission_revenue"),
+        )
+    )
+    return stats.withColumn("commission_per_order", round_half_up(ratio("commission_revenue", "orders"), 2))
+
+
 # ---------------------------------------------------------------- retention
 
 
@@ -440,6 +465,10 @@ def top_dish_ltv_job(spark: SparkSession, base: str) -> DataFrame:
     return top_dish_ltv(_log(spark, base), read_table(spark, base, "partners"))
 
 
+def cuisine_revenue_job(spark: SparkSession, base: str) -> DataFrame:
+    return cuisine_revenue(_log(spark, base), read_table(spark, base, "partners"))
+
+
 def chain_city_ltv_job(spark: SparkSession, base: str) -> DataFrame:
     return chain_city_ltv(_log(spark, base), read_table(spark, base, "partners"))
 
@@ -566,6 +595,15 @@ SELECT CAST(row_number() OVER (ORDER BY s DESC NULLS LAST, object_id) AS INTEGER
 FROM d ORDER BY s DESC NULLS LAST, object_id LIMIT 5
 """
 
+CUISINE_REVENUE_SQL = f"""
+WITH {_LINES}
+SELECT p.type, l.city_id, count(DISTINCT l.rest_id) AS restaurants, count(DISTINCT l.order_id) AS orders,
+       sum(l.revenue) AS revenue, sum(l.revenue * l.commission) AS commission_revenue,
+       {half_up("sum(l.revenue * l.commission) / count(DISTINCT l.order_id)", 2)} AS commission_per_order
+FROM lines l JOIN partners p ON p.rest_id = l.rest_id AND p.city_id = l.city_id
+GROUP BY p.type, l.city_id
+"""
+
 CHAIN_CITY_LTV_SQL = f"""
 WITH {_LINES}
 SELECT p.chain, l.city_id, count(DISTINCT l.rest_id) AS restaurants, count(DISTINCT l.order_id) AS orders,

@@ -17,6 +17,7 @@ CASES = [
     (d.top_partner_ltv_job, d.TOP_PARTNER_LTV_SQL),
     (d.top_dish_ltv_job, d.TOP_DISH_LTV_SQL),
     (d.chain_city_ltv_job, d.CHAIN_CITY_LTV_SQL),
+    (d.cuisine_revenue_job, d.CUISINE_REVENUE_SQL),
     (d.retention_by_day_job, d.RETENTION_BY_DAY_SQL),
     (d.monthly_cohort_retention_job, d.MONTHLY_COHORT_RETENTION_SQL),
     (d.retention_by_city_job, d.RETENTION_BY_CITY_SQL),
