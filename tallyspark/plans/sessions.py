@@ -67,6 +67,33 @@ def session_depth(sessions: DataFrame) -> DataFrame:
     return history(sessions).groupBy("page_counter").agg(F.count(F.lit(1)).alias("sessions"))
 
 
+def history_segment_profile(sessions: DataFrame, min_pages: int = GOOD_SESSION_PAGES) -> DataFrame:
+    """Per (device, region) over the history before the test: the baseline of each segment.
+
+    Users, sessions, sessions per user, mean pages per session, the share of
+    good sessions (at least ``min_pages`` pages) and of sessions with a
+    registration. Shows which segments carry the traffic and where the metric
+    starts, before arms are compared. Sessions are counted once each.
+    """
+    stats = history(sessions).groupBy("device", "region").agg(
+        F.count_distinct("user_id").alias("users"),
+        F.count(F.lit(1)).alias("sessions"),
+        F.avg("page_counter").alias("mean_pages"),
+        F.count_if(F.col("page_counter") >= min_pages).alias("_good"),
+        F.count_if(F.col("registration_flag") == 1).alias("_registered"),
+    )
+    return stats.select(
+        "device",
+        "region",
+        "users",
+        "sessions",
+        ratio("sessions", "users").alias("sessions_per_user"),
+        "mean_pages",
+        ratio("_good", "sessions").alias("good_rate"),
+        ratio("_registered", "sessions").alias("registration_share"),
+    )
+
+
 def daily_good_session_rate(sessions: DataFrame, min_pages: int = GOOD_SESSION_PAGES) -> DataFrame:
     """Daily share of history sessions with at least ``min_pages`` pages."""
     return (
@@ -326,6 +353,10 @@ def session_depth_job(spark: SparkSession, base: str) -> DataFrame:
     return session_depth(_s(spark, base))
 
 
+def history_segment_profile_job(spark: SparkSession, base: str) -> DataFrame:
+    return history_segment_profile(_s(spark, base))
+
+
 def daily_good_session_rate_job(spark: SparkSession, base: str) -> DataFrame:
     return daily_good_session_rate(_s(spark, base))
 
@@ -395,6 +426,15 @@ WITH {_HIST}
 SELECT page_counter, count(DISTINCT session_id) AS sessions FROM h GROUP BY page_counter
 """
 
+HISTORY_SEGMENT_PROFILE_SQL = f"""
+WITH {_HIST}
+SELECT device, region, count(DISTINCT user_id) AS users, count(*) AS sessions,
+       count(*) / nullif(count(DISTINCT user_id), 0) AS sessions_per_user, avg(page_counter) AS mean_pages,
+       count(*) FILTER (WHERE page_counter >= 4) / count(*) AS good_rate,
+       count(*) FILTER (WHERE registration_flag = 1) / count(*) AS registration_share
+FROM h GROUP BY device, region
+"""
+
 DAILY_GOOD_SESSION_RATE_SQL = f"""
 WITH {_HIST}
 SELECT session_date, count(*) AS sessions, count(*) FILTER (WHERE page_counter >= 4) AS good_sessions,

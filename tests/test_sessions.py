@@ -10,6 +10,7 @@ CASES = [
     (s.session_depth_job, s.SESSION_DEPTH_SQL),
     (s.daily_good_session_rate_job, s.DAILY_GOOD_SESSION_RATE_SQL),
     (s.daily_arm_good_rate_job, s.DAILY_ARM_GOOD_RATE_SQL),
+    (s.history_segment_profile_job, s.HISTORY_SEGMENT_PROFILE_SQL),
     (s.user_engagement_summary_job, s.USER_ENGAGEMENT_SUMMARY_SQL),
     (s.most_active_user_sessions_job, s.MOST_ACTIVE_USER_SESSIONS_SQL),
     (s.install_retention_job, s.INSTALL_RETENTION_SQL),
@@ -136,3 +137,17 @@ def test_daily_arm_good_rate_sums_to_the_ztest_counts(spark, data_root):
     per_arm = {r.test_group: (r.n, r.m) for r in daily.collect()}
     z = s.good_session_ztest(raw).collect()[0].asDict()
     assert per_arm["A"] == (z["n_a"], z["m_a"]) and per_arm["B"] == (z["n_b"], z["m_b"])
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_history_segments_add_up_to_the_history(spark, data_root, folder):
+    from pyspark.sql import functions as F
+
+    raw = spark.read.parquet(f"{data_root}/{folder}/app_sessions.parquet")
+    seg = s.history_segment_profile(raw).select(
+        F.sum("sessions").alias("n"), F.sum(F.round(F.col("good_rate") * F.col("sessions"))).alias("good")
+    ).collect()[0]
+    hist = raw.where(F.col("test_group").isNull())
+    assert seg.n == hist.select(F.count_distinct("session_id")).collect()[0][0]
+    daily_good = s.daily_good_session_rate(raw).select(F.sum("good_sessions")).collect()[0][0]
+    assert int(seg.good) == daily_good
