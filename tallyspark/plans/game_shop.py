@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyspark.functions.expressions import coerce_date, ratio, round_half_up
+from tallyspark.operators.joins import join_null_safe
 from tallyspark.operators.profiling import column_profile, incomplete_rows, key_check, value_frequencies
 from tallyspark.operators.quantiles import quantile_columns
-from tallyspark.operators.ranking import equal_count_tiers
+from tallyspark.operators.ranking import ensure_checkpoint_dir, equal_count_tiers
 from tallyspark.operators.relational import gap_days
 from tallyspark.plans.sqlcheck import TRANSACTIONS_CTE, half_up
 from tallyspark.sources.tables import read_table
@@ -296,6 +297,30 @@ def location_monetisation(purchases: DataFrame, players: DataFrame) -> DataFrame
     )
 
 
+def seller_activity(purchases: DataFrame) -> DataFrame:
+    """Per seller: positive purchases, buyers, revenue and share of all revenue.
+
+    A NULL seller is a sale without a seller (about half of all rows) and is
+    reported as its own group. One distinct count keeps the aggregation a
+    plain two-level one: (seller, player) pairs are combined map-side first,
+    so the seller-less group and the hot players spread over tasks. The
+    per-seller rows are checkpointed once, so the total revenue (one row,
+    attached by a broadcast) is summed from them instead of a second pass
+    over the purchases.
+    """
+    ensure_checkpoint_dir(purchases)
+    per_seller = (
+        positive_purchases(purchases)
+        .groupBy("seller_id")
+        .agg(F.count(F.lit(1)).alias("purchases"), F.count_distinct("id").alias("buyers"), F.sum("amount").alias("revenue"))
+        .checkpoint(eager=True)
+    )
+    total = per_seller.agg(F.sum("revenue").alias("_all"))
+    return join_null_safe(per_seller, F.broadcast(total), []).select(
+        "seller_id", "purchases", "buyers", "revenue", ratio("revenue", "_all").alias("revenue_share")
+    )
+
+
 # a well-formed 24-hour clock time, HH:MM:SS
 CLOCK_TIME = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
 
@@ -522,6 +547,10 @@ def location_monetisation_job(spark: SparkSession, base: str) -> DataFrame:
     return location_monetisation(*_read(spark, base, "purchases", "players"))
 
 
+def seller_activity_job(spark: SparkSession, base: str) -> DataFrame:
+    return seller_activity(*_read(spark, base, "purchases"))
+
+
 def hourly_purchase_profile_job(spark: SparkSession, base: str) -> DataFrame:
     return hourly_purchase_profile(*_read(spark, base, "purchases"))
 
@@ -677,6 +706,14 @@ SELECT loc_id, count(*) AS players, count(*) FILTER (WHERE payer = 1) AS payers,
 FROM j GROUP BY loc_id
 """
 
+SELLER_ACTIVITY_SQL = f"""
+WITH {TRANSACTIONS_CTE},
+s AS (SELECT seller_id, count(*) AS purchases, count(DISTINCT id) AS buyers, sum(amount) AS revenue
+      FROM tx WHERE amount > 0 GROUP BY seller_id)
+SELECT seller_id, purchases, buyers, revenue, revenue / nullif((SELECT sum(revenue) FROM s), 0) AS revenue_share
+FROM s
+"""
+
 HOURLY_PURCHASE_PROFILE_SQL = f"""
 WITH {TRANSACTIONS_CTE},
 h AS (SELECT CASE WHEN regexp_matches(time, '^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$')

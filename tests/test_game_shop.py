@@ -18,6 +18,7 @@ CASES = [
     (g.spend_tiers_job, g.SPEND_TIERS_SQL),
     (g.hourly_purchase_profile_job, g.HOURLY_PURCHASE_PROFILE_SQL),
     (g.location_monetisation_job, g.LOCATION_MONETISATION_SQL),
+    (g.seller_activity_job, g.SELLER_ACTIVITY_SQL),
     (g.player_code_values_job, g.PLAYER_CODE_VALUES_SQL),
     (g.incomplete_purchase_rows_job, g.INCOMPLETE_PURCHASE_ROWS_SQL),
     (g.purchase_preview_job, g.PURCHASE_PREVIEW_SQL),
