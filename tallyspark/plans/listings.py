@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallyspark.functions.expressions import add_days, ratio, round_half_up
 from tallyspark.operators.joins import join_null_safe
 from tallyspark.operators.quantiles import exact_quantiles, quantile_columns
-from tallyspark.operators.ranking import top_k
+from tallyspark.operators.ranking import ensure_checkpoint_dir, top_k
 from tallyspark.plans.sqlcheck import half_up
 from tallyspark.sources.tables import read_table
 
@@ -156,10 +156,16 @@ def duration_segments(
     for label, lo, hi in DURATION_SEGMENTS:
         cond = (d >= lo) & (d <= hi) if hi is not None else (d >= lo)
         seg = F.when(cond, F.lit(label)) if seg is None else seg.when(cond, F.lit(label))
+    ensure_checkpoint_dir(flats)
+    # the trimmed ads feed both the statistics and the medians: checkpointed once
     ads = (
         _closed_town_ads(flats, adverts, town_type)
-        .withColumn("region", F.when(F.col("city_id") == main_city, F.lit("main")).otherwise(F.lit("other")))
-        .withColumn("segment", seg)
+        .select(
+            F.when(F.col("city_id") == main_city, F.lit("main")).otherwise(F.lit("other")).alias("region"),
+            seg.alias("segment"),
+            "last_price", "total_area", "is_apartment", "rooms", "balcony", "floor",
+        )
+        .checkpoint(eager=True)
     )
     all_ads = adverts.select(F.count(F.lit(1))).scalar()
     stats = ads.groupBy("region", "segment").agg(
@@ -218,7 +224,15 @@ def seasonality(flats: DataFrame, adverts: DataFrame, town_type: str = TOWN_TYPE
 
 def locality_ranking(flats: DataFrame, adverts: DataFrame, main_city: str = MAIN_CITY, k: int = 15) -> DataFrame:
     """The k localities outside the main city with most ads, with sale rate and medians."""
-    ads = trim_flats(flats).where(F.col("city_id") != main_city).join(adverts, "id")
+    ensure_checkpoint_dir(flats)
+    # the trimmed ads feed both the statistics and the medians: checkpointed once
+    ads = (
+        trim_flats(flats)
+        .where(F.col("city_id") != main_city)
+        .join(adverts, "id")
+        .select("city_id", "days_exposition", "last_price", "total_area", "rooms", "balcony", "floor")
+        .checkpoint(eager=True)
+    )
     closed = F.col("days_exposition").isNotNull()
     stats = ads.groupBy("city_id").agg(
         F.count(F.lit(1)).alias("ads"),

@@ -15,7 +15,7 @@ from tallyspark.operators.association import phik_matrix, rank_associations
 from tallyspark.operators.cleaning import dedupe_keep_first, narrow_numeric
 from tallyspark.operators.joins import join_null_safe
 from tallyspark.operators.quantiles import quantile_columns
-from tallyspark.operators.ranking import top_k
+from tallyspark.operators.ranking import ensure_checkpoint_dir, top_k
 from tallyspark.operators.summaries import box_stats, describe, share_within
 from tallyspark.sources.tables import STORED_ORDER, read_table, with_stored_order
 
@@ -58,15 +58,24 @@ def write_prepared_venues(venues: DataFrame, prices: DataFrame, target: str) ->
 
 
 def venue_distribution(prepared: DataFrame, focus: str = FOCUS_DISTRICT) -> DataFrame:
-    """Counts and shares by category, by district, and by category within the focus district."""
+    """Counts and shares by category, by district, and by category within the focus district.
+
+    Venues are counted once per (category, district); those counts (at most
+    categories x districts rows) are checkpointed, and the three breakdowns
+    and their totals are summed from them, so the venues are prepared and
+    read a single time.
+    """
+    ensure_checkpoint_dir(prepared)
+    cells = prepared.groupBy("category", "district").agg(F.count(F.lit(1)).alias("venues")).checkpoint(eager=True)
+
     def breakdown(df: DataFrame, label: str, col: str) -> DataFrame:
-        counts = df.groupBy(F.col(col).alias("value")).agg(F.count(F.lit(1)).alias("venues"))
+        counts = df.groupBy(F.col(col).alias("value")).agg(F.sum("venues").alias("venues"))
         return share_within(counts.withColumn("breakdown", F.lit(label)), "venues", ["breakdown"])
 
     parts = [
-        breakdown(prepared, "category", "category"),
-        breakdown(prepared, "district", "district"),
-        breakdown(prepared.where(F.col("district") == focus), "focus_category", "category"),
+        breakdown(cells, "category", "category"),
+        breakdown(cells, "district", "district"),
+        breakdown(cells.where(F.col("district") == focus), "focus_category", "category"),
     ]
     out = parts[0].unionByName(parts[1]).unionByName(parts[2])
     return out.select("breakdown", "value", "venues", "share")
