@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from tallyspark.operators.joins import join_null_safe
+from tallyspark.operators.ranking import ensure_checkpoint_dir
 
 _ERF = np.frompyfunc(math.erf, 1, 1)
 _NODES, _WEIGHTS = np.polynomial.legendre.leggauss(48)
@@ -173,14 +174,19 @@ def phik_matrix(
             )
         ).alias("_p")
     ).select("_p.*")
+    ensure_checkpoint_dir(df)
+    # the cells (pairs x levels) feed five branches of the chi-square: counted once
     cells = (
         exploded.where(F.col("a").isNotNull() & F.col("b").isNotNull())
         .groupBy("var_x", "var_y", "a", "b")
         .agg(F.count(F.lit(1)).alias("cnt"))
+        .checkpoint(eager=True)
     )
-    # one row per column pair: the only rows that reach Python
-    per_pair = pair_chi2(cells).select(
-        "var_x", "var_y", _phik_udf("chi2", "n", "levels_a", "levels_b").alias("phik"), "chi2", "n"
+    # one row per column pair: the only rows that reach Python, inverted once
+    per_pair = (
+        pair_chi2(cells)
+        .select("var_x", "var_y", _phik_udf("chi2", "n", "levels_a", "levels_b").alias("phik"), "chi2", "n")
+        .checkpoint(eager=True)
     )
     mirrored = per_pair.select(
         F.col("var_y").alias("var_x"), F.col("var_x").alias("var_y"), "phik", "chi2", "n"
