@@ -68,13 +68,19 @@ def clean_catalog(raw: DataFrame) -> DataFrame:
 
 
 def cleaning_audit(raw: DataFrame) -> DataFrame:
-    """Rows before and after cleaning, with what each step removed."""
-    before = raw.select(F.count(F.lit(1))).scalar()
-    kept = _typed(raw).where(F.col("name").isNotNull() & F.col("genre").isNotNull())
-    kept_n = kept.select(F.count(F.lit(1))).scalar()
-    after = clean_catalog(raw).select(F.count(F.lit(1))).scalar()
-    one = raw.sparkSession.range(1)
-    return one.select(
+    """Rows before and after cleaning, with what each step removed.
+
+    One aggregate over the raw rows counts them and the rows with a name and
+    genre; one more counts the cleaned rows. The two one-row results are
+    joined, so the cleaning runs once rather than once per figure.
+    """
+    steps = _typed(raw).agg(
+        F.count(F.lit(1)).alias("_before"),
+        F.count_if(F.col("name").isNotNull() & F.col("genre").isNotNull()).alias("_kept"),
+    )
+    cleaned = clean_catalog(raw).agg(F.count(F.lit(1)).alias("_after"))
+    before, kept_n, after = F.col("_before"), F.col("_kept"), F.col("_after")
+    return join_null_safe(steps, cleaned, []).select(
         before.alias("rows_before"),
         after.alias("rows_after"),
         (before - after).alias("removed"),
