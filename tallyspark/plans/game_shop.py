@@ -140,14 +140,29 @@ def payer_activity(purchases: DataFrame, players: DataFrame) -> DataFrame:
 
 
 def item_popularity(purchases: DataFrame) -> DataFrame:
-    """Per item: positive sales, share of all transactions, share of all buyers."""
-    tx = transactions(purchases)
-    all_tx = tx.select(F.count(F.lit(1))).scalar()
-    all_players = tx.select(F.count_distinct("id")).scalar()
+    """Per item: positive sales, share of all transactions, share of all buyers.
+
+    Transactions are reduced once to (item, player) counts - all and positive -
+    which are checkpointed; the per-item figures, the transaction total and
+    the player total are all summed from that smaller table, so the purchases
+    are read and de-duplicated a single time.
+    """
+    ensure_checkpoint_dir(purchases)
+    pairs = (
+        transactions(purchases)
+        .groupBy("item_code", "id")
+        .agg(F.count(F.lit(1)).alias("_all"), F.count_if(F.col("amount") > 0).alias("_positive"))
+        .checkpoint(eager=True)
+    )
+    all_tx = pairs.select(F.sum("_all")).scalar()
+    all_players = pairs.select(F.count_distinct("id")).scalar()
     per_item = (
-        tx.where(F.col("amount") > 0)
-        .groupBy("item_code")
-        .agg(F.count(F.lit(1)).alias("sales"), F.count_distinct("id").alias("_buyers"))
+        pairs.groupBy("item_code")
+        .agg(
+            F.sum("_positive").alias("sales"),
+            F.count_if((F.col("_positive") > 0) & F.col("id").isNotNull()).alias("_buyers"),
+        )
+        .where(F.col("sales") > 0)
     )
     return per_item.select(
         "item_code",
