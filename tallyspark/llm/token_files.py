@@ -5,8 +5,8 @@ ids, 64-bit words with the ids, and the place of the first word of every block
 of 512 ids, so that blocks can be decoded on their own.
 
 Each word starts (lowest 4 bits) with a selector that says how many ids of
-which width fill the other 60 bits. Selector 0 is the escape: one id of up to
-60 bits, for values too wide for the rest. A word at the end of a block may be
+which width fill the other 60 bits. Selector 0 is the escape: one id of more
+than 30 bits. A word at the end of a block may be
 partly empty. Encoding and decoding run over all blocks of a batch at once.
 """
 
@@ -25,8 +25,8 @@ from tallyspark.llm.word_tokens import encoder
 
 BLOCK_IDS = 512
 #: Ids per word by selector; each gets 60 // count bits.
-COUNTS = np.array([1, 60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1])
-WIDTHS = np.array([60, 1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 59])
+COUNTS = np.array([1, 60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2])
+WIDTHS = np.array([60, 1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30])
 #: Id that ends a document.
 END_ID = 1
 #: Bytes of text encoded together.
@@ -34,7 +34,7 @@ SLICE_BYTES = 4 << 20
 
 
 def pack(ids: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Words for the ids of several documents.
+    """Words for the ids (unsigned 32-bit) of several documents.
 
     Returns the words, the number of words of every block and the number of
     blocks of every document.
@@ -45,41 +45,44 @@ def pack(ids: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     starts = (np.cumsum(lengths) - lengths)[document] + number * BLOCK_IDS
     ends = starts + np.minimum(BLOCK_IDS, lengths[document] - number * BLOCK_IDS)
 
-    block_end = np.repeat(ends, ends - starts)
-    selector = np.zeros(len(ids), np.int8)
-    narrow = np.arange(len(ids))
+    # one row per block; the zeros behind a block's ids fit any width
+    row = BLOCK_IDS + int(COUNTS.max())
+    table = np.zeros((len(starts), row), np.uint32)
+    table[np.arange(row) < (ends - starts)[:, None]] = ids
+    table = table.ravel()
+    selector = np.zeros(len(table), np.int8)
     for s in range(len(COUNTS) - 1, 0, -1):
-        # places whose id fits, and how far the run of such places goes
-        narrow = narrow[ids[narrow] >> np.uint64(WIDTHS[s]) == 0]
-        if not len(narrow):
+        fits = table < np.uint32(1 << WIDTHS[s])
+        if not fits.any():
             break
-        if len(narrow) == len(ids):
-            selector[:] = s
-            continue
-        last = np.r_[np.flatnonzero(np.diff(narrow) != 1), len(narrow) - 1]
-        run_end = np.repeat(narrow[last] + 1, np.diff(np.r_[-1, last]))
-        selector[narrow[run_end >= np.minimum(narrow + COUNTS[s], block_end[narrow])]] = s
-
-    at, active, chosen, owner = starts.copy(), np.flatnonzero(starts < ends), [], []
+        run = 1  # places from which `run` ids fit
+        while run < COUNTS[s]:
+            step = min(run, COUNTS[s] - run)
+            fits[:-step] &= fits[step:]
+            run += step
+        np.copyto(selector, s, where=fits)
+
+    at, stop = np.arange(len(starts)) * row, np.arange(len(starts)) * row + ends - starts
+    active, chosen, owner = np.flatnonzero(starts < ends), [], []
     while len(active):
-        chosen.append(at[active])
+        place = at[active]
+        chosen.append(place)
         owner.append(active)
-        at[active] += COUNTS[selector[at[active]]]
-        active = active[at[active] < ends[active]]
+        place = place + COUNTS[selector[place]]
+        at[active] = place
+        active = active[place < stop[active]]
     if not chosen:
         return np.empty(0, np.uint64), np.zeros(len(starts), np.int64), blocks
-    first, owner = np.concatenate(chosen), np.concatenate(owner)
-    order = np.argsort(first, kind="stable")
-    first, owner = first[order], owner[order]
+    first = np.sort(np.concatenate(chosen))
     kinds = selector[first]
     words = kinds.astype(np.uint64)
     for s in np.unique(kinds):
         rows = np.flatnonzero(kinds == s)
+        word = words[rows]
         for k in range(COUNTS[s]):
-            place = first[rows] + k
-            inside = place < ends[owner[rows]]
-            words[rows[inside]] |= ids[place[inside]] << np.uint64(4 + k * (60 // COUNTS[s]))
-    return words, np.bincount(owner, minlength=len(starts)), blocks
+            word |= table[first[rows] + k].astype(np.uint64) << np.uint64(4 + k * (60 // COUNTS[s]))
+        words[rows] = word
+    return words, np.bincount(np.concatenate(owner), minlength=len(starts)), blocks
 
 
 def unpack(words: np.ndarray, block_words: np.ndarray, block_ids: np.ndarray) -> np.ndarray:
@@ -114,7 +117,7 @@ def _encoded(docs: DataFrame, vocabulary: bytes, bounds: list[int]) -> DataFrame
                 part = batch.slice(start, 1000)
                 payload = tokens.encode([text or b"" for text in part.column("data").to_pylist()], end)
                 lengths = np.array([len(p) // 4 for p in payload])
-                words, block_words, blocks = pack(np.frombuffer(b"".join(payload), "<u4").astype(np.uint64), lengths)
+                words, block_words, blocks = pack(np.frombuffer(b"".join(payload), "<u4"), lengths)
                 last_block = np.cumsum(blocks)
                 word_ends = np.r_[0, np.cumsum(block_words)]
                 data, offsets, raw = [], [], words.tobytes()

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import hashlib
 import os
-import struct
 
 import numpy as np
 
@@ -23,7 +22,6 @@ REMEMBERED_WORDS = 1_000_000
 _MARK = b"0"
 _JOINED = 300
 _TAIL = b",.!?;:"
-_LITTLE = struct.Struct("<I").pack
 
 #: One encoder per vocabulary and worker process.
 _encoders: dict[str, WordTokens] = {}
@@ -33,6 +31,7 @@ class WordTokens:
     def __init__(self, vocabulary: bytes) -> None:
         self.tokenizer = Tokenizer.from_buffer(vocabulary)
         self.known: dict[bytes, bytes] = {}
+        self.little = [i.to_bytes(4, "little") for i in range(self.tokenizer.get_vocab_size())]
         if [t.id for t in self.tokenizer.model.tokenize("words")] != self._ids("words"):
             raise ValueError("this vocabulary changes plain words before merging")
         mark = self._ids("0")
@@ -46,31 +45,25 @@ class WordTokens:
     def _learn(self, words: set[bytes]) -> None:
         """Encode new words.
 
-        Plain words are cut into lower-case letters and closing marks, which
-        the vocabulary splits and folds anyway, so that most of them are known.
+        Plain lower-case words are cut into letters and closing marks, which
+        the vocabulary splits anyway, so that most letters are known already.
         """
-        known, parts = self.known, []
-        letters, others = set(), set()
+        known, little, tokenize = self.known, self.little, self.tokenizer.model.tokenize
+        others = []
         for word in words:
-            if word.isascii():
-                lower = word.lower()
-                core = lower.rstrip(_TAIL)
-                if core.isalpha():
-                    tail = lower[len(core) :]
-                    parts.append((word, core, tail))
-                    if core not in known:
-                        letters.add(core)
-                    if tail and tail not in known:
-                        others.add(tail)
-                    continue
-            others.add(word)
-        tokenize = self.tokenizer.model.tokenize
-        for core in letters:  # one word of ASCII letters is what the merges start from
-            known[core] = b"".join([_LITTLE(token.id) for token in tokenize(core.decode())])
-        self._encode_others(list(others))
-        known[b""] = b""
-        for word, core, tail in parts:
-            known[word] = known[core] + known[tail]
+            letters = word.rstrip(_TAIL)
+            if not (letters.isalpha() and letters.islower()):  # of bytes: ASCII letters only
+                others.append(word)
+                continue
+            ids = known.get(letters)
+            if ids is None:  # one word of letters is what the merges start from
+                known[letters] = ids = b"".join([little[token.id] for token in tokenize(letters.decode())])
+            if len(letters) < len(word):
+                marks = word[len(letters) :]
+                if marks not in known:
+                    self._encode_others([marks])
+                known[word] = ids + known[marks]
+        self._encode_others(others)
 
     def _encode_others(self, words: list[bytes]) -> None:
         """Encode words with other characters, many at a time."""
@@ -87,7 +80,8 @@ class WordTokens:
 
     def encode(self, texts: list[bytes], end: bytes = b"") -> list[bytes]:
         """Ids of every text as little-endian unsigned 32-bit integers, each followed by ``end``."""
-        split = [text.split() for text in texts]
+        # the vocabulary folds case; only special strings are told apart by it
+        split = [(text if b"<" in text else text.lower()).split() for text in texts]
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
         self._learn(set().union(*split).difference(self.known))
