@@ -13,8 +13,9 @@ Large groups of similar documents never expand into all their pairs:
   threshold with anyone and leaves (an exact bound, not a guess);
 * in each table bucket the members are compared with one hub, the member with
   the fewest shingles of its own; verified links merge them;
-* only members that are still in different components of a bucket are then
-  compared with each other, so no link between components is lost.
+* members that are still in different components of a bucket are compared if
+  they share a rare shingle, or enough common ones to reach the threshold, so
+  no link between components is lost.
 
 Every link is confirmed on the full shingle sets.
 """
@@ -36,6 +37,8 @@ MIN_PERCENT = 75
 #: With 20 collections of 3 hashes a pair at similarity 0.75 shares no table with probability 0.0003.
 COLLECTIONS = 20
 HASHES = 3
+#: Members of unsettled buckets that may share a shingle for it to count as rare.
+RARE = 5
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _UPPER = bytes(range(65, 91))
@@ -144,6 +147,38 @@ def _verified(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
     )
 
 
+def _unsettled_pairs(members: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
+    """Pairs that could still link two components of one bucket.
+
+    ``members`` has the members of buckets with several components: ``bucket``,
+    ``node``, ``size``, ``component`` and the bucket's ``main`` component. Two of
+    them either share a rare shingle, one that at most ``RARE`` members have, or
+    at most the rest of their shingles. The first kind is read from an index of
+    rare shingles; of the second kind, only pairs whose rest is large enough
+    are left. Both stay far from all pairs of a bucket, and no link is lost.
+    """
+    nodes = materialize(members.select("node", "component").distinct())
+    shingles = sets.join(nodes, "node").select("node", "component", F.explode("shingles").alias("shingle"))
+    counts = shingles.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") <= RARE)
+    rare = materialize(shingles.join(counts, "shingle"))
+
+    x, y = rare.where("n > 1").alias("x"), rare.where("n > 1").alias("y")
+    sharing = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.node") < F.col("y.node")) & (F.col("x.component") != F.col("y.component")))
+
+    rest = members.join(rare.groupBy("node").agg(F.count(F.lit(1)).alias("rare")), "node", "left").withColumn("rest", F.col("size") - F.coalesce("rare", F.lit(0)))
+    # less than this share can't reach the threshold with anyone
+    rest = materialize(rest.where(100 * F.col("rest") >= min_percent * F.col("size")))
+    u, v = rest.where("component <> main").alias("u"), rest.alias("v")
+    most = F.least("u.rest", "v.rest")
+    large = (F.col("u.component") != F.col("v.component")) & (100 * most >= min_percent * (F.col("u.size") + F.col("v.size") - most))
+    common = u.join(v, (F.col("u.bucket") == F.col("v.bucket")) & large)
+    return (
+        sharing.select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
+        .union(common.select(F.least("u.node", "v.node"), F.greatest("u.node", "v.node")))
+        .distinct()
+    )
+
+
 def near_duplicates(
     docs: DataFrame,
     words: int = SHINGLE_WORDS,
@@ -203,15 +238,7 @@ def near_duplicates(
         .where("low < high")
         .select("bucket", F.col("hub.component").alias("main"))
     )
-    open_members = placed.join(split, "bucket")
-    x, y = open_members.where("component <> main").alias("x"), open_members.alias("y")
-    most = F.least(F.col("x.size") - F.col("x.own"), F.col("y.size") - F.col("y.own"))
-    rest = (
-        x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.component") != F.col("y.component")) & (100 * most >= min_percent * (F.col("x.size") + F.col("y.size") - most)))
-        .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))
-        .distinct()
-    )
-    more = materialize(_verified(rest, sets, min_percent))
+    more = materialize(_verified(_unsettled_pairs(materialize(placed.join(split, "bucket")), sets, min_percent), sets, min_percent))
     if not more.isEmpty():
         found = connected_components(links.union(more))
 

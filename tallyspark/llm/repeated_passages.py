@@ -195,7 +195,8 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     ``docs`` has ``doc_id``, ``row`` and ``data`` (bytes).
     """
     found = phrases(docs, length)
-    contexts = (
+    # computed first, so that the join with it can split a very common context
+    contexts = materialize(
         found.groupBy("context")
         .agg(F.count(F.lit(1)).alias("n"), F.min("phrase").alias("least"), F.max("phrase").alias("most"))
         .where("n > 1")
