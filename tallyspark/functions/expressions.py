@@ -132,7 +132,7 @@ def price_midpoint(c: Column | str, prefix: str) -> Column:
     prefix, 'от 500 ₽', NULL) gives NULL.
     """
     c = _col(c)
-    rest = F.substring(c, len(prefix) + 1, 1_000_000)
+    rest = c.substr(F.lit(len(prefix) + 1), F.length(c))
     pattern = r"^\s*([0-9]+)\s*(?:[–-]\s*([0-9]+))?\s*₽\s*$"
     lo = F.regexp_extract(rest, pattern, 1)
     hi = F.regexp_extract(rest, pattern, 2)

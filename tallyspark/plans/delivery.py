@@ -43,6 +43,11 @@ def order_lines(log: DataFrame) -> DataFrame:
     return log.where((F.col("event") == "order") & F.col("order_id").isNotNull()).dropDuplicates()
 
 
+def priced_lines(log: DataFrame) -> DataFrame:
+    """Rows of event 'order', identical rows once; lines without an order id earn commission too."""
+    return log.where(F.col("event") == "order").dropDuplicates()
+
+
 def line_commission():
     """Commission earned by a line; NULL when revenue or rate is unknown."""
     return F.col("revenue") * F.col("commission")
@@ -170,7 +175,7 @@ def daily_conversion_rate(log: DataFrame, city_id: int = DEFAULT_CITY, date_rang
 
 def monthly_average_check(log: DataFrame, city_id: int = DEFAULT_CITY, date_range=DEFAULT_RANGE) -> DataFrame:
     """Per month: orders, commission revenue and commission per order (2 places)."""
-    lines = order_lines(
+    lines = priced_lines(
         log.where((F.col("city_id") == city_id) & _in_range("log_date", date_range) & F.col("revenue").isNotNull())
     )
     return (
@@ -264,7 +269,7 @@ def _partner_sums(log: DataFrame, partners: DataFrame, city_id: int, date_range,
     large share of all lines reaches the join as one row (its lines were
     combined map-side), and the join moves aggregates instead of raw lines.
     """
-    lines = order_lines(log.where((F.col("city_id") == city_id) & _in_range("log_date", date_range)))
+    lines = priced_lines(log.where((F.col("city_id") == city_id) & _in_range("log_date", date_range)))
     sums = lines.groupBy("rest_id", "city_id", *keys).agg(F.sum(line_commission()).alias("_commission"))
     return sums.join(partners, ["rest_id", "city_id"])
 
@@ -513,7 +518,7 @@ FROM delivery_log WHERE {_CITY_RANGE} GROUP BY log_date
 
 MONTHLY_AVERAGE_CHECK_SQL = f"""
 WITH l AS (SELECT DISTINCT * FROM delivery_log
-           WHERE {_CITY_RANGE} AND event = 'order' AND order_id IS NOT NULL AND revenue IS NOT NULL)
+           WHERE {_CITY_RANGE} AND event = 'order' AND revenue IS NOT NULL)
 SELECT CAST(date_trunc('month', log_date) AS DATE) AS month, count(DISTINCT order_id) AS orders,
        sum(revenue * commission) AS commission_revenue,
        {half_up("sum(revenue * commission) / count(DISTINCT order_id)", 2)} AS average_check
@@ -573,7 +578,7 @@ FROM delivery_log GROUP BY event, city_id
 """
 
 _PARTNER_LINES = f"""l AS (SELECT DISTINCT * FROM delivery_log
-           WHERE {_CITY_RANGE} AND event = 'order' AND order_id IS NOT NULL),
+           WHERE {_CITY_RANGE} AND event = 'order'),
 pl AS (SELECT l.*, p.chain, p.type FROM l JOIN partners p ON p.rest_id = l.rest_id AND p.city_id = l.city_id)"""
 
 TOP_PARTNER_LTV_SQL = f"""

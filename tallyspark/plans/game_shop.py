@@ -436,7 +436,9 @@ def clean_purchase_columns(purchases: DataFrame) -> DataFrame:
     A date or time that does not parse leaves ``purchase_ts`` (and the date)
     NULL; ``purchase_month`` is kept for partitioning.
     """
-    ts = F.try_to_timestamp(F.concat_ws(" ", "date", "time"), F.lit("yyyy-MM-dd HH:mm:ss")).cast("timestamp_ntz")
+    text = F.concat_ws(" ", "date", "time")
+    # read without a zone, so that no session zone can move a time in its daylight-saving gap
+    ts = F.when(text.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"), text.try_cast("timestamp_ntz"))
     return purchases.select(
         "transaction_id",
         F.col("id").alias("player_id"),
@@ -452,10 +454,11 @@ def clean_purchase_columns(purchases: DataFrame) -> DataFrame:
 def flag_known_players(rows: DataFrame, players: DataFrame) -> DataFrame:
     """Add ``known_player``: whether the purchase's player is in ``players``.
 
-    A left join on the player id; the hot player's rows are one skewed key,
-    which adaptive execution splits across tasks.
+    A left join on the player id, which is unique in ``players``. Nothing is
+    aggregated between the shuffle and the join, so adaptive execution can
+    split the hot player's rows across tasks.
     """
-    ids = players.select(F.col("id").alias("player_id")).dropDuplicates().withColumn("_known", F.lit(True))
+    ids = players.select(F.col("id").alias("player_id"), F.lit(True).alias("_known"))
     return rows.join(ids, "player_id", "left").select(
         *[c for c in PURCHASE_TABLE_COLUMNS if c != "known_player"],
         F.coalesce(F.col("_known"), F.lit(False)).alias("known_player"),

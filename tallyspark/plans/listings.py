@@ -111,7 +111,7 @@ def enriched_listings(flats: DataFrame, adverts: DataFrame) -> DataFrame:
         "first_day_exposition",
         "days_exposition",
         "last_price",
-        F.when(F.col("total_area") != 0, F.col("last_price") / F.col("total_area")).alias("price_per_m2"),
+        ratio("last_price", "total_area").alias("price_per_m2"),
         F.col("days_exposition").isNotNull().alias("closed"),
         add_days("first_day_exposition", "days_exposition").alias("close_date"),
         "kept",
@@ -170,7 +170,7 @@ def duration_segments(
     all_ads = adverts.select(F.count(F.lit(1))).scalar()
     stats = ads.groupBy("region", "segment").agg(
         F.count(F.lit(1)).alias("ads"),
-        F.avg(F.col("last_price") / F.col("total_area")).alias("_ppm"),
+        F.avg(ratio("last_price", "total_area")).alias("_ppm"),
         F.avg("total_area").alias("_area"),
         F.avg("is_apartment").alias("_apt"),
     )
@@ -194,7 +194,7 @@ def seasonality(flats: DataFrame, adverts: DataFrame, town_type: str = TOWN_TYPE
     """Months ranked by closed town ads published and removed (years inclusive)."""
     ads = _closed_town_ads(flats, adverts, town_type).withColumn(
         "_removed", add_days("first_day_exposition", "days_exposition")
-    ).withColumn("_ppm", F.col("last_price") / F.col("total_area"))
+    ).withColumn("_ppm", ratio("last_price", "total_area"))
 
     def side(date_col: str, suffix: str) -> DataFrame:
         return (
@@ -237,7 +237,7 @@ def locality_ranking(flats: DataFrame, adverts: DataFrame, main_city: str = MAIN
     stats = ads.groupBy("city_id").agg(
         F.count(F.lit(1)).alias("ads"),
         F.count_if(closed).alias("closed_ads"),
-        F.avg(F.col("last_price") / F.col("total_area")).alias("_ppm"),
+        F.avg(ratio("last_price", "total_area")).alias("_ppm"),
         F.avg("total_area").alias("_area"),
         F.avg("days_exposition").alias("_days"),
     )
@@ -266,7 +266,7 @@ def price_per_m2_deciles_approx(flats: DataFrame, adverts: DataFrame, accuracy:
     grow with a locality's size; its rank error is at most n / accuracy.
     """
     priced = adverts.join(flats.select("id", "city_id", "total_area"), "id").where(F.col("total_area") > 0)
-    ppm = F.col("last_price") / F.col("total_area")
+    ppm = ratio("last_price", "total_area")
     per_city = priced.groupBy("city_id").agg(F.percentile_approx(ppm, list(PRICE_DECILES), accuracy).alias("_q"))
     return per_city.select(
         "city_id", F.posexplode("_q").alias("_i", "value")
@@ -289,7 +289,7 @@ def monthly_price_per_m2(flats: DataFrame, adverts: DataFrame) -> DataFrame:
         .select(
             "city_id",
             F.trunc("first_day_exposition", "month").alias("month"),
-            (F.col("last_price") / F.col("total_area")).alias("price_per_m2"),
+            ratio("last_price", "total_area").alias("price_per_m2"),
         )
     )
     keys = ["city_id", "month"]
@@ -316,7 +316,7 @@ def rooms_price_profile(flats: DataFrame, adverts: DataFrame) -> DataFrame:
         .where(F.col("total_area") > 0)
         .select("id", "type_id", "rooms", "total_area")
         .join(adverts.select("id", "days_exposition", "last_price"), "id")
-        .withColumn("price_per_m2", F.col("last_price") / F.col("total_area"))
+        .withColumn("price_per_m2", ratio("last_price", "total_area"))
     )
     keys = ["type_id", "rooms"]
     stats = ads.groupBy(*keys).agg(

@@ -201,7 +201,7 @@ def arm_balance(sessions: DataFrame, date_range=FIRST_TEST_DAY) -> DataFrame:
         "users_b",
         ratio("users_a", total).alias("share_a"),
         ratio("users_b", total).alias("share_b"),
-        (F.lit(100.0) * F.abs(F.col("users_a") - F.col("users_b")) / F.col("users_a")).alias("diff_pct"),
+        ratio(F.lit(100.0) * F.abs(F.col("users_a") - F.col("users_b")), "users_a").alias("diff_pct"),
     )
 
 
