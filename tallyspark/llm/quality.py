@@ -166,8 +166,9 @@ def _squared_distance_or_null() -> Column:
 
 def keep_good(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that pass all quality rules, with their columns unchanged."""
-    rejected = assess(docs).where("not kept").select(F.col("doc_id").alias("_id"), F.col("digest").alias("_digest")).distinct()
-    return docs.join(rejected, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_digest")), "left_anti")
+    rejected = assess(docs).where("not kept").select("doc_id", "digest").distinct().alias("r")
+    same = F.col("d.doc_id").eqNullSafe(F.col("r.doc_id")) & (F.xxhash64("d.text") == F.col("r.digest"))
+    return docs.alias("d").join(rejected, same, "left_anti")
 
 
 def quality_job(spark: SparkSession, base_dir: str) -> DataFrame:

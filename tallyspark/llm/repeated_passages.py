@@ -269,17 +269,17 @@ def without_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFram
 
     Null texts stay null. Bytes that a cut leaves of a split character go too.
     """
-    keyed = docs.withColumn("_row", F.xxhash64(F.coalesce(F.col("text").cast("binary"), F.lit(b""))))
-    data = keyed.select("doc_id", F.col("_row").alias("row"), F.col("text").cast("binary").alias("data")).where("data is not null")
+    keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("row"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"))
+    data = keyed.select("doc_id", "row", F.col("text").cast("binary").alias("data")).where("data is not null")
     spans = repeated_spans(data, length).groupBy("doc_id", "row").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
 
     @F.pandas_udf("string")
     def cut(texts: pd.Series, spans: pd.Series) -> pd.Series:
         return pd.Series([_cut(t.encode(), [(x["start"], x["end"]) for x in s])[0].decode("utf-8", "ignore") for t, s in zip(texts, spans)], dtype=object)
 
-    joined = keyed.withColumnRenamed("_row", "row").alias("d").join(spans.alias("s"), _same_row(), "left")
+    joined = keyed.alias("d").join(spans.alias("s"), _same_row(), "left")
     text = F.when(F.col("s.spans").isNull(), F.col("d.text")).otherwise(cut(F.coalesce("d.text", F.lit("")), F.coalesce("s.spans", F.array().cast("array<struct<start:bigint,end:bigint>>"))))
-    return joined.select(*[text.alias("text") if c == "text" else F.col(f"d.`{c}`") for c in docs.columns])
+    return joined.select(*[text.alias("text") if c == "text" else F.col(f"d.doc.`{c}`").alias(c) for c in docs.columns])
 
 
 def remove_repeated_passages_job(spark: SparkSession, base_dir: str) -> DataFrame:
