@@ -14,8 +14,9 @@ Large groups of similar documents never expand into all their pairs:
 * in each table bucket the members are compared with one hub, the member with
   the fewest shingles of its own; verified links merge them;
 * members that are still in different components of a bucket are compared if
-  they share a rare shingle, or enough common ones to reach the threshold, so
-  no link between components is lost.
+  they share a rare shingle, or may share enough common ones: the parities of
+  their shingle counts over ``PARITIES`` classes give a lower bound of the
+  difference of two sets. So no link between components is lost.
 
 Every link is confirmed on the full shingle sets.
 """
@@ -26,7 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.llm.common import connected_components, materialize, read_documents
@@ -39,6 +40,8 @@ COLLECTIONS = 20
 HASHES = 3
 #: Members of unsettled buckets that may share a shingle for it to count as rare.
 RARE = 5
+#: Classes of shingles whose counts are known as odd or even for every candidate.
+PARITIES = 1024
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _UPPER = bytes(range(65, 91))
@@ -104,16 +107,27 @@ def signatures(docs: DataFrame, words: int, collections: int, hashes: int) -> Da
     return docs.select("doc_id", "text").mapInPandas(run, "doc_id long, n_shingles long, digest string, collections array<long>")
 
 
+def _parities(shingles: np.ndarray) -> np.ndarray:
+    """Bit ``c`` tells whether the number of shingles of class ``c`` is odd."""
+    classes = (_mixed(shingles) % np.uint64(PARITIES)).astype(np.int64)
+    return np.packbits(np.bincount(classes, minlength=PARITIES) & 1).view(np.int64)
+
+
 def shingle_sets(docs: DataFrame, words: int) -> DataFrame:
-    """Per document: its sorted shingle hashes."""
+    """Per document: its sorted shingle hashes and their parities."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             known: dict[bytes, int] = {}
-            sets = [shingle_set(text, words, known).view(np.int64) for text in batch["text"]]
-            yield pd.DataFrame({"node": batch["node"], "shingles": sets})
+            sets = [shingle_set(text, words, known) for text in batch["text"]]
+            yield pd.DataFrame({"node": batch["node"], "shingles": [s.view(np.int64) for s in sets], "parities": [_parities(s) for s in sets]})
+
+    return docs.select("node", "text").mapInPandas(run, "node long, shingles array<long>, parities array<long>")
+
 
-    return docs.select("node", "text").mapInPandas(run, "node long, shingles array<long>")
+def _least_difference(a: str, b: str) -> Column:
+    """At least so many shingles are in only one of two sets: a class whose parities differ has one or more."""
+    return sum((F.bit_count(F.col(a)[k].bitwiseXOR(F.col(b)[k])) for k in range(PARITIES // 64)), F.lit(0))
 
 
 def _bucket_members(classes: DataFrame) -> DataFrame:
@@ -155,7 +169,8 @@ def _unsettled_pairs(members: DataFrame, sets: DataFrame, min_percent: int) -> D
     them either share a rare shingle, one that at most ``RARE`` members have, or
     at most the rest of their shingles. The first kind is read from an index of
     rare shingles; of the second kind, only pairs whose rest is large enough
-    are left. Both stay far from all pairs of a bucket, and no link is lost.
+    and whose parities allow the similarity are left. Both stay far from all
+    pairs of a bucket, and no link is lost.
     """
     nodes = materialize(members.select("node", "component").distinct())
     shingles = sets.join(nodes, "node").select("node", "component", F.explode("shingles").alias("shingle"))
@@ -167,11 +182,13 @@ def _unsettled_pairs(members: DataFrame, sets: DataFrame, min_percent: int) -> D
 
     rest = members.join(rare.groupBy("node").agg(F.count(F.lit(1)).alias("rare")), "node", "left").withColumn("rest", F.col("size") - F.coalesce("rare", F.lit(0)))
     # less than this share can't reach the threshold with anyone
-    rest = materialize(rest.where(100 * F.col("rest") >= min_percent * F.col("size")))
+    rest = rest.where(100 * F.col("rest") >= min_percent * F.col("size"))
+    rest = materialize(rest.join(sets.select("node", "parities"), "node"))
     u, v = rest.where("component <> main").alias("u"), rest.alias("v")
     most = F.least("u.rest", "v.rest")
     large = (F.col("u.component") != F.col("v.component")) & (100 * most >= min_percent * (F.col("u.size") + F.col("v.size") - most))
-    common = u.join(v, (F.col("u.bucket") == F.col("v.bucket")) & large)
+    alike = (100 + min_percent) * _least_difference("u.parities", "v.parities") <= (100 - min_percent) * (F.col("u.size") + F.col("v.size"))
+    common = u.join(v, (F.col("u.bucket") == F.col("v.bucket")) & large & alike)
     return (
         sharing.select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
         .union(common.select(F.least("u.node", "v.node"), F.greatest("u.node", "v.node")))

@@ -186,3 +186,14 @@ def test_toxicity_and_language_on_held_out_rows(spark):
     named = by_id(docs.select("doc_id", identify("text").alias("p")).select("doc_id", "p.*"))
     assert all(named[k].lang_pred == ("de" if k % 2 else "en") for k in range(200, 300))
     assert named[900].lang_pred == named[901].lang_pred == "und"
+
+
+def test_parities_never_exceed_the_difference_of_two_sets():
+    rng = np.random.default_rng(5)
+    for size, changed in ((0, 3), (40, 0), (40, 10), (900, 300), (9000, 4000)):
+        both = rng.integers(0, 2**63, size, dtype=np.uint64)
+        a, b = (np.unique(np.concatenate([both, rng.integers(0, 2**63, changed, dtype=np.uint64)])) for _ in range(2))
+        bits = near_duplicates._parities(a) ^ near_duplicates._parities(b)
+        least = int(np.unpackbits(bits.view(np.uint8)).sum())
+        assert least <= len(np.setxor1d(a, b))
+        assert least > 0 or changed == 0
