@@ -2,15 +2,11 @@
 
 Spark's ``percentile`` keeps every distinct value of a group in one buffer, so
 one large group becomes one huge task. Here values are counted per (group,
-value) - a hot value collapses to one weighted row - then globally sorted by
-(group, value), given running totals with ``global_cumulative_sum``, and the
-rows at the wanted ranks are picked out with per-group counts.
-
-Groups are first sized. Groups of at most ``max_group_rows`` values use
-Spark's exact ``percentile`` / ``percentile_disc`` aggregates, whose buffer is
-then bounded; larger groups (at most ``MAX_LARGE_GROUPS`` of them, named in a
-broadcast list) take the distributed sort. With more large groups than that,
-every group takes the sort.
+value) - a hot value collapses to one weighted row - and sorted by (group,
+value) over all tasks. Ranks come from running totals inside each sorted
+partition. Only a group that crosses from one partition to the next needs more
+than that, and there are fewer such groups than partitions, so their totals
+are a small broadcast table at any number of groups and rows.
 
 Two definitions are offered:
 
@@ -24,17 +20,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyspark.operators.joins import join_null_safe
-from tallyspark.operators.ranking import global_cumulative_sum
-
-
-# Largest group whose values one aggregate buffer may hold.
-MAX_GROUP_ROWS = 1_000_000
-# Most large groups whose keys are broadcast to route them to the sort.
-MAX_LARGE_GROUPS = 10_000
+from tallyspark.operators.ranking import PART_ID, PART_ROW, sorted_partitions
 
 
 def exact_quantiles(
@@ -43,94 +33,27 @@ def exact_quantiles(
     probs: Sequence[float],
     by: Sequence[str] = (),
     method: str = "linear",
-    max_group_rows: int | None = None,
 ) -> DataFrame:
     """Long form ``(by..., q_index, p, value)``; NULL and NaN values are ignored.
 
-    Groups without any value produce no rows.
+    Groups without any value produce no rows. The input is read once.
     """
     if method not in ("linear", "discrete"):
         raise ValueError("method is 'linear' or 'discrete'")
-    max_group_rows = MAX_GROUP_ROWS if max_group_rows is None else max_group_rows
     by = list(by)
     vals = df.select(*by, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull() & ~F.isnan("_v"))
-    sizes = vals.groupBy(*by).agg(F.count(F.lit(1)).alias("_n")) if by else vals.agg(F.count(F.lit(1)).alias("_n"))
-    large = sizes.where(F.col("_n") > max_group_rows).select(*by)
-    n_large = large.count()
-    if n_large == 0:
-        return _aggregate_quantiles(vals, probs, by, method)
-    if not by:
-        return _sorted_quantiles(vals, probs, by, method, bounded_groups=True)
-    if n_large > MAX_LARGE_GROUPS:
-        return _sorted_quantiles(vals, probs, by, method, bounded_groups=False)
-    # at most MAX_LARGE_GROUPS keys: a bounded broadcast
-    keys = F.broadcast(large)
-    small = join_null_safe(vals, keys, by, "left_anti")
-    big = join_null_safe(vals, keys, by, "left_semi")
-    return _aggregate_quantiles(small, probs, by, method).unionByName(
-        _sorted_quantiles(big, probs, by, method, bounded_groups=True)
-    )
+    weighted = vals.groupBy(*by, "_v").agg(F.count(F.lit(1)).alias("_w"))
+    ranked = _ranked_in_group(sorted_partitions(weighted, [*[F.col(b).asc_nulls_first() for b in by], F.col("_v").asc()]), by)
 
+    targets = F.array(*[_target(i, float(p), F.col("_n"), method) for i, p in enumerate(probs)])
 
-def _aggregate_quantiles(vals: DataFrame, probs: Sequence[float], by: list[str], method: str) -> DataFrame:
-    """Exact quantiles with Spark's aggregates, for groups of bounded size."""
-    if method == "linear":
-        agg = F.percentile(F.col("_v"), F.array(*[F.lit(float(p)) for p in probs])).alias("_qs")
-    else:
-        agg = F.array(*[F.expr(f"percentile_disc({float(p)!r}) WITHIN GROUP (ORDER BY _v)") for p in probs]).alias("_qs")
-    grouped = vals.groupBy(*by).agg(agg) if by else vals.agg(agg).where(F.col("_qs").isNotNull())
-    plist = F.array(*[F.lit(float(p)) for p in probs])
-    return grouped.select(*by, F.posexplode("_qs").alias("q_index", "value")).select(
-        *by, F.col("q_index").cast("int").alias("q_index"), F.element_at(plist, F.col("q_index") + 1).alias("p"), "value"
-    )
-
-
-def _sorted_quantiles(
-    vals: DataFrame, probs: Sequence[float], by: list[str], method: str, bounded_groups: bool
-) -> DataFrame:
-    """Exact quantiles by a global distributed sort, for groups of any size.
-
-    Values are first counted per (group, value), so repeated values (even a
-    single hot one) become one weighted row; the distinct pairs are sorted
-    and given running totals of their counts, and each wanted rank is found
-    as the row whose count range covers it. With ``bounded_groups`` (at most
-    ``MAX_LARGE_GROUPS`` groups) the per-group summary is broadcast, so a hot
-    group's rows are never gathered by a join on the group key.
-    """
-    weighted = vals.groupBy(*by, "_v").agg(F.count(F.lit(1)).alias("_w"))
-    order = [F.col(b).asc_nulls_first() for b in by] + [F.col("_v").asc()]
-    cum = global_cumulative_sum(weighted, order, "_w", "_cum")
-    groups = cum.groupBy(*by).agg(F.min(F.col("_cum") - F.col("_w")).alias("_before"), F.sum("_w").alias("_n"))
-
-    n = F.col("_n")
-    targets = []
-    for i, p in enumerate(probs):
-        pl = F.lit(float(p))
-        if method == "linear":
-            h = (n - F.lit(1)).cast("double") * pl
-            lo = F.floor(h).cast("long") + F.lit(1)
-            hi = F.ceil(h).cast("long") + F.lit(1)
-            frac = h - F.floor(h)
-        else:
-            r0 = F.greatest(F.ceil(pl * n).cast("long"), F.lit(1))
-            r = F.when((r0 > 1) & (((r0 - F.lit(1)) / n) >= pl), r0 - F.lit(1)).otherwise(r0)
-            lo, hi, frac = r, r, F.lit(0.0)
-        targets.append(F.struct(F.lit(i).alias("i"), pl.alias("p"), lo.alias("lo"), hi.alias("hi"), frac.alias("frac")))
-    groups = groups.withColumn("_targets", F.array(*targets))
-
-    joined = join_null_safe(cum, F.broadcast(groups) if bounded_groups else groups, by)
-    top = F.col("_cum") - F.col("_before")
-    bottom = top - F.col("_w")
-
-    def covers(rank):
-        return (rank > F.col("_bottom")) & (rank <= F.col("_top"))
+    def covers(rank: Column) -> Column:
+        return (rank > F.col("_top") - F.col("_w")) & (rank <= F.col("_top"))
 
     hits = (
-        joined.withColumn("_top", top)
-        .withColumn("_bottom", bottom)
-        .where(F.exists("_targets", lambda t: covers(t["lo"]) | covers(t["hi"])))
+        ranked.withColumn("_targets", F.filter(targets, lambda t: covers(t["lo"]) | covers(t["hi"])))
+        .where(F.size("_targets") > 0)
         .withColumn("_t", F.explode("_targets"))
-        .where(covers(F.col("_t.lo")) | covers(F.col("_t.hi")))
     )
     picked = hits.groupBy(*by, F.col("_t.i").alias("q_index"), F.col("_t.p").alias("p")).agg(
         F.max(F.when(covers(F.col("_t.lo")), F.col("_v"))).alias("_vlo"),
@@ -143,17 +66,53 @@ def _sorted_quantiles(
     return picked.select(*by, F.col("q_index").cast("int").alias("q_index"), "p", out.alias("value"))
 
 
+def _ranked_in_group(tagged: DataFrame, by: list[str]) -> DataFrame:
+    """Adds ``_n``, the values in the row's group, and ``_top``, those up to and including the row."""
+    part = Window.partitionBy(PART_ID, *by)
+    local = tagged.withColumn("_top", F.sum("_w").over(part.orderBy(PART_ROW))).withColumn("_n", F.sum("_w").over(part))
+    group = Window.partitionBy(*by)
+    # at most two rows per sorted partition: the groups at its beginning and its end
+    crossing = (
+        tagged.groupBy(PART_ID, *by)
+        .agg(F.sum("_w").alias("_here"))
+        .withColumn("_parts", F.count(F.lit(1)).over(group))
+        .withColumn("_total", F.sum("_here").over(group))
+        .withColumn("_before", F.sum("_here").over(group.orderBy(PART_ID)) - F.col("_here"))
+        .where("_parts > 1")
+        .select(PART_ID, *by, "_total", "_before")
+    )
+    return (
+        join_null_safe(local, F.broadcast(crossing), [PART_ID, *by], "left")
+        .withColumn("_top", F.col("_top") + F.coalesce("_before", F.lit(0)))
+        .withColumn("_n", F.coalesce("_total", "_n"))
+        .select(*by, "_v", "_w", "_top", "_n")
+    )
+
+
+def _target(index: int, p: float, n: Column, method: str) -> Column:
+    """The ranks between which quantile ``p`` of ``n`` values lies, and how far along."""
+    if method == "linear":
+        h = (n - F.lit(1)).cast("double") * F.lit(p)
+        lo = F.floor(h).cast("long") + F.lit(1)
+        hi = F.ceil(h).cast("long") + F.lit(1)
+        frac = h - F.floor(h)
+    else:
+        r0 = F.greatest(F.ceil(F.lit(p) * n).cast("long"), F.lit(1))
+        lo = hi = F.when((r0 > 1) & (((r0 - F.lit(1)) / n) >= F.lit(p)), r0 - F.lit(1)).otherwise(r0)
+        frac = F.lit(0.0)
+    return F.struct(F.lit(index).alias("i"), F.lit(p).alias("p"), lo.alias("lo"), hi.alias("hi"), frac.alias("frac"))
+
+
 def quantile_columns(
     df: DataFrame,
     value: str,
     named_probs: Mapping[str, float],
     by: Sequence[str] = (),
     method: str = "linear",
-    max_group_rows: int | None = None,
 ) -> DataFrame:
     """Wide form: one row per group with one column per named quantile."""
     names = list(named_probs)
-    long = exact_quantiles(df, value, [named_probs[k] for k in names], by, method, max_group_rows)
+    long = exact_quantiles(df, value, [named_probs[k] for k in names], by, method)
     aggs = [F.max(F.when(F.col("q_index") == i, F.col("value"))).alias(name) for i, name in enumerate(names)]
     if by:
         return long.groupBy(*by).agg(*aggs)

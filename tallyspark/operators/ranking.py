@@ -73,40 +73,6 @@ def global_row_number(df: DataFrame, order_by: Sequence[Column], name: str = "ro
     )
 
 
-# Most rows of one entity that a per-entity window may order in one task.
-MAX_WINDOW_ROWS = 1_000_000
-
-
-def global_cumulative_sum(df: DataFrame, order_by: Sequence[Column], weight: str, name: str = "cumulative") -> DataFrame:
-    """Running total of ``weight`` over all rows in the given order, spread over all tasks.
-
-    Like ``global_row_number``, but each row counts ``weight`` times. The
-    running total inside each sorted partition is a window over that
-    partition's rows only (partitions are balanced by the range sort).
-    """
-    tagged = sorted_partitions(df, order_by)
-    inside = Window.partitionBy(PART_ID).orderBy(PART_ROW).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = tagged.withColumn("_part_cum", F.sum(weight).over(inside))
-    offsets = (
-        tagged.groupBy(PART_ID)
-        .agg(F.sum(weight).alias("_part_total"))
-        .withColumn(
-            "_part_offset",
-            F.coalesce(
-                F.sum("_part_total").over(Window.orderBy(PART_ID).rowsBetween(Window.unboundedPreceding, -1)),
-                F.lit(0),
-            ),
-        )
-        .select(PART_ID, "_part_offset")
-    )
-    # one row per partition of the sort: bounded by the shuffle partition count
-    return (
-        local.join(F.broadcast(offsets), PART_ID)
-        .withColumn(name, F.col("_part_offset") + F.col("_part_cum"))
-        .drop(PART_ID, PART_ROW, "_part_offset", "_part_cum")
-    )
-
-
 def equal_count_tiers(df: DataFrame, order_by: Sequence[Column], n: int, name: str = "tier") -> DataFrame:
     """Split rows into ``n`` tiers of equal size in the given order (SQL NTILE).
 

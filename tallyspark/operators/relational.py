@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyspark.operators.joins import join_null_safe
-from tallyspark.operators.ranking import MAX_WINDOW_ROWS, PART_ID, PART_ROW, sorted_partitions, top_k
+from tallyspark.operators.ranking import PART_ID, PART_ROW, sorted_partitions, top_k
 
 
 def attach_group_size(df: DataFrame, key: str, name: str = "group_size") -> DataFrame:
@@ -65,19 +65,14 @@ def previous_value(
 ) -> DataFrame:
     """Each row with ``value`` of the entity's previous row in ``order`` (NULL for the first).
 
-    When every entity has at most ``MAX_WINDOW_ROWS`` rows a ``lag`` window is
-    used. Otherwise all rows go through one distributed range sort by
-    (entity, order), which splits a hot entity over many partitions; the lag is
-    taken inside each sorted partition, and each partition's first row takes
-    the last row of the partition before it (one row per partition, broadcast).
+    All rows go through one distributed range sort by (entity, order), which
+    splits a hot entity over many partitions. The lag is taken inside each
+    sorted partition, and each partition's first row takes the last row of the
+    partition before it (one row per partition, broadcast).
     Give a unique last order column when ties must resolve the same way every run.
     """
     order_cols = [order] if isinstance(order, str) else list(order)
     sort = [F.col(c).asc_nulls_first() for c in order_cols]
-    biggest = df.groupBy(entity).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0] or 0
-    if biggest <= MAX_WINDOW_ROWS:
-        w = Window.partitionBy(entity).orderBy(*sort)
-        return df.withColumn(name, F.lag(value).over(w))
     tagged = sorted_partitions(df, [F.col(entity).asc_nulls_first(), *sort])
     inside = Window.partitionBy(PART_ID).orderBy(PART_ROW)
     local = (

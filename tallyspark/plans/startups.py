@@ -38,28 +38,57 @@ MIN_DEALS = 5
 # ---------------------------------------------------------------- entity split
 
 
-def split_companies(export: DataFrame) -> DataFrame:
-    """The company table: all-NULL company parts dropped, dates parsed, repeats once."""
+def _company_part(export: DataFrame) -> DataFrame:
     part = export.select(*COMPANY_COLUMNS).dropna(how="all")
     for c in COMPANY_DATES:
         part = part.withColumn(c, coerce_date(c))
     for c in COMPANY_COUNTS:
         part = part.withColumn(c, F.col(c).cast("int"))
-    return part.dropDuplicates()
+    return part
 
 
-def split_rounds(export: DataFrame) -> DataFrame:
-    """The funding-round table, ``funded_company_id`` written as ``round_company_id``."""
+def _round_part(export: DataFrame) -> DataFrame:
     part = export.select(*ROUND_COLUMNS).dropna(how="all")
     part = part.withColumn("funded_at", coerce_date("funded_at"))
     for c in ROUND_COUNTS:
         part = part.withColumn(c, F.col(c).cast("int"))
-    return part.dropDuplicates().withColumnRenamed("funded_company_id", "round_company_id")
+    return part.withColumnRenamed("funded_company_id", "round_company_id")
+
+
+def _one_per_key(part: DataFrame, key: str) -> DataFrame:
+    """One row per non-NULL key: the one with most values known, the largest by column order among those."""
+    others = [c for c in part.columns if c != key]
+    known = sum((F.col(c).isNotNull().cast("int") for c in others), F.lit(0))
+    best = part.where(F.col(key).isNotNull()).groupBy(key).agg(F.max(F.struct(known.alias("_known"), *others)).alias("_best"))
+    return best.select(key, *[F.col(f"_best.{c}").alias(c) for c in others])
+
 
+def split_companies(export: DataFrame) -> DataFrame:
+    """The company table, one row per ``company_id``, with parsed dates.
+
+    Rows without an id, and the other rows of an id that has differing ones,
+    are left out here and named by ``entity_errors``.
+    """
+    return _one_per_key(_company_part(export), "company_id")
 
-def _unique_rounds(export: DataFrame) -> DataFrame:
-    """Each funding round once (copies of a round in the wide export collapse)."""
-    return split_rounds(export).where(F.col("funding_round_id").isNotNull()).dropDuplicates(["funding_round_id"])
+
+def split_rounds(export: DataFrame) -> DataFrame:
+    """The funding-round table by the same rules, ``funded_company_id`` written as ``round_company_id``."""
+    return _one_per_key(_round_part(export), "funding_round_id")
+
+
+def entity_errors(export: DataFrame) -> DataFrame:
+    """Ids with several differing rows, and rows without an id, per table.
+
+    Columns ``table_name``, ``id`` (NULL for rows without one) and
+    ``differing_rows``.
+    """
+
+    def errors(part: DataFrame, key: str, table: str) -> DataFrame:
+        counts = part.distinct().groupBy(F.col(key).alias("id")).agg(F.count(F.lit(1)).alias("differing_rows"))
+        return counts.where("id is null or differing_rows > 1").select(F.lit(table).alias("table_name"), "id", "differing_rows")
+
+    return errors(_company_part(export), "company_id", "companies").unionByName(errors(_round_part(export), "funding_round_id", "funding_rounds"))
 
 
 def round_date_quarantine(export: DataFrame) -> DataFrame:
@@ -74,11 +103,12 @@ def entity_key_report(export: DataFrame) -> DataFrame:
     )
 
 
-def write_entity_split(export: DataFrame, companies: str, rounds: str, quarantine: str) -> DataFrame:
-    """Write both entity tables and the quarantined rows; return the key report."""
+def write_entity_split(export: DataFrame, companies: str, rounds: str, quarantine: str, errors: str) -> DataFrame:
+    """Write both entity tables, the quarantined rows and the key errors; return the key report."""
     split_companies(export).write.mode("errorifexists").parquet(companies)
     split_rounds(export).write.mode("errorifexists").parquet(rounds)
     round_date_quarantine(export).write.mode("errorifexists").parquet(quarantine)
+    entity_errors(export).write.mode("errorifexists").parquet(errors)
     spark = export.sparkSession
     return key_check(spark.read.parquet(companies), "company_id", "companies").unionByName(
         key_check(spark.read.parquet(rounds), "funding_round_id", "funding_rounds")
@@ -104,7 +134,7 @@ def funded_company_profile(export: DataFrame) -> DataFrame:
 
 def funding_by_year(export: DataFrame, more_than: int = MIN_ROUNDS_PER_YEAR) -> DataFrame:
     """Median raised amount and round count per year, for years with enough rounds."""
-    rounds = _unique_rounds(export).withColumn("year", F.year("funded_at")).where(F.col("year").isNotNull())
+    rounds = split_rounds(export).withColumn("year", F.year("funded_at")).where(F.col("year").isNotNull())
     counts = rounds.groupBy("year").agg(F.count("raised_amount").alias("rounds"))
     med = quantile_columns(rounds, "raised_amount", {"median_raised": 0.5}, ["year"])
     return counts.where(F.col("rounds") > more_than).join(med, "year", "left").select(
@@ -190,7 +220,7 @@ def funding_by_round_type(export: DataFrame) -> DataFrame:
     The median is exact (interpolated); a round type with more than a million
     amounts is cut by the distributed sort rather than one aggregate buffer.
     """
-    rounds = _unique_rounds(export)
+    rounds = split_rounds(export)
     keys = ["funding_round_type"]
     stats = rounds.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("rounds"),
@@ -390,7 +420,14 @@ def acquirer_activity_job(spark: SparkSession, base: str) -> DataFrame:
 
 # ---------------------------------------------------------------- reference SQL
 
-_COMPANY_CTE = """c AS (SELECT DISTINCT company_id, name, category_code, status,
+
+def _most_known(columns: tuple[str, ...]) -> str:
+    """ORDER BY terms: rows with most known values first, then the largest by column order."""
+    known = " + ".join(f"({c} IS NOT NULL)::INTEGER" for c in columns)
+    return f"{known} DESC, " + ", ".join(f"{c} DESC NULLS LAST" for c in columns)
+
+
+_COMPANY_CTE = f"""parts AS (SELECT DISTINCT company_id, name, category_code, status,
              try_strptime(founded_at, '%Y-%m-%d')::DATE AS founded_at,
              try_strptime(closed_at, '%Y-%m-%d')::DATE AS closed_at, domain, network_username, country_code,
              CAST(investment_rounds AS INTEGER) AS investment_rounds, CAST(funding_rounds AS INTEGER) AS funding_rounds,
@@ -400,6 +437,8 @@ _COMPANY_CTE = """c AS (SELECT DISTINCT company_id, name, category_code, status,
                  AND founded_at IS NULL AND closed_at IS NULL AND domain IS NULL AND network_username IS NULL
                  AND country_code IS NULL AND investment_rounds IS NULL AND funding_rounds IS NULL
                  AND funding_total IS NULL AND milestones IS NULL)),
+c AS (SELECT * FROM parts WHERE company_id IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY company_id ORDER BY {_most_known(COMPANY_COLUMNS[1:])}) = 1),
 f AS (SELECT * FROM c WHERE funding_rounds > 0 OR investment_rounds > 0 OR status = 'acquired')"""
 
 STARTUP_ENTITY_SPLIT_SQL = f"""
@@ -415,11 +454,11 @@ SELECT count(*) AS companies, count(funding_total) AS n, avg(funding_total) AS m
 FROM f
 """
 
-FUNDING_BY_YEAR_SQL = """
+FUNDING_BY_YEAR_SQL = f"""
 WITH r AS (SELECT DISTINCT funding_round_id, funded_company_id, try_strptime(funded_at, '%Y-%m-%d')::DATE AS funded_at,
                   funding_round_type, raised_amount, pre_money_valuation, participants, is_first_round, is_last_round
            FROM company_rounds WHERE funding_round_id IS NOT NULL),
-u AS (SELECT * FROM r QUALIFY row_number() OVER (PARTITION BY funding_round_id) = 1)
+u AS (SELECT * FROM r QUALIFY row_number() OVER (PARTITION BY funding_round_id ORDER BY {_most_known(ROUND_COLUMNS[1:])}) = 1)
 SELECT CAST(year(funded_at) AS INTEGER) AS year, count(raised_amount) AS rounds,
        quantile_cont(raised_amount, 0.5) AS median_raised
 FROM u WHERE funded_at IS NOT NULL GROUP BY 1 HAVING count(raised_amount) > 50
@@ -466,11 +505,11 @@ SELECT CAST(row_number() OVER (ORDER BY std_price DESC, category_code) AS INTEGE
 FROM k ORDER BY std_price DESC, category_code LIMIT 5
 """
 
-FUNDING_BY_ROUND_TYPE_SQL = """
+FUNDING_BY_ROUND_TYPE_SQL = f"""
 WITH r AS (SELECT DISTINCT funding_round_id, funded_company_id, try_strptime(funded_at, '%Y-%m-%d')::DATE AS funded_at,
                   funding_round_type, raised_amount, pre_money_valuation, participants, is_first_round, is_last_round
            FROM company_rounds WHERE funding_round_id IS NOT NULL),
-u AS (SELECT * FROM r QUALIFY row_number() OVER (PARTITION BY funding_round_id) = 1)
+u AS (SELECT * FROM r QUALIFY row_number() OVER (PARTITION BY funding_round_id ORDER BY {_most_known(ROUND_COLUMNS[1:])}) = 1)
 SELECT funding_round_type, count(*) AS rounds, count(raised_amount) AS priced_rounds,
        sum(raised_amount) AS total_raised, quantile_cont(raised_amount, 0.5) AS median_raised,
        count(*) FILTER (WHERE is_first_round = 1) AS first_rounds

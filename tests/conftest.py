@@ -36,3 +36,15 @@ def sf001(data_root):
 @pytest.fixture()
 def scratch():
     return tempfile.mkdtemp(prefix="tallyspark-run-")
+
+
+@pytest.fixture
+def many_partitions(spark):
+    """Sorted rows spread over 16 partitions, some of them empty, so that groups cross from one to the next."""
+    wanted = {"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in wanted}
+    for k, v in wanted.items():
+        spark.conf.set(k, v)
+    yield
+    for k, v in before.items():
+        spark.conf.set(k, v)

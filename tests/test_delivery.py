@@ -134,12 +134,8 @@ def test_monthly_arppu_on_built_rows(spark):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_order_size_profile_distributed_medians(spark, data_root, monkeypatch, folder):
-    from tallyspark.operators import quantiles
-
+def test_order_size_profile_distributed_medians(spark, data_root, many_partitions, folder):
     base = f"{data_root}/{folder}"
-    # cities above five orders take the distributed sort, the rest Spark's aggregate
-    monkeypatch.setattr(quantiles, "MAX_GROUP_ROWS", 5)
     assert_same(d.order_size_profile_job(spark, base), duck(base), d.ORDER_SIZE_PROFILE_SQL)
 
 

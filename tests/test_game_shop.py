@@ -58,11 +58,8 @@ def test_profile_and_key(spark, data_root):
     assert key.is_key == (players.id.is_unique and players.id.notna().all())
 
 
-def test_gap_days_hot_player_split(spark, data_root, monkeypatch):
-    from tallyspark.operators import relational
-
+def test_gap_days_hot_player_split(spark, data_root, many_partitions):
     base = f"{data_root}/odd"
-    monkeypatch.setattr(relational, "MAX_WINDOW_ROWS", 100)
     assert_same(g.purchase_gap_days_job(spark, base), duck(base), g.PURCHASE_GAP_DAYS_SQL)
 
 

@@ -47,30 +47,18 @@ def test_price_deciles_are_observed_values_near_exact_rank(spark, data_root):
 
 
 @pytest.mark.parametrize("job,sql", CASES[:2] + CASES[5:6], ids=["bounds", "trim", "segments"])
-def test_large_group_path_matches(spark, data_root, monkeypatch, job, sql):
-    from tallyspark.operators import quantiles
-
-    # every group counts as large, so the distributed sort computes all quantiles
-    monkeypatch.setattr(quantiles, "MAX_GROUP_ROWS", 0)
+def test_large_group_path_matches(spark, data_root, many_partitions, job, sql):
     base = f"{data_root}/odd"
     assert_same(job(spark, base), duck(base), sql)
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_monthly_price_per_m2_distributed_medians(spark, data_root, monkeypatch, folder):
-    from tallyspark.operators import quantiles
-
+def test_monthly_price_per_m2_distributed_medians(spark, data_root, many_partitions, folder):
     base = f"{data_root}/{folder}"
-    # groups above five adverts take the distributed sort, the rest Spark's aggregate
-    monkeypatch.setattr(quantiles, "MAX_GROUP_ROWS", 5)
     assert_same(l.monthly_price_per_m2_job(spark, base), duck(base), l.MONTHLY_PRICE_PER_M2_SQL)
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_rooms_price_profile_distributed_medians(spark, data_root, monkeypatch, folder):
-    from tallyspark.operators import quantiles
-
+def test_rooms_price_profile_distributed_medians(spark, data_root, many_partitions, folder):
     base = f"{data_root}/{folder}"
-    # groups above five adverts take the distributed sort, the rest Spark's aggregate
-    monkeypatch.setattr(quantiles, "MAX_GROUP_ROWS", 5)
     assert_same(l.rooms_price_profile_job(spark, base), duck(base), l.ROOMS_PRICE_PROFILE_SQL)

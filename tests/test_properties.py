@@ -19,12 +19,12 @@ def _disc(vals, p):
 
 
 @SETTINGS
-@given(rows=values, cap=st.sampled_from([0, 1000]))
-def test_quantiles_match_numpy(spark, rows, cap):
+@given(rows=values)
+def test_quantiles_match_numpy(spark, rows):
     df = spark.createDataFrame([(g, float(v)) for g, v in rows], "g string, v double")
     probs = [0.1, 0.5, 0.99]
-    lin = {(r.g, r.q_index): r.value for r in exact_quantiles(df, "v", probs, ["g"], "linear", cap).collect()}
-    disc = {(r.g, r.q_index): r.value for r in exact_quantiles(df, "v", probs, ["g"], "discrete", cap).collect()}
+    lin = {(r.g, r.q_index): r.value for r in exact_quantiles(df, "v", probs, ["g"], "linear").collect()}
+    disc = {(r.g, r.q_index): r.value for r in exact_quantiles(df, "v", probs, ["g"], "discrete").collect()}
     groups = {}
     for g, v in rows:
         groups.setdefault(g, []).append(float(v))

@@ -6,7 +6,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tallyspark.operators.quantiles import exact_quantiles, quantile_columns
-from tallyspark.operators.ranking import equal_count_tiers, global_row_number, top_k
+from tallyspark.operators.ranking import PART_ID, equal_count_tiers, global_row_number, sorted_partitions, top_k
 
 
 def _disc(values, p):
@@ -59,24 +59,20 @@ def test_quantiles_match_numpy_with_hot_group(spark):
     probs = [0.01, 0.25, 0.5, 0.75, 0.9, 0.99]
     _check_groups(rows, exact_quantiles(df, "v", probs, ["g"], "linear").toPandas(),
                   exact_quantiles(df, "v", probs, ["g"], "discrete").toPandas(), probs)
-    # the sorted path for every group, and for the hot group only
-    for cap in (0, 100):
-        _check_groups(rows, exact_quantiles(df, "v", probs, ["g"], "linear", cap).toPandas(),
-                      exact_quantiles(df, "v", probs, ["g"], "discrete", cap).toPandas(), probs)
 
 
-def test_quantiles_with_more_large_groups_than_the_broadcast_limit(spark, monkeypatch):
-    from tallyspark.operators import quantiles
-
+def test_quantiles_of_groups_that_span_partitions(spark, many_partitions):
     rng = random.Random(4)
-    rows = [("hot", float(rng.choice([1, 2, 2, 3, 100]))) for _ in range(300)]
+    rows = [("hot", float(rng.randint(0, 5000))) for _ in range(3000)]
     rows += [(f"g{i % 7}", float(rng.randint(0, 50))) for i in range(140)] + [(None, 3.0), (None, 8.0)]
     df = spark.createDataFrame(rows, "g string, v double")
+    hot = sorted_partitions(df.distinct(), [F.col("g"), F.col("v")]).where("g = 'hot'")
+    assert hot.select(PART_ID).distinct().count() > 10
     probs = [0.1, 0.5, 0.9]
-    # every group is large and there are more of them than may be broadcast
-    monkeypatch.setattr(quantiles, "MAX_LARGE_GROUPS", 2)
-    _check_groups(rows, exact_quantiles(df, "v", probs, ["g"], "linear", 0).toPandas(),
-                  exact_quantiles(df, "v", probs, ["g"], "discrete", 0).toPandas(), probs)
+    _check_groups(rows, exact_quantiles(df, "v", probs, ["g"], "linear").toPandas(),
+                  exact_quantiles(df, "v", probs, ["g"], "discrete").toPandas(), probs)
+    whole = [v for _, v in rows]
+    assert quantile_columns(df, "v", {"q": 0.9}).first().q == float(np.quantile(whole, 0.9))
 
 
 def _check_groups(rows, lin, disc, probs):
@@ -101,8 +97,6 @@ def test_quantile_columns_whole_table(spark):
     assert row.med == 2.5
     row = quantile_columns(df, "v", {"med": 0.5}, method="discrete").first()
     assert row.med == 2.0
-    row = quantile_columns(df, "v", {"med": 0.5}, max_group_rows=0).first()
-    assert row.med == 2.5
     empty = df.where("v > 10")
     assert quantile_columns(empty, "v", {"med": 0.5}).first().med is None
 

@@ -33,12 +33,10 @@ def _got_gaps(res):
     return out
 
 
-def test_gap_days_both_paths(spark, monkeypatch):
+def test_gap_days_of_a_hot_player(spark):
     df = _events(spark)
     expected = _expected_gaps(df)
     assert _got_gaps(r.gap_days(df, "player", "d")) == expected
-    monkeypatch.setattr(r, "MAX_WINDOW_ROWS", 10)
-    assert _got_gaps(r.gap_days(df, "player", "d")) == expected
 
 
 def test_group_sizes_and_top(spark):
@@ -129,7 +127,7 @@ def test_impute_group_mean_matches_python(spark):
             assert (want is None and have is None) or abs(want - have) < 1e-9
 
 
-def test_previous_value_stitches_many_sorted_partitions(spark, monkeypatch):
+def test_previous_value_stitches_many_sorted_partitions(spark, many_partitions):
     rng = random.Random(8)
     rows = []
     # a hot entity spread over many partitions, small ones, a NULL entity and NULL values
@@ -143,15 +141,5 @@ def test_previous_value_stitches_many_sorted_partitions(spark, monkeypatch):
     for ent, seq, val in sorted(rows, key=lambda r: (r[0] is not None, r[0] or "", r[1])):
         expected[seq] = by_entity.get(ent, (False, None))[1] if ent in by_entity else None
         by_entity[ent] = (True, val)
-    monkeypatch.setattr(r, "MAX_WINDOW_ROWS", 5)
-    previous = spark.conf.get("spark.sql.shuffle.partitions")
-    coalesce = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
-    # many small sorted partitions, some possibly empty
-    spark.conf.set("spark.sql.shuffle.partitions", "64")
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        got = {x.seq: x.prev for x in r.previous_value(df, "ent", "seq", "val", "prev").collect()}
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", previous)
-        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", coalesce)
+    got = {x.seq: x.prev for x in r.previous_value(df, "ent", "seq", "val", "prev").collect()}
     assert got == expected

@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from tallyspark.plans import startups as st
 from tests.oracle import assert_same, duck
@@ -32,40 +33,43 @@ def test_matches_reference_sql(spark, data_root, folder, job, sql):
 
 def test_entity_split_writes_and_checks_keys(spark, data_root, scratch):
     export = spark.read.parquet(f"{data_root}/odd/company_rounds.parquet")
-    report = {r.table_name: r for r in st.write_entity_split(export, f"{scratch}/c", f"{scratch}/r", f"{scratch}/q").collect()}
-    assert report["companies"].nulls == 0 or not report["companies"].is_key
-    rounds = spark.read.parquet(f"{scratch}/r")
+    paths = [f"{scratch}/{name}" for name in ("companies", "rounds", "quarantine", "errors")]
+    report = {r.table_name: r for r in st.write_entity_split(export, *paths).collect()}
+    assert report["companies"].is_key and report["funding_rounds"].is_key
+    rounds = spark.read.parquet(paths[1])
     assert "round_company_id" in rounds.columns and dict(rounds.dtypes)["funded_at"] == "date"
-    bad = spark.read.parquet(f"{scratch}/q").collect()
-    assert all(r.funded_at is not None for r in bad)
+    assert all(r.funded_at is not None for r in spark.read.parquet(paths[2]).collect())
+    ids = export.where("company_id is not null").select("company_id").distinct().count()
+    assert spark.read.parquet(paths[0]).count() == ids
+    assert spark.read.parquet(paths[3]).where("table_name = 'companies' and id is not null").count() > 0
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_round_type_and_deal_year_medians_on_the_distributed_path(spark, data_root, monkeypatch, folder):
-    from tallyspark.operators import quantiles
+def test_differing_rows_of_a_company_are_errors(spark):
+    # made-up companies: 1 repeats exactly, 2 has differing rows, one has no id, one row has no company part
+    rows = [(1, "a", "web", 5.0), (1, "a", "web", 5.0), (2, "b", None, 7.0), (2, "b", "web", 3.0), (None, "c", "web", 1.0), (None, None, None, None)]
+    export = spark.createDataFrame(rows, "company_id long, name string, category_code string, funding_total double")
+    kinds = {"company_id": "long", "investment_rounds": "double", "funding_rounds": "double", "milestones": "double", "funding_round_id": "long",
+             "funded_company_id": "long", "participants": "double", "is_first_round": "double", "is_last_round": "double"}
+    missing = [c for c in (*st.COMPANY_COLUMNS, *st.ROUND_COLUMNS) if c not in export.columns]
+    export = export.select("*", *[F.lit(None).cast(kinds.get(c, "string")).alias(c) for c in missing])
+    assert {(r.company_id, r.funding_total) for r in st.split_companies(export).collect()} == {(1, 5.0), (2, 3.0)}
+    assert {tuple(r) for r in st.entity_errors(export).collect()} == {("companies", 2, 2), ("companies", None, 1)}
+
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_round_type_and_deal_year_medians_on_the_distributed_path(spark, data_root, many_partitions, folder):
     base = f"{data_root}/{folder}"
-    # groups above three values take the distributed sort
-    monkeypatch.setattr(quantiles, "MAX_GROUP_ROWS", 3)
     assert_same(st.funding_by_round_type_job(spark, base), duck(base), st.FUNDING_BY_ROUND_TYPE_SQL)
     assert_same(st.acquisitions_by_year_job(spark, base), duck(base), st.ACQUISITIONS_BY_YEAR_SQL)
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_country_funding_distributed_medians(spark, data_root, monkeypatch, folder):
-    from tallyspark.operators import quantiles
-
+def test_country_funding_distributed_medians(spark, data_root, many_partitions, folder):
     base = f"{data_root}/{folder}"
-    # countries above five companies take the distributed sort, the rest Spark's aggregate
-    monkeypatch.setattr(quantiles, "MAX_GROUP_ROWS", 5)
     assert_same(st.country_funding_job(spark, base), duck(base), st.COUNTRY_FUNDING_SQL)
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_time_to_acquisition_distributed_medians(spark, data_root, monkeypatch, folder):
-    from tallyspark.operators import quantiles
-
+def test_time_to_acquisition_distributed_medians(spark, data_root, many_partitions, folder):
     base = f"{data_root}/{folder}"
-    # categories above five deals take the distributed sort, the rest Spark's aggregate
-    monkeypatch.setattr(quantiles, "MAX_GROUP_ROWS", 5)
     assert_same(st.time_to_acquisition_job(spark, base), duck(base), st.TIME_TO_ACQUISITION_SQL)

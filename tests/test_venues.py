@@ -54,10 +54,7 @@ def test_narrowing_types(spark):
     assert narrow_numeric(empty, ["x"]).first().narrow_type == "tinyint"
 
 
-def test_box_stats_large_group_path(spark, data_root, monkeypatch):
-    from tallyspark.operators import quantiles
-
-    monkeypatch.setattr(quantiles, "MAX_GROUP_ROWS", 3)
+def test_box_stats_large_group_path(spark, data_root, many_partitions):
     base = f"{data_root}/odd"
     assert_same(v.seats_box_stats_job(spark, base), duck(base), v.SEATS_BOX_STATS_SQL)
     assert_same(v.category_profile_job(spark, base), duck(base), v.CATEGORY_PROFILE_SQL)
