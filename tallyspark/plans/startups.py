@@ -217,8 +217,7 @@ def top_categories_by_spread(export: DataFrame, acquisitions: DataFrame, k: int
 def funding_by_round_type(export: DataFrame) -> DataFrame:
     """Per round type: rounds, rounds with a known amount, total and median raised, first rounds.
 
-    The median is exact (interpolated); a round type with more than a million
-    amounts is cut by the distributed sort rather than one aggregate buffer.
+    The median is exact (interpolated).
     """
     rounds = split_rounds(export)
     keys = ["funding_round_type"]
