@@ -277,7 +277,7 @@ def monthly_price_per_m2(flats: DataFrame, adverts: DataFrame) -> DataFrame:
     """Per (locality, month of publication): priced adverts, exact median and mean price per m2.
 
     Flats are trimmed as for the other listing reports. The median is the
-    interpolated one (SQL percentile_cont); groups are sized first, and.
+    interpolated one (SQL percentile_cont).
     """
     priced = (
         trim_flats(flats)
