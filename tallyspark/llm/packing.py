@@ -37,30 +37,32 @@ PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
 def fill(space: int, lengths: list[int], counts: dict[int, int], steps: int = SEARCH_STEPS) -> list[int]:
     """The fullest set of pieces for ``space``; of equally full ones, the one with the largest pieces.
 
-    ``lengths`` are those in stock, ascending. The incumbent is the best-fit
-    filling (always the largest piece that fits). Branches go from large to
-    small pieces and are cut once even their full space could not waste less.
-    A filling to which a piece in stock could be added is dominated and never
-    finished before that piece is in.
+    ``lengths`` are those in stock, ascending. The first filling is the best fit
+    (always the largest piece that fits) and is finished whatever ``steps`` says.
+    A step takes all pieces of one length at once, so thousands of tiny pieces
+    cost no more than one. Branches go from large to small pieces and from many
+    to few of a length, and are cut once even their full space could not waste less.
     """
-    best: list[int] = []
+    best: list[tuple[int, int]] = []
     least_waste = space + 1
-    stack = [(space, len(lengths), [])]
-    while stack and steps and least_waste:
+    stack = [(space, len(lengths), 0, [])]  # space left, after so many pieces of the length at this index
+    while stack and least_waste and (steps > 0 or not best):
         steps -= 1
-        left, top, chosen = stack.pop()
-        k = min(bisect_right(lengths, left), top) - 1
-        while k >= 0 and chosen.count(lengths[k]) >= counts[lengths[k]]:
-            k -= 1
-        if k < 0:
-            if left < least_waste:
-                best, least_waste = chosen, left
+        left, k, n, chosen = stack.pop()
+        if left - _most(lengths, counts, k, left) >= least_waste:
             continue
-        # without this length: only worth it if smaller pieces can still beat the incumbent
-        if k and left - _most(lengths, counts, k, left) < least_waste:
-            stack.append((left, k, chosen))
-        stack.append((left - lengths[k], k + 1, [*chosen, lengths[k]]))
-    return best
+        if n:
+            stack.append((left + lengths[k], k, n - 1, chosen))
+            chosen = [*chosen, (lengths[k], n)]
+        k = min(bisect_right(lengths, left), k) - 1
+        while k >= 0 and not counts[lengths[k]]:
+            k -= 1
+        if k >= 0:
+            n = min(counts[lengths[k]], left // lengths[k])
+            stack.append((left - n * lengths[k], k, n, chosen))
+        elif left < least_waste:
+            best, least_waste = chosen, left
+    return [length for length, n in best for _ in range(n)]
 
 
 def _most(lengths: list[int], counts: dict[int, int], top: int, space: int) -> int:

@@ -104,6 +104,16 @@ def test_plan_uses_every_piece_once():
     assert used == histogram
 
 
+@pytest.mark.parametrize(
+    "histogram, sequences",
+    [({1: 100_000}, 25), ({2: 50_000, 1: 3}, 25), ({4000: 2, 3: 5000, 1: 90_000}, 28)],
+)
+def test_thousands_of_tiny_pieces_share_sequences(histogram, sequences):
+    plan = packing.plan(histogram)
+    assert sum(times for times, _ in plan) == sequences == -(-sum(k * n for k, n in histogram.items()) // 4096)
+    assert sum(times * sum(chosen) for times, chosen in plan) == sum(k * n for k, n in histogram.items())
+
+
 def test_token_files_round_trip(spark, docs, scratch):
     vocabulary = tokenizer_file("word_bpe_49k.json")
     whole = Tokenizer.from_buffer(vocabulary)
