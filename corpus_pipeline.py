@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.llm import near_duplicates, packing, quality, repeated_passages, toxicity
-from tallyspark.llm.common import new_folder, read_documents, tokenizer_file
+from tallyspark.llm.common import materialize, new_folder, read_documents, tokenizer_file
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -25,9 +25,25 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates, and all without words or id."""
-    dropped = near_duplicates.near_duplicates(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti")
+    """The row with the smallest id of each group of near duplicates, and all without words.
+
+    Rows are told apart by id and text: a text stays when another one with its
+    id goes. Of rows that repeat both, one stays at most, so that the passages
+    they share are not cut from every copy.
+    """
+    row = F.xxhash64("doc_id", "text")
+    found = near_duplicates.near_duplicates(docs.select(row.alias("doc_id"), "text"))
+    groups = found.groupBy(F.col("doc_id").alias("row")).agg(F.min("component_id").alias("component"), F.count(F.lit(1)).alias("n"))
+    rows = materialize(groups.join(docs.select(row.alias("row"), "doc_id").distinct(), "row"))
+    first = rows.groupBy("component").agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")).alias("first")).select("first.row")
+
+    same = F.xxhash64("d.doc_id", "d.text") == F.col("r.row")
+    kept = docs.alias("d").join(rows.join(first, "row", "left_anti").select("row").alias("r"), same, "left_anti")
+    repeated = materialize(rows.join(first, "row", "left_semi").where("n > 1").select("row"))
+    if repeated.isEmpty():
+        return kept
+    once = kept.alias("d").join(repeated.alias("r"), same, "left_anti")
+    return once.unionByName(kept.alias("d").join(repeated.alias("r"), same, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

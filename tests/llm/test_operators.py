@@ -11,6 +11,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tallyspark.llm import fingerprints, language, merge_replay, near_duplicates, packing, quality, repeated_passages, token_counts, token_files, toxicity, word_tokens
 from tallyspark.llm.common import tokenizer_file
 
@@ -51,6 +52,16 @@ def test_near_duplicates(docs, no_docs):
     assert near_duplicates.near_duplicates(no_docs).count() == 0
 
 
+def test_one_row_of_each_near_duplicate_group_stays(spark):
+    # invented rows: one repeated as it is, one id with two texts, copies without an id
+    other, alone = prose(200), prose(200)
+    rows = [(4, BASE), (4, BASE), (7, EDITED), (7, other), (9, alone), (9, alone), (None, BASE), (None, alone)]
+    docs = spark.createDataFrame([(k, t, "en", None, None, "x") for k, t in rows], SCHEMA)
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id, r.text) for r in kept.collect()) == [(4, BASE), (7, other), (9, alone)]
+
+
 @pytest.mark.parametrize("block", [20_000, 0])
 def test_repeated_passages_match_every_string(docs, monkeypatch, block):
     monkeypatch.setattr(repeated_passages, "BLOCK_PHRASES", max(block, 2))
