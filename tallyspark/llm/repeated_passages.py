@@ -180,7 +180,8 @@ def _by_hash(dictionary: DataFrame, length: int) -> DataFrame:
     strings = dictionary.select(
         "context", "phrase", "n", "data", F.explode(F.sequence(F.lit(0).cast("long"), F.col("high") - F.col("low"))).alias("first")
     ).withColumn("string", F.substring("data", F.col("first").cast("int") + 1, F.lit(length)))
-    keyed = strings.select("context", "phrase", "first", "n", F.xxhash64("string").alias("h1"), F.xxhash64("string", F.lit(1)).alias("h2"))
+    # the constant comes first: it seeds the second hash, which then reads the string anew
+    keyed = strings.select("context", "phrase", "first", "n", F.xxhash64("string").alias("h1"), F.xxhash64(F.lit(1), "string").alias("h2"))
     common = keyed.groupBy("h1", "h2").agg(F.sum("n").alias("total")).where("total > 1").drop("total")
     return keyed.join(common, ["h1", "h2"]).select("context", "phrase", "first", F.col("first").alias("last"))
 

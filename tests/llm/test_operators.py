@@ -80,6 +80,21 @@ def test_repeated_passages_match_every_string(docs, monkeypatch, block):
         assert (found[k].n_bytes, found[k].n_removed, found[k].kept_sha256) == (len(t), gone.sum(), hashlib.sha256(rest).hexdigest())
 
 
+def test_strings_with_one_equal_hash_stay_apart(spark):
+    # made-up bytes: the first eight differ, and the ones at 32 make up for it in a 64-bit xxHash with Spark's seed
+    p1, p2, word = 0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 2**64
+
+    def state(value):
+        mixed = (42 + p1 + p2 + value * p2) % word
+        return ((mixed << 31 | mixed >> 33) * p1) % word
+
+    strings = [b"".join(n.to_bytes(8, "little") for n in (v, 0, 0, 0, -state(v) * pow(p2, -1, word) % word)) + bytes(160) for v in (1, 2)]
+    rows = spark.createDataFrame([(1, k, 1, bytearray(s), 0, 0) for k, s in enumerate(strings)], "context long, phrase long, n long, data binary, low long, high long")
+    assert rows.select(F.xxhash64("data")).distinct().count() == 1
+    assert repeated_passages._by_hash(rows, 200).count() == 0
+    assert repeated_passages._by_hash(rows.union(rows), 200).count() == 4
+
+
 def test_cut_documents_keep_their_columns(docs, no_docs):
     cut = repeated_passages.without_repeated_passages(docs)
     assert cut.columns == docs.columns
