@@ -5,6 +5,8 @@ language and source, a minimum-covariance-determinant (MCD) estimate describes
 the bulk of the documents: the mean and covariance of the 75 % that lie
 closest to it. Junk does not move such an estimate, so a document far from it
 in Mahalanobis distance is rejected even when no single count looks extreme.
+A group of a few documents says little about itself, so its moments are blended
+with those of its language, by a weight that grows smoothly with its size.
 
 The estimate starts from medians and is improved by C-steps (measure distances,
 keep the closest 75 %, estimate again). A step is one aggregation of moments by
@@ -31,8 +33,8 @@ MAX_REPEAT_PERCENT = 50
 #: Share of a group's documents that the estimate describes.
 BULK = 0.75
 STEPS = 5
-#: Groups with fewer documents share one estimate per language.
-MIN_GROUP = 200
+#: Documents of a group that weigh as much in its estimate as its whole language does.
+EVEN_GROUP = 200
 #: Squared distance that one clean document in 100,000 exceeds (chi-squared, 5 degrees of freedom).
 CUTOFF = 30.86
 #: Factor that makes the covariance of the closest 75 % consistent for normal data in 5 dimensions.
@@ -98,7 +100,10 @@ def _squared_distance() -> Column:
 
 
 def _improve(bands: pd.DataFrame) -> pd.DataFrame:
-    """Center and inverse covariance of the closest share of one group, from moments by distance band."""
+    """Center, inverse covariance and products of the closest share of one group, from moments by distance band.
+
+    If the bands come with the moments of the language, these are blended in.
+    """
     bands = bands.sort_values("band")
     n = bands["n"].to_numpy(float)
     wanted = max(1.0, BULK * n.sum())
@@ -106,16 +111,23 @@ def _improve(bands: pd.DataFrame) -> pd.DataFrame:
     total = (n * share).sum()
     first = np.array([(np.stack(bands["sums"]) * share[:, None]).sum(axis=0)])[0] / total
     products = (np.stack(bands["products"]) * share[:, None]).sum(axis=0) / total
+    if "lang_center" in bands:
+        own = n.sum() / (n.sum() + EVEN_GROUP)
+        first = own * first + (1 - own) * np.asarray(bands["lang_center"].iloc[0])
+        products = own * products + (1 - own) * np.asarray(bands["lang_products"].iloc[0])
     covariance = np.diag([spread**2 for _, spread in STATISTICS.values()])
     for (i, j), product in zip(_PAIRS, products):
         value = CONSISTENCY * (product - first[i] * first[j])
         covariance[i, j] += value
         covariance[j, i] += value * (i != j)
-    return pd.DataFrame({"lang": [bands["lang"].iloc[0]], "pool": [bands["pool"].iloc[0]], "center": [first], "inverse": [np.linalg.inv(covariance).ravel()]})
+    return pd.DataFrame({"lang": [bands["lang"].iloc[0]], "pool": [bands["pool"].iloc[0]], "center": [first], "inverse": [np.linalg.inv(covariance).ravel()], "moments": [products]})
 
 
-def robust_estimates(statistics: DataFrame) -> DataFrame:
-    """MCD estimate per ``lang`` and ``pool``: ``center`` and ``inverse`` covariance."""
+def robust_estimates(statistics: DataFrame, languages: DataFrame | None = None) -> DataFrame:
+    """MCD estimate per ``lang`` and ``pool``: ``center``, ``inverse`` covariance and ``moments`` (mean products).
+
+    With ``languages``, the estimates of whole languages, those are blended in.
+    """
     spreads = [spread for _, spread in STATISTICS.values()]
     middle = [F.percentile_approx(name, 0.5).alias(name) for name in _NAMES]
     start = F.array(*[F.lit(1 / (s * s) if i == j else 0.0) for i, s in enumerate(spreads) for j in range(len(spreads))])
@@ -128,7 +140,10 @@ def robust_estimates(statistics: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n"), *[F.sum(F.col(a)).alias(f"s{i}") for i, a in enumerate(_NAMES)], *[F.sum(F.col(_NAMES[i]) * F.col(_NAMES[j])).alias(f"p{i}{j}") for i, j in _PAIRS])
             .select("lang", "pool", "band", "n", F.array(*[f"s{i}" for i in range(len(_NAMES))]).alias("sums"), F.array(*[f"p{i}{j}" for i, j in _PAIRS]).alias("products"))
         )
-        estimates = materialize(bands.groupBy("lang", "pool").applyInPandas(_improve, "lang string, pool string, center array<double>, inverse array<double>"))
+        if languages is not None:
+            # one row per language
+            bands = bands.join(F.broadcast(languages.select("lang", F.col("center").alias("lang_center"), F.col("moments").alias("lang_products"))), "lang")
+        estimates = materialize(bands.groupBy("lang", "pool").applyInPandas(_improve, "lang string, pool string, center array<double>, inverse array<double>, moments array<double>"))
     return estimates
 
 
@@ -147,11 +162,9 @@ def assess(docs: DataFrame) -> DataFrame:
         .withColumn("lang", F.coalesce("lang", F.lit("")))
         .withColumn("source", F.coalesce("source", F.lit("")))
     )
-    passed = counted.where("not base_failed")
-    sizes = passed.groupBy("lang", "source").agg((F.count(F.lit(1)) >= MIN_GROUP).alias("large"))
-    pooled = counted.join(sizes, ["lang", "source"], "left").withColumn("pool", F.when(F.col("large"), F.concat(F.lit("="), "source")).otherwise(F.lit("")))
-    statistics = pooled.withColumns({name: F.when(~F.col("base_failed"), F.expr(formula)) for name, (formula, _) in STATISTICS.items()})
-    estimates = robust_estimates(statistics.where("not base_failed"))
+    statistics = counted.withColumnRenamed("source", "pool").withColumns({name: F.when(~F.col("base_failed"), F.expr(formula)) for name, (formula, _) in STATISTICS.items()})
+    passed = statistics.where("not base_failed")
+    estimates = robust_estimates(passed, robust_estimates(passed.withColumn("pool", F.lit(""))))
     return (
         statistics.join(estimates, ["lang", "pool"], "left")
         .withColumn("distance", _squared_distance_or_null())

@@ -200,6 +200,14 @@ def test_quality_rejects_symbols_and_short_texts(spark):
     assert quality.assess(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_small_sources_are_judged_by_their_own_documents(spark):
+    # made-up texts: one source of the language writes with far longer words than the other
+    long_words = lambda: " ".join(a + b + c for a, b, c in zip(*(prose(150).split() for _ in range(3))))
+    rows = [(k, prose(150), "en", "plain", None, "x") for k in range(190)] + [(1000 + k, long_words(), "en", "terms", None, "x") for k in range(50)]
+    kept = {r.doc_id for r in quality.keep_good(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert kept == {r[0] for r in rows}
+
+
 def test_factorization_machine_learns_an_interaction():
     texts = [[0], [1], [0, 1], []] * 50  # only both terms together have the label
     rows = np.repeat(np.arange(200), [len(t) for t in texts])
