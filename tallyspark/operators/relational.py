@@ -117,10 +117,10 @@ def crosstab_shares(df: DataFrame, row: str, col: str, values: Sequence[str]) ->
     return shares.groupBy(row).pivot(col, list(values)).agg(F.first("_s"))
 
 
-def aggregate_all_levels(df: DataFrame, levels: DataFrame, key: str, measures: Sequence[Column]) -> DataFrame:
-    """Aggregates per key, with every level of ``levels`` present (empty ones get NULL/0 counts)."""
-    agg = df.groupBy(key).agg(*measures)
-    return levels.select(key).distinct().join(agg, key, "left")
+def aggregate_all_levels(df: DataFrame, levels: DataFrame, key: str | Sequence[str], measures: Sequence[Column]) -> DataFrame:
+    """Aggregates per key, with every level of ``levels`` present; the measures of empty ones are NULL."""
+    keys = [key] if isinstance(key, str) else list(key)
+    return join_null_safe(levels.select(*keys).distinct(), df.groupBy(*keys).agg(*measures), keys, "left")
 
 
 def first_non_null(df: DataFrame, value: str, by: Sequence[str], order: Column | str) -> DataFrame:

@@ -9,9 +9,9 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 # The raw tables of the six product areas, in their documented order.
 SOURCE_TABLES = (
@@ -30,7 +30,11 @@ SOURCE_TABLES = (
 )
 
 # Text that pandas-style CSV readers treat as missing.
-DEFAULT_MISSING_TOKENS = ("", "NA", "N/A", "NaN", "nan", "NULL", "null", "None", "#N/A", "n/a", "-NaN", "-nan")
+DEFAULT_MISSING_TOKENS = (
+    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
+)
+# Quotes inside quoted fields are doubled, and white space is part of the value.
+CSV_FORM = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 STORED_ORDER = "_stored_order"
 
@@ -70,18 +74,27 @@ def read_csv(
     schema: StructType | str | None = None,
     missing_tokens: Sequence[str] = DEFAULT_MISSING_TOKENS,
 ) -> DataFrame:
-    """Header CSV with quoted fields; listed tokens become NULL.
+    """Header CSV with quoted fields, line breaks included; listed tokens become NULL in every column.
+
+    Fields are read as text, so a token counts as missing whatever the column's
+    type is. With a schema the header must name its columns in order, and the
+    rest is cast: text that is no value of the type fails the read. Without one, every
+    column stays text, so dirty numeric columns can be coerced explicitly.
+    """
+    reader = spark.read.options(**CSV_FORM, multiLine=True)
+    if schema is None:
+        wanted = text = reader.csv(path).schema
+    else:
+        wanted = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
+        text = StructType([StructField(f.name, StringType()) for f in wanted])
+    df = reader.schema(text).option("enforceSchema", False).csv(path)
+    cells = [F.col(f"`{f.name}`") for f in wanted]
+    return df.select(*[F.when(~c.isin(list(missing_tokens)), c).cast(f.dataType).alias(f.name) for c, f in zip(cells, wanted)])
+
+
+def write_csv(df: DataFrame, path: str, rows_per_file: int = 500_000) -> None:
+    """Header CSV that ``read_csv`` reads back unchanged; NULL is an empty field.
 
-    Without a schema every column is read as text, so dirty numeric columns can
-    be coerced explicitly afterwards instead of failing the read.
+    A file with quoted line breaks is read by one task, so files stay small.
     """
-    reader = spark.read.option("header", True).option("escape", '"').option("multiLine", True)
-    df = reader.schema(schema).csv(path) if schema is not None else reader.csv(path)
-    tokens = list(missing_tokens)
-    cols: list[Column] = []
-    for field in df.schema.fields:
-        c = F.col(f"`{field.name}`")
-        if field.dataType.simpleString() == "string" and tokens:
-            c = F.when(c.isin(tokens), F.lit(None).cast("string")).otherwise(c)
-        cols.append(c.alias(field.name))
-    return df.select(*cols)
+    df.write.options(**CSV_FORM, maxRecordsPerFile=rows_per_file).csv(path)

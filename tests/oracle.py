@@ -11,7 +11,7 @@ import pandas as pd
 
 TABLES = (
     "players purchases partners delivery_log flats adverts app_sessions game_catalog venues venue_prices "
-    "company_rounds acquisitions"
+    "company_rounds acquisitions dishes people education"
 ).split()
 
 
