@@ -60,10 +60,9 @@ def pooled_ttest(
     return {"t_stat": t, "p_value": p, "reject": p <= F.lit(alpha)}
 
 
-def ceil_days(n_per_arm: float, mean_daily: Column, ratio: float = 1.0) -> Column:
-    """Days needed to collect both arms at the historical daily traffic."""
-    total = n_per_arm * (1 + ratio)
-    return F.ceil(F.lit(total) / mean_daily).cast("long")
+def ceil_days(n_per_arm: float, mean_daily: Column) -> Column:
+    """Days until two arms of ``n_per_arm`` users are full at the historical daily traffic."""
+    return F.ceil(F.lit(2 * n_per_arm) / mean_daily).cast("long")
 
 
 def arm_user_counts(sessions: DataFrame, arm: str, user: str, arms: tuple[str, str] = ("A", "B")) -> DataFrame:

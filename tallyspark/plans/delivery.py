@@ -18,6 +18,7 @@ from tallyspark.functions.expressions import ratio, round_half_up
 from tallyspark.operators.joins import join_null_safe
 from tallyspark.operators.quantiles import quantile_columns
 from tallyspark.operators.ranking import top_k
+from tallyspark.operators.relational import restrict_to_top
 from tallyspark.plans.sqlcheck import half_up
 from tallyspark.sources.tables import read_table
 
@@ -285,6 +286,33 @@ def top_partner_ltv(
     return best.select("rank", "rest_id", "chain", "type", round_half_up("_ltv", 2).alias("ltv"))
 
 
+def _dishes_of_leaders(log: DataFrame, partners: DataFrame, city_id: int, date_range, n_partners: int) -> DataFrame:
+    """Commission per dish of the top-earning restaurants."""
+    per_dish = _partner_sums(log, partners, city_id, date_range, "object_id")
+    return restrict_to_top(per_dish, "rest_id", F.sum("_commission"), n_partners)
+
+
+def top_dish_names(
+    log: DataFrame,
+    partners: DataFrame,
+    dishes: DataFrame,
+    city_id: int = DEFAULT_CITY,
+    date_range=DEFAULT_RANGE,
+    n_partners: int = 2,
+    k: int = 5,
+) -> DataFrame:
+    """As ``top_dish_ltv``, by the dishes' names, and whether they are spicy or have fish or meat.
+
+    Dishes of a restaurant with the same name and flags count together; those
+    missing from ``dishes`` are left out.
+    """
+    flags = ["name", "spicy", "fish", "meat"]
+    named = _dishes_of_leaders(log, partners, city_id, date_range, n_partners).join(dishes.select("rest_id", "object_id", *flags), ["rest_id", "object_id"])
+    sums = named.groupBy("chain", *flags).agg(F.sum("_commission").alias("_ltv"))
+    best = top_k(sums, [F.col("_ltv").desc_nulls_last(), *map(F.asc, ["name", "chain", *flags[1:]])], k)
+    return best.select("rank", "chain", *flags, round_half_up("_ltv", 2).alias("ltv"))
+
+
 def top_dish_ltv(
     log: DataFrame,
     partners: DataFrame,
@@ -294,15 +322,8 @@ def top_dish_ltv(
     k: int = 5,
 ) -> DataFrame:
     """Within the top-earning restaurants, the k dishes with most commission."""
-    per_dish = _partner_sums(log, partners, city_id, date_range, "object_id")
-    per_rest = per_dish.groupBy("rest_id").agg(F.sum("_commission").alias("_ltv"))
-    leaders = top_k(per_rest, [F.col("_ltv").desc_nulls_last(), F.col("rest_id").asc()], n_partners).select("rest_id")
-    # n_partners rows: a broadcast semi-join
-    dishes = (
-        per_dish.join(F.broadcast(leaders), "rest_id", "left_semi")
-        .groupBy("chain", "object_id")
-        .agg(F.sum("_commission").alias("_ltv"))
-    )
+    leading = _dishes_of_leaders(log, partners, city_id, date_range, n_partners)
+    dishes = leading.groupBy("chain", "object_id").agg(F.sum("_commission").alias("_ltv"))
     best = top_k(dishes, [F.col("_ltv").desc_nulls_last(), F.col("object_id").asc()], k)
     return best.select("rank", "chain", "object_id", round_half_up("_ltv", 2).alias("ltv"))
 
@@ -470,6 +491,10 @@ def top_dish_ltv_job(spark: SparkSession, base: str) -> DataFrame:
     return top_dish_ltv(_log(spark, base), read_table(spark, base, "partners"))
 
 
+def top_dish_names_job(spark: SparkSession, base: str) -> DataFrame:
+    return top_dish_names(_log(spark, base), read_table(spark, base, "partners"), read_table(spark, base, "dishes"))
+
+
 def cuisine_revenue_job(spark: SparkSession, base: str) -> DataFrame:
     return cuisine_revenue(_log(spark, base), read_table(spark, base, "partners"))
 
@@ -600,6 +625,17 @@ SELECT CAST(row_number() OVER (ORDER BY s DESC NULLS LAST, object_id) AS INTEGER
 FROM d ORDER BY s DESC NULLS LAST, object_id LIMIT 5
 """
 
+TOP_DISH_NAMES_SQL = f"""
+WITH {_PARTNER_LINES},
+r AS (SELECT rest_id, sum(revenue * commission) AS s FROM pl GROUP BY rest_id
+      ORDER BY s DESC NULLS LAST, rest_id LIMIT 2),
+d AS (SELECT chain, name, spicy, fish, meat, sum(revenue * commission) AS s FROM pl JOIN dishes USING (rest_id, object_id)
+      WHERE rest_id IN (SELECT rest_id FROM r) GROUP BY ALL)
+SELECT CAST(row_number() OVER (ORDER BY s DESC NULLS LAST, name, chain, spicy, fish, meat) AS INTEGER) AS rank,
+       chain, name, spicy, fish, meat, {half_up("s", 2)} AS ltv
+FROM d ORDER BY rank LIMIT 5
+"""
+
 CUISINE_REVENUE_SQL = f"""
 WITH {_LINES}
 SELECT p.type, l.city_id, count(DISTINCT l.rest_id) AS restaurants, count(DISTINCT l.order_id) AS orders,

@@ -15,6 +15,7 @@ from tallyspark.functions.expressions import add_days, ratio, round_half_up
 from tallyspark.operators.joins import join_null_safe
 from tallyspark.operators.quantiles import exact_quantiles, quantile_columns
 from tallyspark.operators.ranking import ensure_checkpoint_dir, top_k
+from tallyspark.operators.relational import attach_group_size
 from tallyspark.plans.sqlcheck import half_up
 from tallyspark.sources.tables import read_table
 
@@ -222,6 +223,30 @@ def seasonality(flats: DataFrame, adverts: DataFrame, town_type: str = TOWN_TYPE
     )
 
 
+def price_gap(flats: DataFrame, adverts: DataFrame) -> DataFrame:
+    """Each advert's price per square metre against the exact median of its peers.
+
+    Peers are the adverts of trimmed flats with the same locality, rooms and year
+    of publication, itself included; unknown rooms form their own groups. Medians come from
+    the distributed sort, and each group then is one row that is joined back,
+    so the main city's adverts stay spread over all tasks.
+    """
+    ensure_checkpoint_dir(flats)
+    year = F.year("first_day_exposition")
+    ads = (
+        trim_flats(flats)
+        .where(F.col("total_area") > 0)
+        .join(adverts, "id")
+        .select("id", F.struct("city_id", "rooms", year.alias("year")).alias("group"), ratio("last_price", "total_area").alias("price_per_m2"))
+        .checkpoint(eager=True)
+    )
+    medians = quantile_columns(ads, "price_per_m2", {"peer_median": 0.5}, ["group"], method="discrete")
+    gap = 100 * ratio(F.col("price_per_m2") - F.col("peer_median"), "peer_median")
+    return join_null_safe(attach_group_size(ads, "group", "peers"), medians, ["group"], "left").select(
+        "id", "group.*", "price_per_m2", "peers", "peer_median", gap.alias("gap_pct")
+    )
+
+
 def locality_ranking(flats: DataFrame, adverts: DataFrame, main_city: str = MAIN_CITY, k: int = 15) -> DataFrame:
     """The k localities outside the main city with most ads, with sale rate and medians."""
     ensure_checkpoint_dir(flats)
@@ -371,6 +396,10 @@ def listing_seasonality_job(spark: SparkSession, base: str) -> DataFrame:
     return seasonality(*_tables(spark, base))
 
 
+def price_gap_job(spark: SparkSession, base: str) -> DataFrame:
+    return price_gap(read_table(spark, base, "flats"), read_table(spark, base, "adverts"))
+
+
 def locality_ranking_job(spark: SparkSession, base: str) -> DataFrame:
     return locality_ranking(*_tables(spark, base))
 
@@ -444,6 +473,16 @@ WHERE total_area < area_p99 AND rooms < rooms_p99 AND balcony < balcony_p99
   AND ceiling_height < ceiling_p99 AND ceiling_height > ceiling_p01
 """
 
+LISTING_PRICE_GAP_SQL = f"""
+WITH {_TRIMMED_CTE}, ad AS (
+  SELECT t.id, t.city_id, t.rooms, year(a.first_day_exposition) AS year, a.last_price / t.total_area AS price_per_m2 FROM t JOIN adverts a ON a.id = t.id WHERE t.total_area > 0
+), peer AS (
+  SELECT city_id, rooms, year, count(*) AS peers, quantile_disc(price_per_m2, 0.5) AS peer_median FROM ad GROUP BY ALL
+)
+SELECT ad.*, peers, peer_median, 100 * (price_per_m2 - peer_median) / nullif(peer_median, 0) AS gap_pct
+FROM ad JOIN peer p ON p.city_id IS NOT DISTINCT FROM ad.city_id AND p.rooms IS NOT DISTINCT FROM ad.rooms AND p.year IS NOT DISTINCT FROM ad.year
+"""
+
 LISTING_TRIM_AUDIT_SQL = f"""
 WITH {_BOUNDS_CTE},
 k AS (SELECT f.type_id, {_KEEP} AS kept FROM flats f, b)

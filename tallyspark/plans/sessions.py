@@ -10,10 +10,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.functions.expressions import ratio, round_half_up
+from tallyspark.functions.stats import normal_cdf
 from tallyspark.operators.experiments import (
     arm_user_counts,
     ceil_days,
@@ -23,6 +24,7 @@ from tallyspark.operators.experiments import (
 )
 from tallyspark.operators.joins import join_null_safe
 from tallyspark.operators.ranking import top_k
+from tallyspark.operators.relational import pivot_distinct
 from tallyspark.plans.sqlcheck import half_up
 from tallyspark.sources.tables import read_table
 
@@ -185,7 +187,7 @@ def experiment_plan(
         "mean_daily_users",
         "n_per_arm",
         F.ceil("_n").cast("long").alias("n_per_arm_ceil"),
-        ceil_days(n, F.col("mean_daily_users"), ratio_).alias("duration_days"),
+        ceil_days(n, F.col("mean_daily_users")).alias("duration_days"),
     )
 
 
@@ -298,6 +300,59 @@ def daily_arm_good_rate(sessions: DataFrame, min_pages: int = GOOD_SESSION_PAGES
     )
 
 
+def users_by_device_and_arm(sessions: DataFrame, date_range=FIRST_TEST_DAY) -> DataFrame:
+    """Distinct test users per device in wide form, one column per arm; NULL where an arm has none."""
+    test = test_sessions(sessions.where(_date_range(date_range)))
+    return pivot_distinct(test, "device", "test_group", "user_id", ARMS).withColumnsRenamed({arm: f"users_{arm.lower()}" for arm in ARMS})
+
+
+def experiment_decision(sessions: DataFrame, min_pages: int = GOOD_SESSION_PAGES, alpha: float = 0.05) -> DataFrame:
+    """Whether to adopt arm B: one row with the arms, the lift of good sessions and its test by user.
+
+    A user's sessions are alike, so the standard error is that of a ratio over
+    users, not over sessions. Users seen in both arms are left out and counted. The split
+    test asks whether the arms could have equally many users. What can't be
+    computed, such as with a missing arm, is NULL, and B is then not adopted.
+    """
+    good = F.col("page_counter") >= min_pages
+    of = lambda arm, more=F.lit(True): F.count_if((F.col("test_group") == arm) & more)
+    users = test_sessions(sessions).groupBy("user_id").agg(*[c for arm in ARMS for c in (of(arm).alias(f"n_{arm}"), of(arm, good).alias(f"m_{arm}"))])
+    both = (F.col("n_A") > 0) & (F.col("n_B") > 0)
+
+    def sums(arm: str) -> list[Column]:
+        n, m = (F.when((F.col(f"n_{arm}") > 0) & ~both, F.col(f"{c}_{arm}")).cast("decimal(38,0)") for c in "nm")
+        totals = {"users": F.count(n), "sessions": F.sum(n), "good": F.sum(m), "mm": F.sum(m * m), "mn": F.sum(m * n), "nn": F.sum(n * n)}
+        return [F.coalesce(v, F.lit(0)).cast("decimal(38,0)").alias(f"{k}_{arm.lower()}") for k, v in totals.items()]
+
+    def variance(arm: str) -> Column:
+        n, m, mm, mn, nn = (F.col(f"{k}_{arm}") for k in ("sessions", "good", "mm", "mn", "nn"))
+        # whole numbers: exactly zero when all users have the same rate
+        squares = (n * n * mm - 2 * m * n * mn + m * m * nn).cast("double")
+        u = F.col(f"users_{arm}").cast("double")
+        return F.when(u > 1, u / (u - 1) * squares / F.pow(n.cast("double"), 4))
+
+    gap = F.col("users_a") - F.col("users_b")
+    split = ratio(gap * gap, F.col("users_a") + F.col("users_b"))
+    return (
+        users.agg(F.count_if(both).alias("excluded_users"), *sums("A"), *sums("B"))
+        .withColumns({"rate_a": ratio("good_a", "sessions_a"), "rate_b": ratio("good_b", "sessions_b"), "std_error": F.sqrt(variance("a") + variance("b"))})
+        .withColumn("z_stat", ratio(F.col("rate_a") - F.col("rate_b"), "std_error"))
+        .withColumns({"p_value": normal_cdf(F.col("z_stat")), "split_p_value": 2 * normal_cdf(-F.sqrt(split))})
+        .select(
+            "excluded_users",
+            *[F.col(c).cast("long").alias(c) for c in ("users_a", "users_b", "sessions_a", "sessions_b")],
+            "rate_a",
+            "rate_b",
+            (100 * (F.col("rate_b") - F.col("rate_a"))).alias("lift_pct"),
+            "std_error",
+            "z_stat",
+            "p_value",
+            "split_p_value",
+            F.coalesce((F.col("p_value") <= alpha) & (F.col("split_p_value") > alpha), F.lit(False)).alias("adopt"),
+        )
+    )
+
+
 def _arm_counts(test: DataFrame, by: list[str], min_pages: int) -> DataFrame:
     good = F.col("page_counter") >= min_pages
     aggs = [
@@ -345,6 +400,14 @@ def _s(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "app_sessions")
 
 
+def experiment_decision_job(spark: SparkSession, base: str) -> DataFrame:
+    return experiment_decision(_s(spark, base))
+
+
+def users_by_device_and_arm_job(spark: SparkSession, base: str) -> DataFrame:
+    return users_by_device_and_arm(_s(spark, base))
+
+
 def daily_registration_job(spark: SparkSession, base: str) -> DataFrame:
     return daily_registration(_s(spark, base))
 
@@ -478,6 +541,11 @@ u AS (SELECT user_id FROM s GROUP BY user_id ORDER BY count(*) DESC, user_id LIM
 SELECT s.* FROM s WHERE user_id IN (SELECT user_id FROM u)
 """
 
+USERS_BY_DEVICE_AND_ARM_SQL = """
+SELECT device, nullif(count(DISTINCT user_id) FILTER (test_group = 'A'), 0) AS users_a, nullif(count(DISTINCT user_id) FILTER (test_group = 'B'), 0) AS users_b
+FROM app_sessions WHERE test_group IN ('A', 'B') AND session_date = DATE '2025-10-14' GROUP BY device
+"""
+
 ARM_BALANCE_SQL = """
 WITH t AS (SELECT DISTINCT test_group, user_id FROM app_sessions
            WHERE test_group IN ('A', 'B') AND session_date BETWEEN DATE '2025-10-14' AND DATE '2025-10-14'),

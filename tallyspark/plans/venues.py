@@ -16,6 +16,7 @@ from tallyspark.operators.cleaning import dedupe_keep_first, narrow_numeric
 from tallyspark.operators.joins import join_null_safe
 from tallyspark.operators.quantiles import quantile_columns
 from tallyspark.operators.ranking import ensure_checkpoint_dir, top_k
+from tallyspark.operators.relational import crosstab_shares
 from tallyspark.operators.summaries import box_stats, describe, share_within
 from tallyspark.sources.tables import STORED_ORDER, read_table, with_stored_order
 
@@ -93,6 +94,12 @@ def chain_share(prepared: DataFrame) -> DataFrame:
     return per_cat.unionByName(overall).withColumn("chain_share", ratio("chain_venues", "venues"))
 
 
+def category_chain_shares(prepared: DataFrame) -> DataFrame:
+    """Shares of independent and chain venues per category in wide form; NULL where a category has none."""
+    shares = crosstab_shares(prepared.where(F.col("chain").isNotNull()), "category", "chain", [0, 1])
+    return shares.withColumnsRenamed({"0": "independent_share", "1": "chain_share"})
+
+
 def category_profile(prepared: DataFrame, measures=PROFILE_MEASURES) -> DataFrame:
     """Distribution of seats and rating per category (n, mean, std, quartiles)."""
     stacked = prepared.select(
@@ -276,6 +283,10 @@ def venue_numeric_narrowing_job(spark: SparkSession, base: str) -> DataFrame:
     return numeric_narrowing(*_tables(spark, base))
 
 
+def category_chain_shares_job(spark: SparkSession, base: str) -> DataFrame:
+    return category_chain_shares(_prepared(spark, base))
+
+
 def price_band_by_district_job(spark: SparkSession, base: str) -> DataFrame:
     return price_band_by_district(_prepared(spark, base))
 
@@ -410,6 +421,11 @@ FROM f JOIN v ON v.category = f.category AND v.seats IS NOT NULL
 GROUP BY f.category, q1, median, q3, lower_fence, upper_fence
 """
 
+CATEGORY_CHAIN_SHARES_SQL = f"""
+WITH {_PREPARED_CTE}
+SELECT category, nullif(avg(1 - chain), 0) AS independent_share, nullif(avg(chain), 0) AS chain_share FROM v WHERE chain IS NOT NULL GROUP BY category
+"""
+
 PRICE_BAND_BY_DISTRICT_SQL = f"""
 WITH {_PREPARED_CTE}
 SELECT district, price, count(*) AS venues,
