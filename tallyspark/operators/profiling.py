@@ -54,36 +54,26 @@ def null_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def column_profile(df: DataFrame, table_name: str) -> DataFrame:
-    """Per column: Spark type, rows, non-null, nulls, null share, distinct non-null values."""
-    cols = df.columns
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, c in enumerate(cols):
-        aggs.append(F.count(F.col(_q(c))).alias(f"_nn{i}"))
-        aggs.append(F.count_distinct(F.col(_q(c))).alias(f"_d{i}"))
-    wide = df.agg(*aggs)
-    types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
-    pairs = F.explode(
-        F.array(
-            *[
-                F.struct(
-                    F.lit(c).alias("column_name"),
-                    F.lit(types[c]).alias("data_type"),
-                    F.col(f"_nn{i}").alias("non_null"),
-                    F.col(f"_d{i}").alias("distinct_values"),
-                )
-                for i, c in enumerate(cols)
-            ]
-        )
-    )
-    return wide.select("_rows", pairs.alias("_p")).select(
-        F.lit(table_name).alias("table_name"),
-        F.col("_p.column_name").alias("column_name"),
-        F.col("_p.data_type").alias("data_type"),
-        F.col("_rows").alias("rows"),
-        F.col("_p.non_null").alias("non_null"),
-        (F.col("_rows") - F.col("_p.non_null")).alias("nulls"),
-        F.try_divide((F.col("_rows") - F.col("_p.non_null")).cast("double"), F.col("_rows")).alias("null_share"),
-        F.col("_p.distinct_values").alias("distinct_values"),
+    """Per column: Spark type, rows, non-null, nulls, null share, distinct non-null values.
+
+    Each column has its own narrow aggregate. Together they read every column
+    once, and no row is copied for each distinct count.
+    """
+    n, known = F.count(F.lit(1)), F.count("v")
+    return _union(
+        [
+            df.select(F.col(_q(f.name)).alias("v")).agg(
+                F.lit(table_name).alias("table_name"),
+                F.lit(f.name).alias("column_name"),
+                F.lit(f.dataType.simpleString()).alias("data_type"),
+                n.alias("rows"),
+                known.alias("non_null"),
+                (n - known).alias("nulls"),
+                F.try_divide((n - known).cast("double"), n).alias("null_share"),
+                F.count_distinct("v").alias("distinct_values"),
+            )
+            for f in df.schema.fields
+        ]
     )
 
 

@@ -15,6 +15,7 @@ from tallyspark.operators.cleaning import impute_group_mean, normalize_columns,
 from tallyspark.operators.joins import join_null_safe
 from tallyspark.operators.ranking import top_k
 from tallyspark.operators.summaries import share_within
+from tallyspark.sources.published import publish, tables_folder
 from tallyspark.sources.tables import read_table
 
 CLEAN_COLUMNS = (
@@ -67,7 +68,7 @@ def clean_catalog(raw: DataFrame) -> DataFrame:
     return _filled(_imputed(raw)).select(*CLEAN_COLUMNS).dropDuplicates()
 
 
-def cleaning_audit(raw: DataFrame) -> DataFrame:
+def cleaning_audit(raw: DataFrame, cleaned: DataFrame | None = None) -> DataFrame:
     """Rows before and after cleaning, with what each step removed.
 
     One aggregate over the raw rows counts them and the rows with a name and
@@ -78,9 +79,9 @@ def cleaning_audit(raw: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("_before"),
         F.count_if(F.col("name").isNotNull() & F.col("genre").isNotNull()).alias("_kept"),
     )
-    cleaned = clean_catalog(raw).agg(F.count(F.lit(1)).alias("_after"))
+    after_rows = (clean_catalog(raw) if cleaned is None else cleaned).agg(F.count(F.lit(1)).alias("_after"))
     before, kept_n, after = F.col("_before"), F.col("_kept"), F.col("_after")
-    return join_null_safe(steps, cleaned, []).select(
+    return join_null_safe(steps, after_rows, []).select(
         before.alias("rows_before"),
         after.alias("rows_after"),
         (before - after).alias("removed"),
@@ -90,10 +91,11 @@ def cleaning_audit(raw: DataFrame) -> DataFrame:
     )
 
 
-def write_clean_catalog(raw: DataFrame, target: str) -> DataFrame:
-    """Write the cleaned catalogue and return the cleaning audit."""
-    clean_catalog(raw).write.mode("errorifexists").parquet(target)
-    return cleaning_audit(raw)
+def build_catalog(raw: DataFrame, folder: str) -> DataFrame:
+    """Publish the cleaned catalogue and the cleaning audit; return the catalogue."""
+    cleaned = publish(clean_catalog(raw), f"{folder}/game_catalog")
+    publish(cleaning_audit(raw, cleaned), f"{folder}/game_catalog_audit")
+    return cleaned
 
 
 def duplicate_report(raw: DataFrame) -> DataFrame:
@@ -223,7 +225,7 @@ def _raw(spark: SparkSession, base: str) -> DataFrame:
 
 
 def catalog_clean_job(spark: SparkSession, base: str) -> DataFrame:
-    return clean_catalog(_raw(spark, base))
+    return build_catalog(_raw(spark, base), tables_folder(spark))
 
 
 def catalog_cleaning_audit_job(spark: SparkSession, base: str) -> DataFrame:

@@ -20,6 +20,7 @@ from tallyspark.operators.quantiles import quantile_columns
 from tallyspark.operators.ranking import top_k
 from tallyspark.operators.relational import restrict_to_top
 from tallyspark.plans.sqlcheck import half_up
+from tallyspark.sources.published import publish, tables_folder
 from tallyspark.sources.tables import read_table
 
 DEFAULT_CITY = 1
@@ -133,15 +134,10 @@ def order_quarantine(log: DataFrame) -> DataFrame:
     return log.where((F.col("event") == "order") & (F.col("order_id").isNull() | F.col("rest_id").isNull()))
 
 
-def write_delivery_orders(log: DataFrame, target: str, quarantine: str) -> dict[str, int]:
-    """Write the order table partitioned by log_date and the rejected lines beside it."""
-    delivery_orders(log).write.mode("errorifexists").partitionBy("log_date").parquet(target)
-    order_quarantine(log).write.mode("errorifexists").parquet(quarantine)
-    spark = log.sparkSession
-    return {
-        "orders": spark.read.parquet(target).count(),
-        "quarantined": spark.read.parquet(quarantine).count(),
-    }
+def build_delivery_orders(log: DataFrame, folder: str) -> DataFrame:
+    """Publish the order table by day, and the lines that can't form an order; return the orders."""
+    publish(order_quarantine(log), f"{folder}/delivery_orders_quarantine")
+    return publish(delivery_orders(log), f"{folder}/delivery_orders", ["log_date"])
 
 
 # ---------------------------------------------------------------- daily metrics
@@ -444,7 +440,7 @@ def _log(spark: SparkSession, base: str) -> DataFrame:
 
 
 def delivery_orders_job(spark: SparkSession, base: str) -> DataFrame:
-    return delivery_orders(_log(spark, base))
+    return build_delivery_orders(_log(spark, base), tables_folder(spark))
 
 
 def daily_ordering_users_job(spark: SparkSession, base: str) -> DataFrame:

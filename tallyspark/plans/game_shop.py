@@ -19,6 +19,7 @@ from tallyspark.operators.quantiles import quantile_columns
 from tallyspark.operators.ranking import ensure_checkpoint_dir, equal_count_tiers
 from tallyspark.operators.relational import gap_days
 from tallyspark.plans.sqlcheck import TRANSACTIONS_CTE, half_up
+from tallyspark.sources.published import publish, tables_folder
 from tallyspark.sources.tables import read_table
 
 # Player code columns profiled for their distinct values.
@@ -409,6 +410,12 @@ def player_key_report(players: DataFrame) -> DataFrame:
     return key_check(players, "id", "players")
 
 
+def build_data_profile(players: DataFrame, purchases: DataFrame, folder: str) -> DataFrame:
+    """Publish the profile and whether the player id is a key; return the profile."""
+    publish(player_key_report(players), f"{folder}/player_key")
+    return publish(player_data_profile(players, purchases), f"{folder}/player_data_profile")
+
+
 def player_code_values(players: DataFrame) -> DataFrame:
     return value_frequencies(players, PLAYER_CODE_COLUMNS, "players")
 
@@ -470,44 +477,24 @@ def purchases_ingest(purchases: DataFrame, players: DataFrame) -> DataFrame:
     return flag_known_players(clean_purchase_columns(transactions(purchases)), players)
 
 
-def ingest_report(purchases: DataFrame, players: DataFrame) -> DataFrame:
-    """Rows read, repeated rows dropped and rows of unknown players."""
-    clean = purchases_ingest(purchases, players)
+def ingest_report(purchases: DataFrame, table: DataFrame) -> DataFrame:
+    """Rows read, repeated rows dropped and rows of unknown players, for the purchase table made from ``purchases``."""
     read = purchases.select(F.count(F.lit(1))).scalar()
-    return clean.agg(
+    return table.agg(
         F.count(F.lit(1)).alias("rows_written"), F.count_if(~F.col("known_player")).alias("unknown_player_rows")
     ).select(read.alias("rows_read"), (read - F.col("rows_written")).alias("repeats_dropped"), "rows_written", "unknown_player_rows")
 
 
-def publish_purchases(purchases: DataFrame, players: DataFrame, target: str) -> str:
-    """Write a new version of the purchase table, partitioned by month; return its folder.
+def build_purchases(purchases: DataFrame, players: DataFrame, folder: str) -> DataFrame:
+    """Publish the purchase table by month, and the report; return the table.
 
-    Each run writes a fresh ``version=<time>-<id>`` folder and readers take the
-    newest complete one (``read_published``), so a rerun replaces the table
-    atomically and a failed run is never visible.
+    Readers take the newest finished version, so a rerun replaces the table at
+    once and a failed run is never visible.
     """
-    import time
-    import uuid
-
-    version = f"{target.rstrip('/')}/version={int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
-    table = purchases_ingest(purchases, players).withColumn("purchase_month", F.trunc("purchase_date", "month"))
-    table.write.mode("errorifexists").partitionBy("purchase_month").parquet(version)
-    return version
-
-
-def read_published(spark: SparkSession, target: str) -> DataFrame:
-    """The newest complete version written by ``publish_purchases``."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(target)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    versions = sorted(
-        st.getPath().getName() for st in fs.listStatus(root)
-        if st.isDirectory() and st.getPath().getName().startswith("version=")
-        and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))
-    )
-    if not versions:
-        raise FileNotFoundError(f"no complete version under {target}")
-    return spark.read.parquet(f"{target.rstrip('/')}/{versions[-1]}").select(*PURCHASE_TABLE_COLUMNS)
+    by_month = purchases_ingest(purchases, players).withColumn("purchase_month", F.trunc("purchase_date", "month"))
+    table = publish(by_month, f"{folder}/purchases", ["purchase_month"]).drop("purchase_month")
+    publish(ingest_report(purchases, table), f"{folder}/purchases_report")
+    return table
 
 
 # ---------------------------------------------------------------- jobs
@@ -582,7 +569,7 @@ def daily_buyers_approx_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def player_data_profile_job(spark: SparkSession, base: str) -> DataFrame:
-    return player_data_profile(*_read(spark, base, "players", "purchases"))
+    return build_data_profile(*_read(spark, base, "players", "purchases"), tables_folder(spark))
 
 
 def player_code_values_job(spark: SparkSession, base: str) -> DataFrame:
@@ -602,7 +589,7 @@ def purchase_gap_days_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def purchases_ingest_job(spark: SparkSession, base: str) -> DataFrame:
-    return purchases_ingest(*_read(spark, base, "purchases", "players"))
+    return build_purchases(*_read(spark, base, "purchases", "players"), tables_folder(spark))
 
 
 # ---------------------------------------------------------------- reference SQL

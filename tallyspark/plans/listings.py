@@ -17,6 +17,7 @@ from tallyspark.operators.quantiles import exact_quantiles, quantile_columns
 from tallyspark.operators.ranking import ensure_checkpoint_dir, top_k
 from tallyspark.operators.relational import attach_group_size
 from tallyspark.plans.sqlcheck import half_up
+from tallyspark.sources.published import publish, tables_folder
 from tallyspark.sources.tables import read_table
 
 MAIN_CITY = "U6YB"
@@ -93,11 +94,10 @@ def trim_audit(flats: DataFrame) -> DataFrame:
     )
 
 
-def write_trimmed_flats(flats: DataFrame, target: str) -> DataFrame:
-    """Write the trimmed flats and return the bounds used, for the audit trail."""
-    bounds = trim_bounds(flats)
-    trim_flats(flats, bounds).write.mode("errorifexists").parquet(target)
-    return bounds
+def build_trimmed_flats(flats: DataFrame, folder: str) -> DataFrame:
+    """Publish the trimmed flats and the bounds used; return the flats."""
+    bounds = publish(trim_bounds(flats), f"{folder}/flats_trimmed_bounds")
+    return publish(trim_flats(flats, bounds), f"{folder}/flats_trimmed")
 
 
 # ---------------------------------------------------------------- enriched adverts
@@ -124,11 +124,11 @@ def orphan_adverts(flats: DataFrame, adverts: DataFrame) -> DataFrame:
     return adverts.join(flats.select("id"), "id", "left_anti")
 
 
-def write_enriched_listings(flats: DataFrame, adverts: DataFrame, target: str, quarantine: str) -> None:
-    enriched_listings(flats, adverts).withColumn("publication_year", F.year("first_day_exposition")).write.mode(
-        "errorifexists"
-    ).partitionBy("publication_year").parquet(target)
-    orphan_adverts(flats, adverts).write.mode("errorifexists").parquet(quarantine)
+def build_enriched_listings(flats: DataFrame, adverts: DataFrame, folder: str) -> DataFrame:
+    """Publish the enriched adverts by year of publication, and those whose flat is missing; return the former."""
+    publish(orphan_adverts(flats, adverts), f"{folder}/listings_enriched_quarantine")
+    by_year = enriched_listings(flats, adverts).withColumn("publication_year", F.year("first_day_exposition"))
+    return publish(by_year, f"{folder}/listings_enriched", ["publication_year"]).drop("publication_year")
 
 
 def _closed_town_ads(flats: DataFrame, adverts: DataFrame, town_type: str) -> DataFrame:
@@ -373,7 +373,7 @@ def listing_trim_bounds_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def listing_outlier_trim_job(spark: SparkSession, base: str) -> DataFrame:
-    return trim_flats(read_table(spark, base, "flats"))
+    return build_trimmed_flats(read_table(spark, base, "flats"), tables_folder(spark))
 
 
 def listing_outlier_trim_strict_job(spark: SparkSession, base: str) -> DataFrame:
@@ -385,7 +385,7 @@ def listing_trim_audit_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def listing_enriched_build_job(spark: SparkSession, base: str) -> DataFrame:
-    return enriched_listings(*_tables(spark, base))
+    return build_enriched_listings(read_table(spark, base, "flats"), read_table(spark, base, "adverts"), tables_folder(spark))
 
 
 def listing_duration_segments_job(spark: SparkSession, base: str) -> DataFrame:

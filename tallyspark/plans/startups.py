@@ -18,6 +18,7 @@ from tallyspark.operators.quantiles import quantile_columns
 from tallyspark.operators.ranking import top_k
 from tallyspark.operators.sets import join_key_fitness, overlap_counts
 from tallyspark.operators.summaries import describe
+from tallyspark.sources.published import publish, tables_folder
 from tallyspark.sources.tables import read_table
 
 COMPANY_COLUMNS = (
@@ -103,16 +104,15 @@ def entity_key_report(export: DataFrame) -> DataFrame:
     )
 
 
-def write_entity_split(export: DataFrame, companies: str, rounds: str, quarantine: str, errors: str) -> DataFrame:
-    """Write both entity tables, the quarantined rows and the key errors; return the key report."""
-    split_companies(export).write.mode("errorifexists").parquet(companies)
-    split_rounds(export).write.mode("errorifexists").parquet(rounds)
-    round_date_quarantine(export).write.mode("errorifexists").parquet(quarantine)
-    entity_errors(export).write.mode("errorifexists").parquet(errors)
-    spark = export.sparkSession
-    return key_check(spark.read.parquet(companies), "company_id", "companies").unionByName(
-        key_check(spark.read.parquet(rounds), "funding_round_id", "funding_rounds")
-    )
+def build_entity_split(export: DataFrame, folder: str) -> DataFrame:
+    """Publish both entity tables, the rows with impossible dates, the key errors and the key report; return the companies."""
+    companies = publish(split_companies(export), f"{folder}/companies")
+    rounds = publish(split_rounds(export), f"{folder}/funding_rounds")
+    publish(round_date_quarantine(export), f"{folder}/funding_rounds_quarantine")
+    publish(entity_errors(export), f"{folder}/startup_key_errors")
+    keys = key_check(companies, "company_id", "companies").unionByName(key_check(rounds, "funding_round_id", "funding_rounds"))
+    publish(keys, f"{folder}/startup_keys")
+    return companies
 
 
 # ---------------------------------------------------------------- funding
@@ -354,7 +354,7 @@ def _a(spark: SparkSession, base: str) -> DataFrame:
 
 
 def startup_entity_split_job(spark: SparkSession, base: str) -> DataFrame:
-    return split_companies(_x(spark, base))
+    return build_entity_split(read_table(spark, base, "company_rounds"), tables_folder(spark))
 
 
 def funded_company_profile_job(spark: SparkSession, base: str) -> DataFrame:

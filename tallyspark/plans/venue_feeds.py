@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.sources.published import new_version, publish, table_folder
+from tallyspark.sources.published import new_version, publish, tables_folder
 from tallyspark.sources.tables import read_csv, read_table, write_csv
 
 VENUE_SCHEMA = "id string, name string, address string, district string, category string, hours string, rating double, chain int, seats double"
@@ -86,7 +86,7 @@ def unknown_schedules(venues: DataFrame) -> DataFrame:
 
 def venues_csv_import_job(spark: SparkSession, base: str) -> DataFrame:
     """Export the venues as CSV and load them from there."""
-    path = new_version(table_folder(spark, "venues_csv"))
+    path = new_version(f"{tables_folder(spark)}/venues_csv")
     write_csv(read_table(spark, base, "venues"), path)
     return import_venues(spark, path)
 
@@ -94,7 +94,7 @@ def venues_csv_import_job(spark: SparkSession, base: str) -> DataFrame:
 def venue_opening_hours_job(spark: SparkSession, base: str) -> DataFrame:
     """Opening hours; venues with an unknown form of schedule go to quarantine."""
     venues = read_table(spark, base, "venues")
-    publish(unknown_schedules(venues), table_folder(spark, "venue_schedules_quarantine"))
+    publish(unknown_schedules(venues), f"{tables_folder(spark)}/venue_schedules_quarantine")
     return opening_hours(venues)
 
 

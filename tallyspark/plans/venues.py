@@ -18,6 +18,7 @@ from tallyspark.operators.quantiles import quantile_columns
 from tallyspark.operators.ranking import ensure_checkpoint_dir, top_k
 from tallyspark.operators.relational import crosstab_shares
 from tallyspark.operators.summaries import box_stats, describe, share_within
+from tallyspark.sources.published import publish, tables_folder
 from tallyspark.sources.tables import STORED_ORDER, read_table, with_stored_order
 
 FOCUS_DISTRICT = "Соборный округ"
@@ -50,12 +51,13 @@ def prepare_venues(venues: DataFrame, prices: DataFrame) -> DataFrame:
     return _prepared_with_order(venues, prices).select(*PREPARED_COLUMNS)
 
 
-def write_prepared_venues(venues: DataFrame, prices: DataFrame, target: str) -> DataFrame:
-    """Write the prepared table; return how many repeated venues were removed."""
-    prepared = prepare_venues(venues, prices)
-    prepared.write.mode("errorifexists").parquet(target)
-    kept = venues.sparkSession.read.parquet(target).select(F.count(F.lit(1))).scalar()
-    return venues.agg(F.count(F.lit(1)).alias("venues")).select("venues", (F.col("venues") - kept).alias("repeats_removed"))
+def build_venues(venues: DataFrame, prices: DataFrame, folder: str) -> DataFrame:
+    """Publish the prepared table and how many repeated venues were removed; return the table."""
+    prepared = publish(prepare_venues(venues, prices), f"{folder}/venues_prepared")
+    kept = prepared.select(F.count(F.lit(1))).scalar()
+    report = venues.agg(F.count(F.lit(1)).alias("venues")).select("venues", (F.col("venues") - kept).alias("repeats_removed"))
+    publish(report, f"{folder}/venues_prepared_report")
+    return prepared
 
 
 def venue_distribution(prepared: DataFrame, focus: str = FOCUS_DISTRICT) -> DataFrame:
@@ -228,7 +230,7 @@ def _prepared(spark: SparkSession, base: str) -> DataFrame:
 
 
 def venues_prepare_job(spark: SparkSession, base: str) -> DataFrame:
-    return _prepared(spark, base)
+    return build_venues(*_tables(spark, base), tables_folder(spark))
 
 
 def venue_distribution_job(spark: SparkSession, base: str) -> DataFrame:

@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyspark.session import checkpoint_dir
 
 
-def table_folder(spark: SparkSession, name: str) -> str:
-    """Where jobs keep the versions of table ``name``, in the shared folder of the session."""
-    return f"{checkpoint_dir(spark)}/tables/{name}"
+def tables_folder(spark: SparkSession) -> str:
+    """Where jobs keep the tables that they build, in the shared folder of the session."""
+    return f"{checkpoint_dir(spark)}/tables"
 
 
 def new_version(target: str) -> str:
@@ -25,8 +25,14 @@ def new_version(target: str) -> str:
 
 
 def publish(table: DataFrame, target: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write ``table`` as a new version and read that version back."""
+    """Write ``table`` as a new version and read that version back.
+
+    With partition columns, each partition is first gathered into few files;
+    adaptive execution splits the large ones over several tasks.
+    """
     version = new_version(target)
+    if partition_by:
+        table = table.hint("rebalance", *partition_by)
     table.write.partitionBy(*partition_by).parquet(version)
     return table.sparkSession.read.schema(table.schema).parquet(version).select(*table.columns)
 

@@ -1,6 +1,7 @@
 import pytest
 
 from tallyspark.plans import delivery as d
+from tallyspark.sources.published import read_published
 from tests.oracle import assert_same, duck
 
 CASES = [
@@ -33,10 +34,12 @@ def test_matches_reference_sql(spark, data_root, folder, job, sql):
 
 def test_orders_written_with_quarantine(spark, data_root, scratch):
     log = spark.read.parquet(f"{data_root}/odd/delivery_log.parquet")
-    report = d.write_delivery_orders(log, f"{scratch}/orders", f"{scratch}/quarantine")
-    assert report["orders"] == d.delivery_orders(log).count()
-    assert report["quarantined"] == d.order_quarantine(log).count()
-    assert "log_date" in spark.read.parquet(f"{scratch}/orders").columns
+    for _ in range(2):  # a second run replaces the first
+        orders = d.build_delivery_orders(log, scratch)
+        assert orders.count() == d.delivery_orders(log).count()
+    assert read_published(spark, f"{scratch}/delivery_orders_quarantine").count() == d.order_quarantine(log).count() > 0
+    assert orders.dtypes == d.delivery_orders(log).dtypes
+    assert any("log_date=" in name for name in orders.inputFiles())
 
 
 def test_partner_sums_equal_line_level_join(spark):

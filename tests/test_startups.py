@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyspark.plans import startups as st
+from tallyspark.sources.published import read_published
 from tests.oracle import assert_same, duck
 
 CASES = [
@@ -33,15 +34,16 @@ def test_matches_reference_sql(spark, data_root, folder, job, sql):
 
 def test_entity_split_writes_and_checks_keys(spark, data_root, scratch):
     export = spark.read.parquet(f"{data_root}/odd/company_rounds.parquet")
-    paths = [f"{scratch}/{name}" for name in ("companies", "rounds", "quarantine", "errors")]
-    report = {r.table_name: r for r in st.write_entity_split(export, *paths).collect()}
+    st.build_entity_split(export, scratch)
+    names = ("companies", "funding_rounds", "funding_rounds_quarantine", "startup_key_errors", "startup_keys")
+    companies, rounds, quarantine, errors, keys = (read_published(spark, f"{scratch}/{name}") for name in names)
+    report = {r.table_name: r for r in keys.collect()}
     assert report["companies"].is_key and report["funding_rounds"].is_key
-    rounds = spark.read.parquet(paths[1])
     assert "round_company_id" in rounds.columns and dict(rounds.dtypes)["funded_at"] == "date"
-    assert all(r.funded_at is not None for r in spark.read.parquet(paths[2]).collect())
+    assert all(r.funded_at is not None for r in quarantine.collect())
     ids = export.where("company_id is not null").select("company_id").distinct().count()
-    assert spark.read.parquet(paths[0]).count() == ids
-    assert spark.read.parquet(paths[3]).where("table_name = 'companies' and id is not null").count() > 0
+    assert companies.count() == ids
+    assert errors.where("table_name = 'companies' and id is not null").count() > 0
 
 
 def test_differing_rows_of_a_company_are_errors(spark):

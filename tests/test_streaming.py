@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.plans import delivery, game_shop
 from tallyspark.streaming import jobs
+from tallyspark.sources.published import read_published
 from tests.oracle import assert_same, duck
 
 
@@ -86,12 +87,13 @@ def test_purchases_ingest_matches_reference(spark, data_root, folder):
 def test_publish_is_versioned(spark, data_root, scratch):
     base = f"{data_root}/odd"
     p, pl = spark.read.parquet(f"{base}/purchases.parquet"), spark.read.parquet(f"{base}/players.parquet")
-    first = game_shop.publish_purchases(p, pl, f"{scratch}/table")
-    second = game_shop.publish_purchases(p, pl, f"{scratch}/table")
-    assert first != second
-    current = game_shop.read_published(spark, f"{scratch}/table")
+    first = game_shop.build_purchases(p, pl, scratch).inputFiles()
+    second = game_shop.build_purchases(p, pl, scratch).inputFiles()
+    assert not set(first) & set(second)
+    current = read_published(spark, f"{scratch}/purchases")
     assert current.count() == p.select("transaction_id").distinct().count()
-    rep = game_shop.ingest_report(p, pl).first()
+    assert set(current.inputFiles()) == set(second)
+    rep = read_published(spark, f"{scratch}/purchases_report").first()
     assert rep.rows_read == p.count() and rep.rows_written + rep.repeats_dropped == rep.rows_read
 
 
