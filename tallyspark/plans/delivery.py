@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tallyspark.functions.expressions import ratio, round_half_up
 from tallyspark.operators.joins import join_null_safe
 from tallyspark.operators.quantiles import quantile_columns
-from tallyspark.operators.ranking import top_k
+from tallyspark.operators.ranking import ensure_checkpoint_dir, top_k
 from tallyspark.operators.relational import restrict_to_top
 from tallyspark.plans.sqlcheck import half_up
 from tallyspark.sources.published import publish, tables_folder
@@ -77,10 +77,10 @@ def order_size_profile(log: DataFrame) -> DataFrame:
     Orders (one row per order, its city the smallest on its lines), the mean
     dish lines per order, the share of orders with more than one line, and the
     mean and exact (interpolated) median order value; an order with no priced
-    line has no value. The median is sized per city first, so the main city's
-    orders are cut by the distributed sort once they pass the aggregate bound.
+    line has no value. The orders are put together once, for the means and the medians.
     """
-    orders = delivery_orders(log).select("city_id", "lines", "revenue")
+    ensure_checkpoint_dir(log)
+    orders = delivery_orders(log).select("city_id", "lines", "revenue").checkpoint(eager=True)
     stats = orders.groupBy("city_id").agg(
         F.count(F.lit(1)).alias("orders"),
         F.avg("lines").alias("mean_lines"),

@@ -100,7 +100,9 @@ def payer_share_by_race(players: DataFrame) -> DataFrame:
 
 def purchase_amount_summary(purchases: DataFrame) -> DataFrame:
     """Count, total, min, max, mean, median and sample std of amounts, zeros included."""
-    tx = transactions(purchases)
+    ensure_checkpoint_dir(purchases)
+    # one narrow column, for the statistics and the median
+    tx = transactions(purchases).select("amount").checkpoint(eager=True)
     stats = tx.agg(
         F.count(F.lit(1)).alias("purchases"),
         F.sum("amount").alias("total_amount"),

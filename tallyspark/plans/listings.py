@@ -193,9 +193,18 @@ def duration_segments(
 
 def seasonality(flats: DataFrame, adverts: DataFrame, town_type: str = TOWN_TYPE, years=SEASON_YEARS) -> DataFrame:
     """Months ranked by closed town ads published and removed (years inclusive)."""
-    ads = _closed_town_ads(flats, adverts, town_type).withColumn(
-        "_removed", add_days("first_day_exposition", "days_exposition")
-    ).withColumn("_ppm", ratio("last_price", "total_area"))
+    ensure_checkpoint_dir(flats)
+    # read once for the months of publication and of removal
+    ads = (
+        _closed_town_ads(flats, adverts, town_type)
+        .select(
+            "first_day_exposition",
+            add_days("first_day_exposition", "days_exposition").alias("_removed"),
+            ratio("last_price", "total_area").alias("_ppm"),
+            "total_area",
+        )
+        .checkpoint(eager=True)
+    )
 
     def side(date_col: str, suffix: str) -> DataFrame:
         return (
@@ -304,6 +313,7 @@ def monthly_price_per_m2(flats: DataFrame, adverts: DataFrame) -> DataFrame:
     Flats are trimmed as for the other listing reports. The median is the
     interpolated one (SQL percentile_cont).
     """
+    ensure_checkpoint_dir(flats)
     priced = (
         trim_flats(flats)
         .where(F.col("total_area") > 0)
@@ -314,6 +324,7 @@ def monthly_price_per_m2(flats: DataFrame, adverts: DataFrame) -> DataFrame:
             F.trunc("first_day_exposition", "month").alias("month"),
             ratio("last_price", "total_area").alias("price_per_m2"),
         )
+        .checkpoint(eager=True)
     )
     keys = ["city_id", "month"]
     stats = priced.groupBy(*keys).agg(
@@ -331,15 +342,17 @@ def rooms_price_profile(flats: DataFrame, adverts: DataFrame) -> DataFrame:
     Trimmed flats with an advert give the adverts, the share already sold
     (a known exposition length), the exact median and the mean price per m2,
     the mean area and the mean days on the market. A missing room count is
-    its own group. Medians are sized per group first, so a very large group
-    (the main city's one-room flats, say) is cut by the distributed sort.
+    its own group. Medians come from the distributed sort, which splits a very
+    large group (the main city's one-room flats, say) over several tasks.
     """
+    ensure_checkpoint_dir(flats)
     ads = (
         trim_flats(flats)
         .where(F.col("total_area") > 0)
         .select("id", "type_id", "rooms", "total_area")
         .join(adverts.select("id", "days_exposition", "last_price"), "id")
-        .withColumn("price_per_m2", ratio("last_price", "total_area"))
+        .select("type_id", "rooms", "total_area", "days_exposition", ratio("last_price", "total_area").alias("price_per_m2"))
+        .checkpoint(eager=True)
     )
     keys = ["type_id", "rooms"]
     stats = ads.groupBy(*keys).agg(

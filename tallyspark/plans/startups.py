@@ -15,7 +15,7 @@ from tallyspark.functions.expressions import coerce_date
 from tallyspark.operators.joins import join_null_safe
 from tallyspark.operators.profiling import key_check
 from tallyspark.operators.quantiles import quantile_columns
-from tallyspark.operators.ranking import top_k
+from tallyspark.operators.ranking import ensure_checkpoint_dir, top_k
 from tallyspark.operators.sets import join_key_fitness, overlap_counts
 from tallyspark.operators.summaries import describe
 from tallyspark.sources.published import publish, tables_folder
@@ -125,16 +125,23 @@ def funded_companies(companies: DataFrame) -> DataFrame:
     )
 
 
+def _once(reduced: DataFrame) -> DataFrame:
+    """Compute one row per company or round a single time, for all figures of a report."""
+    ensure_checkpoint_dir(reduced)
+    return reduced.checkpoint(eager=True)
+
+
 def funded_company_profile(export: DataFrame) -> DataFrame:
     """Count of funded companies and the distribution of their total funding."""
-    funded = funded_companies(split_companies(export))
+    funded = _once(funded_companies(split_companies(export)).select("funding_total"))
     total = funded.select(F.count(F.lit(1))).scalar()
     return describe(funded, "funding_total").select(total.alias("companies"), "*")
 
 
 def funding_by_year(export: DataFrame, more_than: int = MIN_ROUNDS_PER_YEAR) -> DataFrame:
     """Median raised amount and round count per year, for years with enough rounds."""
-    rounds = split_rounds(export).withColumn("year", F.year("funded_at")).where(F.col("year").isNotNull())
+    dated = split_rounds(export).select(F.year("funded_at").alias("year"), "raised_amount")
+    rounds = _once(dated.where(F.col("year").isNotNull()))
     counts = rounds.groupBy("year").agg(F.count("raised_amount").alias("rounds"))
     med = quantile_columns(rounds, "raised_amount", {"median_raised": 0.5}, ["year"])
     return counts.where(F.col("rounds") > more_than).join(med, "year", "left").select(
@@ -144,9 +151,8 @@ def funding_by_year(export: DataFrame, more_than: int = MIN_ROUNDS_PER_YEAR) ->
 
 def funding_outliers_by_category(export: DataFrame, k: float = 1.5) -> DataFrame:
     """IQR fences of total funding per category, and companies beyond them."""
-    funded = funded_companies(split_companies(export)).where(
-        F.col("funding_total").isNotNull() & F.col("category_code").isNotNull()
-    )
+    known = F.col("funding_total").isNotNull() & F.col("category_code").isNotNull()
+    funded = _once(funded_companies(split_companies(export)).where(known).select("category_code", "funding_total"))
     fences = quantile_columns(funded, "funding_total", {"q1": 0.25, "q3": 0.75}, ["category_code"])
     iqr = F.col("q3") - F.col("q1")
     fences = fences.withColumn("lower", F.col("q1") - F.lit(k) * iqr).withColumn("upper", F.col("q3") + F.lit(k) * iqr)
@@ -169,9 +175,8 @@ def _funded_deals(export: DataFrame, acquisitions: DataFrame) -> DataFrame:
 
 def nominal_price_acquisitions(export: DataFrame, acquisitions: DataFrame, k: float = 1.5) -> DataFrame:
     """Funded companies sold for 0 or 1, with IQR and tail fences on their funding."""
-    deals = _funded_deals(export, acquisitions).where(
-        F.col("price_amount").isin(0.0, 1.0) & (F.col("funding_total") > 0)
-    )
+    nominal = F.col("price_amount").isin(0.0, 1.0) & (F.col("funding_total") > 0)
+    deals = _once(_funded_deals(export, acquisitions).where(nominal).select("funding_total"))
     q = quantile_columns(deals, "funding_total", {"q1": 0.25, "median": 0.5, "q3": 0.75, "p99": 0.99})
     n = deals.select(F.count(F.lit(1))).scalar()
     iqr = F.col("q3") - F.col("q1")
@@ -189,14 +194,14 @@ def nominal_price_acquisitions(export: DataFrame, acquisitions: DataFrame, k: fl
 
 def category_prices(export: DataFrame, acquisitions: DataFrame, min_deals: int = MIN_DEALS) -> DataFrame:
     """Per category with more than ``min_deals`` priced deals: median and std of price."""
-    deals = _funded_deals(export, acquisitions).where(
-        (F.col("price_amount") > 0) & F.col("category_code").isNotNull()
-    )
+    priced = (F.col("price_amount") > 0) & F.col("category_code").isNotNull()
+    deals = _once(_funded_deals(export, acquisitions).where(priced).select("category_code", "price_amount"))
     stats = deals.groupBy("category_code").agg(
         F.count(F.lit(1)).alias("deals"), F.stddev_samp("price_amount").alias("std_price")
     )
     med = quantile_columns(deals, "price_amount", {"median_price": 0.5}, ["category_code"])
-    return stats.where(F.col("deals") > min_deals).join(med, "category_code", "left")
+    # one row per category, of which the reports also take quantiles
+    return _once(stats.where(F.col("deals") > min_deals).join(med, "category_code", "left"))
 
 
 def top_categories_by_price(export: DataFrame, acquisitions: DataFrame, k: int = 5) -> DataFrame:
@@ -219,7 +224,7 @@ def funding_by_round_type(export: DataFrame) -> DataFrame:
 
     The median is exact (interpolated).
     """
-    rounds = split_rounds(export)
+    rounds = _once(split_rounds(export).select("funding_round_type", "raised_amount", "is_first_round"))
     keys = ["funding_round_type"]
     stats = rounds.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("rounds"),
@@ -240,7 +245,7 @@ def country_funding(export: DataFrame) -> DataFrame:
     shares acquired, closed and listed (ipo). Companies without a country
     form their own (NULL) group.
     """
-    funded = funded_companies(split_companies(export))
+    funded = _once(funded_companies(split_companies(export)).select("country_code", "status", "funding_total"))
     keys = ["country_code"]
     n = F.count(F.lit(1))
     stats = funded.groupBy(*keys).agg(
@@ -327,9 +332,9 @@ def time_to_acquisition(export: DataFrame, acquisitions: DataFrame) -> DataFrame
     dated = acquisitions.where(F.col("acquired_at").isNotNull()).select(
         F.col("acquired_company_id").alias("company_id"), "acquired_at"
     )
-    deals = dated.join(companies.select("company_id", "category_code", "founded_at"), "company_id").select(
-        "category_code", (F.datediff("acquired_at", "founded_at") / F.lit(365.25)).alias("years")
-    )
+    years = F.datediff("acquired_at", "founded_at") / F.lit(365.25)
+    matched = dated.join(companies.select("company_id", "category_code", "founded_at"), "company_id")
+    deals = _once(matched.select("category_code", years.alias("years")))
     valid = F.col("years") >= 0
     stats = deals.groupBy("category_code").agg(
         F.count_if(valid).alias("deals"),
