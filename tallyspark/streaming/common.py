@@ -1,4 +1,11 @@
-"""Shared streaming pieces: sources, batch-keyed sinks and keyed merges."""
+"""Shared streaming pieces: sources, batch-keyed sinks and keyed merges.
+
+A target is kept in runs. At first a run is one micro-batch; when ``RUNS`` of
+them are finished they are merged into one run of the next level, and so on. Readers
+take the merged runs and the few that came since, so the folders they list
+and the filters they apply grow with the logarithm of the number of batches,
+and a row is rewritten once per level. Nothing is overwritten or deleted.
+"""
 
 from __future__ import annotations
 
@@ -13,6 +20,8 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from tallyspark.session import checkpoint_dir
 
 BATCH = "batch"
+#: Runs of one level that are merged into one of the next.
+RUNS = 20
 
 
 def _fs_path(spark: SparkSession, path: str):
@@ -81,35 +90,77 @@ def committed_attempts(spark: SparkSession, target: str) -> dict[int, str]:
     return chosen
 
 
-def read_batches(spark: SparkSession, target: str, schema: StructType) -> DataFrame | None:
-    """All rows of a target's finished batches, with their batch id (``None`` before the first)."""
-    chosen = committed_attempts(spark, target)
-    if not chosen:
-        return None
+def _folder(target: str, level: int, group: int) -> str:
+    """The folder of ``RUNS`` consecutive runs of a level."""
+    return target if level == group == 0 else f"{target}-{level}-{group}"
+
+
+def _read_runs(spark: SparkSession, folder: str, schema: StructType, before: int) -> DataFrame:
     full = StructType([*with_batch_schema(schema).fields, StructField(ATTEMPT, StringType(), True)])
-    keys = [f"{b}/{a}" for b, a in chosen.items()]
-    rows = spark.read.schema(full).parquet(target)
-    # one entry per batch: the list grows with the number of batches, not rows
-    return rows.where(F.concat_ws("/", F.col(BATCH).cast("string"), F.col(ATTEMPT)).isin(keys)).drop(ATTEMPT)
+    keys = [f"{b}/{a}" for b, a in committed_attempts(spark, folder).items() if b < before]
+    rows = spark.read.schema(full).parquet(folder)
+    # at most one entry per run of the folder
+    return rows.where(F.concat_ws("/", F.col(BATCH).cast("string"), F.col(ATTEMPT)).isin(keys)).drop(BATCH, ATTEMPT)
+
+
+def _batches(spark: SparkSession, target: str) -> int:
+    """How many micro-batches are finished, found by doubling and halving steps over the folders."""
+    there = lambda group: path_exists(spark, f"{_folder(target, 0, group)}/{COMMITTED}")
+    if not there(0):
+        return 0
+    last, step = 0, 1
+    while there(last + step):
+        last, step = last + step, 2 * step
+    while step > 1:
+        step //= 2
+        if there(last + step):
+            last += step
+    return max(committed_attempts(spark, _folder(target, 0, last)), default=-1) + 1
+
+
+def read_batches(spark: SparkSession, target: str, schema: StructType, before: int | None = None) -> DataFrame | None:
+    """All rows of a target's finished batches, or of those before a batch (``None`` if there are none)."""
+    level, left, rows = 0, _batches(spark, target) if before is None else before, None
+    while left:
+        group = (left - 1) // RUNS
+        own = _read_runs(spark, _folder(target, level, group), schema, left)
+        rows = own if rows is None else rows.unionByName(own)
+        level, left = level + 1, group
+    return rows
+
+
+def _merge_finished(spark: SparkSession, target: str, schema: StructType, batch_id: int, partition_by: Sequence[str]) -> None:
+    """Before the first batch of a new group, merge the group before it; likewise on higher levels."""
+    level, run = 0, batch_id
+    while run and run % RUNS == 0:
+        group = run // RUNS - 1
+        above = _folder(target, level + 1, group // RUNS)
+        if group not in committed_attempts(spark, above):
+            merged = _read_runs(spark, _folder(target, level, group), schema, run)
+            _write_run(merged.hint("rebalance", *partition_by), above, group, partition_by)
+        level, run = level + 1, run // RUNS
 
 
 def write_batch(df: DataFrame, target: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
     """Append one micro-batch's rows to ``target`` as a new attempt of that batch.
 
-    Nothing is overwritten or deleted: a batch replayed after a crash writes a
-    second attempt, and readers take one finished attempt per batch (an
-    attempt counts as finished once its marker exists).
+    A batch replayed after a crash writes a second attempt, and readers take one
+    finished attempt per batch (an attempt counts as finished once its marker exists).
     """
-    spark = df.sparkSession
+    _merge_finished(df.sparkSession, target, df.schema, batch_id, partition_by)
+    _write_run(df, _folder(target, 0, batch_id // RUNS), batch_id, partition_by)
+
+
+def _write_run(df: DataFrame, folder: str, run: int, partition_by: Sequence[str]) -> None:
     attempt = uuid.uuid4().hex
     (
-        df.withColumn(BATCH, F.lit(batch_id).cast("long"))
+        df.withColumn(BATCH, F.lit(run).cast("long"))
         .withColumn(ATTEMPT, F.lit(attempt))
         .write.mode("append")
         .partitionBy(*partition_by, BATCH, ATTEMPT)
-        .parquet(target)
+        .parquet(folder)
     )
-    p, fs = _fs_path(spark, f"{target}/{COMMITTED}/{BATCH}={batch_id}/{ATTEMPT}={attempt}")
+    p, fs = _fs_path(df.sparkSession, f"{folder}/{COMMITTED}/{BATCH}={run}/{ATTEMPT}={attempt}")
     fs.create(p, False).close()
 
 
@@ -124,9 +175,8 @@ def merge_new_rows(
     """
     spark = batch.sparkSession
     rows = batch.dropDuplicates(list(keys))
-    prior = read_batches(spark, target, batch.schema)
+    prior = read_batches(spark, target, batch.schema, before=batch_id)
     if prior is not None:
-        prior = prior.where(F.col(BATCH) < batch_id)
         if partition_col is not None:
             touched = [r[0] for r in rows.select(partition_col).distinct().collect()]
             values = [v for v in touched if v is not None]

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from tallyspark.plans.game_shop import clean_purchase_columns, flag_known_players
 from tallyspark.sources.tables import read_table, table_path
 from tallyspark.streaming.common import (
-    BATCH,
     merge_new_rows,
     read_batches,
     run_to_end,
@@ -53,7 +52,7 @@ def run_purchases_merge(
     run_to_end(stream, handle, f"{state}/checkpoint")
     schema = clean_purchase_columns(spark.read.parquet(source)).schema
     rows = read_batches(spark, target, schema)
-    rows = _empty(spark, schema) if rows is None else rows.drop(BATCH)
+    rows = _empty(spark, schema) if rows is None else rows
     return flag_known_players(rows, players)
 
 
@@ -83,7 +82,7 @@ def run_sessions_ingest(spark: SparkSession, source: str, state: str, max_files_
     run_to_end(stream, handle, f"{state}/checkpoint")
     schema = spark.read.parquet(source).select(*SESSION_COLUMNS).schema
     rows = read_batches(spark, target, schema)
-    return _empty(spark, schema) if rows is None else rows.drop(BATCH).select(*SESSION_COLUMNS)
+    return _empty(spark, schema) if rows is None else rows.select(*SESSION_COLUMNS)
 
 
 def sessions_stream_ingest_job(spark: SparkSession, base: str) -> DataFrame:

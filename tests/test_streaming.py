@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyspark.plans import delivery, game_shop
-from tallyspark.streaming import jobs
+from tallyspark.streaming import common, jobs
 from tallyspark.sources.published import read_published
 from tests.oracle import assert_same, duck
 
@@ -141,3 +141,22 @@ def test_watermarked_monitors_match_when_bound_is_wide(spark, data_root, scratch
     a = jobs.run_arm_monitor(spark, sess, f"{scratch}/m1", max_files_per_trigger=1)
     b = jobs.run_arm_monitor(spark, sess, f"{scratch}/m2", max_files_per_trigger=1, max_lateness="400 days")
     assert _rows(a, ["session_date", "test_group"]) == _rows(b, ["session_date", "test_group"])
+
+
+def test_many_small_batches_are_merged(spark, scratch, monkeypatch):
+    monkeypatch.setattr(common, "RUNS", 3)
+    target, listed = f"{scratch}/target", []
+    whole = common._read_runs
+    monkeypatch.setattr(common, "_read_runs", lambda *args: listed.append(args[1]) or whole(*args))
+    schema = "day int, id long"
+    for n in range(31):
+        # every batch repeats a row of the one before, and two batches are replayed
+        batch = spark.createDataFrame([(n % 4, n), (n % 4, n + 100), ((n - 1) % 4, n - 1)], schema)
+        for _ in range(2 if n in (9, 27) else 1):
+            common.merge_new_rows(batch, n, target, ["id"], "day")
+        if n in (0, 2, 3, 8, 9, 26, 27, 30):
+            listed.clear()
+            rows = common.read_batches(spark, target, batch.schema).collect()
+            assert sorted(r.id for r in rows) == [-1, *range(n + 1), *range(100, 101 + n)]
+            assert len(listed) <= 4
+    assert common.read_batches(spark, f"{scratch}/none", batch.schema) is None
