@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyspark.functions.expressions import ratio
+from tallyspark.functions.expressions import ratio, round_half_up
 from tallyspark.operators.relational import aggregate_all_levels
 from tallyspark.plans.delivery import line_commission, priced_lines
+from tallyspark.plans.sqlcheck import half_up
 from tallyspark.sources.tables import read_table
 
 # The events of a new user in order, and the columns that count who got there.
@@ -88,6 +87,25 @@ def dish_pair_affinity(log: DataFrame, dishes: DataFrame) -> DataFrame:
     )
 
 
+def menu_performance(log: DataFrame, dishes: DataFrame) -> DataFrame:
+    """Every dish of every restaurant with its orders, its commission, and its share and rank on the menu.
+
+    Dishes that were never ordered stay, and so do ordered ones that the menu lacks.
+    """
+    keys = ["rest_id", "object_id"]
+    sold = (
+        priced_lines(log.where(F.col("rest_id").isNotNull() & F.col("object_id").isNotNull()))
+        .groupBy(*keys)
+        .agg(F.count_distinct("order_id").alias("orders"), F.sum(line_commission()).alias("_ltv"))
+    )
+    menu = dishes.where(F.col("rest_id").isNotNull() & F.col("object_id").isNotNull()).groupBy(*keys).agg(F.min(F.struct("name", "spicy", "fish", "meat")).alias("_dish"))
+    rows = menu.join(sold, keys, "full").select(*keys, "_dish.*", F.coalesce("orders", F.lit(0)).alias("orders"), round_half_up(F.coalesce("_ltv", F.lit(0.0)), 2).alias("ltv"))
+    restaurant = Window.partitionBy("rest_id")
+    return rows.withColumns(
+        {"ltv_share": ratio("ltv", F.sum("ltv").over(restaurant)), "rank": F.row_number().over(restaurant.orderBy(F.desc("ltv"), "object_id"))}
+    )
+
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -103,6 +121,10 @@ def dish_pair_affinity_job(spark: SparkSession, base: str) -> DataFrame:
     return dish_pair_affinity(read_table(spark, base, "delivery_log"), read_table(spark, base, "dishes"))
 
 
+def menu_performance_job(spark: SparkSession, base: str) -> DataFrame:
+    return menu_performance(read_table(spark, base, "delivery_log"), read_table(spark, base, "dishes"))
+
+
 # ---------------------------------------------------------------- reference SQL
 
 ACTIVATION_FUNNEL_SQL = """
@@ -151,3 +173,17 @@ WITH item AS (
 SELECT p.rest_id, object_a, object_b, a.name AS name_a, b.name AS name_b, together, a.n AS baskets_a, b.n AS baskets_b, baskets, together * baskets / (a.n * b.n) AS lift
 FROM pair p JOIN rest USING (rest_id) JOIN dish a ON a.rest_id = p.rest_id AND a.object_id = object_a JOIN dish b ON b.rest_id = p.rest_id AND b.object_id = object_b
 """
+
+MENU_PERFORMANCE_SQL = f"""
+WITH line AS (
+  SELECT DISTINCT * FROM delivery_log WHERE event = 'order' AND rest_id IS NOT NULL AND object_id IS NOT NULL
+), sold AS (
+  SELECT rest_id, object_id, count(DISTINCT order_id) AS orders, sum(revenue * commission) AS amount FROM line GROUP BY ALL
+), menu AS (
+  SELECT rest_id, object_id, min((name, spicy, fish, meat)) AS dish FROM dishes WHERE rest_id IS NOT NULL AND object_id IS NOT NULL GROUP BY ALL
+), both_sides AS (
+  SELECT rest_id, object_id, dish[1] AS name, dish[2] AS spicy, dish[3] AS fish, dish[4] AS meat, coalesce(orders, 0) AS orders, {half_up('coalesce(amount, 0)', 2)} AS ltv
+  FROM menu FULL JOIN sold USING (rest_id, object_id)
+)
+SELECT *, ltv / nullif(sum(ltv) OVER (PARTITION BY rest_id), 0) AS ltv_share, row_number() OVER (PARTITION BY rest_id ORDER BY ltv DESC, object_id) AS rank FROM both_sides
+"""

@@ -12,6 +12,10 @@ CASES = [
     (cl.ultimate_owners_job, cl.ULTIMATE_OWNERS_SQL),
     (cl.education_completeness_job, cl.EDUCATION_COMPLETENESS_SQL),
     (cl.shared_usernames_job, cl.SHARED_USERNAMES_SQL),
+    (cl.startup_outcomes_job, cl.STARTUP_OUTCOMES_SQL),
+    (cl.acquisition_returns_job, cl.ACQUISITION_RETURNS_SQL),
+    (cl.company_profile_job, cl.COMPANY_PROFILE_SQL),
+    (cl.alumni_funding_job, cl.ALUMNI_FUNDING_SQL),
 ]
 ROUNDS = "funded_company_id long, funding_round_type string, funded_at string"
 DEALS = "id long, acquired_company_id long, acquiring_company_id long, acquired_at date"
@@ -65,3 +69,21 @@ def test_usernames_of_people_and_companies(spark):
     people = spark.createDataFrame([("a", 1), ("a", 1), ("a", 2), ("a", None), ("b", 1), (None, 1), ("A", 1), ("c", None)], "network_username string, company_id long")
     export = spark.createDataFrame([("a", 1), ("a", 1), ("a", 3), ("a", None), (None, 1), ("d", 1), ("c", None)], "network_username string, company_id long")
     assert sorted(map(tuple, cl.shared_usernames(people, export).collect())) == [("a", 4, 2, 2), ("c", 1, 0, 0)]
+
+
+def test_outcomes_by_furthest_stage(spark):
+    rows = [(1, "closed", 1, "seed"), (1, "acquired", 1, "series-b"), (None, None, 2, "angel"), (2, None, None, None), (3, "ipo", 3, "grant"), (4, "operating", None, None), (5, "other", 5, None)]
+    export = spark.createDataFrame(rows, "company_id long, status string, funded_company_id long, funding_round_type string")
+    found = {r[0]: tuple(r)[1:] for r in cl.startup_outcomes(export).collect()}
+    assert found == {
+        "none": (1, 1.0, 0.0, 0.0, 0.0), "other": (2, 0.0, 0.0, 0.5, 0.0), "seed": (1, 0.0, 0.0, 0.0, 0.0),
+        "series-a": (0, None, None, None, None), "series-b": (1, 0.0, 1.0, 0.0, 0.0), "series-c+": (0, None, None, None, None),
+    }
+
+
+def test_returns_count_money_raised_until_the_deal(spark):
+    rounds = [(1, 11, "2010-01-01", 5.0), (1, 11, "2010-02-30", 7.0), (1, 12, "2012-01-01", 3.0), (1, 13, "2013-01-01", None), (1, 14, None, 99.0), (9, 15, "2010-01-01", 1.0)]
+    export = spark.createDataFrame(rounds, "funded_company_id long, funding_round_id long, funded_at string, raised_amount double")
+    deals = [(1, 1, dt.date(2012, 1, 1), 20.0), (2, 1, dt.date(2014, 1, 1), 5.0), (3, 1, None, 5.0), (4, 2, dt.date(2014, 1, 1), 5.0), (5, 1, dt.date(2014, 1, 1), 1.0), (6, 1, dt.date(2009, 1, 1), 2.0)]
+    found = cl.acquisition_returns(spark.createDataFrame(deals, "id long, acquired_company_id long, acquired_at date, price_amount double"), export)
+    assert {r.deal_id: tuple(r)[4:] for r in found.collect()} == {1: (2, 10.0, 2.0), 2: (3, 10.0, 0.5), 3: (None, None, None), 4: (0, 0.0, None), 6: (0, 0.0, None)}

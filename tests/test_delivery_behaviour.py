@@ -11,6 +11,7 @@ CASES = [
     (db.activation_funnel_job, db.ACTIVATION_FUNNEL_SQL),
     (db.cohort_ltv_curve_job, db.COHORT_LTV_CURVE_SQL),
     (db.dish_pair_affinity_job, db.DISH_PAIR_AFFINITY_SQL),
+    (db.menu_performance_job, db.MENU_PERFORMANCE_SQL),
 ]
 
 
@@ -58,3 +59,13 @@ def test_pairs_of_dishes(spark):
         ("r", "a", "b", "soup", None, 2, 2, 2, 4, 2.0), ("r", "a", "c", "soup", None, 1, 2, 2, 4, 1.0), ("r", "b", "c", None, None, 1, 2, 2, 4, 1.0),
         ("s", "a", "b", None, "tea", 1, 1, 1, 1, 1.0),
     }
+
+
+def test_menu_keeps_unsold_and_unlisted_dishes(spark):
+    lines = [("r", "a", "1", 10.0), ("r", "a", "1", 10.0), ("r", "a", "2", 30.0), ("r", "x", None, 10.0), ("s", "c", "3", None), (None, "a", "4", 9.0)]
+    log = spark.createDataFrame([("order", *r, 0.5) for r in lines], "event string, rest_id string, object_id string, order_id string, revenue double, commission double")
+    dishes = spark.createDataFrame([("r", "a", "soup", 1, 0, 0), ("r", "b", "soup", 0, 0, 0)], "rest_id string, object_id string, name string, spicy int, fish int, meat int")
+    assert {tuple(r) for r in db.menu_performance(log, dishes).collect()} == {
+        ("r", "a", "soup", 1, 0, 0, 2, 20.0, 0.8, 1), ("r", "x", None, None, None, None, 0, 5.0, 0.2, 2), ("r", "b", "soup", 0, 0, 0, 0, 0.0, 0.0, 3),
+        ("s", "c", None, None, None, None, 1, 0.0, None, 1),
+    }
