@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -67,13 +72,43 @@ def monthly_buyer_lifecycle(purchases: DataFrame) -> DataFrame:
         *[of(kind, "revenue").alias(f"revenue_{kind}") for kind in groups.values()],
     )
     lost = cells.where(F.col("lost_in").isNotNull()).groupBy(F.col("lost_in").alias("month")).agg(F.sum("players").alias("lost"))
-    span = cells.agg(F.min("month").alias("first"), F.max("month").alias("last")).where(F.col("first").isNotNull())
+    span = cells.agg(F.min("month").alias("first_month"), F.max("month").alias("last")).where(F.col("first").isNotNull())
     calendar = span.select(F.explode(F.sequence("first", "last", F.expr("interval 1 month"))).alias("month"))
     return calendar.join(per_month, "month", "left").join(lost, "month", "left").fillna(0).select(
         "month", "buyers", *groups, "lost", *[f"revenue_{kind}" for kind in groups.values()]
     )
 
 
+def repeat_purchase_forecast(purchases: DataFrame) -> DataFrame:
+    """For every buyer before the latest month: purchases so far, whether they bought in it, and the predicted probability.
+
+    The model is a logistic regression on purchases per month. It learns from
+    the month before the latest one, given all months before that, so nothing of the latest month
+    enters a score. With fewer than two months to learn from, scores are NULL.
+    """
+    ensure_checkpoint_dir(purchases)
+    dated = positive_purchases(purchases).where(F.col("purchase_date").isNotNull())
+    months = dated.groupBy("id", F.trunc("purchase_date", "month").alias("month")).agg(F.count(F.lit(1)).alias("n")).checkpoint(eager=True)
+    span = months.agg(F.min("month").alias("first_month"), F.max("month").alias("target"), F.max(F.add_months("month", -1)).alias("learned")).first()
+
+    def buyers_before(month: dt.date) -> DataFrame:
+        length = (month.year - span.first_month.year) * 12 + month.month - span.first_month.month
+        before = F.col("month") < F.lit(month)
+        known = months.groupBy("id").agg(F.sum(F.when(before, F.col("n"))).alias("purchases"), F.max(F.col("month") == F.lit(month)).alias("bought"))
+        return known.where(F.col("purchases").isNotNull()).withColumn("rate", F.log1p(F.col("purchases") / max(length, 1)))
+
+    if span.target is None:
+        return months.select(F.col("id").alias("player_id"), F.col("n").alias("purchases"), F.lit(True).alias("bought"), F.lit(0.0).alias("score")).limit(0)
+    scored = buyers_before(span.target)
+    examples = buyers_before(span.learned)
+    score = F.lit(None).cast("double")
+    if not examples.isEmpty():
+        features = VectorAssembler(inputCols=["rate"], outputCol="features")
+        model = LogisticRegression(labelCol="label").fit(features.transform(examples.withColumn("label", F.col("bought").cast("double"))))
+        scored, score = model.transform(features.transform(scored)), vector_to_array("probability")[1]
+    return scored.select(F.col("id").alias("player_id"), "purchases", "bought", score.alias("score"))
+
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -85,6 +120,10 @@ def monthly_buyer_lifecycle_job(spark: SparkSession, base: str) -> DataFrame:
     return monthly_buyer_lifecycle(read_table(spark, base, "purchases"))
 
 
+def repeat_purchase_forecast_job(spark: SparkSession, base: str) -> DataFrame:
+    return repeat_purchase_forecast(read_table(spark, base, "purchases"))
+
+
 # ---------------------------------------------------------------- reference SQL
 
 _PAID = f"{TRANSACTIONS_CTE}, paid AS (SELECT id, TRY_CAST(date AS DATE) AS day, amount FROM tx WHERE amount > 0 AND TRY_CAST(date AS DATE) IS NOT NULL)"

@@ -45,3 +45,30 @@ def test_buyers_balance_from_month_to_month(spark):
     ]
     assert all(now[1] - before[1] == now[2] + now[4] - now[5] for before, now in zip(found, found[1:]))
     assert buyers.monthly_buyer_lifecycle(purchases(spark, [("a", "2024-01-01", 0.0)])).collect() == []
+
+
+def auc(rows, value):
+    """Chance that a buyer has a greater value than somebody who did not buy; ties count half."""
+    yes, no = ([value(r) for r in rows if r.bought is b] for b in (True, False))
+    return sum((a > b) + (a == b) / 2 for a in yes for b in no) / (len(yes) * len(no))
+
+
+def test_forecast_of_repeat_purchases(spark, data_root):
+    table = spark.read.parquet(f"{data_root}/sf0.01/purchases.parquet")
+    rows = buyers.repeat_purchase_forecast(table).collect()
+    last = max(r.date for r in table.where("amount > 0").select("date").collect())[:7]
+    history = {r.id: r.n for r in table.where("amount > 0").where(~table.date.startswith(last)).dropDuplicates(["transaction_id"]).groupBy("id").count().withColumnRenamed("count", "n").collect()}
+    assert {r.player_id: r.purchases for r in rows} == history
+    bought = sum(r.bought for r in rows) / len(rows)
+    assert abs(sum(r.score for r in rows) / len(rows) - bought) <= 0.05
+    assert auc(rows, lambda r: r.score) >= auc(rows, lambda r: r.purchases) - 0.02
+    # what happens in the latest month changes no score
+    other = table.where(~table.date.startswith(last) | table.id.startswith("00"))
+    scores = {r.player_id: r.score for r in buyers.repeat_purchase_forecast(other).collect()}
+    assert scores == {r.player_id: r.score for r in rows}
+
+
+def test_forecast_without_enough_history(spark):
+    few = buyers.repeat_purchase_forecast(purchases(spark, [("a", "2024-01-05", 1.0), ("a", "2024-02-09", 2.0), ("b", "2024-01-01", 4.0), ("c", "2024-02-01", 4.0)]))
+    assert sorted(map(tuple, few.collect())) == [("a", 1, True, None), ("b", 1, False, None)]
+    assert buyers.repeat_purchase_forecast(purchases(spark, [("a", "2024-01-05", 0.0)])).collect() == []
