@@ -1,4 +1,4 @@
-"""Key overlap between two tables, for join checks."""
+"""Key overlap between tables, for join checks."""
 
 from __future__ import annotations
 
@@ -48,3 +48,26 @@ def join_key_fitness(left: DataFrame, left_key: str, right: DataFrame, right_key
         F.col("overlap").cast("long").alias("overlap"),
         F.try_divide(F.col("overlap").cast("double"), F.col("_rd")).alias("overlap_share"),
     )
+
+
+def link_check(child: DataFrame, child_key: str, parent: DataFrame, parent_key: str) -> DataFrame:
+    """One row on how well child rows find their parent.
+
+    ``rows`` and ``nulls`` count child rows, ``orphan_rows`` those whose value the
+    parent lacks and ``orphan_keys`` their distinct values; ``unused_keys`` are
+    distinct parent values that no child names. Both sides are counted per value
+    before they meet, so a value that fills a third of the rows costs one row per task.
+    """
+    a = child.select(F.col(child_key).alias("_k"), F.lit(1).alias("_c"), F.lit(0).alias("_p"))
+    b = parent.select(F.col(parent_key).alias("_k"), F.lit(0).alias("_c"), F.lit(1).alias("_p"))
+    keys = a.unionAll(b).groupBy("_k").agg(F.sum("_c").alias("_c"), F.max("_p").alias("_p"))
+    known = F.col("_k").isNotNull()
+    orphan = known & (F.col("_p") == 0)
+    total = lambda condition: F.coalesce(F.sum(F.when(condition, F.col("_c"))), F.lit(0))
+    return keys.agg(
+        total(F.lit(True)).alias("rows"),
+        total(~known).alias("nulls"),
+        total(orphan).alias("orphan_rows"),
+        F.count_if(orphan).alias("orphan_keys"),
+        F.count_if(known & (F.col("_c") == 0)).alias("unused_keys"),
+    )

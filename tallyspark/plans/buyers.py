@@ -72,7 +72,7 @@ def monthly_buyer_lifecycle(purchases: DataFrame) -> DataFrame:
         *[of(kind, "revenue").alias(f"revenue_{kind}") for kind in groups.values()],
     )
     lost = cells.where(F.col("lost_in").isNotNull()).groupBy(F.col("lost_in").alias("month")).agg(F.sum("players").alias("lost"))
-    span = cells.agg(F.min("month").alias("first_month"), F.max("month").alias("last")).where(F.col("first").isNotNull())
+    span = cells.agg(F.min("month").alias("first"), F.max("month").alias("last")).where(F.col("first").isNotNull())
     calendar = span.select(F.explode(F.sequence("first", "last", F.expr("interval 1 month"))).alias("month"))
     return calendar.join(per_month, "month", "left").join(lost, "month", "left").fillna(0).select(
         "month", "buyers", *groups, "lost", *[f"revenue_{kind}" for kind in groups.values()]
@@ -84,7 +84,7 @@ def repeat_purchase_forecast(purchases: DataFrame) -> DataFrame:
 
     The model is a logistic regression on purchases per month. It learns from
     the month before the latest one, given all months before that, so nothing of the latest month
-    enters a score. With fewer than two months to learn from, scores are NULL.
+    enters a score. If the purchases before it span a single month, scores are NULL.
     """
     ensure_checkpoint_dir(purchases)
     dated = positive_purchases(purchases).where(F.col("purchase_date").isNotNull())
@@ -101,8 +101,9 @@ def repeat_purchase_forecast(purchases: DataFrame) -> DataFrame:
         return months.select(F.col("id").alias("player_id"), F.col("n").alias("purchases"), F.lit(True).alias("bought"), F.lit(0.0).alias("score")).limit(0)
     scored = buyers_before(span.target)
     examples = buyers_before(span.learned)
+    latest = months.where(F.col("month") < F.lit(span.target)).agg(F.max("month")).first()[0]
     score = F.lit(None).cast("double")
-    if not examples.isEmpty():
+    if latest is not None and latest > span.first_month:
         features = VectorAssembler(inputCols=["rate"], outputCol="features")
         model = LogisticRegression(labelCol="label").fit(features.transform(examples.withColumn("label", F.col("bought").cast("double"))))
         scored, score = model.transform(features.transform(scored)), vector_to_array("probability")[1]

@@ -2,11 +2,29 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.operators import profiling
-from tallyspark.sources.tables import SOURCE_TABLES, read_tables
+from tallyspark.operators.sets import link_check
+from tallyspark.sources.tables import SOURCE_TABLES, read_table, read_tables
+
+#: Links between the tables: columns of child tables, and the parent column that each refers to.
+TABLE_LINKS = {
+    "purchases.id": "players.id",
+    "delivery_log.rest_id": "partners.rest_id",
+    "dishes.rest_id": "partners.rest_id",
+    "delivery_log.object_id": "dishes.object_id",
+    "adverts.id": "flats.id",
+    "venue_prices.id": "venues.id",
+    "company_rounds.funded_company_id": "company_rounds.company_id",
+    "acquisitions.acquired_company_id": "company_rounds.company_id",
+    "acquisitions.acquiring_company_id": "company_rounds.company_id",
+    "people.company_id": "company_rounds.company_id",
+    "education.person_id": "people.id",
+}
 
 
 def _tables(spark: SparkSession, base: str) -> dict[str, DataFrame]:
@@ -34,6 +52,16 @@ def key_check_job(spark: SparkSession, base: str) -> DataFrame:
     return out
 
 
+def table_links_job(spark: SparkSession, base: str) -> DataFrame:
+    """Rows and keys without a counterpart for every link between the tables, to read before joining them."""
+    found = []
+    for child, parent in TABLE_LINKS.items():
+        (child_table, child_key), (parent_table, parent_key) = child.split("."), parent.split(".")
+        counts = link_check(read_table(spark, base, child_table), child_key, read_table(spark, base, parent_table), parent_key)
+        found.append(counts.select(F.lit(child).alias("child"), F.lit(parent).alias("parent"), "*"))
+    return reduce(DataFrame.unionAll, found)
+
+
 def _tables_sql(template: str) -> str:
     return "\nUNION ALL\n".join(template.format(t=t) for t in SOURCE_TABLES)
 
@@ -72,3 +100,15 @@ KEY_CHECK_SQL = "\nUNION ALL\n".join(
 FROM {t}"""
     for t, k in FIRST_COLUMNS.items()
 )
+
+
+def _link_sql(child: str, parent: str) -> str:
+    (c, ck), (p, pk) = child.split("."), parent.split(".")
+    missing = f"FROM {c} WHERE {ck} NOT IN (SELECT {pk} FROM {p} WHERE {pk} IS NOT NULL)"
+    return f"""SELECT '{child}' AS child, '{parent}' AS parent, (SELECT count(*) FROM {c}) AS rows,
+       (SELECT count(*) FROM {c} WHERE {ck} IS NULL) AS nulls, (SELECT count(*) {missing}) AS orphan_rows,
+       (SELECT count(DISTINCT {ck}) {missing}) AS orphan_keys,
+       (SELECT count(DISTINCT {pk}) FROM {p} WHERE {pk} NOT IN (SELECT {ck} FROM {c} WHERE {ck} IS NOT NULL)) AS unused_keys"""
+
+
+TABLE_LINKS_SQL = "\nUNION ALL\n".join(_link_sql(child, parent) for child, parent in TABLE_LINKS.items())

@@ -1,6 +1,7 @@
 import duckdb
 import pytest
 
+from tallyspark.operators.sets import link_check
 from tallyspark.plans import inventory as inv
 from tallyspark.sources.tables import SOURCE_TABLES
 from tests.oracle import assert_same, duck
@@ -38,3 +39,17 @@ def test_null_profile_and_keys_match_sql(spark, data_root, folder):
     base = f"{data_root}/{folder}"
     assert_same(inv.null_profile_job(spark, base), duck(base), inv.NULL_PROFILE_SQL)
     assert_same(inv.key_check_job(spark, base), duck(base), inv.KEY_CHECK_SQL)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_table_links_match_sql(spark, data_root, folder):
+    base = f"{data_root}/{folder}"
+    assert_same(inv.table_links_job(spark, base), duck(base), inv.TABLE_LINKS_SQL)
+
+
+def test_link_without_rows_or_values(spark):
+    column = lambda *values: spark.createDataFrame([(v,) for v in values], "k string")
+    check = lambda child, parent: tuple(link_check(child, "k", parent, "k").first())
+    assert check(column("a", "a", "A", "b ", None), column("a", "b", "b", None)) == (5, 1, 2, 2, 1)
+    assert check(column(), column("a", None)) == (0, 0, 0, 0, 1)
+    assert check(column(None), column()) == (1, 1, 0, 0, 0)
