@@ -22,9 +22,8 @@ from tallyspark.llm.toxicity import held_out
 
 #: Rows that the model learns from at most, taken by the hash of their id.
 TRAINING_ROWS = 20_000
-#: Longest n-grams, and how many words or n-grams of one length the model keeps: the most frequent ones.
+#: Longest n-grams, and how often a word or n-gram must occur for the model to know it.
 LONGEST = 5
-KEPT = 30_000
 MIN_COUNT = 3
 #: Cost of a word or n-gram that a language has never shown, as a negative decimal logarithm.
 PENALTY = 7.0
@@ -32,7 +31,12 @@ PENALTY = 7.0
 REMEMBERED_WORDS = 300_000
 UNKNOWN = "und"
 
-_WORDS = re.compile(r"[^\W\d_]+").findall
+_RUNS = re.compile(r"[^\W\d_]+").findall
+
+
+def words_of(text: str) -> list[str]:
+    """Lower-case words; signs such as fractions and raised digits make none without a letter."""
+    return [run for run in _RUNS(text.lower()) if run.isalpha() or any(map(str.isalpha, run))]
 
 
 def grams(word: str, length: int) -> list[str]:
@@ -58,7 +62,7 @@ class LanguageModel:
 
     def predict(self, texts: list[str | None], places: dict[str, int], rows: list[np.ndarray]) -> tuple[list[str], np.ndarray]:
         """Language and confidence of each text. ``places`` and ``rows`` remember the words of earlier calls."""
-        split = [_WORDS(text.lower()) if text else [] for text in texts]
+        split = [words_of(text) if text else [] for text in texts]
         nothing = np.zeros(len(self.languages))
         for word in set().union(*split).difference(places):
             places[word] = len(rows)
@@ -89,7 +93,7 @@ def train(docs: DataFrame, max_rows: int = TRAINING_ROWS) -> LanguageModel:
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for lang, texts in batch.groupby("lang")["text"]:
-                words = pd.Series([w for t in texts for w in _WORDS(t.lower())], dtype=object).value_counts()
+                words = pd.Series([w for t in texts for w in words_of(t)], dtype=object).value_counts()
                 yield pd.DataFrame({"lang": lang, "length": 0, "gram": words.index, "n": words.to_numpy()})
                 for length in range(1, LONGEST + 1):
                     parts = pd.DataFrame([(g, n) for w, n in words.items() for g in grams(w, length)], columns=["gram", "n"]).groupby("gram")["n"].sum()
@@ -103,7 +107,7 @@ def train(docs: DataFrame, max_rows: int = TRAINING_ROWS) -> LanguageModel:
     by_gram = counts.groupBy("length", "gram").agg(F.sum("n").alias("n"), F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("by_lang")).where(F.col("n") >= MIN_COUNT)
     costs = []
     for length in range(LONGEST + 1):
-        rows = by_gram.where(F.col("length") == length).orderBy(F.desc("n"), "gram").limit(KEPT).collect()
+        rows = by_gram.where(F.col("length") == length).collect()  # of at most max_rows texts
         costs.append({r.gram: np.array([-np.log10(r.by_lang[g] / totals[g, length]) if g in r.by_lang else PENALTY for g in languages]) for r in rows})
     return LanguageModel(languages, costs)
 

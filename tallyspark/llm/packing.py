@@ -4,7 +4,9 @@ How pieces combine depends on their lengths only, and there are at most
 ``capacity`` different lengths. The search therefore runs on the histogram of
 lengths, however many documents there are: it takes the largest length left,
 enumerates undominated fillings of the space beside it by branch and bound, and
-uses the best filling for as many sequences as the histogram allows. Documents
+uses the best filling for as many sequences as the histogram allows. Best-fit
+plans, of all pieces and of those left along the way, are the incumbents: the
+result never needs more sequences than best fit does. Documents
 get their places afterwards, in parallel, from their rank among the pieces of
 their length.
 """
@@ -12,7 +14,7 @@ their length.
 from __future__ import annotations
 
 import zlib
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right, insort
 from collections.abc import Iterator
 
 import numpy as np
@@ -75,12 +77,61 @@ def _most(lengths: list[int], counts: dict[int, int], top: int, space: int) -> i
     return total
 
 
+def best_fit(histogram: dict[int, int], capacity: int = CAPACITY) -> list[tuple[int, list[int]]]:
+    """Best-fit decreasing: from the longest on, each piece goes where it leaves the least space.
+
+    Sequences with the same content are filled together, so the work depends on
+    the number of different lengths and not on the number of pieces.
+    """
+    groups: dict[int, list[tuple[int, list[tuple[int, int]]]]] = {}  # by space left: how many sequences, (length, pieces) in each
+    spaces: list[int] = []
+
+    def put(space: int, times: int, content: list[tuple[int, int]]) -> None:
+        if times:
+            if space not in groups:
+                groups[space] = []
+                insort(spaces, space)
+            groups[space].append((times, content))
+
+    for length in sorted(histogram, reverse=True):
+        left = histogram[length]
+        while left:
+            at = bisect_left(spaces, length)
+            if at == len(spaces):
+                put(capacity, -(-left // (capacity // length)), [])
+            space = spaces[at]
+            times, content = groups[space].pop()
+            if not groups[space]:
+                del groups[space], spaces[at]
+            each = min(space // length, left)
+            filled = min(times, left // each)
+            put(space, times - filled, content)
+            put(space - each * length, filled, [*content, (length, each)])
+            left -= filled * each
+    return [(times, [length for length, n in content for _ in range(n)]) for group in groups.values() for times, content in group]
+
+
+def _size(patterns: list[tuple[int, list[int]]]) -> int:
+    return sum(times for times, _ in patterns)
+
+
 def plan(histogram: dict[int, int], capacity: int = CAPACITY) -> list[tuple[int, list[int]]]:
-    """Sequences for a histogram of piece lengths: (how many, lengths in each)."""
+    """Sequences for a histogram of piece lengths: (how many, lengths in each).
+
+    After 1, 2, 4, ... fillings the rest is also packed by best fit, and the plan
+    with the fewest sequences is kept. The search ends early once even a rest
+    without waste would need more.
+    """
     counts = {length: n for length, n in histogram.items() if n}
     lengths = sorted(counts)
-    patterns = []
+    patterns: list[tuple[int, list[int]]] = []
+    incumbent = best_fit(counts, capacity)
     while lengths:
+        rest = sum(length * counts[length] for length in lengths)
+        if _size(patterns) - (-rest // capacity) > _size(incumbent):
+            return incumbent
+        if (n := len(patterns)) and n & (n - 1) == 0:
+            incumbent = min(incumbent, patterns + best_fit({length: counts[length] for length in lengths}, capacity), key=_size)
         largest = lengths[-1]
         counts[largest] -= 1
         chosen = [largest, *fill(capacity - largest, lengths, counts)]
@@ -90,7 +141,7 @@ def plan(histogram: dict[int, int], capacity: int = CAPACITY) -> list[tuple[int,
             counts[length] -= times
         lengths = [length for length in lengths if counts[length]]
         patterns.append((times, chosen))
-    return patterns
+    return min(patterns, incumbent, key=_size)
 
 
 def pieces(docs: DataFrame, vocabulary: bytes, capacity: int = CAPACITY) -> DataFrame:

@@ -3,15 +3,18 @@
 Encoding a text of many megabytes at once needs memory and time that grow with
 its length. Here it is encoded in chunks that overlap. Two neighbouring chunks
 are spliced at a boundary in their overlap that both encodings have and that
-is proven stable: a word starts there, and no piece of the vocabulary reaches
-across a word start. If an overlap holds no such boundary (text without
-spaces), it is doubled until one is found or the text ends.
+is proven stable: a word starts there, or a line break or tab that the
+vocabulary never joins with its neighbours, and no piece reaches across either.
+If an overlap holds no such boundary, it is doubled, and then the chunk itself,
+until one is found or the text ends. So the work grows in proportion to the text.
 """
 
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -46,13 +49,25 @@ def model(data: bytes) -> sentencepiece.SentencePieceProcessor:
     return _models[key]
 
 
-def _word_starts(text: str, start: int, end: int) -> Iterator[int]:
-    """Places of single spaces between two other characters: a word starts there in any encoding."""
-    at = text.find(" ", max(start, 1), end)
-    while at >= 0:
-        if at + 1 < len(text) and not text[at - 1].isspace() and not text[at + 1].isspace():
-            yield at
-        at = text.find(" ", at + 1, end)
+@cache
+def _stable(encoder: sentencepiece.SentencePieceProcessor) -> re.Pattern[str]:
+    """Places where a piece begins in any encoding.
+
+    These are single spaces between two other characters, where a word starts,
+    and line breaks and tabs if each is always a piece of its own.
+    """
+    pieces = [encoder.id_to_piece(i) for i in range(encoder.get_piece_size())]
+    alone = [
+        c
+        for c in "\n\r\t"
+        if not any(c in piece and piece != c for piece in pieces)
+        and (1, 2) in [(piece.begin, piece.end) for piece in encoder.encode(f"a{c}b", return_type="proto").pieces]
+    ]
+    return re.compile("|".join([r"(?<=\S) (?=\S)", *alone]))
+
+
+def _places(encoder: sentencepiece.SentencePieceProcessor, text: str, start: int, end: int) -> Iterator[int]:
+    return (match.start() for match in _stable(encoder).finditer(text, start, end))
 
 
 def _boundaries(encoder: sentencepiece.SentencePieceProcessor, text: str) -> tuple[list[int], dict[int, int]]:
@@ -77,16 +92,16 @@ def encode_spliced(
     while end < len(text):
         shared = overlap
         while True:
-            # the next chunk starts at a word, so that its own first mark stands for that word's space
-            begin = next(_word_starts(text, max(start + 1, end - shared), end), None)
+            # the next chunk starts behind such a place; the word mark that the library puts first is cut off with the overlap
+            begin = next(_places(encoder, text, max(start + 1, end - shared), end), None)
             if begin is not None:
-                next_end = min(len(text), begin + chunk)
+                next_end = min(len(text), end + chunk)
                 next_ids, next_before = _boundaries(encoder, text[begin + 1 : next_end])
-                splice = next((p for p in _word_starts(text, begin + 1, end - 1) if p - start in before and p - begin - 1 in next_before), None)
-                if splice is not None and next_end > end:
+                splice = next((p for p in _places(encoder, text, begin + 2, end - 1) if p - start in before and p - begin - 1 in next_before), None)
+                if splice is not None:
                     break
-            if end - shared <= start + 1:  # no common boundary in the whole chunk: take more text at once
-                end = min(len(text), end + chunk)
+            if end - shared <= start + 1:  # no common boundary in the whole chunk: take twice the text at once
+                end = min(len(text), start + 2 * (end - start))
                 ids, before = _boundaries(encoder, text[start:end])
                 if end == len(text):
                     break

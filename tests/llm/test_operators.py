@@ -140,6 +140,24 @@ def test_thousands_of_tiny_pieces_share_sequences(histogram, sequences):
     assert sum(times * sum(chosen) for times, chosen in plan) == sum(k * n for k, n in histogram.items())
 
 
+def test_plans_are_never_worse_than_best_fit():
+    draw = np.random.default_rng(5)
+    for k in range(40):
+        lengths = draw.integers(1 + 400 * (k % 4), 4097 if k % 2 else 2200, 400).tolist()
+        spaces: list[int] = []  # plain best-fit decreasing, one piece at a time
+        for length in sorted(lengths, reverse=True):
+            fitting = [s for s in spaces if s >= length]
+            if fitting:
+                spaces.remove(min(fitting))
+            spaces.append((min(fitting) if fitting else 4096) - length)
+        histogram = dict(zip(*[a.tolist() for a in np.unique(lengths, return_counts=True)]))
+        assert sum(times for times, _ in packing.best_fit(histogram)) == len(spaces)
+        plan = packing.plan(histogram)
+        assert sum(times for times, _ in plan) <= len(spaces)
+        assert sorted(length for times, chosen in plan for length in chosen * times) == sorted(lengths)
+        assert all(sum(chosen) <= 4096 for _, chosen in plan)
+
+
 def test_token_files_round_trip(spark, docs, scratch):
     vocabulary = tokenizer_file("word_bpe_49k.json")
     whole = Tokenizer.from_buffer(vocabulary)
@@ -175,6 +193,25 @@ def test_spliced_counts_equal_the_library(docs):
         assert r.n_tokens == len(library.encode(TEXTS[k] or "")) and r.over_limit == (r.n_tokens > 4096)
 
 
+def test_splicing_texts_with_few_or_odd_spaces():
+    encoder = token_counts.model(tokenizer_file("piece_bpe_32k.model"))
+    draw = np.random.default_rng(3)
+    texts = ["".join(draw.choice(list(letters), 3000)) for letters in ["ab\n", "the \n\n", "in \t\r", "ab ", "é\n x", "abcdefgh", "\n", " "] for _ in range(5)]
+    for text in [*texts, "x" * 2500 + " y z " + "x" * 700, prose(300).replace(" ", "\n")]:
+        assert sum(token_counts.encode_spliced(encoder, text, 300, 20), []) == encoder.encode(text)
+
+
+def test_long_texts_without_spaces_are_encoded_a_few_times_only(monkeypatch):
+    encoder = token_counts.model(tokenizer_file("piece_bpe_32k.model"))
+    encoded = []
+    whole = token_counts._boundaries
+    monkeypatch.setattr(token_counts, "_boundaries", lambda e, text: encoded.append(len(text)) or whole(e, text))
+    for text in ["xy" * 20_000, "word\n" * 8_000]:
+        encoded.clear()
+        assert sum(map(len, token_counts.encode_spliced(encoder, text, 500))) == len(encoder.encode(text))
+        assert sum(encoded) <= 3 * len(text)
+
+
 def test_words_of_odd_texts_equal_the_library():
     vocabulary = tokenizer_file("word_bpe_49k.json")
     whole, words = Tokenizer.from_buffer(vocabulary), word_tokens.encoder(vocabulary)
@@ -221,7 +258,7 @@ def test_toxicity_and_language_on_held_out_rows(spark):
     # made-up words stand for two languages and for insults
     own = lambda k: " ".join(w + ("ung" if k % 2 else "ing") for w in prose(30).split())
     rows = [(k, f"{own(k)} {'grumblor' if k % 5 == 0 else ''}", "de" if k % 2 else "en", None, None, None) for k in range(300)]
-    docs = spark.createDataFrame([*rows, (900, None, None, None, None, None), (901, "123 !", None, None, None, None)], SCHEMA)
+    docs = spark.createDataFrame([*rows, (900, None, None, None, None, None), (901, "123 ! ½ ²", None, None, None, None)], SCHEMA)
     labels = docs.where("doc_id < 200").select("doc_id", (F.col("doc_id") % 5 == 0).cast("int").alias("toxic"))
     scored = by_id(docs.select("doc_id", toxicity.scorer(toxicity.train(docs, labels))("text").alias("score")))
     assert all((scored[k].score > 0.7) == (k % 5 == 0) for k in range(200, 300))
