@@ -23,15 +23,15 @@ from tallyspark.llm.common import materialize, read_documents
 
 #: Labelled rows that the model is fitted on at most, taken by the hash of their id.
 TRAINING_ROWS = 40_000
-#: Terms with a weight: those whose presence differs most between the labels.
-TERMS = 1000
-#: Chi-squared value that a term's counts must reach, and texts it must occur in.
+#: A term has a weight if its presence differs between the labels: the chi-squared value it must reach, and texts it must occur in.
 MIN_CHI_SQUARED = 30.0
 MIN_TEXTS = 5
 #: Letters of a word's beginning that count as a term of their own.
 PREFIX = 4
 FACTORS = 4
 STEPS = 300
+#: Penalties of weights and factors to choose from, on rows set aside from the sample.
+PENALTIES = ((1e-6, 1e-4), (1e-5, 1e-3), (1e-4, 1e-2))
 THRESHOLD = 0.7
 
 _WORDS = re.compile(r"\w+").findall
@@ -56,9 +56,7 @@ class FactorizationMachine:
     def score(self, texts: list[set[int]]) -> np.ndarray:
         """Probability of the label for the hashed terms of each text."""
         found = [[self.terms[t] for t in text & self.terms.keys()] for text in texts]
-        rows = np.repeat(np.arange(len(found)), [len(f) for f in found])
-        places = np.fromiter((p for f in found for p in f), np.int64, len(rows))
-        return _sigmoid(_raw(self.bias, self.weights, self.factors, rows, places, len(found))[0])
+        return _sigmoid(_raw(self.bias, self.weights, self.factors, *_entries(found), len(found))[0])
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -73,7 +71,7 @@ def _raw(bias: float, weights: np.ndarray, factors: np.ndarray, rows: np.ndarray
     return bias + np.bincount(rows, weights[places], n) + ((sums**2).sum(axis=1) - squares) / 2, sums
 
 
-def fit(rows: np.ndarray, places: np.ndarray, labels: np.ndarray, n_terms: int, factors: int = FACTORS, steps: int = STEPS, penalties: tuple[float, float] = (1e-5, 1e-3)) -> tuple[float, np.ndarray, np.ndarray]:
+def fit(rows: np.ndarray, places: np.ndarray, labels: np.ndarray, n_terms: int, factors: int = FACTORS, steps: int = STEPS, penalties: tuple[float, float] = PENALTIES[1]) -> tuple[float, np.ndarray, np.ndarray]:
     """Bias, weights and factors that minimise the penalised logistic loss, by Adam on the whole sample.
 
     ``penalties`` hold back the weights and, more strongly, the factors, so
@@ -98,12 +96,33 @@ def fit(rows: np.ndarray, places: np.ndarray, labels: np.ndarray, n_terms: int,
     return float(values[0]), values[1 : 1 + n_terms], values[1 + n_terms :].reshape(n_terms, factors)
 
 
-def train(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_ROWS, max_terms: int = TERMS) -> FactorizationMachine:
+def choose_penalties(texts: list[list[int]], labels: np.ndarray, n_terms: int) -> tuple[float, float]:
+    """The penalties with the least loss on every fifth text, after a shorter fit on the others."""
+    aside = np.arange(len(texts)) % 5 == 0
+    if len(set(labels[~aside])) < 2:
+        return PENALTIES[1]
+    rest, checked = ([texts[k] for k in np.flatnonzero(part)] for part in (~aside, aside))
+
+    def loss(penalties: tuple[float, float]) -> float:
+        bias, weights, factors = fit(*_entries(rest), labels[~aside], n_terms, steps=STEPS // 3, penalties=penalties)
+        chance = _sigmoid(_raw(bias, weights, factors, *_entries(checked), len(checked))[0])
+        return -float(np.log(np.where(labels[aside] == 1, chance, 1 - chance)).mean())
+
+    return min(PENALTIES, key=loss)
+
+
+def _entries(texts: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """Row and place of every term of the texts."""
+    rows = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
+    return rows, np.fromiter((p for t in texts for p in t), np.int64, len(rows))
+
+
+def train(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_ROWS) -> FactorizationMachine:
     """Fit on ``docs`` (``doc_id``, ``text``) with ``labels`` (``doc_id``, ``toxic`` 0 or 1).
 
     At most ``max_rows`` labelled rows are used, the ones with the smallest
-    id hashes; null ids and labels are left out. Without labels, every text
-    scores one half.
+    id hashes; null ids and labels are left out. These rows alone decide on
+    terms, penalties and weights. Without labels, every text scores one half.
     """
     chosen = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
 
@@ -120,13 +139,16 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_ROWS, max
     counts = sample.select("toxic", F.explode("terms").alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("n"), F.sum("toxic").alias("hits"))
     expected = F.col("n") * F.lit(positive / size)
     chi_squared = (F.col("hits") - expected) ** 2 / (expected * F.lit(1 - positive / size) * (1 - F.col("n") / F.lit(size + 1.0)))
-    best = counts.where(F.col("n") >= MIN_TEXTS).withColumn("chi", chi_squared).where(F.col("chi") >= MIN_CHI_SQUARED).orderBy(F.desc("chi"), "term").limit(max_terms).collect()
-    places = {row.term: k for k, row in enumerate(best)}
-    kept = F.array_intersect("terms", F.array(*[F.lit(t).cast("long") for t in places]).cast("array<long>"))
-    data = sample.orderBy("doc_id").select("toxic", kept.alias("terms")).collect()  # max_rows rows of the chosen terms
-    rows = np.repeat(np.arange(len(data)), [len(r.terms) for r in data])
-    columns = np.array([places[t] for r in data for t in r.terms], np.int64)
-    return FactorizationMachine(places, *fit(rows, columns, np.array([r.toxic for r in data], float), len(places)))
+    telling = counts.where(F.col("n") >= MIN_TEXTS).where(chi_squared >= MIN_CHI_SQUARED).select("term").orderBy("term").collect()  # from max_rows rows
+    places = {row.term: k for k, row in enumerate(telling)}
+
+    def placed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield batch.assign(terms=[[places[t] for t in terms if t in places] for terms in batch["terms"]])
+
+    data = sample.mapInPandas(placed, sample.schema).orderBy("doc_id").collect()  # max_rows rows of the telling terms
+    texts, toxic = [sorted(r.terms) for r in data], np.array([r.toxic for r in data], float)
+    return FactorizationMachine(places, *fit(*_entries(texts), toxic, len(places), penalties=choose_penalties(texts, toxic, len(places))))
 
 
 def scorer(machine: FactorizationMachine) -> Callable[[Column | str], Column]:

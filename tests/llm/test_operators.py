@@ -254,6 +254,16 @@ def test_factorization_machine_learns_an_interaction():
     assert both > 0.7 and max(alone, other, none) < 0.5
 
 
+def test_penalties_are_those_with_the_least_loss_on_texts_set_aside(monkeypatch):
+    # made-up terms: the first has the label, the others are noise; a penalty that forbids any weight loses
+    draw = np.random.default_rng(2)
+    labels = (np.arange(400) % 3 == 0).astype(float)
+    texts = [[0] * bool(y) + (1 + draw.choice(30, 3, replace=False)).tolist() for y in labels]
+    monkeypatch.setattr(toxicity, "PENALTIES", ((100.0, 100.0), (1e-4, 1e-2)))
+    assert toxicity.choose_penalties(texts, labels, 31) == (1e-4, 1e-2)
+    assert toxicity.choose_penalties(texts[:3], np.zeros(3), 31) == (1e-4, 1e-2)
+
+
 def test_toxicity_and_language_on_held_out_rows(spark):
     # made-up words stand for two languages and for insults
     own = lambda k: " ".join(w + ("ung" if k % 2 else "ing") for w in prose(30).split())
