@@ -82,17 +82,34 @@ def near_fingerprints(fingerprinted: DataFrame, queries: DataFrame, radius: int
     large groups of copies cost one row. Every fingerprint that equals the
     query is among its results if the table has it.
     """
-    digits = BITS // 4 // blocks
-    if blocks <= radius or digits * 4 * blocks != BITS:
+    if blocks <= radius or BITS % blocks:
         raise ValueError("blocks must be more than the radius and cut the bits evenly")
-    block = [F.substring("fingerprint", 1 + k * digits, digits) for k in range(blocks)]
-    tables = F.array(*[F.xxhash64(F.lit(t), *[block[k] for k in chosen]) for t, chosen in enumerate(combinations(range(blocks), blocks - radius))])
-    there = fingerprinted.select("fingerprint").distinct().select("fingerprint", F.explode(tables).alias("key"))
-    asked = queries.select("fingerprint").distinct().select(F.col("fingerprint").alias("query"), F.explode(tables).alias("key"))
+    width = BITS // blocks
+    masks = [sum((1 << width) - 1 << width * k for k in chosen) for chosen in combinations(range(blocks), blocks - radius)]
+    high_masks, low_masks = (F.array(*[F.lit(_signed(m >> shift)) for m in masks]) for shift in (64, 0))
+
+    def dealt(rows: DataFrame) -> DataFrame:
+        """One row per distinct fingerprint and table."""
+        halves = [half.alias(name) for half, name in zip(_halves(F.col("fingerprint")), ("high", "low"))]
+        return rows.select(*halves).distinct().select("high", "low", F.explode(F.array(*[F.lit(t) for t in range(len(masks))])).alias("table"))
+
+    # both sides take their keys from the fingerprint where they need them, so that no key travels with the rows
+    asked, there = dealt(queries).alias("q"), dealt(fingerprinted).alias("f")
+    keys = [[F.col(f"{side}.high").bitwiseAND(high_masks[F.col(f"{side}.table")]), F.col(f"{side}.low").bitwiseAND(low_masks[F.col(f"{side}.table")])] for side in "qf"]
+    differing = F.bit_count(F.col("q.high").bitwiseXOR(F.col("f.high"))) + F.bit_count(F.col("q.low").bitwiseXOR(F.col("f.low")))
     return (
-        asked.join(there, "key")
-        .withColumn("distance", distance(F.col("query"), F.col("fingerprint")))
+        asked.join(there, (F.col("q.table") == F.col("f.table")) & (keys[0][0] == keys[1][0]) & (keys[0][1] == keys[1][1]))
+        .select(_digits("q").alias("query"), _digits("f").alias("fingerprint"), differing.alias("distance"))
         .where(F.col("distance") <= radius)
-        .select("query", "fingerprint", "distance")
         .distinct()
     )
+
+
+def _signed(bits: int) -> int:
+    """The lowest 64 bits as a signed number."""
+    return (bits + (1 << 63)) % (1 << 64) - (1 << 63)
+
+
+def _digits(side: str) -> Column:
+    """A fingerprint's hexadecimal digits from its halves."""
+    return F.lower(F.concat(*[F.lpad(F.hex(f"{side}.{half}"), 16, "0") for half in ("high", "low")]))
