@@ -210,7 +210,7 @@ def near_duplicates(
     reachable over links, itself included) and ``kept`` (it is that smallest).
     Documents without words, and null texts, have no shingles and stand alone.
     Repeated doc_ids count as one document per row and share an id; a null
-    doc_id is never linked and is kept.
+    doc_id is never linked, has no component_id and is kept.
     """
     signed = materialize(signatures(docs, words, collections, hashes))
     classes = (
@@ -263,7 +263,7 @@ def near_duplicates(
     return (
         signed.select("doc_id", "n_shingles", "digest")
         .join(groups, ["digest", "n_shingles"], "left")
-        .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
+        .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")).alias("component_id"))
         .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
     )
 

@@ -52,6 +52,30 @@ def test_near_duplicates(docs, no_docs):
     assert near_duplicates.near_duplicates(no_docs).count() == 0
 
 
+def test_near_duplicates_equal_all_pairs_compared(spark):
+    # made-up texts: chains of edits, so that some links lie just above the threshold and some just below; one row has no id
+    texts = []
+    for _ in range(6):
+        words = prose(120).split()
+        for _ in range(9):
+            texts.append(" ".join(words))
+            for place in RANDOM.choice(len(words), RANDOM.integers(1, 5), replace=False):
+                words[place] = str(RANDOM.choice(WORDS))
+    sets = [{tuple(t.split()[k : k + 5]) for k in range(len(t.split()) - 4)} for t in texts]
+    component = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
+                low, high = sorted((component[a], component[b]))
+                component = [low if c == high else c for c in component]
+    assert 6 < len(set(component)) < len(texts)
+    rows = [*enumerate(texts), (None, texts[0])]
+    found = by_id(near_duplicates.near_duplicates(spark.createDataFrame([(k, t, None, None, None, None) for k, t in rows], SCHEMA)))
+    assert [found[k].component_id for k in range(len(texts))] == component
+    assert [found[k].n_shingles for k in range(len(texts))] == [len(s) for s in sets]
+    assert found[None].component_id is None and found[None].kept
+
+
 def test_one_row_of_each_near_duplicate_group_stays(spark):
     # invented rows: one repeated as it is, one id with two texts, copies without an id
     other, alone = prose(200), prose(200)
