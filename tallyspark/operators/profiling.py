@@ -9,9 +9,11 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyspark.operators import relational
+
 
 def _q(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
@@ -53,6 +55,32 @@ def null_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     return _union(frames)
 
 
+def _value_rows(df: DataFrame, columns: Sequence[str]) -> list[DataFrame]:
+    """For each column, its distinct values ``v`` (NULL is one) with their number of rows ``n``.
+
+    A column with few values is counted where it is read. The values of one
+    with many, such as a key, are dealt over more tasks first, so that no task
+    holds those of a whole input split. They are dealt by value and reading
+    task, so a frequent value is not sent to one task row by row.
+    """
+    sizes = df.agg(F.count(F.lit(1)), *[F.approx_count_distinct(F.col(_q(c))) for c in columns]).first()
+    found = []
+    for name, distinct in zip(columns, sizes[1:]):
+        values = df.select(F.col(_q(name)).alias("v"))
+        if distinct <= relational.ROWS_PER_TASK:
+            found.append(values.groupBy("v").agg(F.count(F.lit(1)).alias("n")))
+            continue
+        parts = relational.deal_by_key(values.withColumn("part", F.spark_partition_id()), ["v", "part"], sizes[0])
+        counts = parts.groupBy("v", "part").agg(F.count(F.lit(1)).alias("n"))
+        found.append(relational.deal_by_key(counts, ["v"], sizes[0]).groupBy("v").agg(F.sum("n").alias("n")))
+    return found
+
+
+def _rows_and_nulls() -> tuple[Column, Column]:
+    """Of distinct values with their number of rows: all rows, and those without a value."""
+    return F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum(F.when(F.col("v").isNull(), F.col("n"))), F.lit(0))
+
+
 def column_profile(df: DataFrame, table_name: str) -> DataFrame:
     """Per column: Spark type, rows, non-null, nulls, null share, distinct non-null values.
 
@@ -79,10 +107,9 @@ def column_profile(df: DataFrame, table_name: str) -> DataFrame:
 
 def key_check(df: DataFrame, key: str, table_name: str) -> DataFrame:
     """Whether a column is a usable key: rows, nulls, distinct and repeated values."""
-    k = F.col(_q(key))
-    return df.agg(
-        F.count(F.lit(1)).alias("rows"), F.count_if(k.isNull()).alias("nulls"), F.count_distinct(k).alias("distinct")
-    ).select(
+    (values,) = _value_rows(df, [key])
+    n, nulls = _rows_and_nulls()
+    return values.agg(n.alias("rows"), nulls.alias("nulls"), F.count("v").alias("distinct")).select(
         F.lit(table_name).alias("table_name"),
         F.lit(key).alias("key_column"),
         "rows",

@@ -10,6 +10,19 @@ from pyspark.sql import functions as F
 from tallyspark.operators.joins import join_null_safe
 from tallyspark.operators.ranking import PART_ID, PART_ROW, sorted_partitions, top_k
 
+#: Rows that one task gets on average when rows are dealt by key.
+ROWS_PER_TASK = 500_000
+
+
+def deal_by_key(df: DataFrame, keys: Sequence[str], rows: int) -> DataFrame:
+    """Rows with equal keys in one task, over as many tasks as ``rows``, their number, asks for.
+
+    An aggregation by these keys then starts after the shuffle. Its hash table
+    holds the keys of one such task, not those of a whole input split, which
+    matters where nearly every row has a key of its own.
+    """
+    return df.repartition(1 + rows // ROWS_PER_TASK, *[F.col(k) for k in keys])
+
 
 def attach_group_size(df: DataFrame, key: str, name: str = "group_size") -> DataFrame:
     """Each row with the number of rows sharing its key; a NULL key gets a NULL size.

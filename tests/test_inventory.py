@@ -1,6 +1,8 @@
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
+from tallyspark.operators import profiling, relational
 from tallyspark.operators.sets import link_check
 from tallyspark.plans import inventory as inv
 from tallyspark.sources.tables import SOURCE_TABLES
@@ -53,3 +55,18 @@ def test_link_without_rows_or_values(spark):
     assert check(column("a", "a", "A", "b ", None), column("a", "b", "b", None)) == (5, 1, 2, 2, 1)
     assert check(column(), column("a", None)) == (0, 0, 0, 0, 1)
     assert check(column(None), column()) == (1, 1, 0, 0, 0)
+
+
+def _values_per_task(df):
+    return df.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+
+def test_key_check_deals_many_values_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(relational, "ROWS_PER_TASK", 500)
+    # 3000 values once, one value 1000 times and 100 rows without a value
+    value = F.when(F.col("id") < 3000, F.col("id")).when(F.col("id") < 4000, -1)
+    df = spark.range(0, 4100, numPartitions=3).select(value.cast("string").alias("k"))
+    assert tuple(profiling.key_check(df, "k", "t").first()) == ("t", "k", 4100, 100, 3001, 999, False)
+    assert tuple(profiling.key_check(df.where("k >= 0"), "k", "t").first()) == ("t", "k", 3000, 0, 3000, 0, True)
+    (values,) = profiling._value_rows(df, ["k"])
+    assert _values_per_task(values) < 1000
