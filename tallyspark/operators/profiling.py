@@ -84,23 +84,23 @@ def _rows_and_nulls() -> tuple[Column, Column]:
 def column_profile(df: DataFrame, table_name: str) -> DataFrame:
     """Per column: Spark type, rows, non-null, nulls, null share, distinct non-null values.
 
-    Each column has its own narrow aggregate. Together they read every column
-    once, and no row is copied for each distinct count.
+    Each column has its own narrow aggregate, and no row is copied for each
+    distinct count.
     """
-    n, known = F.count(F.lit(1)), F.count("v")
+    n, nulls = _rows_and_nulls()
     return _union(
         [
-            df.select(F.col(_q(f.name)).alias("v")).agg(
+            values.agg(
                 F.lit(table_name).alias("table_name"),
                 F.lit(f.name).alias("column_name"),
                 F.lit(f.dataType.simpleString()).alias("data_type"),
                 n.alias("rows"),
-                known.alias("non_null"),
-                (n - known).alias("nulls"),
-                F.try_divide((n - known).cast("double"), n).alias("null_share"),
-                F.count_distinct("v").alias("distinct_values"),
+                (n - nulls).alias("non_null"),
+                nulls.alias("nulls"),
+                F.try_divide(nulls.cast("double"), n).alias("null_share"),
+                F.count("v").alias("distinct_values"),
             )
-            for f in df.schema.fields
+            for f, values in zip(df.schema.fields, _value_rows(df, df.columns))
         ]
     )
 

@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tallyspark.operators import relational
 from tallyspark.plans import game_shop as g
 from tests.oracle import assert_same, duck
 
@@ -85,3 +86,15 @@ def test_hourly_purchase_profile_on_built_rows(spark):
     assert (got[9].purchases, got[9].buyers, got[9].revenue, got[9].mean_amount) == (2, 2, 40.0, 20.0)
     assert (got[None].purchases, got[None].buyers, got[None].revenue) == (2, 1, 5.0)
     assert got[9].purchase_share == 0.4 and got[23].purchase_share == 0.2
+
+
+def test_profile_of_many_values(spark, monkeypatch):
+    players = spark.range(0, 900, numPartitions=3).selectExpr("cast(id as string) id", "id % 2 payer", "nullif(id % 450, 0) code")
+    monkeypatch.setattr(relational, "ROWS_PER_TASK", 100)
+    shuffled = []
+    deal = relational.deal_by_key
+    monkeypatch.setattr(relational, "deal_by_key", lambda df, keys, rows: shuffled.append(df.columns) or deal(df, keys, rows))
+    found = {r.column_name: (r.rows, r.non_null, r.nulls, r.distinct_values) for r in g.player_data_profile(players, players.limit(0)).where("table_name = 'players'").collect()}
+    assert found == {"id": (900, 900, 0, 900), "payer": (900, 900, 0, 2), "code": (900, 898, 2, 449)}
+    # id and code, each by value and reading task and then by value; payer has few values and stays
+    assert shuffled == [["v", "part"], ["v", "part", "n"]] * 2
