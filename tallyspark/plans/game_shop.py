@@ -17,7 +17,7 @@ from tallyspark.operators.joins import join_null_safe
 from tallyspark.operators.profiling import column_profile, incomplete_rows, key_check, value_frequencies
 from tallyspark.operators.quantiles import quantile_columns
 from tallyspark.operators.ranking import ensure_checkpoint_dir, equal_count_tiers
-from tallyspark.operators.relational import gap_days
+from tallyspark.operators.relational import deal_by_key, gap_days
 from tallyspark.plans.sqlcheck import TRANSACTIONS_CTE, half_up
 from tallyspark.sources.published import publish, tables_folder
 from tallyspark.sources.tables import read_table
@@ -29,8 +29,11 @@ FREQUENCY_LABELS = ("high", "moderate", "low")
 
 
 def transactions(purchases: DataFrame) -> DataFrame:
-    """Each transaction once (repeated rows of a transaction are identical)."""
-    return purchases.dropDuplicates(["transaction_id"])
+    """Each transaction once (repeated rows of a transaction are identical).
+
+    Nearly every row has an id of its own, so rows are dealt by id before they are compared.
+    """
+    return deal_by_key(purchases, ["transaction_id"], purchases.count()).dropDuplicates(["transaction_id"])
 
 
 def positive_purchases(purchases: DataFrame) -> DataFrame:

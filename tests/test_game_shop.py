@@ -98,3 +98,12 @@ def test_profile_of_many_values(spark, monkeypatch):
     assert found == {"id": (900, 900, 0, 900), "payer": (900, 900, 0, 2), "code": (900, 898, 2, 449)}
     # id and code, each by value and reading task and then by value; payer has few values and stays
     assert shuffled == [["v", "part"], ["v", "part", "n"]] * 2
+
+
+def test_transactions_are_compared_in_small_shares(spark, monkeypatch):
+    monkeypatch.setattr(relational, "ROWS_PER_TASK", 500)
+    purchases = spark.range(0, 4000, numPartitions=2).selectExpr("cast(id % 3900 as string) transaction_id", "cast(id % 3900 % 3 as double) amount")
+    once = g.transactions(purchases)
+    sizes = [r["count"] for r in once.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 3900 and max(sizes) < 1000
+    assert g.zero_purchase_share(purchases).first().zero_purchases == 1300
