@@ -13,6 +13,8 @@ from tallyspark.session import checkpoint_dir
 
 #: The characters that separate words: space, tab, line feed, vertical tab, form feed, carriage return.
 SPACE = r"[\x20\x09-\x0D]"
+#: Links that one task writes when components are computed.
+LINKS_PER_TASK = 500_000
 
 
 def read_documents(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -50,17 +52,21 @@ def connected_components(links: DataFrame) -> DataFrame:
     and small-star steps alternate until nothing changes, so each round costs
     two aggregations and long chains need a logarithmic number of rounds. No
     component is gathered into one task: a star is joined back by its centre,
-    a join that adaptive execution can split.
+    a join that adaptive execution can split. Every round writes its links
+    twice, in as many files as their number asks for: a few links spread over
+    hundreds of files cost more than the rounds themselves. ``links`` is read
+    twice, so it should be materialized.
     """
+    files = 1 + links.count() // LINKS_PER_TASK
     edges = materialize(
-        links.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct()
+        links.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct().coalesce(files)
     )
     before = None
     while True:
         both = edges.select("u", "v").union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
         large = both.join(least, "u").where("v > u and v <> m").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
-        large = materialize(large)
+        large = materialize(large.coalesce(files))
         lowest = large.groupBy("u").agg(F.min("v").alias("m"))
         small = (
             large.join(lowest, "u")
@@ -69,7 +75,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             .where("u <> v")
             .distinct()
         )
-        edges = materialize(small)
+        edges = materialize(small.coalesce(files))
         now = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if now == before:
             break

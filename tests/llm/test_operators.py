@@ -13,7 +13,8 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tallyspark.llm import fingerprints, language, merge_replay, near_duplicates, packing, quality, repeated_passages, token_counts, token_files, toxicity, word_tokens
-from tallyspark.llm.common import tokenizer_file
+from tallyspark.llm.common import connected_components, materialize, tokenizer_file
+from tallyspark.session import checkpoint_dir
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, row string"
 RANDOM = np.random.default_rng(3)
@@ -312,3 +313,14 @@ def test_parities_never_exceed_the_difference_of_two_sets():
         least = int(np.unpackbits(bits.view(np.uint8)).sum())
         assert least <= len(np.setxor1d(a, b))
         assert least > 0 or changed == 0
+
+
+def test_few_links_are_written_in_few_files(spark, many_partitions):
+    folder = checkpoint_dir(spark).removeprefix("file://")
+    written = lambda: sum(name.startswith("part-") for _, _, names in os.walk(folder) for name in names)
+    links = materialize(spark.createDataFrame([(k, k + 1) for k in range(1, 9)] + [(20, 21), (30, 30)], "a long, b long"))
+    before = written()
+    found = connected_components(links)
+    # three rounds or more, each written twice; 16 files each time if shuffle partitions decided
+    assert written() - before < 32
+    assert {(r.node, r.component) for r in found.collect()} == {(k, 1) for k in range(1, 10)} | {(20, 20), (21, 20)}
